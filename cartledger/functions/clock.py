@@ -3,10 +3,17 @@
 Nothing here passes through a zoned timestamp, so results do not depend on the session's zone.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. A ``datetime`` counts as the day that its own clock shows."""
+    return F.expr(f"DATE '{date.isoformat(day)}'")
+
+
 def sale_date() -> Column:
     """The day of the sale, which may lie well before the day of its load."""
     return F.col("event_time").cast("date")
@@ -24,13 +31,5 @@ def seconds(count: Column | int) -> Column:
 
 def slot_number(time: Column, slot_seconds: int) -> Column:
     """Number the consecutive slots of ``slot_seconds`` and give the one that holds ``time``."""
-    return F.floor((time - _first_midnight()).cast("long") / slot_seconds)
-
-
-def slot_start(number: Column, slot_seconds: int) -> Column:
-    """The time at which a slot of :func:`slot_number` begins."""
-    return _first_midnight() + seconds(number * slot_seconds)
-
-
-def _first_midnight() -> Column:
-    return F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    elapsed = time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    return F.floor(elapsed.cast("long") / slot_seconds)

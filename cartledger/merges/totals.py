@@ -92,14 +92,14 @@ def _added_totals(stored: DataFrame, offered: DataFrame) -> DataFrame:
 
 
 def _restated(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    """All revisions of the days that ``additions`` touch; a batch offered again replaces its own."""
+    """All revisions of the days in ``additions``; a batch offered again replaces its own."""
     rivals = stored.select(*additions.columns, F.lit(False).alias("is_offered")).union(
         additions.withColumn("is_offered", F.lit(True))
     )
     in_order = Window.partitionBy("sale_date").orderBy("load_date")
     return (
         rivals.groupBy("sale_date", "load_date")
-        .agg(*(F.max_by(name, "is_offered").alias(name) for name in ("added_facts", "added_revenue")))
+        .agg(*(F.max_by(n, "is_offered").alias(n) for n in ("added_facts", "added_revenue")))
         .withColumn("revision", F.row_number().over(in_order))
         .withColumn("total_revenue", F.sum("added_revenue").over(in_order))
         .withColumn("is_current", F.lead("load_date").over(in_order).isNull())

@@ -18,7 +18,9 @@ def upsert_transaction_versions(warehouse: Warehouse, raw_transactions: DataFram
     Batches may come in any order. Rows without an id are left out. Returns the table.
     """
     identified = raw_transactions.where(F.col("transaction_id").isNotNull())
-    table = warehouse.keyed_table("transaction_versions", TRANSACTION_VERSION, key=["transaction_id"])
+    table = warehouse.keyed_table(
+        "transaction_versions", TRANSACTION_VERSION, key=["transaction_id"]
+    )
     table.merge(
         identified.withColumn("first_load_date", F.col("load_date")),
         lambda stored, offered: _latest_versions(stored.unionByName(offered)),

@@ -38,7 +38,8 @@ def unusual_transaction_scores(facts: DataFrame, raw_catalog: DataFrame) -> Data
         .join(list_prices, "product_id", "left")
     )
     customers = measured.groupBy("customer_id").agg(*_moments("amount"))
-    compared = lookup(lookup(measured, products, "product_id", "left"), customers, "customer_id", "left")
+    compared = lookup(measured, customers, "customer_id", "left")
+    compared = lookup(compared, products, "product_id", "left")
 
     sizes = {name: F.coalesce(F.abs(f"{name}_deviation"), F.lit(0.0)) for name in USUAL_SPREAD}
     greatest = F.greatest(
@@ -73,7 +74,8 @@ def _deviation(name: str, expected: Column | None = None) -> Column:
     """How far a fact lies from the others of its group. It is left out so it cannot mask itself."""
     value = F.col(f"log_{name}")
     others, total = F.col(f"{name}_count") - 1, F.col(f"{name}_sum") - value
-    scatter = F.col(f"{name}_squares") - value * value - total * total / F.greatest(others, F.lit(1))
+    squares = F.col(f"{name}_squares") - value * value
+    scatter = squares - total * total / F.greatest(others, F.lit(1))
     variance = (scatter + PRIOR_FACTS * USUAL_SPREAD[name] ** 2) / (others + PRIOR_FACTS)
     centre = F.try_divide(total, others)
     if expected is not None:

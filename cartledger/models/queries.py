@@ -55,4 +55,5 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_transaction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each fact is for its customer and its product."""
-    return anomalies.unusual_transaction_scores(facts(spark, data_dir), raw_catalog(spark, data_dir))
+    catalog = raw_catalog(spark, data_dir)
+    return anomalies.unusual_transaction_scores(facts(spark, data_dir), catalog)

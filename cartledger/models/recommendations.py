@@ -8,7 +8,7 @@ from cartledger.operators.joins import lookup
 from cartledger.operators.ranking import ranked_top_k, with_running_total
 from cartledger.session import materialize
 
-# Two products count as found together if a customer's first purchases of them are this close in order.
+# Products count as found together if a customer's first purchases of them are this close in order.
 CONTEXT = 5
 # A rule needs this confidence, which leaves a product fewer than a hundred of them.
 MIN_CONFIDENCE = 0.01

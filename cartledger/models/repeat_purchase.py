@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartledger.models.holdout import HOLDOUT_DAYS
 from cartledger.reports.customers import purchase_days
-from cartledger.session import materialize
+from cartledger.session import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,8 @@ def predict_repeat_purchases(facts: DataFrame, cutoff: date, folds: int = 3) ->
     )
     customers = materialize(customers, "repeat-purchase-features")
     fold = F.col("fold")
-    by_fold = [_fit(customers.where(fold != held_out), list(features)) for held_out in range(folds)]
+    trainings = [customers.where(fold != held_out) for held_out in range(folds)]
+    by_fold = side_by_side(facts.sparkSession, lambda rows: _fit(rows, list(features)), trainings)
     probability = F.get(F.array(*by_fold), fold.cast("int"))
     return customers.select("customer_id", "bought_again", probability.alias("probability"))
 

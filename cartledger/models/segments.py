@@ -1,20 +1,22 @@
 """Customer segments by k-means on recency, frequency and spend."""
 
-from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.functions.money import as_double
 from cartledger.operators.batches import latest_load_date
 from cartledger.operators.curation import is_purchase
 from cartledger.reports.customers import customer_measures
-from cartledger.session import cached, materialize
+from cartledger.session import materialize, side_by_side
 
 MEASURES = ("recency_days", "frequency", "spend")
 
+Point = list[float]
+
 
 def customer_segments(facts: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
     """Each paying customer's measures and ``segment``, numbered from 0.
@@ -26,28 +28,38 @@ def customer_segments(facts: DataFrame, segments: int = 5, starts: int = 4) -> D
         {"recency_days": F.greatest("recency_days", F.lit(0)), "spend": as_double("spend")}
     )
     customers = _with_point(materialize(customers, "customer-measures"))
-    points = customers.groupBy("point").count().withColumn("features", array_to_vector("point"))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=0.005).fit(points)
-
-    with cached(points):
-        centres = [row.point for row in points.select("point").head(segments + 1)]
-        if len(centres) > segments:
-            with ThreadPoolExecutor(starts) as pool:
-                best = min(pool.map(fit, range(starts)), key=lambda m: m.summary.trainingCost)
-            centres = [centre.tolist() for centre in best.clusterCenters()]
-
-    distances = F.array(
-        *(
-            sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre))
-            for centre in sorted(centres)
-        )
-    ).cast("array<double>")
+    distances = _squared_distances(sorted(_centres(customers, segments, starts)))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
     return customers.select("customer_id", *MEASURES, nearest.cast("int").alias("segment"))
 
 
+def _centres(customers: DataFrame, segments: int, starts: int) -> list[Point]:
+    some_points = [row.point for row in customers.select("point").distinct().head(segments + 1)]
+    if len(some_points) <= segments:
+        return some_points
+    examples = customers.select(array_to_vector("point").alias("features"))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(examples)
+
+    models = side_by_side(customers.sparkSession, fit, range(starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    in_use = compress(best.clusterCenters(), best.summary.clusterSizes)
+    centres = [centre.tolist() for centre in in_use]
+    # With few distinct points a segment can stay empty; it then goes to the worst-served customer.
+    while len(centres) < segments:
+        farthest = F.max_by("point", F.array_min(_squared_distances(centres)))
+        centres.append(customers.agg(farthest).first()[0])
+    return centres
+
+
+def _squared_distances(centres: list[Point]) -> Column:
+    def to(centre: Point) -> Column:
+        return sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre))
+
+    return F.array(*map(to, centres)).cast("array<double>")
+
+
 def _with_point(customers: DataFrame) -> DataFrame:
     """Add the standardised logarithms of the measures; a constant measure becomes 0."""
     logs = [F.log1p(name) for name in MEASURES]

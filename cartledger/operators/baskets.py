@@ -110,7 +110,8 @@ def build_baskets(transactions: DataFrame, small_lines: int = SMALL_BASKET_LINES
         large = lines.join(crowded, checkout, "semi").select(basket, "product_id").distinct()
         large = materialize(large, "large-baskets")
         lines = lines.join(crowded, checkout, "anti")
-    small = lines.groupBy(*checkout).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    products = F.sort_array(F.collect_set("product_id"))
+    small = lines.groupBy(*checkout).agg(products.alias("products"))
     return Baskets(materialize(small.select(basket, "products"), "small-baskets"), large)
 
 

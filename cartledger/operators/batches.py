@@ -6,17 +6,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartledger.functions.clock import date_literal
+
 
 def stamp_load_date(rows: DataFrame, load_date: date) -> DataFrame:
     """Assign ``rows`` to a batch. A ``datetime`` counts as the day that its own clock shows."""
-    day = date(load_date.year, load_date.month, load_date.day)
-    return rows.withColumn("load_date", F.lit(day.isoformat()).cast("date"))
+    return rows.withColumn("load_date", date_literal(load_date))
 
 
 def for_load_dates(rows: DataFrame, load_dates: Iterable[date]) -> DataFrame:
     """The rows of the given batches. On a warehouse table this prunes partitions."""
-    days = [F.lit(day.isoformat()).cast("date") for day in load_dates]
-    return rows.where(F.col("load_date").isin(days))
+    return rows.where(F.col("load_date").isin([date_literal(day) for day in load_dates]))
 
 
 def load_dates_of(rows: DataFrame) -> list[date]:

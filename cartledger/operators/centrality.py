@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartledger.operators.joins import lookup, salted_join
-from cartledger.session import materialize
+from cartledger.session import cached, materialize, shuffle_partitions
+
+# The edges of a node with more neighbours than this are spread over several tasks.
+EDGES_PER_SALT = 4096
 
 
 @dataclass(frozen=True)
@@ -20,24 +23,9 @@ class Graph:
     edges: DataFrame
     cliques: DataFrame | None = None
 
-    def nodes(self) -> DataFrame:
-        """Every ``node`` once."""
-        nodes = self.edges.select("node")
-        if self.cliques is not None:
-            nodes = nodes.union(self.cliques.select("node"))
-        return nodes.distinct()
-
-    def spread(self, values: DataFrame) -> DataFrame:
-        """Rows whose ``inflow`` adds up, per ``node``, to its neighbours' weighted ``value``."""
-        flows = self.edges.join(values, "node").select(
-            F.col("neighbour").alias("node"), (F.col("weight") * F.col("value")).alias("inflow")
-        )
-        if self.cliques is None:
-            return flows
-        members = self.cliques.join(values, "node")
-        pools = members.groupBy("clique").agg(F.sum("value").alias("pool"))
-        from_others = (F.col("pool") - F.col("value")).alias("inflow")
-        return flows.union(lookup(members, pools, "clique").select("node", from_others))
+    def sized_cliques(self) -> DataFrame:
+        """The rows of ``cliques``, each with the ``count`` of its clique's members."""
+        return lookup(self.cliques, self.cliques.groupBy("clique").count(), "clique")
 
 
 def neighbour_counts(graph: Graph) -> DataFrame:
@@ -47,11 +35,12 @@ def neighbour_counts(graph: Graph) -> DataFrame:
     """
     if graph.cliques is None:
         return graph.edges.groupBy("node").agg(F.count("*").alias("neighbours"))
-    members = lookup(graph.cliques, graph.cliques.groupBy("clique").count(), "clique")
-    largest = members.groupBy("node").agg(F.max(F.struct("count", "clique")).alias("largest"))
-    homes = materialize(largest.select("node", "largest.*"), "largest-cliques")
+    largest = F.max(F.struct("count", "clique")).alias("largest")
+    homes = graph.sized_cliques().groupBy("node").agg(largest).select("node", "largest.*")
+    homes = materialize(homes, "largest-cliques")
     fellows = graph.cliques.withColumnRenamed("node", "neighbour")
-    met_elsewhere = salted_join(graph.cliques.join(homes, ["node", "clique"], "anti"), fellows, "clique")
+    away_from_home = graph.cliques.join(homes, ["node", "clique"], "anti")
+    met_elsewhere = salted_join(away_from_home, fellows, "clique")
     outside_home = (
         graph.edges.select("node", "neighbour")
         .union(met_elsewhere.select("node", "neighbour"))
@@ -76,43 +65,71 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-9) -> Da
     iteration needs. The variant of Chronopoulos and Gear (1989) takes one Spark job per pass.
     It stops when every score is certain to lie within a relative ``tolerance`` of the solution.
     """
-    strengths = (
-        graph.spread(graph.nodes().withColumn("value", F.lit(1.0)))
-        .groupBy("node")
-        .agg(F.sum("inflow").alias("strength"))
+    nodes = materialize(_nodes(graph), "nodes")
+    node_count = nodes.count()
+    if node_count == 0:
+        return nodes.select("node", F.col("strength").alias("score"))
+
+    # The edges are shuffled once and stay in place; each pass brings the nodes' values to them.
+    edges = (
+        lookup(graph.edges, nodes, "node")
+        .select(*graph.edges.columns, F.pmod(F.xxhash64("neighbour"), "salts").alias("salt"))
+        .repartition(shuffle_partitions(nodes.sparkSession), "node", "salt")
+        .sortWithinPartitions("node", "salt")
+    )
+    with cached(edges):
+        solved = _solve(Graph(edges, graph.cliques), nodes, damping, tolerance)
+    score = F.col("strength") * F.col("solution") * (1 - damping) / node_count
+    return solved.select("node", score.alias("score"))
+
+
+def _nodes(graph: Graph) -> DataFrame:
+    """Per linked ``node``: its total weight, and how many salts and cliques it has."""
+    ties = graph.edges.select("node", "weight", F.lit(True).alias("is_edge"))
+    if graph.cliques is not None:
+        ties = ties.union(graph.sized_cliques().select("node", F.col("count") - 1, F.lit(False)))
+    return (
+        ties.groupBy("node")
+        .agg(
+            F.sum("weight").cast("double").alias("strength"),
+            (F.floor(F.count_if("is_edge") / EDGES_PER_SALT) + 1).alias("salts"),
+            F.count_if(~F.col("is_edge")).alias("cliques"),
+        )
         .where(F.col("strength") > 0)
     )
-    strengths = materialize(strengths, "strengths")
-    node_count = strengths.count()
-    if node_count == 0:
-        return strengths.toDF("node", "score")
 
-    # The right-hand side is scaled to 1, which makes the largest residual the relative error bound.
+
+def _solve(graph: Graph, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """The ``solution`` for a right-hand side of 1, where the largest residual bounds the error."""
     start = {"solution": 0.0, "residual": 1.0, "direction": 0.0, "direction_image": 0.0}
-    state = strengths.withColumns({name: F.lit(value) for name, value in start.items()})
+    state = nodes.withColumns({name: F.lit(value) for name, value in start.items()})
     previous_energy, step = float("inf"), 1.0
     while True:
         state, progress = _multiply(graph, state, damping)
         if progress["worst_residual"] <= tolerance:
-            score = F.col("strength") * F.col("solution") * (1 - damping) / node_count
-            return state.select("node", score.alias("score"))
+            return state
         energy = progress["energy"]
         momentum = energy / previous_energy
         step = energy / (progress["curvature"] - momentum * energy / step)
+        if not step > 0:
+            raise ArithmeticError("PageRank needs positive weights and a damping below 1.")
         state, previous_energy = _advance(state, momentum, step), energy
 
 
 def _multiply(graph: Graph, state: DataFrame, damping: float) -> tuple[DataFrame, dict[str, float]]:
     """Apply the matrix to the scaled residual, measuring the sums that set the next step."""
-    residual, scaled = F.col("residual"), F.col("residual") / F.col("strength")
-    inflows = graph.spread(state.select("node", scaled.alias("value")))
-    carried = [name for name in state.columns if name != "node"]
-    image = F.sum(residual) - damping * F.sum("inflow")
+    residual, scaled = F.col("residual"), F.expr("residual / strength")
+    arrivals = state.unionByName(
+        _inflows(graph, state.withColumn("value", scaled)), allowMissingColumns=True
+    )
+    # A clique hands each member its whole pool, so the member's own share is taken back out.
+    from_others = F.col("inflow") - F.col("cliques") * scaled
     progress = Observation()
     multiplied = (
-        state.unionByName(inflows, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(*(F.sum(name).alias(name) for name in carried), image.alias("image"))
+        arrivals.groupBy("node")
+        .sum(*arrivals.columns[1:])
+        .toDF(*arrivals.columns)
+        .withColumn("image", residual - damping * from_others)
         .observe(
             progress,
             F.sum(residual * scaled).alias("energy"),
@@ -120,17 +137,28 @@ def _multiply(graph: Graph, state: DataFrame, damping: float) -> tuple[DataFrame
             F.max(F.abs(residual)).alias("worst_residual"),
         )
     )
-    return materialize(multiplied, "pagerank"), progress.get
+    return materialize(multiplied.drop("inflow"), "pagerank"), progress.get
+
+
+def _inflows(graph: Graph, values: DataFrame) -> DataFrame:
+    """Rows whose ``inflow`` adds up, per ``node``, to the weighted ``value`` that reaches it."""
+    salted = values.selectExpr("node", "value", "explode(sequence(0, salts - 1)) AS salt")
+    flows = graph.edges.join(salted, ["node", "salt"]).selectExpr(
+        "neighbour AS node", "weight * value AS inflow"
+    )
+    if graph.cliques is None:
+        return flows
+    pools = graph.cliques.join(values, "node").groupBy("clique").agg(F.sum("value").alias("pool"))
+    return flows.union(lookup(graph.cliques, pools, "clique").select("node", "pool"))
 
 
 def _advance(state: DataFrame, momentum: float, step: float) -> DataFrame:
     direction = F.col("residual") / F.col("strength") + momentum * F.col("direction")
     direction_image = F.col("image") + momentum * F.col("direction_image")
-    return state.select(
-        "node",
-        "strength",
-        (F.col("solution") + step * direction).alias("solution"),
-        (F.col("residual") - step * direction_image).alias("residual"),
-        direction.alias("direction"),
-        direction_image.alias("direction_image"),
-    )
+    advanced = {
+        "solution": F.col("solution") + step * direction,
+        "residual": F.col("residual") - step * direction_image,
+        "direction": direction,
+        "direction_image": direction_image,
+    }
+    return state.withColumns(advanced).drop("image")

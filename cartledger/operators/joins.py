@@ -2,20 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartledger.session import shuffle_partitions
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many ``rows`` to an aggregated ``dimension`` of any size, splitting hot keys.
+    """Join ``rows`` to a ``dimension`` of any size with few rows per key, splitting hot keys.
 
-    Spark broadcasts the dimension if it measures it as small. Otherwise adaptive execution cuts
-    a hot key's partition into pieces, but only if both sides come straight from a shuffle, which
-    a dimension grouped by the join keys does not. Rebalancing the dimension restores that shuffle.
+    Spark broadcasts the dimension if it measures it as small. Otherwise adaptive execution cuts a
+    hot key's partition into pieces, but not if the join shares its shuffle with an aggregation or
+    a window on the same keys, before it or after. One more key gives the join shuffles of its own.
     """
-    return rows.join(dimension.hint("rebalance"), keys, how)
+    keys = [keys] if isinstance(keys, str) else keys
+    own_key = F.xxhash64(*keys)
+    rows, dimension = (side.withColumn("lookup_key", own_key) for side in (rows, dimension))
+    return rows.join(dimension, ["lookup_key", *keys], how).drop("lookup_key")
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int = 256) -> DataFrame:
@@ -24,15 +29,16 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int
     Each key gets as many salts as its share of ``right`` calls for, so rare keys are not copied.
     """
     salts = right.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-    one_salt = F.pmod(F.xxhash64(*right.columns), "salts")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     # The result can be far larger than the inputs, so their small shuffles must not be coalesced.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left, right = (
-        lookup(side, salts, key).withColumn("salt", salt).drop("salts").repartition(tasks, key, "salt")
-        for side, salt in ((left, every_salt), (right, one_salt))
-    )
-    return left.join(right, [key, "salt"]).drop("salt")
+    tasks = shuffle_partitions(left.sparkSession)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        side = lookup(side, salts, key).withColumn("salt", salt).drop("salts")
+        return side.repartition(tasks, key, "salt")
+
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    one_salt = F.pmod(F.xxhash64(*right.columns), "salts")
+    return salted(left, every_salt).join(salted(right, one_salt), [key, "salt"]).drop("salt")
 
 
 def latest_at_or_before(
@@ -49,7 +55,9 @@ def latest_at_or_before(
     timeline = events.select(*keys, time, value, F.lit(False).alias("is_probe"))
     timeline = timeline.unionByName(asked, allowMissingColumns=True).select("*", day)
 
-    earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = (
+        Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    )
     last_event = F.max_by(value, F.when(~F.col("is_probe"), F.col(time)))
     openings = (
         timeline.groupBy(*keys, "day")

@@ -8,7 +8,7 @@ MASTER_JOB = "build_product_master"
 
 
 def successful_runs(job_runs: DataFrame) -> DataFrame:
-    """The runs that left rows behind, each with the ``load_date`` of the batch that it worked on."""
+    """The runs that left rows behind, each with the ``load_date`` of the batch it worked on."""
     return job_runs.where(F.col("outcome") == "success").withColumn(
         "load_date", F.col("run_time").cast("date")
     )

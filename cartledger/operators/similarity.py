@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.operators.joins import lookup, salted_join
-from cartledger.session import materialize
+from cartledger.session import materialize, shuffle_partitions
 
 # A segment shared by more texts than this is no use as a filter. It selects a method, not a result.
 CROWDED_SEGMENT = 256
@@ -59,7 +59,7 @@ def _segment_key(shorter_by: int, part: int, shift: int, max_edits: int) -> Colu
 
 def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
     """A ``key`` for every way to delete up to ``max_edits`` characters from each ``text``."""
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(texts.sparkSession)
     variants = texts.repartition(tasks, "text").withColumns({"rest": F.col("text"), "at": F.lit(1)})
     for _ in range(max_edits):
         # The position after the last character deletes nothing.

@@ -45,13 +45,20 @@ class LineLoad:
     skipped: int
 
 
-def ingest_files(warehouse: Warehouse, feed: Feed, landing: LandingFolder) -> FileLoad:
+def ingest_files(
+    warehouse: Warehouse, feed: Feed, landing: LandingFolder, load_id: str | None = None
+) -> FileLoad:
     """Append every good file of ``landing`` to the feed's raw table.
 
-    A file loads wholly or not at all. The others are listed in ``warehouse.refused_files``.
+    A file loads wholly or not at all. The others are listed in ``warehouse.refused_files``. A
+    retry under the same ``load_id`` stores nothing twice.
     """
-    files = landing.read().unionByName(landing.empty_files())
-    return store_files(warehouse, feed, files, new_load_id())
+    return store_files(warehouse, feed, landing.read(), load_id or new_load_id())
+
+
+def refusal_id(feed: Feed, load_id: str) -> str:
+    """The load id in ``warehouse.refused_files``, which both feeds of one load write to."""
+    return f"{load_id}-{feed.name}"
 
 
 def store_files(warehouse: Warehouse, feed: Feed, files: DataFrame, load_id: str) -> FileLoad:
@@ -71,22 +78,23 @@ def store_files(warehouse: Warehouse, feed: Feed, files: DataFrame, load_id: str
         if load.refused_files:
             refused = inspected.where(F.col("status") != ACCEPTED)
             report = warehouse.refused_files
-            report.load(refused.withColumn("feed", F.lit(feed.name)), load_id)
+            report.load(refused.withColumn("feed", F.lit(feed.name)), refusal_id(feed, load_id))
             log.warning("Refused %d %s files; see %s", load.refused_files, feed.name, report.name)
     return load
 
 
-def ingest_lines(warehouse: Warehouse, lines: DataFrame) -> LineLoad:
+def ingest_lines(warehouse: Warehouse, lines: DataFrame, load_id: str | None = None) -> LineLoad:
     """Append good JSON Lines to the raw transactions, quarantine bad ones and skip blank ones.
 
-    ``lines`` has the columns ``line_id``, ``load_date`` and ``line_text``.
+    ``lines`` has the columns ``line_id``, ``load_date`` and ``line_text``. A retry under the same
+    ``load_id`` stores nothing twice.
     """
     with cached(inspect_transaction_lines(lines)) as inspected:
         statuses = Counter(dict(inspected.groupBy("status").count().collect()))
         accepted = inspected.where(F.col("status") == ACCEPTED).select("record.*", "load_date")
         # The quarantine goes first: if the append then fails, the whole load can simply be rerun.
         _quarantine(warehouse, inspected)
-        warehouse.raw_transactions.load(TRANSACTIONS.typed_rows(accepted))
+        warehouse.raw_transactions.load(TRANSACTIONS.typed_rows(accepted), load_id)
     refused = statuses.total() - statuses[ACCEPTED] - statuses[BLANK]
     load = LineLoad(accepted=statuses[ACCEPTED], refused=refused, skipped=statuses[BLANK])
     log.info("Loaded %d lines: %s", statuses.total(), load)

@@ -3,11 +3,11 @@
 from datetime import date
 
 from cartledger.plans.curate import curate_batches
-from cartledger.plans.ingest import ingest_catalog_export, ingest_files, ingest_transaction_export
+from cartledger.plans.ingest import ingest_catalog_export, ingest_transaction_export, store_files
 from cartledger.reports.headline import HeadlineReports, headline_reports
 from cartledger.sources.feeds import CATALOG, TRANSACTIONS
 from cartledger.sources.landing import LandingFolder
-from cartledger.sources.tables import PublishMode
+from cartledger.sources.tables import PublishMode, new_load_id
 from cartledger.sources.warehouse import Warehouse
 
 
@@ -16,10 +16,17 @@ def load_deliveries(
     transactions: LandingFolder,
     catalog: LandingFolder,
     report_date: date | None = None,
+    load_id: str | None = None,
 ) -> HeadlineReports:
-    """Load the good files of both landing folders and curate the batches that gained rows."""
-    touched = ingest_files(warehouse, TRANSACTIONS, transactions).load_dates
-    touched |= ingest_files(warehouse, CATALOG, catalog).load_dates
+    """Load the good files of both landing folders and curate the batches that gained rows.
+
+    Nothing is stored unless both folders exist. A run that dies can be repeated under the same
+    ``load_id``, which leaves what one whole run would have left.
+    """
+    load_id = load_id or new_load_id()
+    touched: set[date] = set()
+    for feed, files in [(TRANSACTIONS, transactions.read()), (CATALOG, catalog.read())]:
+        touched |= store_files(warehouse, feed, files, load_id).load_dates
     curate_batches(warehouse, touched)
     return stored_reports(warehouse, report_date)
 
@@ -31,9 +38,10 @@ def load_exports(
     load_date: date,
     mode: PublishMode = "replace",
     report_date: date | None = None,
+    json_lines: bool = False,
 ) -> HeadlineReports:
     """Load one JSON export and one CSV export as the batch ``load_date``, and curate it."""
-    ingest_transaction_export(warehouse, transactions_path, load_date)
+    ingest_transaction_export(warehouse, transactions_path, load_date, json_lines)
     ingest_catalog_export(warehouse, catalog_path, load_date)
     curate_batches(warehouse, [load_date], mode)
     return stored_reports(warehouse, report_date)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.operators.batches import load_dates_of, preview
-from cartledger.operators.curation import product_master
+from cartledger.operators.curation import distinct_listings, highest_paid_prices, product_master
 from cartledger.plans import export
 from cartledger.plans.backfill import FACTS, backfill, backfill_dates
 from cartledger.plans.curate import curate_batches, curated_totals, publish_facts
@@ -41,6 +41,16 @@ def curate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts.read()
 
 
+def valid_distinct_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog rows that enter the product master, at their listed prices."""
+    return distinct_listings(raw_catalog(spark, data_dir))
+
+
+def max_price_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest price paid for each product in each batch, which the master takes over."""
+    return highest_paid_prices(raw_transactions(spark, data_dir))
+
+
 def build_product_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product master after curating every batch that has a catalog."""
     warehouse = Warehouse.scratch(spark)
@@ -55,7 +65,7 @@ def resume_stopped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_transactions(spark, data_dir), raw_catalog(spark, data_dir)
     if dates := backfill_dates(*raw):
         backfill(warehouse, *raw, stop_after=(dates[(len(dates) - 1) // 2], FACTS))
-    reopened = Warehouse(spark, warehouse.location, warehouse.database)
+    reopened = Warehouse.scratch(spark, warehouse.location)
     backfill(reopened, *raw)
     return curated_totals(reopened)
 
@@ -72,9 +82,7 @@ def read_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest batch of a stored raw table, read by a run that knows only where it lies."""
     warehouse = Warehouse.scratch(spark)
     warehouse.raw_transactions.load(raw_transactions(spark, data_dir))
-    # The table is external, so this only clears its catalog entry, as the end of a session would.
-    spark.sql(f"DROP TABLE {warehouse.raw_transactions.name}")
-    reopened = Warehouse(spark, warehouse.location, warehouse.database)
+    reopened = Warehouse.scratch(spark, warehouse.location)
     return reopened.raw_transactions.read_latest_batch()
 
 
@@ -86,8 +94,8 @@ def preview_batch(spark: SparkSession, data_dir: str, show: bool = False) -> Dat
 def export_master_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """What ``database``, or else an embedded one, holds after the master is exported to it."""
-    database = database or Database.embedded(spark)
+    """What a database holds after the product master is exported to it."""
+    database = database or _default_database(spark)
     master = product_master(raw_catalog(spark, data_dir), raw_transactions(spark, data_dir))
     export.export_master(master, database)
     return database.read(spark, export.MASTER_TABLE)
@@ -96,7 +104,11 @@ def export_master_to_database(
 def report_from_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Batch totals read from ``database``, or else an embedded one, once it holds the facts."""
-    database = database or Database.embedded(spark)
+    """Batch totals read from a database, once the facts are exported to it."""
+    database = database or _default_database(spark)
     export.export_facts(facts(spark, data_dir), database)
     return export.database_batch_totals(spark, database)
+
+
+def _default_database(spark: SparkSession) -> Database:
+    return Database.from_session(spark) or Database.embedded(spark)

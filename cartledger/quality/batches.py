@@ -72,6 +72,7 @@ def late_arrival_profile(facts: DataFrame) -> DataFrame:
         .count()
     )
     batch = Window.partitionBy("load_date")
+    missed_a_batch = lag > F.datediff("load_date", "previous_date")
     quantiles = {"median_lag": quantile_rank(1, 2), "p99_lag": quantile_rank(99, 100)}
     return (
         with_adjacent_dates(histogram, facts)
@@ -80,7 +81,7 @@ def late_arrival_profile(facts: DataFrame) -> DataFrame:
         .groupBy("load_date")
         .agg(
             F.sum(at_lag).alias("timed_facts"),
-            total(F.when(lag > F.datediff("load_date", "previous_date"), at_lag)).alias("late_facts"),
+            total(F.when(missed_a_batch, at_lag)).alias("late_facts"),
             total(F.when(lag < 0, at_lag)).alias("future_facts"),
             *(F.min(F.when(F.col("reached") >= at, lag)).alias(n) for n, at in quantiles.items()),
             F.max(lag).alias("max_lag"),

@@ -1,10 +1,9 @@
 """How the catalog changes between snapshots, where it has gaps, and what it lists twice."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartledger.functions.text import plain
 from cartledger.operators.batches import with_adjacent_dates
 from cartledger.operators.catalog import current_names, listed_products
 from cartledger.operators.curation import distinct_listings
@@ -15,15 +14,15 @@ from cartledger.session import materialize
 
 def catalog_changes(raw_catalog: DataFrame) -> DataFrame:
     """The products that each snapshot adds, removes or changes, compared with the one before."""
-    is_new, price = F.col("is_new"), F.col("price")
+    is_new, price, own_date = F.col("is_new"), F.col("price"), F.col("load_date")
     # Each row is the new side of its own snapshot's comparison and the old side of the next.
     sides = (
         with_adjacent_dates(listed_products(raw_catalog), raw_catalog)
         .withColumn("is_new", F.explode(F.lit([True, False])))
         .withColumns(
             {
-                "load_date": F.when(is_new, F.col("load_date")).otherwise(F.col("next_date")),
-                "previous_date": F.when(is_new, F.col("previous_date")).otherwise(F.col("load_date")),
+                "load_date": F.when(is_new, own_date).otherwise(F.col("next_date")),
+                "previous_date": F.when(is_new, F.col("previous_date")).otherwise(own_date),
             }
         )
         .dropna(subset=["load_date", "previous_date"])
@@ -50,7 +49,7 @@ def catalog_changes(raw_catalog: DataFrame) -> DataFrame:
 
 
 def fill_catalog_gaps(raw_catalog: DataFrame) -> DataFrame:
-    """The master's rows, with missing names and categories taken from the last batch to have one."""
+    """The master's rows, each missing name or category taken from the last batch with one."""
     so_far = Window.partitionBy("product_id").orderBy("load_date")
     last_known = (
         raw_catalog.where(F.col("product_id").isNotNull())
@@ -80,9 +79,7 @@ def duplicate_listings(raw_catalog: DataFrame, max_edits: int = 2) -> DataFrame:
 
     A name is compared once, however many products carry it.
     """
-    lowered = F.translate("product_name", ascii_uppercase, ascii_lowercase)
-    normalised = F.trim(F.regexp_replace(lowered, " +", " ")).alias("text")
-    products = current_names(raw_catalog).select("product_id", normalised)
+    products = current_names(raw_catalog).select("product_id", plain("product_name").alias("text"))
     products = materialize(products.where(F.col("text") != ""), "product-names")
 
     names = products.groupBy("text").count()
@@ -90,7 +87,10 @@ def duplicate_listings(raw_catalog: DataFrame, max_edits: int = 2) -> DataFrame:
     name_pairs = similar_texts(names.select("text"), max_edits).union(shared_names)
 
     one, other = F.col("product_id"), F.col("other_id")
-    pairs = salted_join(salted_join(name_pairs, products, "text"), products.toDF("other_id", "other"), "other")
+    pairs = salted_join(name_pairs, products, "text")
+    pairs = salted_join(pairs, products.toDF("other_id", "other"), "other")
     return pairs.where((F.col("distance") > 0) | (one < other)).select(
-        F.least(one, other).alias("product_a"), F.greatest(one, other).alias("product_b"), "distance"
+        F.least(one, other).alias("product_a"),
+        F.greatest(one, other).alias("product_b"),
+        "distance",
     )

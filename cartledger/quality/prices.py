@@ -25,9 +25,9 @@ def price_repair_audit(facts: DataFrame, raw_catalog: DataFrame) -> DataFrame:
         )
     )
     listed, observed = F.col("listed_price"), F.col("observed_price")
-    prices = listed_products(raw_catalog).select(*batch_product, F.col("price").alias("listed_price"))
+    listings = listed_products(raw_catalog).withColumnRenamed("price", "listed_price")
     return (
-        lookup(prices.distinct(), evidence, batch_product)
+        lookup(listings.select(*batch_product, listed).distinct(), evidence, batch_product)
         .where(listed != observed)
         .select(
             *batch_product,
@@ -54,7 +54,7 @@ def price_outliers(facts: DataFrame, factor: int = 3, min_facts: int = 5) -> Dat
     outliers = lookup(priced, usual, "product_id").where(
         (twice_price > twice_median * factor) | (twice_price * factor < twice_median)
     )
-    return lookup(outliers, highest_paid_prices(facts), ["load_date", "product_id"]).select(
+    return lookup(outliers, highest_paid_prices(facts), ["load_date", "product_id"], "left").select(
         *facts.columns,
         (twice_median.cast("double") / 2).alias("median_price"),
         (F.col("price") == F.col("observed_price")).alias("highest_in_batch"),

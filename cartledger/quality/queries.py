@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartledger.quality import batches, catalog, prices, transactions
+from cartledger.quality import batches, catalog, prices, spellings, transactions
 from cartledger.quality.deliveries import validate_files
 from cartledger.sources.dataset import (
     catalog_files,
@@ -86,3 +86,13 @@ def fill_catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products with nearly the same name."""
     return catalog.duplicate_listings(raw_catalog(spark, data_dir))
+
+
+def miskeyed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product and customer ids that were typed in another case or with stray spaces."""
+    return spellings.miskeyed_ids(facts(spark, data_dir))
+
+
+def misspelled_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare categories that are nearly the same as a common one."""
+    return spellings.misspelled_categories(raw_catalog(spark, data_dir))

@@ -4,37 +4,40 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.functions.clock import seconds, slot_number
-from cartledger.functions.money import amount, as_double, revenue
-from cartledger.operators.curation import valid_catalog_rows
+from cartledger.functions.hashing import fingerprint
+from cartledger.functions.money import amount, revenue
+from cartledger.operators.joins import lookup
 from cartledger.schemas import SALE_COLUMNS
 
 VERSIONED_COLUMNS = ("customer_id", "product_id", "quantity", "price", "event_time")
 
 
 def conflicting_transactions(raw_transactions: DataFrame) -> DataFrame:
-    """Transaction ids that arrived with different values, and the fields in which they differ."""
+    """Transaction ids that arrived with different values, and the fields in which they differ.
+
+    Conflicts are rare, so a first pass over fingerprints finds the ids worth comparing in full.
+    """
 
     def name_if_differing(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
-    # The sets hold load dates, so they stay small however often an id is reused.
-    deliveries = (
-        raw_transactions.where(F.col("transaction_id").isNotNull())
-        .groupBy(*SALE_COLUMNS)
-        .agg(F.collect_set("load_date").alias("load_dates"))
-        .select(*SALE_COLUMNS, F.posexplode("load_dates").alias("delivery", "load_date"))
+    version = fingerprint(VERSIONED_COLUMNS)
+    conflicts = (
+        raw_transactions.groupBy("transaction_id")
+        .agg((F.min(version) < F.max(version)).alias("differs"))
+        .where("differs")
     )
     return (
-        deliveries.groupBy("transaction_id")
+        lookup(raw_transactions, conflicts, "transaction_id", "semi")
+        .groupBy("transaction_id")
         .agg(
-            F.count_if(F.col("delivery") == 0).alias("versions"),
-            F.size(F.collect_set("load_date")).cast("long").alias("batches"),
+            F.count_distinct(F.struct(*VERSIONED_COLUMNS)).alias("versions"),
+            F.count_distinct("load_date").alias("batches"),
             F.concat_ws(",", *map(name_if_differing, VERSIONED_COLUMNS)).alias("differing_fields"),
             F.min(amount()).cast("double").alias("min_amount"),
             F.max(amount()).cast("double").alias("max_amount"),
         )
-        .where(F.col("versions") > 1)
     )
 
 
@@ -72,20 +75,21 @@ def suspected_double_charges(raw_transactions: DataFrame, within_seconds: int =
 def orphan_sales(facts: DataFrame, raw_catalog: DataFrame) -> DataFrame:
     """Sales whose product is missing from their batch's master, with the reason."""
     batch_product = ["load_date", "product_id"]
-    orphans = (
-        facts.groupBy(*batch_product)
-        .agg(F.count("*").alias("fact_rows"), revenue().alias("revenue"))
-        .join(valid_catalog_rows(raw_catalog).select(batch_product).distinct(), batch_product, "anti")
+    sales = facts.groupBy(*batch_product).agg(
+        F.count("*").alias("fact_rows"), revenue().cast("double").alias("revenue")
+    )
+    listings = raw_catalog.groupBy(*batch_product).agg(
+        F.count_if(F.col("price") >= 0).alias("valid_rows")
     )
-    evidence = {"ever_listed": ["product_id"], "has_catalog": ["load_date"], "in_batch": batch_product}
-    for flag, keys in evidence.items():
-        seen = raw_catalog.select(*keys).distinct().withColumn(flag, F.lit(True))
-        orphans = orphans.join(seen, keys, "left")
+    orphans = sales.join(listings, batch_product, "left").where(F.zeroifnull("valid_rows") == 0)
+    for flag, key in {"ever_listed": "product_id", "has_catalog": "load_date"}.items():
+        seen = raw_catalog.select(key, F.lit(True).alias(flag)).distinct()
+        orphans = lookup(orphans, seen, key, "left")
     reason = (
         F.when(F.isnull("product_id"), "no_product_id")
         .when(F.isnull("ever_listed"), "never_listed")
         .when(F.isnull("has_catalog"), "no_catalog")
-        .when(F.col("in_batch"), "price_dropped")
-        .otherwise("not_in_batch")
+        .when(F.isnull("valid_rows"), "not_in_batch")
+        .otherwise("price_dropped")
     )
-    return orphans.select(*batch_product, reason.alias("reason"), "fact_rows", as_double("revenue"))
+    return orphans.select(*batch_product, reason.alias("reason"), "fact_rows", "revenue")

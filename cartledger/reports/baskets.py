@@ -12,7 +12,8 @@ from cartledger.session import materialize
 
 def products_bought_together(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """Pairs that share at least ``min_baskets`` baskets, with confidence both ways and lift."""
-    pairs = with_pair_values(baskets.frequent_pairs(min_baskets), baskets.product_counts(), "baskets")
+    products = baskets.product_counts()
+    pairs = with_pair_values(baskets.frequent_pairs(min_baskets), products, "baskets")
     shared, with_a, with_b = F.col("baskets"), F.col("baskets_a"), F.col("baskets_b")
     return pairs.select(
         *PAIR,
@@ -40,7 +41,8 @@ def product_affinity_groups(
     """
     products = baskets.product_counts()
     pairs = with_pair_values(baskets.frequent_pairs(min_baskets), products, "baskets")
-    links = pairs.where(F.col("baskets") * 100 >= F.greatest("baskets_a", "baskets_b") * min_percent)
+    commoner = F.greatest("baskets_a", "baskets_b")
+    links = pairs.where(F.col("baskets") * 100 >= commoner * min_percent)
     members = connected_components(links.select(*PAIR).toDF("one", "other"))
     members = materialize(members.withColumnRenamed("node", "product_id"), "linked-products")
     groups = members.groupBy("component").agg(

@@ -86,14 +86,15 @@ def product_abc_classes(facts: DataFrame) -> DataFrame:
     )
 
 
+def daily_demand(facts: DataFrame) -> DataFrame:
+    """The ``units`` sold per ``product_id`` and ``day``. Returns do not lower demand."""
+    units = F.sum("quantity").cast("decimal(18,0)")
+    return _demand(facts).groupBy("product_id", sale_date().alias("day")).agg(units.alias("units"))
+
+
 def product_demand_profile(facts: DataFrame) -> DataFrame:
     """Each product's daily demand from its first sale on, counting days without sales as 0."""
-    demand = facts.where(
-        (F.col("quantity") > 0) & F.col("product_id").isNotNull() & F.col("event_time").isNotNull()
-    )
-    days = demand.groupBy("product_id", sale_date().alias("day")).agg(
-        F.sum("quantity").cast("decimal(18,0)").alias("units")
-    )
+    days = daily_demand(facts)
     previous_day = F.lag("day").over(Window.partitionBy("product_id").orderBy("day"))
     products = (
         days.withColumn("gap", F.datediff("day", previous_day) - 1)
@@ -106,7 +107,7 @@ def product_demand_profile(facts: DataFrame) -> DataFrame:
             F.sum(F.col("units") * F.col("units")).alias("squares"),
             F.max("gap").alias("gap"),
         )
-        .withColumn("horizon", demand.agg(F.max("event_time").cast("date")).scalar())
+        .withColumn("horizon", _demand(facts).agg(F.max("event_time").cast("date")).scalar())
     )
     period, units = F.datediff("horizon", "first_day") + 1, F.col("units")
     idle_days = F.datediff("horizon", "last_day")
@@ -121,13 +122,14 @@ def product_demand_profile(facts: DataFrame) -> DataFrame:
     )
 
 
-def match_returns(facts: DataFrame) -> DataFrame:
+def match_returns(transactions: DataFrame) -> DataFrame:
     """Every return, with the customer's latest purchase of the product up to that moment.
 
-    Among purchases at the same moment the dearest wins, then the least transaction id.
+    Among purchases at the same moment the dearest wins, then the least transaction id. Repeated
+    rows change nothing, so ``transactions`` may be raw ones.
     """
     buyer = ["customer_id", "product_id"]
-    returns = facts.where(F.col("quantity") < 0)
+    returns = transactions.where(F.col("quantity") < 0).distinct()
     traceable = returns.dropna(subset=[*buyer, "event_time"])
     sale = F.struct(
         F.col("transaction_id").alias("sale_id"),
@@ -135,10 +137,18 @@ def match_returns(facts: DataFrame) -> DataFrame:
         F.col("price").alias("sale_price"),
     )
     preference = [F.isnull("price"), -F.col("price"), nulls_last("transaction_id")]
+    returners = traceable.select(*buyer).distinct()
     sales = (
-        lookup(facts.where(is_purchase()), traceable.select(*buyer).distinct(), buyer, "semi")
+        lookup(transactions.where(is_purchase()), returners, buyer, "semi")
         .groupBy(*buyer, "event_time")
         .agg(first_by(sale, preference).alias("sale"))
     )
     matches = latest_at_or_before(traceable, sales, buyer, "event_time", "sale")
-    return lookup(returns, matches, [*buyer, "event_time"], "left").select(*facts.columns, "sale.*")
+    matched = lookup(returns, matches, [*buyer, "event_time"], "left")
+    return matched.select(*transactions.columns, "sale.*")
+
+
+def _demand(facts: DataFrame) -> DataFrame:
+    return facts.where(
+        (F.col("quantity") > 0) & F.col("product_id").isNotNull() & F.col("event_time").isNotNull()
+    )

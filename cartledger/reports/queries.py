@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.operators.baskets import Baskets, build_baskets
 from cartledger.operators.curation import distinct_listings
-from cartledger.reports import baskets, customers, headline, products, revenue
+from cartledger.reports import baskets, customers, headline, inventory, products, revenue
 from cartledger.sources.dataset import facts, raw_catalog, raw_transactions
 
 
@@ -36,7 +36,8 @@ def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discounts_against_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product fetched against its listed price."""
-    return products.discounts_against_list_price(facts(spark, data_dir), raw_catalog(spark, data_dir))
+    catalog = raw_catalog(spark, data_dir)
+    return products.discounts_against_list_price(facts(spark, data_dir), catalog)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +50,19 @@ def product_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.product_demand_profile(facts(spark, data_dir))
 
 
+def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock at which to reorder each product, for a delivery that takes a week."""
+    return inventory.reorder_points(facts(spark, data_dir))
+
+
+def suspected_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a product that usually sells did not."""
+    return inventory.suspected_stockouts(facts(spark, data_dir))
+
+
 def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return, traced to the purchase that it most likely undoes."""
-    return products.match_returns(facts(spark, data_dir))
+    return products.match_returns(raw_transactions(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Revenue over time, and by category. Every fact counts once."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.functions.clock import sale_date, sale_month
@@ -9,6 +9,7 @@ from cartledger.operators.catalog import with_current_category
 from cartledger.operators.curation import is_purchase
 from cartledger.operators.quantiles import medians
 from cartledger.operators.ranking import ranked_top_k
+from cartledger.session import materialize
 
 NEGLIGIBLE_REVENUE = 1e-6
 
@@ -92,21 +93,22 @@ def monthly_checkout_value(facts: DataFrame) -> DataFrame:
         F.min("event_time").alias("event_time"), F.min_by("value", "event_time").alias("value")
     )
 
-    def entry(is_first: bool, weight: int) -> Column:
-        return F.struct(F.lit(is_first).alias("is_first"), F.lit(weight).alias("weight"))
+    def entered(rows: DataFrame, weights: dict[bool, int]) -> DataFrame:
+        entries = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
+        return rows.select("event_time", "value", F.explode(entries).alias("is_first", "weight"))
 
     # Every checkout is counted as a repeat, and each first one is then moved across. Unlike a
     # join on the customer, this never gathers the checkouts of a busy account.
-    counted = checkouts.select("event_time", "value", F.inline(F.array(entry(False, 1))))
-    moved = firsts.select("event_time", "value", F.inline(F.array(entry(False, -1), entry(True, 1))))
     histogram = (
-        counted.unionByName(moved)
+        entered(checkouts, {False: 1})
+        .unionByName(entered(firsts, {False: -1, True: 1}))
         .groupBy(sale_month().alias("sale_month"), "is_first", "value")
         .agg(F.sum("weight").alias("weight"))
         .where(F.col("weight") > 0)
     )
-    group = ["sale_month", "is_first"]
-    takings = histogram.groupBy(*group).agg(F.sum(F.col("value") * F.col("weight")).alias("takings"))
+    histogram = materialize(histogram, "checkout-values")
+    group, worth = ["sale_month", "is_first"], F.col("value") * F.col("weight")
+    takings = histogram.groupBy(*group).agg(F.sum(worth).alias("takings"))
     return (
         medians(histogram, group)
         .join(takings, group)

@@ -1,8 +1,8 @@
 """Column names and types of the warehouse's two entities, transactions and products."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 # Money is exact: a price has cents, and a sum of prices keeps them.
 MONEY = DecimalType(18, 2)
@@ -44,12 +44,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
     Extra columns are dropped and missing ones become null.
     """
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        )
-    )
+    types = {field.name: field.dataType for field in rows.schema}
+
+    def column(field: StructField) -> Column | str:
+        if types.get(field.name) == field.dataType:
+            return field.name
+        value = F.col(field.name) if field.name in types else F.lit(None)
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(column, schema))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.operators.batches import for_load_dates, load_dates_of
-from cartledger.session import materialize
 from cartledger.sketches import customers, redeliveries, summaries
 from cartledger.sources.dataset import facts, raw_catalog, raw_transactions
 from cartledger.sources.warehouse import Warehouse
@@ -29,10 +28,10 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest batch's transaction ids, and whether an earlier batch may have held each."""
-    sales = raw_transactions(spark, data_dir)
-    dates = load_dates_of(sales)
-    summary = redeliveries.summarise_ids(for_load_dates(sales, dates[:-1]))
-    return redeliveries.screen_ids(for_load_dates(sales, dates[-1:]), materialize(summary, "seen-ids"))
+    warehouse, sales = Warehouse.scratch(spark), raw_transactions(spark, data_dir)
+    if dates := load_dates_of(sales):
+        redeliveries.store_seen_ids(warehouse, for_load_dates(sales, dates[:-1]), dates[-1])
+    return redeliveries.screen_ids(warehouse, for_load_dates(sales, dates[-1:]))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

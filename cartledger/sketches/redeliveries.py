@@ -4,31 +4,47 @@ The filter is blocked (Putze, Sanders and Singler, 2007): all bits of an id lie
 therefore built by an aggregation and probed by a join, and never has to fit on one machine.
 """
 
+from datetime import date
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartledger.operators.batches import stamp_load_date
+from cartledger.schemas import struct_of
+from cartledger.sources.tables import BatchTable
+from cartledger.sources.warehouse import Warehouse
+
 # An id sets two bits in each of its block's 64-bit words. At three bytes per id, about one unseen
 # id in ten thousand is taken for a seen one.
 WORDS = ("word_0", "word_1", "word_2", "word_3", "word_4")
 IDS_PER_BLOCK = 14
 
+FILTER_BLOCK = struct_of(**dict.fromkeys(["block", "blocks", *WORDS], "long"), load_date="date")
 
-def summarise_ids(history: DataFrame) -> DataFrame:
-    """The filter of the transaction ids in ``history``: one row per block that is in use."""
-    blocks = history.count() // IDS_PER_BLOCK + 1
-    return (
+
+def store_seen_ids(warehouse: Warehouse, history: DataFrame, load_date: date) -> None:
+    """Store the filter of the transaction ids in ``history``, for the batch ``load_date``.
+
+    It has one row per block that is in use.
+    """
+    blocks = F.lit(history.count() // IDS_PER_BLOCK + 1)
+    summary = (
         history.where(F.col("transaction_id").isNotNull())
-        .groupBy(_block(F.lit(blocks)).alias("block"))
+        .groupBy(_block(blocks).alias("block"))
         .agg(*(F.bit_or(bits).alias(word) for word, bits in _bits().items()))
-        .withColumn("blocks", F.lit(blocks).cast("long"))
+        .withColumn("blocks", blocks)
     )
+    _filter_table(warehouse).publish(stamp_load_date(summary, load_date), [load_date])
 
 
-def screen_ids(transactions: DataFrame, summary: DataFrame) -> DataFrame:
-    """Each distinct transaction id, and ``maybe_seen``, which is false only if it is surely new."""
+def screen_ids(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
+    """Each distinct transaction id, and whether the newest stored filter has ``maybe_seen`` it.
+
+    That is false only for an id that is surely new.
+    """
+    summary = _filter_table(warehouse).read_latest_batch()
     blocks = summary.select("blocks").first()
     present = [F.col(word).bitwiseAND(bits) == bits for word, bits in _bits().items()]
     return (
@@ -41,6 +57,10 @@ def screen_ids(transactions: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+def _filter_table(warehouse: Warehouse) -> BatchTable:
+    return warehouse.batch_table("seen_ids", FILTER_BLOCK)
+
+
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("transaction_id", F.lit("block")), blocks)
 

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartledger.functions.hashing import fingerprint
 from cartledger.functions.money import amount
 from cartledger.operators.ranking import top_k
 
@@ -66,7 +67,5 @@ def audit_sample(facts: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
 
     The same facts and ``seed`` always give the same sample, in whatever order they are stored.
     """
-    # The hash skips nulls, so it is told where they are.
-    ticket = F.xxhash64(F.lit(seed), *facts.columns, *map(F.isnull, facts.columns))
-    drawn = top_k(facts.withColumn("ticket", ticket), ["ticket", *facts.columns], size, ["load_date"])
-    return drawn.drop("ticket")
+    entered = facts.withColumn("ticket", fingerprint(facts.columns, seed))
+    return top_k(entered, ["ticket", *facts.columns], size, per=["load_date"]).drop("ticket")

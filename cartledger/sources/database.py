@@ -1,12 +1,18 @@
 """An external SQL database, reached over JDBC."""
 
-import uuid
+import re
+import tempfile
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+SETTINGS_PREFIX = "spark.cartledger.jdbc."
+DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
+# The databases that quote names with backticks rather than with the standard double quotes.
+BACKTICK_URLS = ("jdbc:mysql", "jdbc:mariadb")
+SINGLE_PROCESS_MASTER = r"local(\[.*\])?"
 
 
 @dataclass(frozen=True)
@@ -22,37 +28,62 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> Self | None:
+        """The database at ``spark.cartledger.jdbc.url``, if that is set.
+
+        The other settings with that prefix give ``connections`` and the options.
+        """
+        if not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+            return None
+        options = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
+        return cls(url, options, connections)
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> Self:
         """A new Derby database inside this process, for trying things out in a local session."""
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("Executors cannot reach an embedded database; name a shared one.")
-        return cls(f"jdbc:derby:memory:cartledger_{uuid.uuid4().hex};create=true")
+        if not re.fullmatch(SINGLE_PROCESS_MASTER, spark.sparkContext.master):
+            raise RuntimeError(
+                f"Executors cannot reach an embedded database; set {SETTINGS_PREFIX}url."
+            )
+        return cls(f"jdbc:derby:{tempfile.mkdtemp(prefix='cartledger-')}/database;create=true")
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Add ``rows`` to ``table`` by column name, creating the table if it is missing."""
-        writer = rows.repartition(self.connections).write.format("jdbc").mode("append")
-        writer.options(**self._settings(table)).save()
+        rows.repartition(self.connections).write.save(
+            format="jdbc", mode="append", dbtable=table, **self._settings()
+        )
 
     def read(self, spark: SparkSession, table: str, split_on: str = "load_date") -> DataFrame:
         """Every row of ``table`` once, fetched in parallel by ranges of a date or number column.
 
-        Rows in which that column is null come with the first range.
+        The database itself finds the ends of the range. Rows in which the column is null come
+        with the first part.
         """
-        whole = self._reader(spark, table).load()
-        lowest, highest = whole.agg(F.min(split_on), F.max(split_on)).first()
+        whole = self._load(spark, dbtable=table)
+        quote = "`" if self.url.startswith(BACKTICK_URLS) else '"'
+        spellings = {name.lower(): f"{quote}{name}{quote}" for name in whole.columns}
+        column = spellings[split_on.lower()]
+        ends = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
+        lowest, highest = self._load(spark, query=ends).first()
         if lowest == highest:
             return whole
-        return self._reader(spark, table).load(
+        return self._load(
+            spark,
+            dbtable=table,
             partitionColumn=split_on,
             lowerBound=str(lowest),
             upperBound=str(highest),
-            numPartitions=self.connections,
+            numPartitions=str(self.connections),
         )
 
-    def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
-        return spark.read.format("jdbc").options(**self._settings(table))
+    def _load(self, spark: SparkSession, **source: str) -> DataFrame:
+        return spark.read.load(format="jdbc", **(self._settings() | source))
 
-    def _settings(self, table: str) -> dict[str, str]:
-        defaults = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
-        return {**defaults, **self.options, "url": self.url, "dbtable": table}
+    def _settings(self) -> dict[str, str]:
+        return {**DEFAULT_OPTIONS, **self.options, "url": self.url}

@@ -15,7 +15,7 @@ from cartledger.functions.parsing import (
 )
 from cartledger.schemas import PRODUCT, TRANSACTION
 from cartledger.sources.csv_text import split_csv_files
-from cartledger.sources.json_text import parse_json_object, split_json_files
+from cartledger.sources.json_text import parse_json_lines, split_json_files
 
 ACCEPTED = "accepted"
 MALFORMED = "malformed"
@@ -136,5 +136,4 @@ def inspect_transaction_lines(lines: DataFrame) -> DataFrame:
         .when(record.isNull(), MALFORMED)
         .otherwise(F.coalesce(TRANSACTIONS.first_defect(record), F.lit(ACCEPTED)))
     )
-    parsed = parse_json_object(F.col("line_text"), TRANSACTIONS.field_names)
-    return lines.withColumn("record", parsed).withColumn("status", status)
+    return parse_json_lines(lines, TRANSACTIONS.field_names).withColumn("status", status)

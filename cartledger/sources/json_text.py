@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from cartledger.functions.evaluation import once
 from cartledger.schemas import struct_of
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -28,24 +29,24 @@ def read_json_feed(
 
 def split_json_files(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add the ``records`` in each ``file_text``, and the ``flaw`` that makes a file unreadable."""
-    records = _whole_value(F.col("file_text"), fields, ArrayType(_record_type(fields)))
+    parsed = _with_value(files, "file_text", "records", fields, ArrayType(_record_type(fields)))
     unreadable = F.col("records").isNull() | F.exists("records", F.isnull)
-    return files.withColumn("records", records).withColumn(
-        "flaw", F.when(unreadable, "not a JSON array of objects")
-    )
+    return parsed.withColumn("flaw", F.when(unreadable, "not a JSON array of objects"))
 
 
-def parse_json_object(text: Column, fields: Sequence[str]) -> Column:
-    """The fields of ``text`` as a struct; null unless it is exactly one JSON object."""
-    return _whole_value(text, fields, _record_type(fields))
+def parse_json_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add the ``record`` in each ``line_text``; null unless it is exactly one JSON object."""
+    return _with_value(lines, "line_text", "record", fields, _record_type(fields))
 
 
 def _record_type(fields: Sequence[str]) -> StructType:
     return struct_of(**dict.fromkeys(fields, "string"))
 
 
-def _whole_value(text: Column, fields: Sequence[str], value_type: DataType) -> Column:
-    """Parse ``text`` as one value of ``value_type`` with nothing after it, or give null.
+def _with_value(
+    rows: DataFrame, text: str, name: str, fields: Sequence[str], value_type: DataType
+) -> DataFrame:
+    """Add the column ``name``: ``text`` parsed as one value with nothing after it, or null.
 
     ``from_json`` sends numbers through a double, so they are quoted first to keep every digit. It
     also ignores whatever follows the first value, so the text goes inside an envelope whose end
@@ -58,10 +59,6 @@ def _whole_value(text: Column, fields: Sequence[str], value_type: DataType) -> C
         struct_of(body=ArrayType(value_type), end_reached="boolean", unparsed="string"),
         {"columnNameOfCorruptRecord": "unparsed", **STANDARD_JSON},
     )
-
-    def only_value(parsed: Column) -> Column:
-        intact = parsed["unparsed"].isNull() & parsed["end_reached"]
-        return F.when(intact & (F.size(parsed["body"]) == 1), parsed["body"][0])
-
-    # The one-element array names the parse, so that it runs once however often it is inspected.
-    return F.transform(F.array(envelope), only_value)[0]
+    intact = F.isnull("envelope.unparsed") & F.col("envelope.end_reached")
+    only_value = F.when(intact & (F.size("envelope.body") == 1), F.get("envelope.body", 0))
+    return rows.withColumn("envelope", once(envelope)).withColumn(name, only_value).drop("envelope")

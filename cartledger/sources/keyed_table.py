@@ -1,6 +1,6 @@
 """A table with one current row per key, for jobs that insert and update."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartledger.schemas import conform, struct_of
+from cartledger.session import shuffle_partitions
+from cartledger.sources.folders import entry_names
 from cartledger.sources.tables import Table, new_load_id
 
+# Two load ids that say what a merge holds: all current rows, or only rows with new keys.
 FULL_COPY = "full-copy"
+INSERTS = "inserts"
 
 
 class KeyedTable:
@@ -39,7 +43,7 @@ class KeyedTable:
         self.key = tuple(key)
         self.merges_per_copy = merges_per_copy
         self._key_hash = F.xxhash64(*(match_on or key))
-        self._buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._buckets = shuffle_partitions(spark)
         self._changes = Table(
             spark,
             name,
@@ -53,14 +57,10 @@ class KeyedTable:
 
         Stored files keep the number of buckets that they were written with.
         """
-        adopting = not self._changes.exists()
-        self._register()
-        stored = {int(values["buckets"]) for values in self._changes.partitions()}
-        if stored - {self._buckets}:
-            (self._buckets,) = stored
-            if adopting:
-                self.spark.sql(f"DROP TABLE {self._changes.name}")
-                self._register()
+        for folder in entry_names(self.spark, self._changes.location):
+            if folder.startswith("buckets="):
+                self._buckets = int(folder.removeprefix("buckets="))
+        self._changes.ensure(f"CLUSTERED BY (key_hash) INTO {self._buckets} BUCKETS")
         return self
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -69,11 +69,11 @@ class KeyedTable:
         Matching is by a 64-bit hash, so very rarely another row comes along.
         """
         live = self._live_merges()
-        rows = self._changes.read().where(F.col("merge_number").isin(live))
-        if matching is not None:
+        rows = self._rows_of(live)
+        if matching is not None and live:
             wanted = matching.select(self._key_hash.alias("key_hash")).distinct()
             rows = rows.join(wanted, "key_hash", "semi")
-        if len(live) > 1:
+        if set(list(live.values())[1:]) - {INSERTS}:
             newest = Window.partitionBy("key_hash", *self.key).orderBy(F.desc("merge_number"))
             rows = rows.withColumn("age", F.row_number().over(newest)).where(F.col("age") == 1)
         return rows.select(*self.schema.names)
@@ -93,41 +93,52 @@ class KeyedTable:
         ``stored`` has the current rows that match an offered one. A ``load_id`` that was merged
         before is skipped.
         """
-        if load_id in self.load_ids():
-            return
-        if len(self._live_merges()) > self.merges_per_copy:
-            self._write(self.read(), FULL_COPY)
-        self._write(resolve(self.read(matching=offered), offered), load_id or new_load_id())
+        if self._is_new(load_id):
+            self._add(resolve(self.read(matching=offered), offered), load_id or new_load_id())
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Insert ``rows``, overwriting those with the same keys."""
-        self.merge(rows, lambda stored, offered: offered, load_id)
+        if self._is_new(load_id):
+            self._add(rows, load_id or new_load_id())
 
     def insert_missing(self, rows: DataFrame) -> None:
-        """Insert those of ``rows`` whose keys are new. Null equals null."""
-
-        def missing(stored: DataFrame, offered: DataFrame) -> DataFrame:
-            same_key = [offered[name].eqNullSafe(stored[name]) for name in self.key]
-            return offered.join(stored, same_key, "anti")
-
-        self.merge(rows, missing)
+        """Insert those of ``rows``, one per key, whose keys are new. Null equals null."""
+        stored = self._rows_of(self._live_merges()).select(
+            F.col("key_hash").alias("stored_hash"), F.struct(*self.key).alias("stored_key")
+        )
+        # Written as an equality, the keys would join the hash in a shuffle of the stored rows.
+        same_key = F.struct(*self.key).between(F.col("stored_key"), F.col("stored_key"))
+        same_hash = self._key_hash == F.col("stored_hash")
+        self._add(conform(rows, self.schema).join(stored, same_hash & same_key, "anti"), INSERTS)
 
-    def _register(self) -> None:
-        self._changes.ensure(f"CLUSTERED BY (key_hash) INTO {self._buckets} BUCKETS")
+    def _is_new(self, load_id: str | None) -> bool:
+        return load_id is None or load_id not in self.load_ids()
 
     def _merges(self) -> dict[int, str]:
-        return {int(part["merge_number"]): part["load_id"] for part in self._changes.partitions()}
+        """The load id of each merge by its number, oldest first."""
+        partitions = self._changes.partitions()
+        return dict(sorted((int(part["merge_number"]), part["load_id"]) for part in partitions))
 
-    def _live_merges(self) -> list[int]:
+    def _live_merges(self) -> dict[int, str]:
         merges = self._merges()
         start = max((number for number, load in merges.items() if load == FULL_COPY), default=0)
-        return [number for number in merges if number >= start]
+        return {number: load for number, load in merges.items() if number >= start}
+
+    def _rows_of(self, merges: Iterable[int]) -> DataFrame:
+        return self._changes.read().where(F.col("merge_number").isin(list(merges)))
+
+    def _add(self, rows: DataFrame, load_id: str) -> None:
+        live = self._live_merges()
+        number = max(live, default=0) + 1
+        self._write(rows, number, load_id)
+        if len(live) >= self.merges_per_copy:
+            self._write(self.read(), number + 1, FULL_COPY)
 
-    def _write(self, rows: DataFrame, load_id: str) -> None:
+    def _write(self, rows: DataFrame, merge_number: int, load_id: str) -> None:
         bookkeeping = {
             "key_hash": self._key_hash,
-            "buckets": F.lit(self._buckets),
-            "merge_number": F.lit(max(self._merges(), default=0) + 1),
+            "buckets": F.lit(str(self._buckets)),
+            "merge_number": F.lit(merge_number),
             "load_id": F.lit(load_id),
         }
         rows = conform(rows, self.schema).withColumns(bookkeeping)

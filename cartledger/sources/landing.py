@@ -26,11 +26,11 @@ class LandingFolder:
     load_date: date | None = None
 
     def read(self) -> DataFrame:
-        """``file_path``, ``file_text`` and ``load_date`` of every file that is not empty."""
-        return self._whole_files(self.spark.read)
+        """``file_path``, ``file_text`` and ``load_date`` of every file."""
+        return self._whole_files(self.spark.read).unionByName(self.empty_files())
 
     def watch(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The same rows as a stream, which offers each path once."""
+        """The files that are not empty, as a stream that offers each path once."""
         # By default Spark passes over files whose timestamps are a week older than the newest.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if max_files_per_trigger:
@@ -38,7 +38,7 @@ class LandingFolder:
         return self._whole_files(reader)
 
     def empty_files(self) -> DataFrame:
-        """The same columns for the files without a single byte.
+        """The files without a single byte.
 
         Spark lists such files but gives them to no scan, so they are the difference between the
         two. No file is opened.

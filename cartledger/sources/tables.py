@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import Literal, Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from cartledger.operators.batches import for_load_dates, load_dates_of
 from cartledger.schemas import conform, struct_of
+from cartledger.sources.folders import make_folder
 
 PublishMode = Literal["replace", "append"]
 
@@ -54,7 +56,7 @@ class Table:
         An existing table keeps its rows and its own schema. ``layout`` is a further DDL clause.
         """
         if not self.exists():
-            _make_folder(self.spark, self.location)
+            make_folder(self.spark, self.location)
             hidden = [name for name in self.partition_by if name not in self.schema.names]
             columns = struct_of(self.schema, **dict.fromkeys(hidden, "string"))
             self.spark.sql(
@@ -72,7 +74,10 @@ class Table:
     def partitions(self) -> list[dict[str, str]]:
         """The column values of each partition, from the catalog alone."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return [dict(part.split("=", 1) for part in row.partition.split("/")) for row in listed]
+        return [
+            dict(unquote(folder).split("=", 1) for folder in row.partition.split("/"))
+            for row in listed
+        ]
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, matching columns by name."""
@@ -111,7 +116,7 @@ class DatedTable(Table):
 
     def read_batches(self, load_dates: Iterable[date]) -> DataFrame:
         """The rows of the given batches. No file of another batch is opened."""
-        return for_load_dates(self.read(), load_dates)
+        return for_load_dates(self.read(), sorted(set(load_dates).intersection(self.load_dates())))
 
     def read_latest_batch(self) -> DataFrame:
         """The rows of the newest batch."""
@@ -168,8 +173,3 @@ class BatchTable(DatedTable):
             self.replace_partitions(grouped)
         for load_date in sorted(emptied):
             self.withdraw_partition(load_date=load_date)
-
-
-def _make_folder(spark: SparkSession, location: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(path)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from cartledger.schemas import PRODUCT, TRANSACTION, struct_of
 from cartledger.session import scratch_path
 from cartledger.sources.feeds import CATALOG, TRANSACTIONS, Feed
+from cartledger.sources.folders import make_folder
 from cartledger.sources.keyed_table import KeyedTable
 from cartledger.sources.ledger import BatchLedger
 from cartledger.sources.tables import BatchTable, RawTable
@@ -27,13 +28,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database: str = "warehouse"):
         self.spark = spark
         self.database = database
-        self.location = location.rstrip("/")
+        self.location = make_folder(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{path}}", path=self.location)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
-        """A new, empty warehouse in the shared scratch folder."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex}")
+    def scratch(cls, spark: SparkSession, location: str | None = None) -> Self:
+        """A warehouse in a database of its own, and by default in a new shared scratch folder.
+
+        Given a ``location``, it knows only what is stored there, as a later session would.
+        """
+        location = location or scratch_path(spark, "warehouse")
+        return cls(spark, location, f"scratch_{uuid.uuid4().hex}")
 
     @cached_property
     def raw_transactions(self) -> RawTable:

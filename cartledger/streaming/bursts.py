@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartledger.functions.clock import seconds, slot_number, slot_start
+from cartledger.functions.clock import seconds
 from cartledger.operators.curation import is_purchase
 from cartledger.schemas import struct_of
 from cartledger.sources.warehouse import Warehouse
 from cartledger.streaming.runner import StreamRun
 
-# A period starts every ten minutes and lasts three such steps.
+# A period starts every ten minutes and lasts half an hour.
 STEP_SECONDS = 600
-STEPS_PER_PERIOD = 3
+PERIOD_SECONDS = 1800
 
 CHECKOUT = struct_of(customer_id="string", day="date", event_time="timestamp_ntz")
 ALERT = struct_of(customer_id="string", period_start="timestamp_ntz", checkouts="long")
@@ -37,7 +37,8 @@ class PurchaseBursts:
 
     def watch(self, transactions: DataFrame, run: StreamRun) -> StreamingQuery:
         """Raise and update alerts from a stream of raw transactions."""
-        return run.start(transactions.where(is_purchase()).select("customer_id", "event_time"), self._update)
+        purchases = transactions.where(is_purchase()).select("customer_id", "event_time")
+        return run.start(purchases, self._update)
 
     def read(self) -> DataFrame:
         """The alerts, with their latest counts."""
@@ -45,19 +46,18 @@ class PurchaseBursts:
 
     def _update(self, purchases: DataFrame, load_id: str) -> None:
         time = F.col("event_time")
-        earliest = time - seconds((STEPS_PER_PERIOD - 1) * STEP_SECONDS)
+        earliest = time - seconds(PERIOD_SECONDS - STEP_SECONDS)
         days = F.array_distinct(F.array(earliest.cast("date"), time.cast("date")))
         arrived = purchases.distinct().withColumn("day", F.explode(days))
         self._checkouts.insert_missing(arrived)
 
-        step = slot_number(time, STEP_SECONDS)
-        starts = [slot_start(step - back, STEP_SECONDS) for back in range(STEPS_PER_PERIOD)]
+        period = F.window(time, f"{PERIOD_SECONDS} seconds", f"{STEP_SECONDS} seconds")
         alerts = (
             self._checkouts.read(matching=arrived)
-            .withColumn("period_start", F.explode(F.array(*starts)))
+            .select("customer_id", "day", period["start"].alias("period_start"))
             .where(F.col("period_start").cast("date") == F.col("day"))
             .groupBy("customer_id", "period_start")
             .agg(F.count("*").alias("checkouts"))
             .where(F.col("checkouts") >= self._min_checkouts)
         )
-        self._alerts.merge(alerts, lambda stored, offered: offered.subtract(stored), load_id)
+        self._alerts.upsert(alerts, load_id)

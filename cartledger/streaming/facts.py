@@ -1,6 +1,9 @@
 """Keeping the fact table, and the views that follow it, current as transactions arrive."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -13,11 +16,20 @@ from cartledger.sources.warehouse import Warehouse
 from cartledger.streaming.runner import StreamRun
 
 
+@dataclass(frozen=True)
+class NewFacts:
+    """The facts that one arrival adds, the batches that it touches, and its id."""
+
+    rows: DataFrame
+    load_dates: Sequence[date]
+    load_id: str
+
+
 class FactView(Protocol):
     """A stored result that is brought up to date from new facts alone."""
 
-    def update(self, new_facts: DataFrame, load_id: str) -> None:
-        """Take in ``new_facts``, unless ``load_id`` has been taken in before."""
+    def update(self, new_facts: NewFacts) -> None:
+        """Take in ``new_facts``, unless their ``load_id`` has been taken in before."""
 
 
 def curate_on_arrival(
@@ -31,20 +43,27 @@ def curate_on_arrival(
 
     def curate(arrival: DataFrame, load_id: str) -> None:
         load_dates = load_dates_of(arrival)
-        new_facts = _unseen(arrival, warehouse.facts.read_batches(load_dates))
-        with cached(new_facts):
+        rows = _unseen(arrival, warehouse.facts.read_batches(load_dates))
+        with cached(rows) if views else nullcontext():
             for view in views:
-                view.update(new_facts, load_id)
-            warehouse.facts.publish(new_facts, load_dates, mode="append")
+                view.update(NewFacts(rows, load_dates, load_id))
+            warehouse.facts.publish(rows, load_dates, mode="append")
 
     return run.start(transactions, curate)
 
 
 def _unseen(arrival: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows of ``arrival`` that ``stored`` lacks, in one pre-aggregated shuffle."""
+    """The distinct rows of ``arrival`` that ``stored`` lacks.
+
+    Only stored rows that share a hash with an arriving one are compared in full. Spark broadcasts
+    the hashes of a small arrival, so the stored batches are then scanned but not shuffled.
+    """
+    row_hash = F.xxhash64(*stored.columns)
+    arrived = arrival.select(row_hash.alias("row_hash")).distinct()
+    rivals = stored.join(arrived, row_hash == F.col("row_hash"), "semi")
     return (
         arrival.select(*stored.columns, F.lit(False).alias("is_stored"))
-        .union(stored.withColumn("is_stored", F.lit(True)))
+        .union(rivals.withColumn("is_stored", F.lit(True)))
         .groupBy(*stored.columns)
         .agg(F.bool_or("is_stored").alias("is_stored"))
         .where(~F.col("is_stored"))

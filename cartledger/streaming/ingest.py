@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartledger.plans.ingest import store_files
+from cartledger.plans.ingest import refusal_id, store_files
 from cartledger.sources.feeds import Feed
 from cartledger.sources.landing import LandingFolder
 from cartledger.sources.warehouse import Warehouse
@@ -28,7 +28,8 @@ def ingest_on_arrival(
         raise ValueError(f"{raw_table.name} has no load_id column, so a restart could load twice.")
 
     def store(files: DataFrame, load_id: str) -> None:
-        reported = warehouse.refused_files.read("load_id").where(F.col("load_id") != load_id)
+        refused = warehouse.refused_files.read("load_id")
+        reported = refused.where(F.col("load_id") != refusal_id(feed, load_id))
         empty = landing.empty_files().join(reported, "file_path", "anti")
         store_files(warehouse, feed, files.unionByName(empty), load_id)
 

@@ -28,7 +28,8 @@ def reprice_on_arrival(
     def republish(arrival: DataFrame, load_id: str) -> None:
         listings = distinct_listings(arrival.where(is_listing))
         prices = highest_paid_prices(arrival.where(~is_listing))
-        evidence.load(_tagged(listings, prices.withColumnRenamed("observed_price", "price")), load_id)
+        prices = prices.withColumnRenamed("observed_price", "price")
+        evidence.load(_tagged(listings, prices), load_id)
 
         load_dates = load_dates_of(arrival)
         known = evidence.read_batches(load_dates)
@@ -40,4 +41,5 @@ def reprice_on_arrival(
 
 def _tagged(listings: DataFrame, sales: DataFrame) -> DataFrame:
     paid = sales.select("product_id", "price", "load_date", F.lit(False).alias("is_listing"))
-    return listings.withColumn("is_listing", F.lit(True)).unionByName(paid, allowMissingColumns=True)
+    listed = listings.withColumn("is_listing", F.lit(True))
+    return listed.unionByName(paid, allowMissingColumns=True)

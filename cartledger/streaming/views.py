@@ -12,6 +12,7 @@ from cartledger.operators.ranking import ranked_top_k
 from cartledger.reports.headline import master_revenue
 from cartledger.schemas import MONEY_TOTAL, struct_of
 from cartledger.sources.warehouse import Warehouse
+from cartledger.streaming.facts import NewFacts
 
 CUSTOMER_ORDERS = struct_of(customer_id="string", order_count="long", revenue=MONEY_TOTAL)
 CATEGORY_REVENUE = struct_of(load_date="date", category="string", revenue=MONEY_TOTAL)
@@ -25,12 +26,12 @@ class AverageOrderValue:
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse.keyed_table("customer_orders", CUSTOMER_ORDERS, key=["customer_id"])
 
-    def update(self, new_facts: DataFrame, load_id: str) -> None:
+    def update(self, new_facts: NewFacts) -> None:
         """Upsert the customers who have new facts."""
-        added = new_facts.groupBy("customer_id").agg(
+        added = new_facts.rows.groupBy("customer_id").agg(
             F.count("transaction_id").alias("order_count"), revenue().alias("revenue")
         )
-        self._table.merge(added, _summed_by("customer_id"), load_id)
+        self._table.merge(added, _summed_by("customer_id"), new_facts.load_id)
 
     def read(self) -> DataFrame:
         """One row per customer."""
@@ -49,12 +50,12 @@ class CategoryRevenue:
             "category_revenue", CATEGORY_REVENUE, key=["load_date", "category"]
         )
 
-    def update(self, new_facts: DataFrame, load_id: str) -> None:
+    def update(self, new_facts: NewFacts) -> None:
         """Add the new facts to their batches, and open at zero the batches not yet reported."""
         unreported = set(self._master.load_dates()).difference(load_dates_of(self._table.read()))
-        master = self._master.read_batches(unreported.union(load_dates_of(new_facts)))
-        added = master_revenue(master, new_facts, "category", per=["load_date"])
-        self._table.merge(added, _summed_by("load_date", "category"), load_id)
+        master = self._master.read_batches(unreported.union(new_facts.load_dates))
+        added = master_revenue(master, new_facts.rows, "category", per=["load_date"])
+        self._table.merge(added, _summed_by("load_date", "category"), new_facts.load_id)
 
     def read(self) -> DataFrame:
         """One row per batch and category of the master."""
@@ -76,19 +77,19 @@ class DailyTopProducts:
             "daily_top_products", BOARD_PLACE, key=["sale_date", "place"]
         )
 
-    def update(self, new_facts: DataFrame, load_id: str) -> None:
+    def update(self, new_facts: NewFacts) -> None:
         """Revise the days on which the new facts were sold."""
         added = (
-            new_facts.dropna(subset=["product_id", "event_time"])
+            new_facts.rows.dropna(subset=["product_id", "event_time"])
             .groupBy(sale_date().alias("sale_date"), "product_id")
             .agg(revenue().alias("revenue"))
         )
-        self._totals.merge(added, _summed_by("sale_date", "product_id"), load_id)
+        self._totals.merge(added, _summed_by("sale_date", "product_id"), new_facts.load_id)
         # At most one row per calendar day.
         touched_days = F.broadcast(added.select("sale_date").distinct())
         contenders = self._totals.read().join(touched_days, "sale_date", "semi")
         places = ranked_top_k(contenders, [F.desc("revenue"), "product_id"], self._k, ["sale_date"])
-        self._board.upsert(places, load_id)
+        self._board.upsert(places, new_facts.load_id)
 
     def read(self) -> DataFrame:
         """One row per day and place."""

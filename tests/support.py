@@ -1,20 +1,28 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
+import io
+import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartledger.schemas import PRODUCT, TRANSACTION
 from cartledger.sources.dataset import DELIVERED_FILE, DELIVERED_LINE, JOB_RUN
+from cartledger.sources.feeds import CATALOG, TRANSACTIONS
 
 DAY_1, DAY_2, DAY_3 = date(2024, 7, 5), date(2024, 7, 6), date(2024, 7, 7)
 
@@ -81,7 +89,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Compare two multisets of rows. Floating-point values may differ by a relative tolerance."""
     actual, expected = (sorted(_as_tuples(rows), key=_sort_key) for rows in (actual, expected))
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         agreed = [
             math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-14)
@@ -92,21 +100,75 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         assert all(agreed), f"{got} != {wanted}"
 
 
-def stored_files(location: str) -> dict[str, int]:
+def json_text(*sales: tuple, lines: bool = False) -> str:
+    """Transaction rows as their sender would write them."""
+    records = [
+        dict(zip(TRANSACTIONS.field_names, (*ids, price and float(price), at and at.isoformat())))
+        for *ids, price, at, _ in sales
+    ]
+    return "\n".join(map(json.dumps, records)) if lines else json.dumps(records, indent=4)
+
+
+def csv_text(*listings: tuple) -> str:
+    """Catalog rows as their sender would write them."""
+    text = io.StringIO()
+    csv.writer(text).writerows([CATALOG.field_names, *(row[:-1] for row in listings)])
+    return text.getvalue()
+
+
+def land(folder: Path, files: Mapping[str, str]) -> str:
+    """Write texts to their relative paths under ``folder``, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    for name, text in files.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def stored_files(location: str) -> dict[Path, int]:
     """Each data file under a table's location, with the time at which it was written."""
-    return {str(file): file.stat().st_mtime_ns for file in Path(location).rglob("*.parquet")}
+    folder = Path(location.removeprefix("file:"))
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
+
+
+def failing(rows: DataFrame, column: str, value: object) -> DataFrame:
+    """``rows``, except that the task which meets ``value`` in ``column`` fails."""
+    failure = F.when(F.col(column) == value, F.raise_error("made to fail"))
+    return rows.withColumn(column, failure.otherwise(F.col(column)))
+
+
+@contextmanager
+def crashing(owner: object, method: str, afterwards: bool = False) -> Iterator[None]:
+    """Expect the block to die just before, or just after, its first call of a method."""
+    original = getattr(owner, method)
+
+    def crash(*arguments, **options):
+        if afterwards:
+            original(*arguments, **options)
+        raise RuntimeError("made to crash")
+
+    with patch.object(owner, method, crash), pytest.raises(Exception, match="made to crash"):
+        yield
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of ``result`` as it stands."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
 def final_plan(result: DataFrame) -> str:
     """The physical plan that ``result`` really ran with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(result).split("== Initial Plan ==")[0]
 
 
 def _execute(data_dir: str, sql: str):
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for name, schema in TABLES.items():
+        # Unlike Spark, DuckDB does not widen a decimal when it multiplies.
+        columns = "* REPLACE (price::DECIMAL(38, 2) AS price)" if "price" in schema.names else "*"
+        source = f"'{data_dir}/{name}.parquet'"
+        connection.execute(f"CREATE VIEW {name} AS SELECT {columns} FROM {source}")
     return connection.execute(sql)
 
 
