@@ -2,7 +2,7 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,19 +10,27 @@ from pyspark.sql import DataFrame
 from cartledger.jobs import ANALYSES, MERGES, run_job
 from cartledger.plans.backfill import backfill
 from cartledger.plans.curate import curate_batches, warehouse_totals
-from cartledger.plans.export import export_facts, export_master
-from cartledger.plans.ingest import ingest_files
+from cartledger.plans.export import export_facts, export_master, import_history
+from cartledger.plans.ingest import ingest_files, ingest_lines
 from cartledger.plans.load import load_deliveries, load_exports, stored_reports
-from cartledger.reports.headline import HeadlineReports
+from cartledger.quality.deliveries import validate_files
 from cartledger.session import build_session
 from cartledger.sources.database import SETTINGS_PREFIX, Database
+from cartledger.sources.dataset import transaction_lines
 from cartledger.sources.feeds import CATALOG, TRANSACTIONS
 from cartledger.sources.landing import LandingFolder
 from cartledger.sources.warehouse import Warehouse
+from cartledger.streaming.facts import curate_on_arrival
 from cartledger.streaming.ingest import ingest_on_arrival
 from cartledger.streaming.runner import StreamRun
+from cartledger.streaming.views import AverageOrderValue, CategoryRevenue, DailyTopProducts
 
 FEEDS = {feed.name: feed for feed in (TRANSACTIONS, CATALOG)}
+VIEWS = {
+    "average_order_value": AverageOrderValue,
+    "revenue_by_category": CategoryRevenue,
+    "daily_top_products": DailyTopProducts,
+}
 
 DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 ARGUMENTS = {
@@ -35,6 +43,8 @@ ARGUMENTS = {
     "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of: %(choices)s"},
     "merge": {"choices": MERGES, "metavar": "merge", "help": "one of: %(choices)s"},
     "table": {"choices": ["facts", "product_master"]},
+    "database_table": {"help": "the table in the SQL database"},
+    "data_dir": {"help": "the folder that holds transaction_lines.parquet"},
     "checkpoint": {"help": "the shared folder in which the stream records its progress"},
     "--load-date": {**DATE, "help": "the batch of all files; by default that of their folder"},
     "--load-id": {"help": "a name for this load; a retry under the same one stores nothing twice"},
@@ -44,6 +54,7 @@ ARGUMENTS = {
     "--batches": {**DATE, "nargs": "+", "default": (), "help": "read only these batches"},
     "--as-of": {**DATE, "help": "the first day to predict; by default the newest load date"},
     "--poll-seconds": {"type": int, "help": "keep running, and look for new files this often"},
+    "--views": {"choices": VIEWS, "nargs": "+", "default": (), "help": "the same ones in each run"},
     "--output": {"help": "write the whole result to this new folder as Parquet"},
     "--rows": {"type": int, "default": 10, "help": "how many rows to print"},
 }
@@ -80,16 +91,20 @@ def _parser() -> ArgumentParser:
     feeds = "transactions catalog"
     add("load", _load, f"{feeds} --load-date --load-id {reports}")
     add("load-export", _load_export, f"{feeds} load_date --mode --json-lines {reports}")
+    add("validate", _validate, f"feed folder --load-date {result}")
     add("ingest", _ingest, "feed folder --load-date --load-id")
+    add("ingest-lines", _ingest_lines, "data_dir --load-id")
     add("watch", _watch, "feed folder checkpoint --load-date --poll-seconds")
     add("preview", _preview, "feed --rows")
     add("curate", _curate, "load_dates --mode")
     add("backfill", _backfill)
+    add("follow", _follow, f"checkpoint --views --poll-seconds {result}")
     add("merge", _merge, "merge load_dates")
     add("report", _report, reports)
     add("analyze", _analyze, f"analysis --batches --as-of {result}")
     add("totals", _totals, result)
     add("export", _export, "table load_dates")
+    add("import", _import, "feed database_table")
     return parser
 
 
@@ -102,7 +117,7 @@ def _load(warehouse: Warehouse, options: Namespace) -> None:
     reports = load_deliveries(
         warehouse, transactions, catalog, options.report_date, options.load_id
     )
-    _deliver_reports(reports, options)
+    _deliver_each(reports._asdict(), options)
 
 
 def _load_export(warehouse: Warehouse, options: Namespace) -> None:
@@ -116,7 +131,14 @@ def _load_export(warehouse: Warehouse, options: Namespace) -> None:
         options.report_date,
         options.json_lines,
     )
-    _deliver_reports(reports, options)
+    _deliver_each(reports._asdict(), options)
+
+
+def _validate(warehouse: Warehouse, options: Namespace) -> None:
+    """Say which files of a landing folder would load, and which repeat another. Loads nothing."""
+    files = LandingFolder(warehouse.spark, options.folder, options.load_date).read()
+    verdicts = validate_files(files.withColumnRenamed("file_path", "file_id"), FEEDS[options.feed])
+    _deliver(verdicts, options.output, options.rows)
 
 
 def _ingest(warehouse: Warehouse, options: Namespace) -> None:
@@ -126,6 +148,14 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> None:
     print(f"Accepted {load.accepted_files} files and refused {load.refused_files}.")
 
 
+def _ingest_lines(warehouse: Warehouse, options: Namespace) -> None:
+    """Append good JSON Lines to the raw transactions, and quarantine the bad ones."""
+    load = ingest_lines(
+        warehouse, transaction_lines(warehouse.spark, options.data_dir), options.load_id
+    )
+    print(f"Accepted {load.accepted} lines, refused {load.refused} and skipped {load.skipped}.")
+
+
 def _watch(warehouse: Warehouse, options: Namespace) -> None:
     """Append the files of a landing folder that no earlier watch has seen."""
     landing = LandingFolder(warehouse.spark, options.folder, options.load_date)
@@ -149,6 +179,15 @@ def _backfill(warehouse: Warehouse, options: Namespace) -> None:
     backfill(warehouse, warehouse.raw_transactions.read(), warehouse.raw_catalog.read())
 
 
+def _follow(warehouse: Warehouse, options: Namespace) -> None:
+    """Keep the facts, and some views of them, current from new raw rows instead of curating."""
+    views = {name: VIEWS[name](warehouse) for name in options.views}
+    arrivals = warehouse.raw_transactions.watch()
+    run = StreamRun(options.checkpoint, options.poll_seconds)
+    curate_on_arrival(warehouse, arrivals, run, list(views.values())).awaitTermination()
+    _deliver_each({name: view.read() for name, view in views.items()}, options)
+
+
 def _merge(warehouse: Warehouse, options: Namespace) -> None:
     """Merge some batches into one of the tables that are kept current."""
     run_job(MERGES[options.merge], warehouse, options.load_dates)
@@ -156,7 +195,7 @@ def _merge(warehouse: Warehouse, options: Namespace) -> None:
 
 def _report(warehouse: Warehouse, options: Namespace) -> None:
     """Report the best sellers, the average order values and the revenue by category."""
-    _deliver_reports(stored_reports(warehouse, options.report_date), options)
+    _deliver_each(stored_reports(warehouse, options.report_date)._asdict(), options)
 
 
 def _analyze(warehouse: Warehouse, options: Namespace) -> None:
@@ -173,17 +212,27 @@ def _totals(warehouse: Warehouse, options: Namespace) -> None:
 
 def _export(warehouse: Warehouse, options: Namespace) -> None:
     """Append curated batches to the SQL database at spark.cartledger.jdbc.url."""
-    database = Database.from_session(warehouse.spark)
-    if database is None:
-        raise SystemExit(f"Name the database in the setting {SETTINGS_PREFIX}url.")
+    database = _named_database(warehouse)
     if options.table == "facts":
         export_facts(warehouse.facts.read_batches(options.load_dates), database)
     else:
         export_master(warehouse.product_master.read_batches(options.load_dates), database)
 
 
-def _deliver_reports(reports: HeadlineReports, options: Namespace) -> None:
-    for name, report in reports._asdict().items():
+def _import(warehouse: Warehouse, options: Namespace) -> None:
+    """Take over a raw table from the SQL database at spark.cartledger.jdbc.url."""
+    database = _named_database(warehouse)
+    import_history(warehouse, FEEDS[options.feed], database, options.database_table)
+
+
+def _named_database(warehouse: Warehouse) -> Database:
+    if database := Database.from_session(warehouse.spark):
+        return database
+    raise SystemExit(f"Name the database in the setting {SETTINGS_PREFIX}url.")
+
+
+def _deliver_each(reports: Mapping[str, DataFrame], options: Namespace) -> None:
+    for name, report in reports.items():
         print(name)
         _deliver(report, options.output and f"{options.output}/{name}", options.rows)
 

@@ -62,7 +62,11 @@ def restate_daily_revenue(warehouse: Warehouse, raw_transactions: DataFrame) ->
         .agg(F.count("*").alias("added_facts"), revenue().alias("added_revenue"))
     )
     table = warehouse.keyed_table(
-        "daily_revenue", REVENUE_REVISION, key=["sale_date", "load_date"], match_on=["sale_date"]
+        "daily_revenue",
+        REVENUE_REVISION,
+        key=["sale_date", "load_date"],
+        match_on=["sale_date"],
+        buckets=1,  # The calendar bounds its rows.
     )
     table.merge(additions, _restated)
     return table.read().withColumns({n: as_double(n) for n in ("added_revenue", "total_revenue")})

@@ -74,7 +74,9 @@ def customer_lifetime_value(facts: DataFrame, today: date, horizon_days: int = 3
 def fit_behaviour(customers: DataFrame) -> Behaviour:
     """Maximise the likelihood over a shrinking grid. Customers with equal histories are pooled."""
     best = Behaviour()
-    with cached(customers.groupBy("repeats", "active_days", "observed_days").count()) as histories:
+    pooled = customers.groupBy("repeats", "active_days", "observed_days").count()
+    cores = customers.sparkSession.sparkContext.defaultParallelism
+    with cached(pooled.repartition(cores)) as histories:
         # A customer has at most one visit per calendar day, which bounds this tally.
         by_repeats = histories.groupBy("repeats").sum("count").collect()
         for step in SEARCH_STEPS if by_repeats else ():

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartledger.operators.joins import lookup, salted_join
@@ -10,6 +10,8 @@ from cartledger.session import cached, materialize, shuffle_partitions
 
 # The edges of a node with more neighbours than this are spread over several tasks.
 EDGES_PER_SALT = 4096
+# Fewer edges than this are not worth a task of their own in every pass.
+MIN_EDGES_PER_TASK = 30_000
 
 
 @dataclass(frozen=True)
@@ -66,15 +68,16 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-9) -> Da
     It stops when every score is certain to lie within a relative ``tolerance`` of the solution.
     """
     nodes = materialize(_nodes(graph), "nodes")
-    node_count = nodes.count()
+    node_count, edge_count = nodes.agg(F.count("*"), F.sum("edges")).first()
     if node_count == 0:
         return nodes.select("node", F.col("strength").alias("score"))
 
     # The edges are shuffled once and stay in place; each pass brings the nodes' values to them.
+    tasks = min(shuffle_partitions(nodes.sparkSession), edge_count // MIN_EDGES_PER_TASK + 1)
     edges = (
         lookup(graph.edges, nodes, "node")
-        .select(*graph.edges.columns, F.pmod(F.xxhash64("neighbour"), "salts").alias("salt"))
-        .repartition(shuffle_partitions(nodes.sparkSession), "node", "salt")
+        .select(*graph.edges.columns, F.pmod(F.xxhash64("neighbour"), _salts()).alias("salt"))
+        .repartition(tasks, "node", "salt")
         .sortWithinPartitions("node", "salt")
     )
     with cached(edges):
@@ -84,7 +87,7 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-9) -> Da
 
 
 def _nodes(graph: Graph) -> DataFrame:
-    """Per linked ``node``: its total weight, and how many salts and cliques it has."""
+    """Per linked ``node``: its total weight, and how many edges and cliques it has."""
     ties = graph.edges.select("node", "weight", F.lit(True).alias("is_edge"))
     if graph.cliques is not None:
         ties = ties.union(graph.sized_cliques().select("node", F.col("count") - 1, F.lit(False)))
@@ -92,13 +95,17 @@ def _nodes(graph: Graph) -> DataFrame:
         ties.groupBy("node")
         .agg(
             F.sum("weight").cast("double").alias("strength"),
-            (F.floor(F.count_if("is_edge") / EDGES_PER_SALT) + 1).alias("salts"),
+            F.count_if("is_edge").alias("edges"),
             F.count_if(~F.col("is_edge")).alias("cliques"),
         )
         .where(F.col("strength") > 0)
     )
 
 
+def _salts() -> Column:
+    return F.expr(f"edges div {EDGES_PER_SALT} + 1")
+
+
 def _solve(graph: Graph, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """The ``solution`` for a right-hand side of 1, where the largest residual bounds the error."""
     start = {"solution": 0.0, "residual": 1.0, "direction": 0.0, "direction_image": 0.0}
@@ -142,7 +149,7 @@ def _multiply(graph: Graph, state: DataFrame, damping: float) -> tuple[DataFrame
 
 def _inflows(graph: Graph, values: DataFrame) -> DataFrame:
     """Rows whose ``inflow`` adds up, per ``node``, to the weighted ``value`` that reaches it."""
-    salted = values.selectExpr("node", "value", "explode(sequence(0, salts - 1)) AS salt")
+    salted = values.withColumn("salt", F.explode(F.sequence(F.lit(0), _salts() - 1)))
     flows = graph.edges.join(salted, ["node", "salt"]).selectExpr(
         "neighbour AS node", "weight * value AS inflow"
     )

@@ -6,6 +6,7 @@ Each rule works within a batch, and on any number of batches at once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartledger.operators.joins import lookup
 from cartledger.schemas import PRODUCT, TRANSACTION
 
 
@@ -44,7 +45,7 @@ def highest_paid_prices(transactions: DataFrame) -> DataFrame:
 def reprice(listings: DataFrame, transactions: DataFrame) -> DataFrame:
     """Replace each listed price by the highest price paid in its batch, if there is one."""
     return (
-        listings.join(highest_paid_prices(transactions), ["load_date", "product_id"], "left")
+        lookup(listings, highest_paid_prices(transactions), ["load_date", "product_id"], "left")
         .withColumn("price", F.coalesce("observed_price", "price"))
         .select(*listings.columns)
     )

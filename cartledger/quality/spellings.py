@@ -55,15 +55,18 @@ def misspelled_categories(
         .withColumn("text", plain("category"))
     )
     categories = materialize(categories, "category-spellings")
-    texts = categories.select("text").distinct()
-    near = similar_texts(texts, max_edits)
+    commonest = first_by("category", [-F.col("master_rows"), "category"])
+    usual = categories.groupBy("text").agg(
+        commonest.alias("usual_category"), F.max("master_rows").alias("usual_rows")
+    )
+    near = similar_texts(usual.select("text"), max_edits)
     near = near.union(near.select("other", "text", "distance"))
-    near = near.union(texts.select("text", "text", F.lit(0)))
+    near = near.union(usual.select("text", "text", F.lit(0)))
 
-    rivals = categories.toDF("usual_category", "usual_rows", "other")
+    rivals = lookup(near, usual.withColumnRenamed("text", "other"), "other")
     preference = ["distance", -F.col("usual_rows"), "usual_category"]
     return (
-        lookup(lookup(near, categories, "text"), rivals, "other")
+        lookup(categories, rivals, "text")
         .where(F.col("usual_rows") >= F.col("master_rows") * min_ratio)
         .groupBy("category", "master_rows")
         .agg(

@@ -36,6 +36,7 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         match_on: Sequence[str] | None = None,
+        buckets: int | None = None,
         merges_per_copy: int = 32,
     ):
         self.spark = spark
@@ -43,7 +44,7 @@ class KeyedTable:
         self.key = tuple(key)
         self.merges_per_copy = merges_per_copy
         self._key_hash = F.xxhash64(*(match_on or key))
-        self._buckets = shuffle_partitions(spark)
+        self._buckets = buckets or shuffle_partitions(spark)
         self._changes = Table(
             spark,
             name,
@@ -53,7 +54,7 @@ class KeyedTable:
         )
 
     def ensure(self) -> Self:
-        """Create the table if it is missing, with one bucket per shuffle partition.
+        """Create the table if it is missing, by default with one bucket per shuffle partition.
 
         Stored files keep the number of buckets that they were written with.
         """

@@ -136,6 +136,10 @@ class RawTable(DatedTable):
         """False for a table that was created elsewhere, without the ``load_id`` column."""
         return "load_id" in self.spark.table(self.name).columns
 
+    def watch(self) -> DataFrame:
+        """The rows of each load as it is stored, as a stream."""
+        return self.spark.readStream.table(self.name).select(*self.schema.names)
+
     def load(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Append ``rows`` by column name, regrouped into files of a sensible size."""
         rows = rows.hint("rebalance", "load_date")

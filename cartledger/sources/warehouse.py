@@ -83,14 +83,10 @@ class Warehouse:
         return BatchTable(self.spark, *self._address(name), schema).ensure()
 
     def keyed_table(
-        self,
-        name: str,
-        schema: StructType,
-        key: Sequence[str],
-        match_on: Sequence[str] | None = None,
+        self, name: str, schema: StructType, key: Sequence[str], **options
     ) -> KeyedTable:
-        """A table with one current row per ``key``."""
-        return KeyedTable(self.spark, *self._address(name), schema, key, match_on).ensure()
+        """A table with one current row per ``key``. The ``options`` go to ``KeyedTable``."""
+        return KeyedTable(self.spark, *self._address(name), schema, key, **options).ensure()
 
     def ledger(self, name: str) -> BatchLedger:
         """A record of the batches that a job has handled."""

@@ -74,7 +74,7 @@ class DailyTopProducts:
             "daily_product_revenue", PRODUCT_DAY, key=["sale_date", "product_id"]
         )
         self._board = warehouse.keyed_table(
-            "daily_top_products", BOARD_PLACE, key=["sale_date", "place"]
+            "daily_top_products", BOARD_PLACE, key=["sale_date", "place"], buckets=1
         )
 
     def update(self, new_facts: NewFacts) -> None:

@@ -12,6 +12,9 @@ from cartledger.sources.warehouse import Warehouse
 from tests.odd_shop import odd_tables
 from tests.support import write_data_folder
 
+# The tests run thousands of tiny jobs, for which Java's optimising compiler never pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -20,8 +23,10 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={folder}",
             "spark.driver.memory": "6g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # Far from UTC and with daylight saving, so that any shift of a time shows.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.shuffle.partitions": "8",

@@ -2,13 +2,25 @@
 
 import inspect
 import uuid
+from datetime import datetime
 
 import pytest
 
 from cartledger.cli import main
 from cartledger.jobs import ANALYSES, MERGES, run_job
 from cartledger.sources.database import Database
-from tests.support import DAY_1, DAY_2, assert_same_rows, csv_text, json_text, land, listing, sale
+from tests.support import (
+    DAY_1,
+    DAY_2,
+    assert_same_rows,
+    csv_text,
+    json_text,
+    land,
+    listing,
+    sale,
+    stored_files,
+    write_data_folder,
+)
 
 
 @pytest.fixture
@@ -67,6 +79,25 @@ def test_one_step_at_a_time(spark, command, folders, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "totals")), totals)
 
 
+def test_validating_loads_nothing(command, folders, tmp_path):
+    assert command("validate", "transactions", folders[0]).count("accepted") == 2
+    assert stored_files(str(tmp_path / "warehouse")) == {}
+
+
+def test_following_the_raw_table(command, folders, tmp_path):
+    follow = "follow", tmp_path / "checkpoint", "--views", "average_order_value"
+    command(*follow)
+    command("ingest", "transactions", folders[0])
+    assert "|C          |2          |17.0   |" in command(*follow)
+
+    # The second line is broken for the test.
+    texts = [json_text(sale("third"), lines=True), "{"]
+    lines = [(number, datetime(2024, 7, 5), text) for number, text in enumerate(texts)]
+    printed = command("ingest-lines", write_data_folder(tmp_path, transaction_lines=lines))
+    assert printed == "Accepted 1 lines, refused 1 and skipped 0.\n"
+    assert "|C          |3          |27.0   |" in command(*follow)
+
+
 def test_load_one_export(command, folders):
     files = f"{folders[0]}/{DAY_1}/a.json", f"{folders[1]}/{DAY_1}/a.csv"
     assert "|K       |12.0   |" in command("load-export", *files, DAY_2)

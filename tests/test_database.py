@@ -3,9 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cartledger.plans.export import database_batch_totals, export_facts, export_master
+from cartledger.plans.export import (
+    database_batch_totals,
+    export_facts,
+    export_master,
+    import_history,
+)
 from cartledger.schemas import PRODUCT, TRANSACTION
 from cartledger.sources.database import Database
+from cartledger.sources.feeds import TRANSACTIONS
 from tests.support import DAY_1, DAY_3, assert_same_rows, catalog_frame, listing, sale, sales_frame
 
 
@@ -49,6 +55,17 @@ def test_one_large_batch_is_read_in_even_parts(spark, database):
     assert_same_rows(totals, [(DAY_1, 800, 3)])
 
 
+def test_history_with_float_prices_is_imported_once(spark, warehouse, database):
+    rows = [sale(price=19.99), sale(price=19.99), sale(price=None, at=None, day=DAY_3)]
+    legacy = sales_frame(spark, *rows).withColumn("price", F.col("price").cast("float"))
+    database.append(legacy.withColumnRenamed("event_time", "timestamp"), "legacy")
+
+    for _ in range(2):
+        import_history(warehouse, TRANSACTIONS, database, "legacy")
+
+    assert_same_rows(warehouse.raw_transactions.read(), rows)
+
+
 def test_the_session_can_name_the_database(spark, configure):
     assert Database.from_session(spark) is None
     # The address and the password are made up for the test.

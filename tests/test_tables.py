@@ -141,8 +141,7 @@ def test_offered_rows_find_their_stored_ones_by_part_of_the_key(spark, warehouse
 
 
 def test_reads_start_at_the_latest_full_copy(spark, warehouse):
-    table = keyed(warehouse)
-    table.merges_per_copy = 2
+    table = keyed(warehouse, merges_per_copy=2)
     for number in range(4):
         table.upsert(frame(spark, [("a", "", number), (str(number), "", 0)], ENTRY), f"n{number}")
 
