@@ -3,6 +3,7 @@
 Nothing here passes through a zoned timestamp, so results do not depend on the session's zone.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -11,7 +12,13 @@ from pyspark.sql import functions as F
 
 def date_literal(day: date) -> Column:
     """A constant date. A ``datetime`` counts as the day that its own clock shows."""
-    return F.expr(f"DATE '{date.isoformat(day)}'")
+    return F.expr(_date_sql(day))
+
+
+def is_on(column: str, days: Iterable[date]) -> Column:
+    """True where a date column is one of ``days``. Scans use it to skip folders and pages."""
+    listed = ", ".join(map(_date_sql, days))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
 def sale_date() -> Column:
@@ -33,3 +40,7 @@ def slot_number(time: Column, slot_seconds: int) -> Column:
     """Number the consecutive slots of ``slot_seconds`` and give the one that holds ``time``."""
     elapsed = time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
     return F.floor(elapsed.cast("long") / slot_seconds)
+
+
+def _date_sql(day: date) -> str:
+    return f"DATE '{date.isoformat(day)}'"

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.functions.clock import date_literal
+from cartledger.functions.clock import date_literal, is_on
 
 
 def stamp_load_date(rows: DataFrame, load_date: date) -> DataFrame:
@@ -16,12 +16,17 @@ def stamp_load_date(rows: DataFrame, load_date: date) -> DataFrame:
 
 def for_load_dates(rows: DataFrame, load_dates: Iterable[date]) -> DataFrame:
     """The rows of the given batches. On a warehouse table this prunes partitions."""
-    return rows.where(F.col("load_date").isin([date_literal(day) for day in load_dates]))
+    return rows.where(is_on("load_date", load_dates))
 
 
 def load_dates_of(rows: DataFrame) -> list[date]:
-    """The batches in ``rows``, oldest first; at most one per calendar day."""
-    return sorted(row.load_date for row in rows.select("load_date").distinct().collect())
+    """The batches in ``rows``, oldest first."""
+    return dates_in(rows, "load_date")
+
+
+def dates_in(rows: DataFrame, column: str) -> list[date]:
+    """The values of a date column without nulls, oldest first; at most one per calendar day."""
+    return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
 def latest_load_date(rows: DataFrame) -> Column:

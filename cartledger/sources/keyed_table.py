@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,10 +22,12 @@ class KeyedTable:
 
     A merge writes only the rows that it inserts or updates, as one new partition, and a read
     takes each key's newest row. So a merge happens wholly or not at all and never rewrites what
-    is stored. The table is bucketed, so neither a merge nor a read shuffles stored rows.
+    is stored. The table is bucketed, so finding and reading stored rows takes no shuffle of them.
 
-    ``match_on`` is the part of ``key`` by which offered rows find their stored ones. After
-    ``merges_per_copy`` merges the current rows are written out in full, and reads start there.
+    ``match_on`` is the part of ``key`` by which offered rows find their stored ones. ``among``, a
+    condition on the key, narrows that search; one on the column ``sort_by`` also skips most of
+    each file. After ``merges_per_copy`` merges the current rows are written out in full, and
+    reads start there.
     """
 
     def __init__(
@@ -35,16 +37,19 @@ class KeyedTable:
         location: str,
         schema: StructType,
         key: Sequence[str],
+        *,
         match_on: Sequence[str] | None = None,
+        sort_by: str | None = None,
         buckets: int | None = None,
         merges_per_copy: int = 32,
     ):
         self.spark = spark
         self.schema = schema
         self.key = tuple(key)
-        self.merges_per_copy = merges_per_copy
         self._key_hash = F.xxhash64(*(match_on or key))
+        self._sorting = f"SORTED BY ({sort_by})" if sort_by else ""
         self._buckets = buckets or shuffle_partitions(spark)
+        self._merges_per_copy = merges_per_copy
         self._changes = Table(
             spark,
             name,
@@ -61,20 +66,22 @@ class KeyedTable:
         for folder in entry_names(self.spark, self._changes.location):
             if folder.startswith("buckets="):
                 self._buckets = int(folder.removeprefix("buckets="))
-        self._changes.ensure(f"CLUSTERED BY (key_hash) INTO {self._buckets} BUCKETS")
+        layout = f"CLUSTERED BY (key_hash) {self._sorting} INTO {self._buckets} BUCKETS"
+        self._changes.ensure(layout)
         return self
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, among: Column | None = None) -> DataFrame:
         """The current row of every key, or of those that agree with ``matching`` in ``match_on``.
 
         Matching is by a 64-bit hash, so very rarely another row comes along.
         """
         live = self._live_merges()
-        rows = self._rows_of(live)
+        rows = self._rows_of(live, among)
         if matching is not None and live:
             wanted = matching.select(self._key_hash.alias("key_hash")).distinct()
             rows = rows.join(wanted, "key_hash", "semi")
-        if set(list(live.values())[1:]) - {INSERTS}:
+        later_merges = list(live.values())[1:]
+        if any(load_id != INSERTS for load_id in later_merges):
             newest = Window.partitionBy("key_hash", *self.key).orderBy(F.desc("merge_number"))
             rows = rows.withColumn("age", F.row_number().over(newest)).where(F.col("age") == 1)
         return rows.select(*self.schema.names)
@@ -88,23 +95,19 @@ class KeyedTable:
         offered: DataFrame,
         resolve: Callable[[DataFrame, DataFrame], DataFrame],
         load_id: str | None = None,
+        among: Column | None = None,
     ) -> None:
-        """Upsert ``resolve(stored, offered)``, which must give at most one row per key.
-
-        ``stored`` has the current rows that match an offered one. A ``load_id`` that was merged
-        before is skipped.
-        """
-        if self._is_new(load_id):
-            self._add(resolve(self.read(matching=offered), offered), load_id or new_load_id())
+        """Upsert ``resolve(stored, offered)``; ``stored`` has the rows that match offered ones."""
+        self.upsert(resolve(self.read(offered, among), offered), load_id)
 
     def upsert(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Insert ``rows``, overwriting those with the same keys."""
-        if self._is_new(load_id):
+        """Store ``rows``, one per key, unless ``load_id`` has been merged before."""
+        if load_id is None or load_id not in self.load_ids():
             self._add(rows, load_id or new_load_id())
 
-    def insert_missing(self, rows: DataFrame) -> None:
+    def insert_missing(self, rows: DataFrame, among: Column | None = None) -> None:
         """Insert those of ``rows``, one per key, whose keys are new. Null equals null."""
-        stored = self._rows_of(self._live_merges()).select(
+        stored = self._rows_of(self._live_merges(), among).select(
             F.col("key_hash").alias("stored_hash"), F.struct(*self.key).alias("stored_key")
         )
         # Written as an equality, the keys would join the hash in a shuffle of the stored rows.
@@ -112,9 +115,6 @@ class KeyedTable:
         same_hash = self._key_hash == F.col("stored_hash")
         self._add(conform(rows, self.schema).join(stored, same_hash & same_key, "anti"), INSERTS)
 
-    def _is_new(self, load_id: str | None) -> bool:
-        return load_id is None or load_id not in self.load_ids()
-
     def _merges(self) -> dict[int, str]:
         """The load id of each merge by its number, oldest first."""
         partitions = self._changes.partitions()
@@ -125,14 +125,15 @@ class KeyedTable:
         start = max((number for number, load in merges.items() if load == FULL_COPY), default=0)
         return {number: load for number, load in merges.items() if number >= start}
 
-    def _rows_of(self, merges: Iterable[int]) -> DataFrame:
-        return self._changes.read().where(F.col("merge_number").isin(list(merges)))
+    def _rows_of(self, merges: Iterable[int], among: Column | None) -> DataFrame:
+        rows = self._changes.read().where(F.col("merge_number").isin(list(merges)))
+        return rows if among is None else rows.where(among)
 
     def _add(self, rows: DataFrame, load_id: str) -> None:
         live = self._live_merges()
         number = max(live, default=0) + 1
         self._write(rows, number, load_id)
-        if len(live) >= self.merges_per_copy:
+        if len(live) >= self._merges_per_copy:
             self._write(self.read(), number + 1, FULL_COPY)
 
     def _write(self, rows: DataFrame, merge_number: int, load_id: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from cartledger.operators.batches import stamp_load_date
+from cartledger.functions.clock import date_literal
 
 DATED_FOLDER = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+\z"
 
@@ -18,7 +18,8 @@ DATED_FOLDER = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+\z"
 class LandingFolder:
     """Files laid out as ``<path>/<yyyy-MM-dd>/<name>``, the date being their load date.
 
-    With a ``load_date`` all files go to that batch, however they are laid out.
+    A file outside such a folder counts for the day on which it was written. With a ``load_date``
+    all files go to that batch, however they are laid out.
     """
 
     spark: SparkSession
@@ -50,11 +51,12 @@ class LandingFolder:
             F.regexp_replace("file_path", r"\A(\w+):///", "$1:/").alias("file_path")
         )
         empty = listed.join(scan.select("_metadata.file_path"), "file_path", "anti")
-        return self._dated(empty.withColumn("file_text", F.lit("")))
+        return self._dated(empty.withColumns({"file_text": F.lit(""), "written_at": F.now()}))
 
     def _whole_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         files = self._load(reader.format("text").schema("value string").option("wholetext", True))
-        return self._dated(files.select("_metadata.file_path", F.col("value").alias("file_text")))
+        described = files.select("_metadata.file_path", "value", "_metadata.file_modification_time")
+        return self._dated(described.toDF("file_path", "file_text", "written_at"))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         try:
@@ -65,8 +67,8 @@ class LandingFolder:
             raise FileNotFoundError(f"The landing folder {self.path} does not exist.") from error
 
     def _dated(self, files: DataFrame) -> DataFrame:
-        if self.load_date:
-            return stamp_load_date(files, self.load_date)
+        """Replace ``written_at`` by the ``load_date``."""
         folder_date = F.regexp_extract("file_path", DATED_FOLDER, 1).try_cast("date")
-        undated = F.raise_error(F.concat("file_path", F.lit(" is not in a yyyy-MM-dd folder")))
-        return files.withColumn("load_date", F.coalesce(folder_date, undated))
+        own_date = F.coalesce(folder_date, F.col("written_at").cast("date"))
+        load_date = date_literal(self.load_date) if self.load_date else own_date
+        return files.withColumn("load_date", load_date).drop("written_at")

@@ -2,5 +2,5 @@
 
 No row is ever dropped for being late, so there are no watermarks. Spark's state store would then
 have to remember everything for ever; these jobs use the warehouse's tables as their state instead,
-and read only the batches that an arrival touches.
+and look only at the batches, days or customers that an arrival touches.
 """

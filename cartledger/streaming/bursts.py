@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartledger.functions.clock import seconds
+from cartledger.functions.clock import is_on, seconds
+from cartledger.operators.batches import dates_in
 from cartledger.operators.curation import is_purchase
 from cartledger.schemas import struct_of
 from cartledger.sources.warehouse import Warehouse
@@ -29,7 +30,7 @@ class PurchaseBursts:
     def __init__(self, warehouse: Warehouse, min_checkouts: int = 3):
         self._min_checkouts = min_checkouts
         self._checkouts = warehouse.keyed_table(
-            "checkouts", CHECKOUT, key=CHECKOUT.names, match_on=["customer_id", "day"]
+            "checkouts", CHECKOUT, CHECKOUT.names, match_on=["customer_id", "day"], sort_by="day"
         )
         self._alerts = warehouse.keyed_table(
             "burst_alerts", ALERT, key=["customer_id", "period_start"]
@@ -48,12 +49,13 @@ class PurchaseBursts:
         time = F.col("event_time")
         earliest = time - seconds(PERIOD_SECONDS - STEP_SECONDS)
         days = F.array_distinct(F.array(earliest.cast("date"), time.cast("date")))
-        arrived = purchases.distinct().withColumn("day", F.explode(days))
-        self._checkouts.insert_missing(arrived)
+        arrived = purchases.withColumn("day", F.explode(days)).distinct()
+        touched = is_on("day", dates_in(arrived, "day"))
+        self._checkouts.insert_missing(arrived, among=touched)
 
         period = F.window(time, f"{PERIOD_SECONDS} seconds", f"{STEP_SECONDS} seconds")
         alerts = (
-            self._checkouts.read(matching=arrived)
+            self._checkouts.read(matching=arrived, among=touched)
             .select("customer_id", "day", period["start"].alias("period_start"))
             .where(F.col("period_start").cast("date") == F.col("day"))
             .groupBy("customer_id", "period_start")

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.functions.clock import sale_date
+from cartledger.functions.clock import is_on, sale_date
 from cartledger.functions.money import as_double, ratio, revenue
-from cartledger.operators.batches import load_dates_of
+from cartledger.operators.batches import dates_in, load_dates_of
 from cartledger.operators.ranking import ranked_top_k
 from cartledger.reports.headline import master_revenue
 from cartledger.schemas import MONEY_TOTAL, struct_of
@@ -71,7 +71,7 @@ class DailyTopProducts:
     def __init__(self, warehouse: Warehouse, k: int = 2):
         self._k = k
         self._totals = warehouse.keyed_table(
-            "daily_product_revenue", PRODUCT_DAY, key=["sale_date", "product_id"]
+            "product_days", PRODUCT_DAY, key=["sale_date", "product_id"], sort_by="sale_date"
         )
         self._board = warehouse.keyed_table(
             "daily_top_products", BOARD_PLACE, key=["sale_date", "place"], buckets=1
@@ -84,10 +84,10 @@ class DailyTopProducts:
             .groupBy(sale_date().alias("sale_date"), "product_id")
             .agg(revenue().alias("revenue"))
         )
-        self._totals.merge(added, _summed_by("sale_date", "product_id"), new_facts.load_id)
-        # At most one row per calendar day.
-        touched_days = F.broadcast(added.select("sale_date").distinct())
-        contenders = self._totals.read().join(touched_days, "sale_date", "semi")
+        touched = is_on("sale_date", dates_in(added, "sale_date"))
+        summed = _summed_by("sale_date", "product_id")
+        self._totals.merge(added, summed, new_facts.load_id, among=touched)
+        contenders = self._totals.read(among=touched)
         places = ranked_top_k(contenders, [F.desc("revenue"), "product_id"], self._k, ["sale_date"])
         self._board.upsert(places, new_facts.load_id)
 

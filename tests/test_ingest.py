@@ -1,6 +1,8 @@
 """Loading files and lines into the raw tables. The broken deliveries are made up for the tests."""
 
+import os
 from datetime import datetime
+from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,10 +121,14 @@ def test_a_missing_landing_folder_is_named(spark, warehouse, tmp_path):
         ingest_files(warehouse, CATALOG, LandingFolder(spark, str(tmp_path / "nowhere")))
 
 
-def test_a_file_without_a_load_date_fails_the_load(spark, warehouse, tmp_path):
+def test_a_file_outside_a_dated_folder_counts_for_its_own_day(spark, warehouse, tmp_path):
     landing = LandingFolder(spark, land(tmp_path, {"a.csv": csv_text(listing())}))
-    with pytest.raises(Exception, match="a.csv is not in a yyyy-MM-dd folder"):
-        ingest_files(warehouse, CATALOG, landing)
+    zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
+    os.utime(tmp_path / "a.csv", (0, datetime(2024, 7, 6, 0, 1, tzinfo=zone).timestamp()))
+
+    ingest_files(warehouse, CATALOG, landing)
+
+    assert_same_rows(warehouse.raw_catalog.read(), [listing(day=DAY_2)])
 
 
 def test_exports_may_be_json_lines_or_use_another_separator(warehouse, tmp_path):
