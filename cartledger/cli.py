@@ -49,6 +49,7 @@ ARGUMENTS = {
     "--load-date": {**DATE, "help": "the batch of all files; by default that of their folder"},
     "--load-id": {"help": "a name for this load; a retry under the same one stores nothing twice"},
     "--mode": {"choices": ["replace", "append"], "default": "replace", "help": "what a rerun does"},
+    "--dates-per-step": {"type": int, "default": 1, "help": "raise it if batches are small"},
     "--json-lines": {"action": "store_true", "help": "the export has one JSON object per line"},
     "--report-date": {**DATE, "help": "report on this batch alone"},
     "--batches": {**DATE, "nargs": "+", "default": (), "help": "read only these batches"},
@@ -97,7 +98,7 @@ def _parser() -> ArgumentParser:
     add("watch", _watch, "feed folder checkpoint --load-date --poll-seconds")
     add("preview", _preview, "feed --rows")
     add("curate", _curate, "load_dates --mode")
-    add("backfill", _backfill)
+    add("backfill", _backfill, "--dates-per-step")
     add("follow", _follow, f"checkpoint --views --poll-seconds {result}")
     add("merge", _merge, "merge load_dates")
     add("report", _report, reports)
@@ -176,7 +177,8 @@ def _curate(warehouse: Warehouse, options: Namespace) -> None:
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> None:
     """Curate every raw batch that no earlier backfill has finished."""
-    backfill(warehouse, warehouse.raw_transactions.read(), warehouse.raw_catalog.read())
+    raw = warehouse.raw_transactions.read(), warehouse.raw_catalog.read()
+    backfill(warehouse, *raw, options.dates_per_step)
 
 
 def _follow(warehouse: Warehouse, options: Namespace) -> None:

@@ -2,16 +2,20 @@
 
 import re
 import tempfile
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SETTINGS_PREFIX = "spark.cartledger.jdbc."
 DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 # The databases that quote names with backticks rather than with the standard double quotes.
 BACKTICK_URLS = ("jdbc:mysql", "jdbc:mariadb")
+STAGING_ATTEMPTS = 3
 SINGLE_PROCESS_MASTER = r"local(\[.*\])?"
 
 
@@ -20,8 +24,7 @@ class Database:
     """Connection settings, and reads and writes that use them.
 
     ``options`` takes any of Spark's JDBC options, such as ``user`` and ``password``.
-    ``connections`` is how many tasks talk to the database at once. Each task commits on its own,
-    so a write that fails can leave some of its rows behind.
+    ``connections`` is how many tasks talk to the database at once.
     """
 
     url: str = field(repr=False)
@@ -54,10 +57,23 @@ class Database:
         return cls(f"jdbc:derby:{tempfile.mkdtemp(prefix='cartledger-')}/database;create=true")
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Add ``rows`` to ``table`` by column name, creating the table if it is missing."""
-        rows.repartition(self.connections).write.save(
-            format="jdbc", mode="append", dbtable=table, **self._settings()
+        """Add all of ``rows`` to ``table``, or none, by column name. A missing table is created.
+
+        Tasks commit one by one, so they fill a staging table, which one statement then copies.
+        """
+        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+        numbered = rows.repartition(self.connections).withColumn(
+            "staged_row", F.monotonically_increasing_id()
         )
+        self._save(rows.limit(0), table, "append")
+        self._save(numbered.limit(0), staging, "error")
+        try:
+            self._stage(numbered, staging)
+            targets = ", ".join(self._spelled(spark, table, rows.columns))
+            sources = ", ".join(map(self._quoted, rows.columns))
+            self._execute(spark, f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {staging}")
+        finally:
+            self._execute(spark, f"DROP TABLE {staging}")
 
     def read(self, spark: SparkSession, table: str, split_on: str = "load_date") -> DataFrame:
         """Every row of ``table`` once, fetched in parallel by ranges of a date or number column.
@@ -65,14 +81,11 @@ class Database:
         The database itself finds the ends of the range. Rows in which the column is null come
         with the first part.
         """
-        whole = self._load(spark, dbtable=table)
-        quote = "`" if self.url.startswith(BACKTICK_URLS) else '"'
-        spellings = {name.lower(): f"{quote}{name}{quote}" for name in whole.columns}
-        column = spellings[split_on.lower()]
+        (column,) = self._spelled(spark, table, [split_on])
         ends = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
         lowest, highest = self._load(spark, query=ends).first()
         if lowest == highest:
-            return whole
+            return self._load(spark, dbtable=table)
         return self._load(
             spark,
             dbtable=table,
@@ -82,8 +95,37 @@ class Database:
             numPartitions=str(self.connections),
         )
 
+    def _stage(self, numbered: DataFrame, staging: str) -> None:
+        """Write each row once. A task that is lost just after its commit writes its rows again."""
+        number = self._quoted("staged_row")
+        repeats = f"SELECT COUNT(*) - COUNT(DISTINCT {number}) AS repeats FROM {staging}"
+        for _ in range(STAGING_ATTEMPTS):
+            self._save(numbered, staging, "overwrite")
+            if self._load(numbered.sparkSession, query=repeats).first()[0] == 0:
+                return
+        raise RuntimeError(f"Tasks kept getting lost while writing {staging}; nothing was added.")
+
+    def _spelled(self, spark: SparkSession, table: str, columns: Sequence[str]) -> list[str]:
+        """The quoted names of ``columns``, in the case in which ``table`` has them."""
+        stored = {name.lower(): name for name in self._load(spark, dbtable=table).columns}
+        return [self._quoted(stored[name.lower()]) for name in columns]
+
+    def _quoted(self, name: str) -> str:
+        return f"`{name}`" if self.url.startswith(BACKTICK_URLS) else f'"{name}"'
+
     def _load(self, spark: SparkSession, **source: str) -> DataFrame:
         return spark.read.load(format="jdbc", **(self._settings() | source))
 
+    def _save(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.save(format="jdbc", mode=mode, dbtable=table, **self._settings())
+
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        """Run a statement that returns no rows, for which Spark has no call of its own."""
+        java = spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.options)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
     def _settings(self) -> dict[str, str]:
         return {**DEFAULT_OPTIONS, **self.options, "url": self.url}

@@ -12,7 +12,16 @@ from cartledger.plans.export import (
 from cartledger.schemas import PRODUCT, TRANSACTION
 from cartledger.sources.database import Database
 from cartledger.sources.feeds import TRANSACTIONS
-from tests.support import DAY_1, DAY_3, assert_same_rows, catalog_frame, listing, sale, sales_frame
+from tests.support import (
+    DAY_1,
+    DAY_3,
+    assert_same_rows,
+    catalog_frame,
+    failing,
+    listing,
+    sale,
+    sales_frame,
+)
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +41,37 @@ def test_appends_match_by_name_and_change_no_value(spark, database):
     assert_same_rows(stored, [*first, listing()])
 
 
+def test_a_failed_export_adds_no_row_and_leaves_no_table_behind(spark, database):
+    rows = sales_frame(spark, *(sale(quantity=n) for n in range(50)))
+    # The database refuses one of the rows, once all of them are staged.
+    database._execute(spark, "CREATE TABLE checked (quantity INT CHECK (quantity < 49))")
+
+    with pytest.raises(Exception, match="check constraint"):
+        database.append(rows.select("quantity"), "checked")
+    with pytest.raises(Exception, match="made to fail"):
+        database.append(failing(rows.select("quantity"), "quantity", 20), "checked")
+
+    assert database.read(spark, "checked", split_on="quantity").isEmpty()
+    tables = spark.read.jdbc(database.url, "sys.systables").select("tablename").collect()
+    assert [name for (name,) in tables if name.startswith("CHECKED")] == ["CHECKED"]
+
+
+def test_tasks_that_commit_twice_add_their_rows_once(spark, database, monkeypatch):
+    save, lost = Database._save, []
+
+    def save_twice_at_first(self, rows, table, mode):
+        save(self, rows, table, mode)
+        if mode == "overwrite" and not lost:
+            lost.append(table)
+            save(self, rows, table, "append")
+
+    monkeypatch.setattr(Database, "_save", save_twice_at_first)
+    database.append(sales_frame(spark, sale(), sale()), "retried")
+
+    assert lost
+    assert_same_rows(database.read(spark, "retried"), [sale(), sale()])
+
+
 def test_a_split_read_gives_every_row_once(spark, database):
     rows = [sale(quantity=quantity) for quantity in (None, -3, 0, 1, 1, 50, 51)]
     database.append(sales_frame(spark, *rows), "quantities")
