@@ -17,13 +17,14 @@ from cartledger.models import (
     categories,
     demand,
     holdout,
+    late_sales,
     lifetime_value,
     recommendations,
     repeat_purchase,
     segments,
 )
 from cartledger.operators.baskets import build_baskets
-from cartledger.quality import batches, catalog, prices, spellings, transactions
+from cartledger.quality import batches, catalog, corrections, prices, spellings, transactions
 from cartledger.reports import baskets, customers, headline, inventory, products, revenue
 from cartledger.sketches import summaries
 from cartledger.sources.tables import DatedTable
@@ -62,9 +63,11 @@ ANALYSES = _by_name(
     baskets.product_affinity_groups,
     baskets.product_centrality,
     batches.transaction_batch_profile,
+    batches.batch_drift,
     batches.catalog_batch_profile,
     batches.late_arrival_profile,
     batches.revenue_reconciliation,
+    corrections.corrected_category_revenue,
     transactions.conflicting_transactions,
     transactions.suspected_double_charges,
     transactions.orphan_sales,
@@ -83,6 +86,7 @@ ANALYSES = _by_name(
     recommendations.recommend_products,
     categories.predict_categories,
     demand.forecast_category_demand,
+    late_sales.outstanding_sales,
     demand.price_elasticity,
     lifetime_value.customer_lifetime_value,
     anomalies.unusual_transaction_scores,

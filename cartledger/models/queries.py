@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.functions.clock import sale_date
-from cartledger.models import anomalies, demand, lifetime_value, repeat_purchase, segments
+from cartledger.models import (
+    anomalies,
+    demand,
+    late_sales,
+    lifetime_value,
+    repeat_purchase,
+    segments,
+)
 from cartledger.models.categories import predict_categories
 from cartledger.models.holdout import data_horizon, holdout_cutoff
 from cartledger.models.recommendations import recommend_products
@@ -42,6 +49,11 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast
 
 
+def outstanding_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each batch's sales can still be expected to arrive late."""
+    return late_sales.outstanding_sales(facts(spark, data_dir))
+
+
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product's quantity responds to the price paid."""
     return demand.price_elasticity(facts(spark, data_dir))

@@ -10,8 +10,8 @@ from cartledger.session import cached, materialize, shuffle_partitions
 
 # The edges of a node with more neighbours than this are spread over several tasks.
 EDGES_PER_SALT = 4096
-# Fewer edges than this are not worth a task of their own in every pass.
-MIN_EDGES_PER_TASK = 30_000
+# Fewer rows than this are not worth a task of their own in every pass.
+MIN_ROWS_PER_TASK = 30_000
 
 
 @dataclass(frozen=True)
@@ -73,11 +73,11 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-9) -> Da
         return nodes.select("node", F.col("strength").alias("score"))
 
     # The edges are shuffled once and stay in place; each pass brings the nodes' values to them.
-    tasks = min(shuffle_partitions(nodes.sparkSession), edge_count // MIN_EDGES_PER_TASK + 1)
+    useful_tasks = (node_count + edge_count) // MIN_ROWS_PER_TASK + 1
     edges = (
         lookup(graph.edges, nodes, "node")
         .select(*graph.edges.columns, F.pmod(F.xxhash64("neighbour"), _salts()).alias("salt"))
-        .repartition(tasks, "node", "salt")
+        .repartition(min(useful_tasks, shuffle_partitions(nodes.sparkSession)), "node", "salt")
         .sortWithinPartitions("node", "salt")
     )
     with cached(edges):

@@ -1,10 +1,13 @@
 """Rankings and running totals that never send a whole group through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from decimal import Decimal, localcontext
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartledger.schemas import MONEY_TOTAL
 from cartledger.session import materialize
 
 
@@ -38,24 +41,24 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: st
     # The bounds of the ranges are sampled, so they must be fixed before they are used twice.
     ranged = materialize(ranged, "ranges")
 
-    # One row per range, so this window and the broadcast grow with the tasks, not with the rows.
-    all_ranges = Window.partitionBy(F.lit(0))
-    up_to_range = all_ranges.orderBy("range_id")
-    offsets = (
-        ranged.groupBy("range_id")
-        .agg(F.count("*").alias("size"), F.sum(value).alias("subtotal"))
-        .select(
-            "range_id",
-            (F.sum("size").over(up_to_range) - F.col("size")).alias("rows_before"),
-            (F.sum("subtotal").over(up_to_range) - F.col("subtotal")).alias("total_before"),
-            F.sum("subtotal").over(all_ranges).alias("grand_total"),
-        )
-    )
-    within = Window.partitionBy("range_id").orderBy(*order)
+    # One row per range, so what is collected grows with the tasks, not with the rows.
+    subtotals = ranged.groupBy("range_id").agg(F.count("*"), F.sum(value)).collect()
+    rows_before = _sums_before({range_id: size for range_id, size, _ in subtotals})
+    total_before = _sums_before({range_id: subtotal for range_id, _, subtotal in subtotals})
+
+    own_range = F.col("range_id")
+    within = Window.partitionBy(own_range).orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranged.join(F.broadcast(offsets), "range_id").select(
+    return ranged.select(
         *rows.columns,
-        (F.col("rows_before") + F.row_number().over(within)).alias("place"),
-        (F.col("total_before") + F.sum(value).over(so_far)).alias("running_total"),
-        "grand_total",
+        (rows_before[own_range].cast("long") + F.row_number().over(within)).alias("place"),
+        (total_before[own_range] + F.sum(value).over(so_far)).alias("running_total"),
+        F.element_at(total_before, -1).alias("grand_total"),
     )
+
+
+def _sums_before(by_range: Mapping[int, int | Decimal]) -> Column:
+    """An array with the sum of the earlier ranges at each range's id, and then the sum of all."""
+    every_range = range(max(by_range, default=0) + 1)
+    with localcontext(prec=MONEY_TOTAL.precision):
+        return F.lit(list(accumulate((by_range.get(at, 0) for at in every_range), initial=0)))

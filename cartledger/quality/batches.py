@@ -1,6 +1,6 @@
 """The health of each batch as a whole."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.functions.clock import sale_date
@@ -14,28 +14,48 @@ from cartledger.schemas import PRODUCT, TRANSACTION
 
 def transaction_batch_profile(raw_transactions: DataFrame) -> DataFrame:
     """Per batch: raw rows, facts, and how many facts have missing values or odd numbers."""
-    traits = {
-        "null_ids": F.isnull("transaction_id"),
-        "null_customers": F.isnull("customer_id"),
-        "null_products": F.isnull("product_id"),
-        "null_times": F.isnull("event_time"),
-        "null_amounts": F.isnull("quantity") | F.isnull("price"),
-        "negative_quantities": F.col("quantity") < 0,
-        "nonpositive_prices": F.col("price") <= 0,
-    }
     return (
         _with_copies(raw_transactions, TRANSACTION.names)
         .groupBy("load_date")
         .agg(
             F.sum("copies").alias("raw_rows"),
             F.count("*").alias("fact_rows"),
-            *(F.count_if(trait).alias(name) for name, trait in traits.items()),
+            *(F.count_if(trait).alias(name) for name, trait in _oddities().items()),
             F.count_distinct("customer_id").alias("customers"),
             F.count_distinct("product_id").alias("products"),
         )
     )
 
 
+def batch_drift(facts: DataFrame, max_deviation: float = 4.0) -> DataFrame:
+    """Per batch and kind of oddity: its share of the facts, against that in all earlier batches.
+
+    ``deviation`` is the difference in standard errors, and null where nothing can be compared.
+    Beyond ``max_deviation`` the batch has ``drifted``, as when a sender's export has changed.
+    """
+    counts = (
+        facts.groupBy("load_date")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            *(F.count_if(trait).alias(name) for name, trait in _oddities().items()),
+        )
+        .unpivot(["load_date", "fact_rows"], None, "oddity", "odd_rows")
+    )
+    before = Window.partitionBy("oddity").orderBy("load_date")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    odd, size = F.col("odd_rows"), F.col("fact_rows")
+    earlier_odd, earlier_size = F.sum(odd).over(before), F.sum(size).over(before)
+    pooled = (odd + earlier_odd) / (size + earlier_size)
+    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / size + 1 / earlier_size))
+    return counts.select(
+        "load_date",
+        "oddity",
+        (odd / size).alias("share"),
+        (earlier_odd / earlier_size).alias("earlier_share"),
+        F.try_divide(odd / size - earlier_odd / earlier_size, standard_error).alias("deviation"),
+    ).withColumn("drifted", F.zeroifnull(F.abs("deviation")) > max_deviation)
+
+
 def catalog_batch_profile(raw_catalog: DataFrame) -> DataFrame:
     """Per batch: where each catalog row ends up, and how many products get lost or doubled."""
     price, copies = F.col("price"), F.col("copies")
@@ -148,5 +168,17 @@ def batch_run_status(
     )
 
 
+def _oddities() -> dict[str, Column]:
+    return {
+        "null_ids": F.isnull("transaction_id"),
+        "null_customers": F.isnull("customer_id"),
+        "null_products": F.isnull("product_id"),
+        "null_times": F.isnull("event_time"),
+        "null_amounts": F.isnull("quantity") | F.isnull("price"),
+        "negative_quantities": F.col("quantity") < 0,
+        "nonpositive_prices": F.col("price") <= 0,
+    }
+
+
 def _with_copies(raw_rows: DataFrame, columns: list[str]) -> DataFrame:
     return raw_rows.groupBy(*columns).agg(F.count("*").alias("copies"))

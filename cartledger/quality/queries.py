@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartledger.quality import batches, catalog, prices, spellings, transactions
+from cartledger.quality import batches, catalog, corrections, prices, spellings, transactions
 from cartledger.quality.deliveries import validate_files
 from cartledger.sources.dataset import (
     catalog_files,
@@ -26,6 +26,11 @@ def transaction_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.transaction_batch_profile(raw_transactions(spark, data_dir))
 
 
+def batch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a batch has more or fewer odd rows than the batches before it."""
+    return batches.batch_drift(facts(spark, data_dir))
+
+
 def catalog_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of the rows of each catalog batch."""
     return batches.catalog_batch_profile(raw_catalog(spark, data_dir))
@@ -42,6 +47,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.revenue_reconciliation(*raw)
 
 
+def corrected_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's revenue without redeliveries, superseded versions and double charges."""
+    catalog_rows = raw_catalog(spark, data_dir)
+    return corrections.corrected_category_revenue(facts(spark, data_dir), catalog_rows)
+
+
 def batch_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw batch was curated once and in the right order."""
     raw = raw_transactions(spark, data_dir), raw_catalog(spark, data_dir)

@@ -13,6 +13,7 @@ from cartledger.models import queries, recommendations
 from cartledger.models.anomalies import unusual_transaction_scores
 from cartledger.models.categories import predict_categories
 from cartledger.models.demand import forecast_category_demand, report_error
+from cartledger.models.late_sales import outstanding_sales
 from cartledger.models.lifetime_value import customer_lifetime_value
 from cartledger.models.repeat_purchase import predict_repeat_purchases, report_quality
 from cartledger.models.segments import customer_segments
@@ -38,6 +39,7 @@ MODELS = [
     queries.product_recommendations,
     queries.predict_missing_categories,
     queries.category_demand_forecast,
+    queries.outstanding_sales,
     queries.customer_lifetime_value,
     queries.unusual_transaction_scores,
 ]
@@ -212,6 +214,34 @@ def test_the_forecast_learns_the_weekly_rhythm_from_the_past_alone(spark):
     assert [row.forecast_units for row in forecast] == [10, 10, 30, 10, 10, 10, 10] * 4
 
 
+def test_a_steady_pattern_of_delays_is_carried_forward(spark):
+    # Of every 13 sales, 10 arrive on time, 2 in the next batch and 1 in the third after.
+    rows = [
+        sale(f"T{n}", at=day(due), day=day(due + delay).date())
+        for due in range(5)
+        for n, delay in enumerate([0] * 10 + [1, 1, 3])
+        if due + delay < 5
+    ]
+    expected = [(13, 0.0), (13, 0.0), (12, 1.0), (12, 1.0), (10, 3.0)]
+
+    outstanding = outstanding_sales(sales_frame(spark, *rows))
+
+    assert_same_rows(
+        outstanding.select("due_date", "arrived_facts", "outstanding_facts"),
+        [(day(due).date(), *counts) for due, counts in enumerate(expected)],
+    )
+
+
+def test_outstanding_sales_foretell_what_later_batches_bring(spark, sample_dir):
+    everything, then = facts(spark, sample_dir), date(2025, 5, 5)
+    known = F.col("load_date") <= then
+    came_later = everything.where(~known & (F.col("event_time").cast("date") <= then)).count()
+
+    expected = outstanding_sales(everything.where(known)).agg(F.sum("outstanding_facts")).first()
+
+    assert expected[0] == pytest.approx(came_later, rel=0.25)
+
+
 def test_lifetime_value_predicts_the_next_four_weeks(spark, sample_dir):
     statement = f"""SELECT customer_id, count(DISTINCT day) FROM {PURCHASES}
         WHERE price > 0 AND day BETWEEN 0 AND 27 GROUP BY 1"""
