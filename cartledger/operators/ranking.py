@@ -7,9 +7,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartledger.operators.joins import lookup
 from cartledger.schemas import MONEY_TOTAL
 from cartledger.session import materialize
 
+# One task sorts a group of up to this many rows. It selects a method, never a result.
+CROWDED_GROUP = 50_000
+
 
 def top_k(
     rows: DataFrame, order: Sequence[Column | str], k: int, per: Sequence[str] = ()
@@ -31,7 +35,30 @@ def ranked_top_k(
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame, order: Sequence[str], per: Sequence[str], crowded_group: int = CROWDED_GROUP
+) -> DataFrame:
+    """Add ``previous``: the ``order`` columns of the row before, within each group of ``per``.
+
+    ``order`` must leave no ties. A crowded group is not sorted in one task, but numbered in
+    ranges and joined to itself one place apart.
+    """
+    own = F.struct(*order)
+    lagged = F.lag(own).over(Window.partitionBy(*per).orderBy(*order))
+    crowded = rows.groupBy(*per).count().where(F.col("count") > crowded_group)
+    if crowded.isEmpty():
+        return rows.withColumn("previous", lagged)
+
+    placed = with_running_total(lookup(rows, crowded, list(per), "semi"), [*per, *order], F.lit(1))
+    before = placed.select(*per, (F.col("place") + 1).alias("place"), own.alias("previous"))
+    in_crowds = placed.join(before, [*per, "place"], "left").select(*rows.columns, "previous")
+    in_others = lookup(rows, crowded, list(per), "anti").withColumn("previous", lagged)
+    return in_crowds.unionByName(in_others)
+
+
+def with_running_total(
+    rows: DataFrame, order: Sequence[Column | str], value: Column | str
+) -> DataFrame:
     """Add each row's ``place`` in ``order``, and the ``running_total`` and ``grand_total``.
 
     The rows are cut into ranges of even size. Each range is numbered and summed on its own, and

@@ -1,6 +1,8 @@
 """An exact self-join on edit distance that does not compare every text with every other."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import accumulate, combinations, product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.operators.joins import lookup, salted_join
@@ -8,6 +10,8 @@ from cartledger.session import materialize, shuffle_partitions
 
 # A segment shared by more texts than this is no use as a filter. It selects a method, not a result.
 CROWDED_SEGMENT = 256
+# With this many blocks per edit, a signature keeps three quarters of what tells texts apart.
+BLOCKS_PER_EDIT = 4
 
 
 def similar_texts(
@@ -17,20 +21,23 @@ def similar_texts(
 
     Cut into ``max_edits + 1`` segments, a text keeps one of them intact in any match, close to its
     old position (Li, Deng, Wang and Feng, VLDB 2011). That settles texts whose segments are rare.
-    Texts that meet in a crowded segment, such as a common prefix, are matched by a dearer but
-    sharper key instead: two matching texts become equal after ``max_edits`` deletions at most.
+    Texts that meet in a crowded segment, such as a common prefix, are cut again, into blocks that
+    are short where those texts vary. A match keeps all but ``max_edits`` of the blocks intact.
     """
     index = texts.select(F.col("text").alias("other"), F.explode(_segments(max_edits)).alias("key"))
     probes = texts.select("text", F.explode(_possible_segments(max_edits)).alias("key"))
     crowded = index.groupBy("key").count().where(F.col("count") > crowded_segment)
     crowded = materialize(crowded, "crowded-segments")
-    matches = _verify(probes.join(index.join(crowded, "key", "anti"), "key"), max_edits)
+    matches = _verify(probes.join(lookup(index, crowded, "key", "anti"), "key"), max_edits)
 
     if not crowded.isEmpty():
-        # A text probes for its own segments too, so this holds both sides of a crowded segment.
-        unsettled = lookup(probes, crowded, "key", "semi").select("text").distinct()
-        shortened = materialize(_deletions(unsettled, max_edits), "deletions")
-        candidates = salted_join(shortened, shortened.withColumnRenamed("text", "other"), "key")
+        cuts = _cuts(lookup(index, crowded, "key", "semi"), BLOCKS_PER_EDIT * max_edits)
+        cuts = materialize(cuts, "block-cuts")
+        candidates = salted_join(
+            _signatures(lookup(probes, cuts, "key"), "text", max_edits, max_shift=max_edits),
+            _signatures(lookup(index, cuts, "key"), "other", max_edits, max_shift=0),
+            "signature",
+        )
         matches = matches.union(_verify(candidates, max_edits))
     return matches.distinct()
 
@@ -57,15 +64,51 @@ def _segment_key(shorter_by: int, part: int, shift: int, max_edits: int) -> Colu
     return F.xxhash64(length, F.lit(part), F.substring("text", start + shift + 1, end - start))
 
 
-def _deletions(texts: DataFrame, max_edits: int) -> DataFrame:
-    """A ``key`` for every way to delete up to ``max_edits`` characters from each ``text``."""
-    tasks = shuffle_partitions(texts.sparkSession)
-    variants = texts.repartition(tasks, "text").withColumns({"rest": F.col("text"), "at": F.lit(1)})
-    for _ in range(max_edits):
-        # The position after the last character deletes nothing.
-        variants = variants.withColumn("at", F.explode(F.sequence("at", F.length("rest") + 1)))
-        variants = variants.withColumn("rest", F.overlay("rest", F.lit(""), "at", 1))
-    return variants.select("text", F.xxhash64("rest").alias("key")).distinct()
+def _cuts(index: DataFrame, blocks: int) -> DataFrame:
+    """Per ``key``, whose texts are equally long: the ``cuts`` between equally telling blocks."""
+    letter = F.posexplode(F.regexp_extract_all("other", F.lit("(?s)."), 0))
+    texts = F.col("count").cast("double")
+    # A position tells the more, the less likely two texts are to agree in it.
+    information = -F.log(F.sum(texts * texts) / F.sum(texts) ** 2)
+    crowd = Window.partitionBy("key")
+    midpoint = F.sum("information").over(crowd.orderBy("position")) - F.col("information") / 2
+    inner_cuts = [F.count_if(F.col("share") < block / blocks) for block in range(1, blocks)]
+    return (
+        index.select("key", letter.alias("position", "letter"))
+        .groupBy("key", "position", "letter")
+        .count()
+        .groupBy("key", "position")
+        .agg(information.alias("information"))
+        .withColumn("share", F.try_divide(midpoint, F.sum("information").over(crowd)))
+        .groupBy("key")
+        .agg(F.array(F.lit(0), *inner_cuts, F.count("*")).cast("array<int>").alias("cuts"))
+    )
+
+
+def _signatures(rows: DataFrame, text: str, max_edits: int, max_shift: int) -> DataFrame:
+    """A ``signature`` of what remains of ``text``, for each choice of ``max_edits`` lost blocks.
+
+    Edits in a lost block move all that follows it, by ``max_shift`` characters in total at most.
+    """
+    choices = combinations(range(BLOCKS_PER_EDIT * max_edits), max_edits)
+    movements = product(range(-max_shift, max_shift + 1), repeat=max_edits)
+    patterns = [accumulate(m, initial=0) for m in movements if sum(map(abs, m)) <= max_shift]
+
+    cuts, lost, shifts = F.col("cuts"), F.col("lost"), F.col("shifts")
+    length = F.element_at(cuts, -1)
+    starts = [F.lit(0), *(cuts[lost[n] + 1] for n in range(max_edits))]
+    ends = [*(cuts[lost[n]] for n in range(max_edits)), length]
+    remains = [
+        F.substring(text, start + shifts[n] + 1, end - start)
+        for n, (start, end) in enumerate(zip(starts, ends, strict=True))
+    ]
+    return (
+        rows.repartition(shuffle_partitions(rows.sparkSession), text)
+        .withColumn("shifts", F.explode(F.lit(list(map(list, patterns)))))
+        .where(shifts[max_edits] == F.length(text) - length)
+        .withColumn("lost", F.explode(F.lit(list(map(list, choices)))))
+        .select(text, F.xxhash64("key", lost, *remains).alias("signature"))
+    )
 
 
 def _verify(candidates: DataFrame, max_edits: int) -> DataFrame:

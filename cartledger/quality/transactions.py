@@ -1,13 +1,17 @@
 """Transactions that exact de-duplication lets through, or that the product reports lose."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.functions.clock import seconds, slot_number
 from cartledger.functions.hashing import fingerprint
 from cartledger.functions.money import amount, revenue
 from cartledger.operators.joins import lookup
+from cartledger.operators.ranking import with_previous
 from cartledger.schemas import SALE_COLUMNS
+from cartledger.session import materialize
 
 VERSIONED_COLUMNS = ("customer_id", "product_id", "quantity", "price", "event_time")
 
@@ -22,14 +26,9 @@ def conflicting_transactions(raw_transactions: DataFrame) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
-    version = fingerprint(VERSIONED_COLUMNS)
-    conflicts = (
-        raw_transactions.groupBy("transaction_id")
-        .agg((F.min(version) < F.max(version)).alias("differs"))
-        .where("differs")
-    )
+    identified = raw_transactions.where(F.col("transaction_id").isNotNull())
     return (
-        lookup(raw_transactions, conflicts, "transaction_id", "semi")
+        _where_varied(identified, ["transaction_id"], VERSIONED_COLUMNS)
         .groupBy("transaction_id")
         .agg(
             F.count_distinct(F.struct(*VERSIONED_COLUMNS)).alias("versions"),
@@ -38,37 +37,37 @@ def conflicting_transactions(raw_transactions: DataFrame) -> DataFrame:
             F.min(amount()).cast("double").alias("min_amount"),
             F.max(amount()).cast("double").alias("max_amount"),
         )
+        .where(F.col("versions") > 1)
     )
 
 
 def suspected_double_charges(raw_transactions: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Sales that repeat the one just before under a new id, at most ``within_seconds`` later.
 
-    Like sales are ordered within slots of time, so a busy account is spread over many tasks. A
-    sale close to the end of its slot is also shown to the next one, as a possible predecessor.
+    Like sales are compared within slots of time. A sale close to the end of its slot is also shown
+    to the next one, as a possible predecessor. Few slots hold two ids, and only those are sorted.
     """
     time, slot_seconds = F.col("event_time"), 30 * max(within_seconds, 1)
     own_slot = slot_number(time, slot_seconds)
     last_slot_in_reach = slot_number(time + seconds(within_seconds), slot_seconds)
+    alike = ["customer_id", "product_id", "quantity", "price", "slot"]
     charges = (
         raw_transactions.select(*SALE_COLUMNS)
         .dropna()
         .where((F.col("quantity") > 0) & (F.col("price") > 0))
-        .distinct()
         .withColumn("slot", F.explode(F.sequence(own_slot, last_slot_in_reach)))
     )
-    alike = Window.partitionBy("customer_id", "product_id", "quantity", "price", "slot")
-    in_order = alike.orderBy("event_time", "transaction_id")
+    suspects = materialize(_where_varied(charges, alike, ["transaction_id"]).distinct(), "suspects")
     return (
-        charges.select(
-            "*",
-            F.lag("transaction_id").over(in_order).alias("previous_id"),
-            F.lag("event_time").over(in_order).alias("previous_time"),
+        with_previous(suspects, ["event_time", "transaction_id"], per=alike)
+        .where(F.col("slot") == own_slot)
+        .select(
+            *SALE_COLUMNS,
+            F.col("previous.transaction_id").alias("previous_id"),
+            F.col("previous.event_time").alias("previous_time"),
         )
         .where(F.col("previous_id") != F.col("transaction_id"))
         .where(time - F.col("previous_time") <= seconds(within_seconds))
-        .where(F.col("slot") == own_slot)
-        .drop("slot")
     )
 
 
@@ -93,3 +92,10 @@ def orphan_sales(facts: DataFrame, raw_catalog: DataFrame) -> DataFrame:
         .otherwise("price_dropped")
     )
     return orphans.select(*batch_product, reason.alias("reason"), "fact_rows", "revenue")
+
+
+def _where_varied(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The groups of ``keys`` whose rows do not all agree in ``columns``, judged by fingerprints."""
+    grouped, values = rows.withColumn("group", fingerprint(keys)), fingerprint(columns)
+    spread = grouped.groupBy("group").agg((F.min(values) < F.max(values)).alias("varies"))
+    return lookup(grouped, spread.where("varies"), "group", "semi").drop("group")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartledger.operators.components import connected_components
 from cartledger.operators.joins import latest_at_or_before, lookup, salted_join
 from cartledger.operators.quantiles import quantile_rank, values_at_ranks
-from cartledger.operators.ranking import with_running_total
+from cartledger.operators.ranking import with_previous, with_running_total
 from cartledger.operators.similarity import similar_texts
 from cartledger.quality.queries import duplicate_listings
 from cartledger.schemas import struct_of
@@ -23,6 +23,11 @@ from tests.support import assert_same_rows, frame, run_sql
 a_few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
 
+def mistyped(rng: random.Random, text: str) -> str:
+    at = rng.randint(0, len(text))
+    return text[:at] + rng.choice(["", "x"]) + text[at + rng.randint(0, 1) :]
+
+
 def edit_distance(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for letter in one:
@@ -90,6 +95,20 @@ def test_running_totals_carry_over_between_ranges(spark, configure):
     assert_same_rows(ranked, expected)
 
 
+@pytest.mark.parametrize("crowded_group", [1000, 20, 0])
+def test_the_previous_row_is_found_by_either_method(spark, configure, crowded_group):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sizes = {"a": 1, "b": 90, "c": 30, None: 3}
+    rows = [(key, n) for key, size in sizes.items() for n in range(size)]
+
+    found = with_previous(
+        frame(spark, rows[::-1], struct_of(key="string", n="long")), ["n"], ["key"], crowded_group
+    )
+
+    expected = [(key, n, n - 1 if n else None) for key, n in rows]
+    assert_same_rows(found.select("key", "n", "previous.n"), expected)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(n, n + 1) for n in range(400)]
     star = [(1000, n) for n in range(1001, 1050)]
@@ -105,6 +124,7 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
 def test_every_similar_text_is_found_by_either_method(spark, max_edits, crowded_segment):
     rng = random.Random(1)
     texts = {"".join(rng.choices("ab😀", k=rng.randint(1, 9))) for _ in range(250)}
+    texts |= {mistyped(rng, mistyped(rng, f"Spare part {n % 12} for mixers")) for n in range(80)}
     rows = frame(spark, [(text,) for text in texts], struct_of(text="string"))
 
     found = similar_texts(rows, max_edits, crowded_segment).collect()
