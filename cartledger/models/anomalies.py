@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartledger.functions.money import amount
 from cartledger.functions.picking import last_by
-from cartledger.operators.joins import lookup
+from cartledger.operators.joins import with_summary
 
 # The spread of each logarithm that is assumed until a product or customer shows its own, and the
 # number of facts that this assumption, like a listed price, is worth.
@@ -38,8 +38,8 @@ def unusual_transaction_scores(facts: DataFrame, raw_catalog: DataFrame) -> Data
         .join(list_prices, "product_id", "left")
     )
     customers = measured.groupBy("customer_id").agg(*_moments("amount"))
-    compared = lookup(measured, customers, "customer_id", "left")
-    compared = lookup(compared, products, "product_id", "left")
+    compared = with_summary(measured, customers, ["customer_id"])
+    compared = with_summary(compared, products, ["product_id"])
 
     sizes = {name: F.coalesce(F.abs(f"{name}_deviation"), F.lit(0.0)) for name in USUAL_SPREAD}
     greatest = F.greatest(

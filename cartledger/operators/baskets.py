@@ -88,8 +88,9 @@ class Baskets:
         held = _pairs_in_small(self.small.where(F.size("products") > 2))
         if self.large is not None:
             held = held.unionByName(_pairs_in_large(self.large, pairs, min_baskets))
+        # Spark takes the pairs to be no larger than their baskets, and might broadcast them.
         return (
-            lookup(held, filed, PAIR)
+            lookup(held.hint("merge"), filed, PAIR)
             .groupBy("basket", "anchor")
             .agg(F.sort_array(F.collect_list("partner")).alias("rest"))
             .where(F.size("rest") > 1)

@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,18 @@ def lookup(
     return rows.join(dimension, ["lookup_key", *keys], how).drop("lookup_key")
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` of a ``summary`` whose input the rest of the plan also reads.
+
+    From a plain key Spark derives a null filter for that input, which then differs from its twin
+    and is computed a second time. It derives none from a struct.
+    """
+    key, is_known = F.struct(*keys), reduce(and_, map(F.isnotnull, keys))
+    rows = rows.withColumn("summary_key", F.when(is_known, key))
+    summary = summary.withColumn("summary_key", key).drop(*keys)
+    return lookup(rows, summary, "summary_key", "left").drop("summary_key")
+
+
 def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int = 256) -> DataFrame:
     """A many-to-many inner join that spreads the matches of a crowded key over many tasks.
 
