@@ -33,26 +33,37 @@ class Graph:
 def neighbour_counts(graph: Graph) -> DataFrame:
     """The number of distinct ``neighbours`` of each ``node``.
 
-    The members of a node's largest clique are counted by its size; only others are listed.
+    Nodes that are in exactly the same cliques are of one kind, and are counted kind by kind. The
+    members of a kind's largest clique, its home, are counted by that clique's size alone.
     """
     if graph.cliques is None:
         return graph.edges.groupBy("node").agg(F.count("*").alias("neighbours"))
-    largest = F.max(F.struct("count", "clique")).alias("largest")
-    homes = graph.sized_cliques().groupBy("node").agg(largest).select("node", "largest.*")
-    homes = materialize(homes, "largest-cliques")
-    fellows = graph.cliques.withColumnRenamed("node", "neighbour")
-    away_from_home = graph.cliques.join(homes, ["node", "clique"], "anti")
-    met_elsewhere = salted_join(away_from_home, fellows, "clique")
-    outside_home = (
-        graph.edges.select("node", "neighbour")
-        .union(met_elsewhere.select("node", "neighbour"))
-        .distinct()
-        .join(homes, "node", "left")
-        .join(fellows, ["clique", "neighbour"], "anti")
+    kind, home = F.bit_xor(F.xxhash64("clique")), F.max(F.struct("count", "clique"))
+    members = graph.sized_cliques().groupBy("node").agg(kind.alias("kind"), home.alias("home"))
+    members = materialize(members, "clique-members")
+    attendance = lookup(graph.cliques, members, "node").select("clique", "kind", "home").distinct()
+    fellows = attendance.select("clique", F.col("kind").alias("other_kind"))
+
+    def not_at_home(pairs: DataFrame) -> DataFrame:
+        at_home = pairs.withColumn("clique", F.col("home.clique"))
+        return lookup(at_home, fellows, ["clique", "other_kind"], "anti")
+
+    visits = attendance.where(F.col("clique") != F.col("home.clique"))
+    met_elsewhere = not_at_home(salted_join(visits, fellows, "clique").drop("clique").distinct())
+    others = members.select("node", "kind").toDF("neighbour", "other_kind")
+    further = (
+        lookup(met_elsewhere, others.groupBy("other_kind").count(), "other_kind")
+        .groupBy("kind")
+        .agg(F.sum("count").alias("further"))
     )
+    through_cliques = lookup(members, further, "kind", "left").select(
+        "node", (F.col("home.count") - 1 + F.zeroifnull("further")).alias("neighbours")
+    )
+
+    edges = lookup(lookup(graph.edges, members, "node", "left"), others, "neighbour", "left")
+    through_edges_alone = lookup(not_at_home(edges), met_elsewhere, ["kind", "other_kind"], "anti")
     return (
-        homes.select("node", (F.col("count") - 1).alias("neighbours"))
-        .union(outside_home.select("node", F.lit(1)))
+        through_cliques.union(through_edges_alone.select("node", F.lit(1)))
         .groupBy("node")
         .agg(F.sum("neighbours").alias("neighbours"))
     )

@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartledger.operators.centrality import Graph, neighbour_counts
 from cartledger.operators.joins import lookup, salted_join
 from cartledger.operators.ranking import ranked_top_k
 from cartledger.reports.queries import products_bought_together
 from cartledger.schemas import struct_of
-from tests.support import final_plan, sale, write_data_folder
+from tests.support import final_plan, frame, sale, write_data_folder
 
 ROWS = 90_000
 
@@ -66,3 +67,15 @@ def test_one_enormous_basket_is_not_paired_up(spark, tmp_path):
     pairs = products_bought_together(spark, folder).select("product_a", "product_b", "baskets")
 
     assert pairs.collect() == [("P1", "P7", 3)]
+
+
+def test_neighbours_in_two_enormous_cliques_are_not_listed(spark):
+    first, second = spark.range(0, 200_000), spark.range(100_000, 350_000)
+    cliques = first.select(F.lit(1), "id").union(second.select(F.lit(2), "id"))
+    edge = struct_of(node="long", neighbour="long", weight="long")
+    edges = frame(spark, [(0, 1, 1), (1, 0, 1), (0, 349_999, 1), (349_999, 0, 1)], edge)
+
+    counts = neighbour_counts(Graph(edges, cliques.toDF("clique", "node")))
+
+    expected = {199_999: 99_999, 200_000: 1, 349_999: 100_000, 249_999: 149_999, 250_000: 1}
+    assert dict(counts.groupBy("neighbours").count().collect()) == expected
