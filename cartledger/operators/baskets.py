@@ -108,9 +108,9 @@ def build_baskets(transactions: DataFrame, small_lines: int = SMALL_BASKET_LINES
     crowded = materialize(crowded, "large-checkouts")
     large = None
     if not crowded.isEmpty():
-        large = lines.join(crowded, checkout, "semi").select(basket, "product_id").distinct()
+        large = lookup(lines, crowded, checkout, "semi").select(basket, "product_id").distinct()
         large = materialize(large, "large-baskets")
-        lines = lines.join(crowded, checkout, "anti")
+        lines = lookup(lines, crowded, checkout, "anti")
     products = F.sort_array(F.collect_set("product_id"))
     small = lines.groupBy(*checkout).agg(products.alias("products"))
     return Baskets(materialize(small.select(basket, "products"), "small-baskets"), large)

@@ -57,7 +57,7 @@ def suspected_double_charges(raw_transactions: DataFrame, within_seconds: int =
         .where((F.col("quantity") > 0) & (F.col("price") > 0))
         .withColumn("slot", F.explode(F.sequence(own_slot, last_slot_in_reach)))
     )
-    suspects = materialize(_where_varied(charges, alike, ["transaction_id"]).distinct(), "suspects")
+    suspects = materialize(_where_varied(charges, alike, ["transaction_id"]), "suspects")
     return (
         with_previous(suspects, ["event_time", "transaction_id"], per=alike)
         .where(F.col("slot") == own_slot)
@@ -95,7 +95,7 @@ def orphan_sales(facts: DataFrame, raw_catalog: DataFrame) -> DataFrame:
 
 
 def _where_varied(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The groups of ``keys`` whose rows do not all agree in ``columns``, judged by fingerprints."""
+    """The distinct rows of each group of ``keys`` whose fingerprints of ``columns`` differ."""
     grouped, values = rows.withColumn("group", fingerprint(keys)), fingerprint(columns)
     spread = grouped.groupBy("group").agg((F.min(values) < F.max(values)).alias("varies"))
-    return lookup(grouped, spread.where("varies"), "group", "semi").drop("group")
+    return lookup(grouped.distinct(), spread.where("varies"), "group", "semi").drop("group")

@@ -122,14 +122,13 @@ def product_demand_profile(facts: DataFrame) -> DataFrame:
     )
 
 
-def match_returns(transactions: DataFrame) -> DataFrame:
+def match_returns(facts: DataFrame) -> DataFrame:
     """Every return, with the customer's latest purchase of the product up to that moment.
 
-    Among purchases at the same moment the dearest wins, then the least transaction id. Repeated
-    rows change nothing, so ``transactions`` may be raw ones.
+    Among purchases at the same moment the dearest wins, then the least transaction id.
     """
     buyer = ["customer_id", "product_id"]
-    returns = transactions.where(F.col("quantity") < 0).distinct()
+    returns = facts.where(F.col("quantity") < 0)
     traceable = returns.dropna(subset=[*buyer, "event_time"])
     sale = F.struct(
         F.col("transaction_id").alias("sale_id"),
@@ -139,13 +138,13 @@ def match_returns(transactions: DataFrame) -> DataFrame:
     preference = [F.isnull("price"), -F.col("price"), nulls_last("transaction_id")]
     returners = traceable.select(*buyer).distinct()
     sales = (
-        lookup(transactions.where(is_purchase()), returners, buyer, "semi")
+        lookup(facts.where(is_purchase()), returners, buyer, "semi")
         .groupBy(*buyer, "event_time")
         .agg(first_by(sale, preference).alias("sale"))
     )
     matches = latest_at_or_before(traceable, sales, buyer, "event_time", "sale")
     matched = lookup(returns, matches, [*buyer, "event_time"], "left")
-    return matched.select(*transactions.columns, "sale.*")
+    return matched.select(*facts.columns, "sale.*")
 
 
 def _demand(facts: DataFrame) -> DataFrame:

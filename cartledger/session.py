@@ -9,14 +9,16 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Left to itself, a file stream starts one task for each new file just to look up its size.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+DEFAULTS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", LISTING_TASKS: "32"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for command-line runs. The library itself works with any session."""
-    builder = SparkSession.builder.appName("cartledger").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("cartledger").config(map=DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
