@@ -20,7 +20,7 @@ from cartledger.sources.dataset import transaction_lines
 from cartledger.sources.feeds import CATALOG, TRANSACTIONS
 from cartledger.sources.landing import LandingFolder
 from cartledger.sources.warehouse import Warehouse
-from cartledger.streaming.facts import curate_on_arrival
+from cartledger.streaming.follow import follow_raw_tables
 from cartledger.streaming.ingest import ingest_on_arrival
 from cartledger.streaming.runner import StreamRun
 from cartledger.streaming.views import AverageOrderValue, CategoryRevenue, DailyTopProducts
@@ -182,11 +182,10 @@ def _backfill(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _follow(warehouse: Warehouse, options: Namespace) -> None:
-    """Keep the facts, and some views of them, current from new raw rows instead of curating."""
+    """Keep the curated tables and some views current from new raw rows, instead of curating."""
     views = {name: VIEWS[name](warehouse) for name in options.views}
-    arrivals = warehouse.raw_transactions.watch()
     run = StreamRun(options.checkpoint, options.poll_seconds)
-    curate_on_arrival(warehouse, arrivals, run, list(views.values())).awaitTermination()
+    follow_raw_tables(warehouse, run, list(views.values()))
     _deliver_each({name: view.read() for name, view in views.items()}, options)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartledger.functions.picking import first_by
 from cartledger.operators.catalog import current_categories, current_names
-from cartledger.operators.joins import lookup
+from cartledger.operators.joins import lookup, unsized
 from cartledger.operators.ranking import top_k
 from cartledger.session import materialize
 
@@ -35,7 +35,7 @@ def predict_categories(raw_catalog: DataFrame) -> DataFrame:
     others = F.col("labelled") - F.isnotnull("known_category").cast("int")
     precision = F.col("vote.products") / (others + 1)
     predictions = (
-        lookup(words, _word_counts(words), "word")
+        lookup(unsized(words), _word_counts(words), "word")
         .withColumn("vote", F.array_max(F.transform("leaders", without_own)))
         .where(F.col("vote.products") > 0)
         .groupBy("product_id", "vote.category")

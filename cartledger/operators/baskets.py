@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.operators.curation import is_purchase
-from cartledger.operators.joins import lookup, salted_join
+from cartledger.operators.joins import lookup, salted_join, unsized
 from cartledger.session import materialize
 
 # Baskets of up to this many lines are held as arrays. It selects a method, never a result.
@@ -51,6 +51,7 @@ class Baskets:
         """The pairs that at least ``min_baskets`` baskets of any size hold, with that number."""
         pairs = self.small_pair_counts()
         if self.large is not None:
+            pairs = materialize(pairs, "small-pairs")
             more = _pairs_in_large(self.large, pairs, min_baskets).select(*PAIR, F.lit(1))
             pairs = pairs.union(more).groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
         return pairs.where(F.col("baskets") >= min_baskets)
@@ -68,7 +69,7 @@ class Baskets:
             grown = _grow(search).groupBy("members", "rest").agg(F.sum("alike").alias("alike"))
             counts = grown.groupBy("members").agg(F.sum("alike").alias("baskets"))
             frequent = counts.where(F.col("baskets") >= min_baskets)
-            search = materialize(lookup(grown, frequent, "members"), "frequent-sets")
+            search = materialize(lookup(unsized(grown), frequent, "members"), "frequent-sets")
             found.append(search.select("members", "baskets").distinct())
             if search.where(F.size("rest") > 0).isEmpty():
                 return reduce(DataFrame.union, found)
@@ -88,9 +89,8 @@ class Baskets:
         held = _pairs_in_small(self.small.where(F.size("products") > 2))
         if self.large is not None:
             held = held.unionByName(_pairs_in_large(self.large, pairs, min_baskets))
-        # Spark takes the pairs to be no larger than their baskets, and might broadcast them.
         return (
-            lookup(held.hint("merge"), filed, PAIR)
+            lookup(unsized(held), filed, PAIR)
             .groupBy("basket", "anchor")
             .agg(F.sort_array(F.collect_list("partner")).alias("rest"))
             .where(F.size("rest") > 1)

@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from cartledger.session import shuffle_partitions
 
 
+def unsized(rows: DataFrame) -> DataFrame:
+    """Keep the next join of ``rows`` from broadcasting either side.
+
+    Spark estimates exploded rows as no larger than their source, however many each one became.
+    """
+    return rows.hint("merge")
+
+
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: str | list[str], how: str = "inner"
 ) -> DataFrame:
@@ -47,8 +55,8 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int
     tasks = shuffle_partitions(left.sparkSession)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        side = lookup(side, salts, key).withColumn("salt", salt).drop("salts")
-        return side.repartition(tasks, key, "salt")
+        side = lookup(unsized(side), salts, key).withColumn("salt", salt).drop("salts")
+        return unsized(side.repartition(tasks, key, "salt"))
 
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     one_salt = F.pmod(F.xxhash64(*right.columns), "salts")

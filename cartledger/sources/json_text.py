@@ -52,7 +52,8 @@ def _with_value(
     also ignores whatever follows the first value, so the text goes inside an envelope whose end
     is only reached if nothing does.
     """
-    numeric_field = rf'("(?:{"|".join(fields)})"\s*:\s*)({JSON_NUMBER})'
+    any_field = "|".join(fields)
+    numeric_field = rf'("(?:{any_field})"\s*:\s*)({JSON_NUMBER})'
     quoted = F.regexp_replace(text, numeric_field, '$1"$2"')
     envelope = F.from_json(
         F.concat(F.lit('{"body":['), quoted, F.lit('],"end_reached":true}')),

@@ -42,19 +42,24 @@ class AverageOrderValue:
 
 
 class CategoryRevenue:
-    """Each batch's revenue per category. A batch's master must be stored before its facts come."""
+    """Each batch's revenue per category.
+
+    A batch enters the report with the first arrival after its master is stored. That master must
+    be complete, since a product listed later does not get its earlier sales.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        self._master = warehouse.product_master
+        self._master, self._facts = warehouse.product_master, warehouse.facts
         self._table = warehouse.keyed_table(
             "category_revenue", CATEGORY_REVENUE, key=["load_date", "category"]
         )
 
     def update(self, new_facts: NewFacts) -> None:
-        """Add the new facts to their batches, and open at zero the batches not yet reported."""
+        """Add the new facts to their batches, and open the batches not yet reported."""
         unreported = set(self._master.load_dates()).difference(load_dates_of(self._table.read()))
         master = self._master.read_batches(unreported.union(new_facts.load_dates))
-        added = master_revenue(master, new_facts.rows, "category", per=["load_date"])
+        uncounted = new_facts.rows.unionByName(self._facts.read_batches(unreported))
+        added = master_revenue(master, uncounted, "category", per=["load_date"])
         self._table.merge(added, _summed_by("load_date", "category"), new_facts.load_id)
 
     def read(self) -> DataFrame:

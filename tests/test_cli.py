@@ -6,7 +6,7 @@ from datetime import datetime
 
 import pytest
 
-from cartledger.cli import main
+from cartledger.cli import VIEWS, main
 from cartledger.jobs import ANALYSES, MERGES, run_job
 from cartledger.sources.database import Database
 from tests.support import (
@@ -85,7 +85,7 @@ def test_validating_loads_nothing(command, folders, tmp_path):
 
 
 def test_following_the_raw_table(command, folders, tmp_path):
-    follow = "follow", tmp_path / "checkpoint", "--views", "average_order_value"
+    follow = "follow", tmp_path / "checkpoint", "--views", *VIEWS
     command(*follow)
     command("ingest", "transactions", folders[0])
     assert "|C          |2          |17.0   |" in command(*follow)
@@ -95,7 +95,11 @@ def test_following_the_raw_table(command, folders, tmp_path):
     lines = [(number, datetime(2024, 7, 5), text) for number, text in enumerate(texts)]
     printed = command("ingest-lines", write_data_folder(tmp_path, transaction_lines=lines))
     assert printed == "Accepted 1 lines, refused 1 and skipped 0.\n"
-    assert "|C          |3          |27.0   |" in command(*follow)
+    command("ingest", "catalog", folders[1])
+
+    printed = command(*follow)
+    assert "|C          |3          |27.0   |" in printed
+    assert f"|{DAY_1}|K       |22.0   |" in printed
 
 
 def test_load_one_export(command, folders):

@@ -1,4 +1,4 @@
-"""The models, judged on data that they did not learn from and against simple rivals."""
+"""The models, tested on data that they did not learn from and against simple rivals."""
 
 import math
 import random

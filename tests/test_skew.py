@@ -44,6 +44,12 @@ def test_a_salted_join_spreads_the_matches_of_a_hot_key(spark, rows):
     assert busiest_share(salted_join(probes, rows, "key")) < 0.15
 
 
+def test_a_salted_join_does_not_broadcast_rows_that_only_look_few(spark):
+    exploded = spark.range(2).withColumn("key", F.explode(F.sequence(F.lit(1), F.lit(1000))))
+    joined = salted_join(exploded, exploded.withColumnRenamed("id", "other"), "key")
+    assert "Broadcast" not in final_plan(joined)
+
+
 def test_a_ranking_is_cut_before_its_shuffle(rows):
     plan = final_plan(ranked_top_k(rows, ["v"], 2, per=["key"]))
     assert "WindowGroupLimit" in plan.split("Exchange")[-1]
