@@ -1,4 +1,6 @@
-"""The two folder operations that Spark's own API lacks, on any file system that Spark can use."""
+"""The few file operations that Spark's own API lacks, on any file system that Spark can use."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,14 @@ def entry_names(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> str:
+    """Write a new file at ``location``, and return its absolute address."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+    return file_system.makeQualified(path).toString()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
