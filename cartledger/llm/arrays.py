@@ -58,3 +58,21 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """The sequences as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each sequence of integers from 0 up as one binary, seven bits to the byte (LEB128)."""
+    sizes = np.searchsorted(128 ** np.arange(1, 9), values, "right") + 1
+    byte_offsets = offsets_of(sizes)
+    digits = np.repeat(values, sizes) >> 7 * ranges(np.zeros_like(sizes), sizes)
+    data = digits.astype(np.uint8) | 0x80
+    data[byte_offsets[1:] - 1] &= 0x7F
+    return binary_array(data, byte_offsets[offsets])
+
+
+def from_varints(binaries: pa.Array) -> np.ndarray:
+    """All integers that :func:`to_varints` put into ``binaries``, one after another."""
+    data, _ = bytes_of(binaries)
+    sizes = np.diff(np.flatnonzero(data < 0x80), prepend=-1)
+    digits = (data & 0x7F).astype(np.int64) << 7 * ranges(np.zeros_like(sizes), sizes)
+    return sums(digits, offsets_of(sizes))

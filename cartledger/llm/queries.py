@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from cartledger.llm.documents import literal_table
 from cartledger.llm.exact_dedup import mark_copies
+from cartledger.llm.language_model import fit_language_model
+from cartledger.llm.minhash import MinHashScheme
+from cartledger.llm.near_dedup import mark_near_copies
 from cartledger.llm.packing import pack_documents
 from cartledger.llm.piece_encoding import encode_pieces
 from cartledger.llm.quality import fit_log_ratios, judge_quality
+from cartledger.llm.repeats import find_repeats
 from cartledger.llm.token_counts import count_tokens, read_vocabulary
 from cartledger.llm.url_filter import ALLOW, BLOCK, judge_urls
 
@@ -38,6 +42,25 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model of nine tenths of the corpus."""
+    is_training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    return fit_language_model(documents(spark, data_dir), is_training).scores()
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when all repeats of 400 bytes are removed."""
+    no_bytes = F.lit(0).cast("long")
+    removed = F.aggregate("spans", no_bytes, lambda n, span: n + span["end"] - span["start"])
+    return find_repeats(documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def piece_round_trips(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -107,6 +130,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 85%."""
+    return mark_near_copies(documents(spark, data_dir), MinHashScheme(similarity=0.85))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the URL policy allows or blocks each page, and by which rule."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")

@@ -33,13 +33,15 @@ def text_slices(texts: pa.Array, batch_bytes: int = MEGABYTE) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*cuts, len(texts)])]
 
 
-def map_texts(rows: DataFrame, work: Work, schema: str, batch_bytes: int = MEGABYTE) -> DataFrame:
-    """Apply ``work`` to ``rows`` in batches of about ``batch_bytes`` of their ``text``."""
+def map_texts(
+    rows: DataFrame, work: Work, schema: str, batch_bytes: int = MEGABYTE, text: str = "text"
+) -> DataFrame:
+    """Apply ``work`` to ``rows`` in batches of about ``batch_bytes`` of their ``text`` column."""
     columns = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], batch_bytes):
+            for part in text_slices(batch[text], batch_bytes):
                 yield pa.RecordBatch.from_pydict(work(batch[part]), columns)
 
     expose_library(rows.sparkSession)

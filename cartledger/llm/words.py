@@ -36,6 +36,12 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def padded(self, counts: np.ndarray | int) -> Self:
+        """With ``counts`` empty words after each text. No real word is empty."""
+        vocabulary = pa.concat_arrays([self.vocabulary, pa.array([""], self.vocabulary.type)])
+        codes = np.insert(self.codes, np.repeat(self.offsets[1:], counts), len(self.vocabulary))
+        return type(self)(vocabulary, codes, offsets_of(self.lengths + counts))
+
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, which is the same in every batch."""
         spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
