@@ -132,7 +132,8 @@ class MinHashScheme:
     def _shingles(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """The words and their windows. A text of too few words is padded to a single shingle."""
         words = Words.of(pc.ascii_lower(texts))
-        words = words.padded(np.maximum(self.shingle_words - words.lengths, 0) * (words.lengths > 0))
+        missing = np.maximum(self.shingle_words - words.lengths, 0)
+        words = words.padded(missing * (words.lengths > 0))
         return words, *words.windows(self.shingle_words)
 
     @cached_property

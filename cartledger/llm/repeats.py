@@ -1,8 +1,8 @@
 """Removal of every passage that occurs twice anywhere in the corpus.
 
 A suffix array of all bytes would be many times the size of the corpus, so only the suffixes at
-*anchors* are sorted. Each window of ``min_bytes`` chooses as its anchor the substring with the least
-hash. Equal windows choose alike, so no repeat is missed. Neighbouring windows with one anchor form
+*anchors* are sorted. The anchor of a window of ``min_bytes`` is its substring with the least hash.
+Equal windows have equal anchors, so no repeat is missed. Neighbouring windows with one anchor form
 a *stretch*; only stretches whose anchor occurs again are shuffled, and sorted anchor by anchor.
 
 The stretches of a crowded anchor are spread over many tasks. One copy of each then goes through
@@ -89,9 +89,11 @@ class AnchorPass:
         def cut_out(stretch: Column) -> Column:
             start = (F.col("start") + stretch["skip"]).alias("start")
             text = F.substring("text", stretch["skip"] + 1, stretch["length"]).alias("text")
-            return F.struct(start, text, *(stretch[name].alias(name) for name in ("anchor", "salts")))
+            routing = (stretch[name].alias(name) for name in ("anchor", "salts"))
+            return F.struct(start, text, *routing)
 
-        cut = lookup(pieces, wanted, PIECE).select("doc_key", F.inline(F.transform("cuts", cut_out)))
+        marked = lookup(pieces, wanted, PIECE)
+        cut = marked.select("doc_key", F.inline(F.transform("cuts", cut_out)))
         salt = F.pmod(F.xxhash64(*PIECE, F.lit(self.number)), "salts")
         bucket = F.pmod(F.pmod(F.xxhash64("anchor"), F.lit(buckets)) + salt, F.lit(buckets))
         return stored(map_buckets(cut, bucket, self._sort_stretches, FINDINGS), "repeats")
@@ -243,7 +245,7 @@ def _between(spans: Column) -> Column:
     """The ``bytes`` before, between and after the ``spans``, joined."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length("bytes")))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring("bytes", start + 1, end - start))
+    parts = F.zip_with(starts, ends, lambda at, end: F.substring("bytes", at + 1, end - at))
     return F.array_join(parts.cast("array<string>"), "")
 
 
