@@ -1,8 +1,10 @@
 """Reading JSON deliveries. Fields are read as text, so one odd value cannot hide the others."""
 
+import json
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -11,20 +13,7 @@ from cartledger.schemas import struct_of
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-
-
-def read_json_feed(
-    spark: SparkSession, path: str, fields: Sequence[str], lines: bool = False
-) -> DataFrame:
-    """One row per element of the JSON arrays at ``path``, or per line if ``lines`` is set.
-
-    Broken JSON anywhere fails the read.
-    """
-    return (
-        spark.read.schema(_record_type(fields))
-        .options(multiLine=not lines, mode="FAILFAST", **STANDARD_JSON)
-        .json(path)
-    )
+SECRET = f"s{secrets.token_hex(16)}"
 
 
 def split_json_files(files: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -49,17 +38,23 @@ def _with_value(
     """Add the column ``name``: ``text`` parsed as one value with nothing after it, or null.
 
     ``from_json`` sends numbers through a double, so they are quoted first to keep every digit. It
-    also ignores whatever follows the first value, so the text goes inside an envelope whose end
-    is only reached if nothing does.
+    also ignores whatever follows the first value, so the text goes into an array, before a seal.
+    No sender can know the seal or the array's name. So the seal comes out as the second of two
+    elements only if the text is exactly one value.
     """
     any_field = "|".join(fields)
     numeric_field = rf'("(?:{any_field})"\s*:\s*)({JSON_NUMBER})'
     quoted = F.regexp_replace(text, numeric_field, '$1"$2"')
+
+    body = F.col("envelope")[SECRET]
+    seal, found_seal = {fields[0]: SECRET}, F.get(body, 1)
+    if isinstance(value_type, ArrayType):
+        seal, found_seal = [seal], F.get(found_seal, 0)
     envelope = F.from_json(
-        F.concat(F.lit('{"body":['), quoted, F.lit('],"end_reached":true}')),
-        struct_of(body=ArrayType(value_type), end_reached="boolean", unparsed="string"),
+        F.concat(F.lit(f'{{"{SECRET}":['), quoted, F.lit(f",{json.dumps(seal)}]}}")),
+        struct_of(**{SECRET: ArrayType(value_type)}, unparsed="string"),
         {"columnNameOfCorruptRecord": "unparsed", **STANDARD_JSON},
     )
-    intact = F.isnull("envelope.unparsed") & F.col("envelope.end_reached")
-    only_value = F.when(intact & (F.size("envelope.body") == 1), F.get("envelope.body", 0))
+    sealed = (F.size(body) == 2) & (found_seal[fields[0]] == SECRET)
+    only_value = F.when(F.isnull("envelope.unparsed") & sealed, F.get(body, 0))
     return rows.withColumn("envelope", once(envelope)).withColumn(name, only_value).drop("envelope")
