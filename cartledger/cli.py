@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from cartledger.jobs import ANALYSES, MERGES, run_job
 from cartledger.plans.backfill import backfill
 from cartledger.plans.curate import curate_batches, warehouse_totals
-from cartledger.plans.export import export_facts, export_master, import_history
+from cartledger.plans.due import load_due
+from cartledger.plans.export import DatabaseTable, DatabaseWarehouse, import_history
 from cartledger.plans.ingest import ingest_files, ingest_lines
 from cartledger.plans.load import load_deliveries, load_exports, stored_reports
 from cartledger.quality.deliveries import validate_files
@@ -26,6 +27,12 @@ from cartledger.streaming.runner import StreamRun
 from cartledger.streaming.views import AverageOrderValue, CategoryRevenue, DailyTopProducts
 
 FEEDS = {feed.name: feed for feed in (TRANSACTIONS, CATALOG)}
+TABLE_FEEDS = {
+    "raw_transactions": TRANSACTIONS,
+    "raw_catalog": CATALOG,
+    "facts": TRANSACTIONS,
+    "product_master": CATALOG,
+}
 VIEWS = {
     "average_order_value": AverageOrderValue,
     "revenue_by_category": CategoryRevenue,
@@ -42,7 +49,7 @@ ARGUMENTS = {
     "load_dates": {**DATE, "nargs": "+", "help": "the batches"},
     "analysis": {"choices": ANALYSES, "metavar": "analysis", "help": "one of: %(choices)s"},
     "merge": {"choices": MERGES, "metavar": "merge", "help": "one of: %(choices)s"},
-    "table": {"choices": ["facts", "product_master"]},
+    "table": {"choices": TABLE_FEEDS},
     "database_table": {"help": "the table in the SQL database"},
     "data_dir": {"help": "the folder that holds transaction_lines.parquet"},
     "checkpoint": {"help": "the shared folder in which the stream records its progress"},
@@ -56,6 +63,10 @@ ARGUMENTS = {
     "--as-of": {**DATE, "help": "the first day to predict; by default the newest load date"},
     "--poll-seconds": {"type": int, "help": "keep running, and look for new files this often"},
     "--views": {"choices": VIEWS, "nargs": "+", "default": (), "help": "the same ones in each run"},
+    "--to": {"help": "the table in the SQL database; by default one of the same name"},
+    "--tables": {"nargs": 4, "default": (), "metavar": tuple(map(str.upper, TABLE_FEEDS))},
+    "--facts": {"default": "facts", "help": "the fact table in the SQL database"},
+    "--master-table": {"default": "product_master", "help": "the master in the SQL database"},
     "--output": {"help": "write the whole result to this new folder as Parquet"},
     "--rows": {"type": int, "default": 10, "help": "how many rows to print"},
 }
@@ -91,7 +102,8 @@ def _parser() -> ArgumentParser:
     reports = f"--report-date {result}"
     feeds = "transactions catalog"
     add("load", _load, f"{feeds} --load-date --load-id {reports}")
-    add("load-export", _load_export, f"{feeds} load_date --mode --json-lines {reports}")
+    add("load-export", _load_export, f"{feeds} load_date --mode --json-lines --load-id {reports}")
+    add("load-due", _load_due, f"{feeds} load_dates --load-id {reports}")
     add("validate", _validate, f"feed folder --load-date {result}")
     add("ingest", _ingest, "feed folder --load-date --load-id")
     add("ingest-lines", _ingest_lines, "data_dir --load-id")
@@ -104,7 +116,9 @@ def _parser() -> ArgumentParser:
     add("report", _report, reports)
     add("analyze", _analyze, f"analysis --batches --as-of {result}")
     add("totals", _totals, result)
-    add("export", _export, "table load_dates")
+    add("export", _export, "table load_dates --to")
+    add("database-load", _database_load, "load_date --tables")
+    add("database-report", _database_report, f"--facts --master-table {result}")
     add("import", _import, "feed database_table")
     return parser
 
@@ -131,10 +145,20 @@ def _load_export(warehouse: Warehouse, options: Namespace) -> None:
         options.mode,
         options.report_date,
         options.json_lines,
+        options.load_id,
     )
     _deliver_each(reports._asdict(), options)
 
 
+def _load_due(warehouse: Warehouse, options: Namespace) -> None:
+    """Load and curate the days that are due, and report only if both feeds came on each."""
+    paths = options.transactions, options.catalog
+    folders = (LandingFolder(warehouse.spark, path) for path in paths)
+    loads = load_due(warehouse, *folders, options.load_dates, options.load_id)
+    loads.summary().orderBy("load_date", "feed").show(len(loads.files))
+    _deliver_each(loads.reports(options.report_date)._asdict(), options)
+
+
 def _validate(warehouse: Warehouse, options: Namespace) -> None:
     """Say which files of a landing folder would load, and which repeat another. Loads nothing."""
     files = LandingFolder(warehouse.spark, options.folder, options.load_date).read()
@@ -212,12 +236,24 @@ def _totals(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _export(warehouse: Warehouse, options: Namespace) -> None:
-    """Append curated batches to the SQL database at spark.cartledger.jdbc.url."""
-    database = _named_database(warehouse)
-    if options.table == "facts":
-        export_facts(warehouse.facts.read_batches(options.load_dates), database)
-    else:
-        export_master(warehouse.product_master.read_batches(options.load_dates), database)
+    """Append batches of one table to the SQL database at spark.cartledger.jdbc.url."""
+    name, feed = options.to or options.table, TABLE_FEEDS[options.table]
+    rows = getattr(warehouse, options.table).read_batches(options.load_dates)
+    DatabaseTable(warehouse.spark, _named_database(warehouse), name, feed).append(rows)
+
+
+def _database_load(warehouse: Warehouse, options: Namespace) -> None:
+    """Append a raw batch to the SQL database's raw tables, and curate it into its other two."""
+    tables = DatabaseWarehouse(warehouse.spark, _named_database(warehouse), *options.tables)
+    raw = warehouse.raw_transactions.read(), warehouse.raw_catalog.read()
+    tables.load_batch(*raw, options.load_date)
+
+
+def _database_report(warehouse: Warehouse, options: Namespace) -> None:
+    """Give the three reports straight from the SQL database's facts and master."""
+    names = {"facts": options.facts, "master": options.master_table}
+    tables = DatabaseWarehouse(warehouse.spark, _named_database(warehouse), **names)
+    _deliver_each(tables.reports()._asdict(), options)
 
 
 def _import(warehouse: Warehouse, options: Namespace) -> None:

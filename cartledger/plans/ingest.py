@@ -8,24 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.operators.batches import stamp_load_date
-from cartledger.session import cached
-from cartledger.sources.csv_text import read_csv_feed
-from cartledger.sources.feeds import (
-    ACCEPTED,
-    BLANK,
-    CATALOG,
-    TRANSACTIONS,
-    Feed,
-    inspect_transaction_lines,
-)
-from cartledger.sources.json_text import read_json_feed
+from cartledger.session import cached, materialize, measured
+from cartledger.sources.feeds import ACCEPTED, BLANK, TRANSACTIONS, Feed, inspect_transaction_lines
 from cartledger.sources.landing import LandingFolder
 from cartledger.sources.tables import new_load_id
 from cartledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+FILE_GROUPS = 4096
+
 
 @dataclass(frozen=True)
 class FileLoad:
@@ -62,25 +54,31 @@ def refusal_id(feed: Feed, load_id: str) -> str:
 
 
 def store_files(warehouse: Warehouse, feed: Feed, files: DataFrame, load_id: str) -> FileLoad:
-    """Check and store files that are already read. Repeating a ``load_id`` stores nothing twice."""
-    with cached(feed.inspect_files(files)) as inspected:
-        tally = (
-            inspected.groupBy("load_date", (F.col("status") == ACCEPTED).alias("accepted"))
-            .agg(F.count("*").alias("files"), F.sum(F.array_size("records")).alias("records"))
-            .collect()
-        )
-        load = FileLoad(
-            load_dates=frozenset(row.load_date for row in tally if row.accepted and row.records),
-            accepted_files=sum(row.files for row in tally if row.accepted),
-            refused_files=sum(row.files for row in tally if not row.accepted),
-        )
-        warehouse.raw_table_of(feed).load(feed.accepted_rows(inspected), load_id)
-        if load.refused_files:
-            refused = inspected.where(F.col("status") != ACCEPTED)
-            report = warehouse.refused_files
-            report.load(refused.withColumn("feed", F.lit(feed.name)), refusal_id(feed, load_id))
-            log.warning("Refused %d %s files; see %s", load.refused_files, feed.name, report.name)
-    return load
+    """Check and store files that are already read. Repeating a ``load_id`` stores nothing twice.
+
+    Records go straight to the table, and the tally is taken on their way. It notes in which of a
+    fixed number of groups files were refused, and only those groups are read again for the causes.
+    """
+    is_accepted, group = F.col("status") == ACCEPTED, F.crc32("file_path") % FILE_GROUPS
+    gained = F.when(is_accepted & (F.array_size("records") > 0), F.col("load_date"))
+    measures = {
+        "load_dates": F.collect_set(gained),
+        "accepted": F.count_if(is_accepted),
+        "refused": F.count_if(~is_accepted),
+        "groups": F.collect_set(F.when(~is_accepted, group)),
+    }
+    tally = measured(
+        feed.inspect_files(files),
+        measures,
+        lambda inspected: warehouse.raw_table_of(feed).load(feed.accepted_rows(inspected), load_id),
+    )
+    if tally["refused"]:
+        suspects = feed.inspect_files(files.where(group.isin(tally["groups"])))
+        refused = suspects.where(~is_accepted).withColumn("feed", F.lit(feed.name))
+        report = warehouse.refused_files
+        report.load(refused, refusal_id(feed, load_id))
+        log.warning("Refused %d %s files; see %s", tally["refused"], feed.name, report.name)
+    return FileLoad(frozenset(tally["load_dates"]), tally["accepted"], tally["refused"])
 
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame, load_id: str | None = None) -> LineLoad:
@@ -106,20 +104,17 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     _quarantine(warehouse, inspect_transaction_lines(lines))
 
 
-def ingest_transaction_export(
-    warehouse: Warehouse, path: str, load_date: date, lines: bool = False
+def ingest_exports(
+    warehouse: Warehouse, transactions: DataFrame, catalog: DataFrame, load_id: str | None = None
 ) -> None:
-    """Append one JSON export as the batch ``load_date``. Any bad value fails the whole load."""
-    records = read_json_feed(warehouse.spark, path, TRANSACTIONS.field_names, lines)
-    warehouse.raw_transactions.load(TRANSACTIONS.typed_rows(stamp_load_date(records, load_date)))
+    """Append the rows of two exports, or if reading either fails, of neither.
 
-
-def ingest_catalog_export(
-    warehouse: Warehouse, path: str, load_date: date, separator: str = ","
-) -> None:
-    """Append one CSV export as the batch ``load_date``. Any bad value fails the whole load."""
-    records = read_csv_feed(warehouse.spark, path, CATALOG.field_names, separator)
-    warehouse.raw_catalog.load(CATALOG.typed_rows(stamp_load_date(records, load_date)))
+    The smaller one is read to its end first, and the other is stored by a single job. A retry
+    under the same ``load_id`` stores nothing twice.
+    """
+    catalog = materialize(catalog, "checked-catalog")
+    warehouse.raw_transactions.load(transactions, load_id)
+    warehouse.raw_catalog.load(catalog, load_id)
 
 
 def _quarantine(warehouse: Warehouse, inspected_lines: DataFrame) -> None:

@@ -3,8 +3,9 @@
 from datetime import date
 
 from cartledger.plans.curate import curate_batches
-from cartledger.plans.ingest import ingest_catalog_export, ingest_transaction_export, store_files
+from cartledger.plans.ingest import ingest_exports, store_files
 from cartledger.reports.headline import HeadlineReports, headline_reports
+from cartledger.sources.exports import read_catalog_export, read_transaction_export
 from cartledger.sources.feeds import CATALOG, TRANSACTIONS
 from cartledger.sources.landing import LandingFolder
 from cartledger.sources.tables import PublishMode, new_load_id
@@ -39,10 +40,17 @@ def load_exports(
     mode: PublishMode = "replace",
     report_date: date | None = None,
     json_lines: bool = False,
+    load_id: str | None = None,
 ) -> HeadlineReports:
-    """Load one JSON export and one CSV export as the batch ``load_date``, and curate it."""
-    ingest_transaction_export(warehouse, transactions_path, load_date, json_lines)
-    ingest_catalog_export(warehouse, catalog_path, load_date)
+    """Load one JSON export and one CSV export as the batch ``load_date``, and curate it.
+
+    Any fault in either fails the run with nothing stored. A run that dies for another reason can
+    be repeated under the same ``load_id``.
+    """
+    spark = warehouse.spark
+    transactions = read_transaction_export(spark, transactions_path, load_date, json_lines)
+    catalog = read_catalog_export(spark, catalog_path, load_date)
+    ingest_exports(warehouse, transactions, catalog, load_id)
     curate_batches(warehouse, [load_date], mode)
     return stored_reports(warehouse, report_date)
 

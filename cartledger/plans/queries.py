@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.operators.batches import load_dates_of, preview
 from cartledger.operators.curation import distinct_listings, highest_paid_prices, product_master
-from cartledger.plans import export
 from cartledger.plans.backfill import FACTS, backfill, backfill_dates
 from cartledger.plans.curate import curate_batches, curated_totals, publish_facts
+from cartledger.plans.export import DatabaseWarehouse
 from cartledger.plans.ingest import ingest_lines, quarantine_lines
 from cartledger.plans.replay import replay_runs
-from cartledger.sources.database import Database
+from cartledger.sources.database import Database, new_table_name
 from cartledger.sources.dataset import (
     facts,
     job_runs,
@@ -94,21 +94,23 @@ def preview_batch(spark: SparkSession, data_dir: str, show: bool = False) -> Dat
 def export_master_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """What a database holds after the product master is exported to it."""
-    database = database or _default_database(spark)
-    master = product_master(raw_catalog(spark, data_dir), raw_transactions(spark, data_dir))
-    export.export_master(master, database)
-    return database.read(spark, export.MASTER_TABLE)
+    """What a new database table holds after the product master is exported to it."""
+    table = new_database_tables(spark, database).master
+    table.append(product_master(raw_catalog(spark, data_dir), raw_transactions(spark, data_dir)))
+    return table.read()
 
 
 def report_from_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Batch totals read from a database, once the facts are exported to it."""
-    database = database or _default_database(spark)
-    export.export_facts(facts(spark, data_dir), database)
-    return export.database_batch_totals(spark, database)
+    """Batch totals read from a new database table, once the facts are exported to it."""
+    tables = new_database_tables(spark, database)
+    tables.facts.append(facts(spark, data_dir))
+    return tables.batch_totals()
 
 
-def _default_database(spark: SparkSession) -> Database:
-    return Database.from_session(spark) or Database.embedded(spark)
+def new_database_tables(spark: SparkSession, database: Database | None) -> DatabaseWarehouse:
+    """Tables that no other run uses: in ``database``, the session's, or else an embedded one."""
+    database = database or Database.from_session(spark) or Database.embedded(spark)
+    roles = ("raw_transactions", "raw_catalog", "facts", "master")
+    return DatabaseWarehouse(spark, database, *map(new_table_name, roles))

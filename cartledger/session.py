@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from cartledger.sources.folders import remove_folder
 
 # Left to itself, a file stream starts one task for each new file just to look up its size.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -52,6 +54,34 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class LatestPass:
+    """Materializes the passes of a loop, removing each one's files once the next is stored."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As :func:`materialize`. The result of the call before can no longer be read."""
+        spark, path = rows.sparkSession, scratch_path(rows.sparkSession, self._label)
+        rows.write.parquet(path)
+        if self._path:
+            remove_folder(spark, self._path)
+        self._path = path
+        return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured(
+    rows: DataFrame, measures: Mapping[str, Column], consume: Callable[[DataFrame], None]
+) -> dict[str, object]:
+    """Call ``consume(rows)``, which must read all of them, and take aggregates along the way."""
+    named, observation = [value.alias(name) for name, value in measures.items()], Observation()
+    consume(rows.observe(observation, *named))
+    # When a shuffle turns out empty, Spark drops that part of the plan with its measurements.
+    was_taken = observation._jo.getRow().length() > 0
+    return observation.get if was_taken else rows.agg(*named).first().asDict()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Partitions that get lost are recomputed."""

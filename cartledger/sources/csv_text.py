@@ -2,70 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# RFC 4180, with LF allowed as a line end. The quantifiers never backtrack, so matching is linear.
-QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
-BARE_FIELD = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
-FIELD = f"(?:{QUOTED_FIELD}|{BARE_FIELD})"
-RECORD = f"{FIELD}(?:,{FIELD})*+"
-WHOLE_FILE = rf"\A{RECORD}(?:\r?\n{RECORD})*+\z"
 
-
-def read_csv_feed(
-    spark: SparkSession, path: str, fields: Sequence[str], separator: str = ","
-) -> DataFrame:
-    """One row per record of the delimited files at ``path``, which must share one header.
-
-    A missing column or a broken record anywhere fails the read.
-    """
-    return spark.read.csv(
-        path,
-        sep=separator,
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        escape='"',
-        mode="FAILFAST",
-    ).select(*fields)
-
-
-def split_csv_files(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+def split_csv_files(files: DataFrame, fields: Sequence[str], separator: str = ",") -> DataFrame:
     """Add the ``records`` in each ``file_text``, and the ``flaw`` that makes a file unreadable.
 
     Spark's CSV reader applies one header to all files and passes over an unclosed quote, so here
     each file is cut up on its own.
     """
+    # RFC 4180, with LF allowed as a line end. The quantifiers never backtrack, so it is linear.
+    comma = rf"\x{{{ord(separator):x}}}"
+    field = rf'(?:"(?:[^"]++|"")*+"|(?!")(?:[^{comma}\r\n]++|\r(?!\n))*+)'
+    record = f"{field}(?:{comma}{field})*+"
+    whole_file = rf"\A{record}(?:\r?\n{record})*+\z"
+
+    def cells(line: Column) -> Column:
+        return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(rf"\G({field}){comma}"))
+
     text, header, body = F.col("file_text"), F.col("header"), F.col("body")
-    lines = F.regexp_extract_all(text, F.lit(rf"\G({RECORD})(?:\r?\n|\z)"))
-    table = files.withColumn("lines", F.transform(F.array_remove(lines, ""), _cells)).withColumns(
+    lines = F.regexp_extract_all(text, F.lit(rf"\G({record})(?:\r?\n|\z)"))
+    table = files.withColumn("lines", F.transform(F.array_remove(lines, ""), cells)).withColumns(
         {
             "header": F.transform(F.get("lines", 0), _cell_value),
             "body": F.slice("lines", 2, F.size("lines")),
         }
     )
 
-    def by_name(cells: Column) -> Column:
+    def by_name(line: Column) -> Column:
         positions = {name: F.array_position(header, name).cast("int") - 1 for name in fields}
-        return F.struct(*(_cell_value(F.get(cells, at)).alias(n) for n, at in positions.items()))
+        return F.struct(*(_cell_value(F.get(line, at)).alias(n) for n, at in positions.items()))
 
     missing = F.array_except(F.lit(list(fields)), header)
     flaw = (
-        F.when(~text.rlike(WHOLE_FILE), "unclosed or misplaced quote")
+        F.when(~text.rlike(whole_file), "unclosed or misplaced quote")
         .when(header.isNull(), "no header")
         .when(F.size(missing) > 0, F.concat(F.lit("no column "), F.array_join(missing, ", ")))
-        .when(F.exists(body, lambda cells: F.size(cells) != F.size(header)), "wrong field count")
+        .when(F.exists(body, lambda line: F.size(line) != F.size(header)), "wrong field count")
     )
     return table.select(
         *files.columns, F.transform(body, by_name).alias("records"), flaw.alias("flaw")
     )
 
 
-def _cells(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({FIELD}),"))
-
-
 def _cell_value(cell: Column) -> Column:
     inside = cell.substr(F.lit(2), F.length(cell) - 2)
     return (

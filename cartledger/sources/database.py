@@ -6,19 +6,33 @@ import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import pairwise
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartledger.session import measured
+
 SETTINGS_PREFIX = "spark.cartledger.jdbc."
 DEFAULT_OPTIONS = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 # The databases that quote names with backticks rather than with the standard double quotes.
 BACKTICK_URLS = ("jdbc:mysql", "jdbc:mariadb")
+# The SQL states in which Derby, MySQL and PostgreSQL report a missing table or schema.
+NO_SUCH_TABLE = ("42X05", "42Y07", "42S02", "42P01")
 STAGING_ATTEMPTS = 3
+# So many rows are read to choose the ranges of a split read. They never change its result.
+SPLIT_SAMPLE = 10_000
 SINGLE_PROCESS_MASTER = r"local(\[.*\])?"
 
 
+def new_table_name(stem: str) -> str:
+    """A name that no table has yet."""
+    return f"{stem}_{uuid.uuid4().hex[:12]}"
+
+
 @dataclass(frozen=True)
 class Database:
     """Connection settings, and reads and writes that use them.
@@ -56,58 +70,84 @@ class Database:
             )
         return cls(f"jdbc:derby:{tempfile.mkdtemp(prefix='cartledger-')}/database;create=true")
 
+    def exists(self, spark: SparkSession, table: str) -> bool:
+        """Whether the database has ``table``. Any other failure to read it is raised."""
+        with self._connection(spark) as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            except Py4JJavaError as error:
+                if error.java_exception.getSQLState() not in NO_SUCH_TABLE:
+                    raise
+                return False
+        return True
+
+    def columns(self, spark: SparkSession, table: str) -> dict[str, str]:
+        """The names of the columns of ``table``, by their lower-case spelling."""
+        return {name.lower(): name for name in self._load(spark, dbtable=table).columns}
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Add all of ``rows`` to ``table``, or none, by column name. A missing table is created.
 
-        Tasks commit one by one, so they fill a staging table, which one statement then copies.
+        Tasks commit one by one, so they fill a staging table. That is renamed if the table is new,
+        and otherwise copied by one statement inside the database.
         """
-        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
-        numbered = rows.repartition(self.connections).withColumn(
-            "staged_row", F.monotonically_increasing_id()
-        )
-        self._save(rows.limit(0), table, "append")
-        self._save(numbered.limit(0), staging, "error")
+        spark, staging = rows.sparkSession, new_table_name(table)
+        is_new, renamed = not self.exists(spark, table), False
+        targets = [] if is_new else self._spelled(spark, table, rows.columns)
         try:
-            self._stage(numbered, staging)
-            targets = ", ".join(self._spelled(spark, table, rows.columns))
-            sources = ", ".join(map(self._quoted, rows.columns))
-            self._execute(spark, f"INSERT INTO {table} ({targets}) SELECT {sources} FROM {staging}")
+            self._stage(rows, staging)
+            if is_new:
+                self._rename(spark, staging, table)
+                renamed = True
+            else:
+                copied = f"SELECT {', '.join(map(self._quoted, rows.columns))} FROM {staging}"
+                self._execute(spark, f"INSERT INTO {table} ({', '.join(targets)}) {copied}")
         finally:
-            self._execute(spark, f"DROP TABLE {staging}")
+            if not renamed and self.exists(spark, staging):
+                self._execute(spark, f"DROP TABLE {staging}")
 
-    def read(self, spark: SparkSession, table: str, split_on: str = "load_date") -> DataFrame:
-        """Every row of ``table`` once, fetched in parallel by ranges of a date or number column.
+    def read(self, spark: SparkSession, table: str, split_on: str = "price") -> DataFrame:
+        """Every row of ``table`` once, fetched in parallel by ranges of a number column.
 
-        The database itself finds the ends of the range. Rows in which the column is null come
-        with the first part.
+        The table needs no key or index. Its first rows show where to cut for parts of even size,
+        and rows in which the column is null come with the first part.
         """
         (column,) = self._spelled(spark, table, [split_on])
-        ends = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
-        lowest, highest = self._load(spark, query=ends).first()
-        if lowest == highest:
+        known = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL"
+        sample = sorted(value for (value,) in self._load(spark, query=known).head(SPLIT_SAMPLE))
+        places = (len(sample) * part // self.connections for part in range(1, self.connections))
+        cuts = sorted({sample[at] for at in places if at < len(sample)})
+        if not cuts:
             return self._load(spark, dbtable=table)
-        return self._load(
-            spark,
-            dbtable=table,
-            partitionColumn=split_on,
-            lowerBound=str(lowest),
-            upperBound=str(highest),
-            numPartitions=str(self.connections),
-        )
-
-    def _stage(self, numbered: DataFrame, staging: str) -> None:
+        parts = [
+            f"({column} < {cuts[0]} OR {column} IS NULL)",
+            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
+            f"{column} >= {cuts[-1]}",
+        ]
+        return spark.read.jdbc(self.url, table, predicates=parts, properties=self._settings())
+
+    def _stage(self, rows: DataFrame, staging: str) -> None:
         """Write each row once. A task that is lost just after its commit writes its rows again."""
-        number = self._quoted("staged_row")
-        repeats = f"SELECT COUNT(*) - COUNT(DISTINCT {number}) AS repeats FROM {staging}"
+        save = partial(self._save, table=staging, mode="overwrite")
+        stored = f"SELECT COUNT(*) AS stored FROM {staging}"
         for _ in range(STAGING_ATTEMPTS):
-            self._save(numbered, staging, "overwrite")
-            if self._load(numbered.sparkSession, query=repeats).first()[0] == 0:
+            sent = measured(rows.repartition(self.connections), {"rows": F.count("*")}, save)
+            if self._load(rows.sparkSession, query=stored).first()[0] == sent["rows"]:
                 return
         raise RuntimeError(f"Tasks kept getting lost while writing {staging}; nothing was added.")
 
+    def _rename(self, spark: SparkSession, table: str, new_name: str) -> None:
+        if not self.url.startswith(BACKTICK_URLS):
+            new_name = new_name.rpartition(".")[2]
+        is_derby = self.url.startswith("jdbc:derby")
+        statement = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
+        self._execute(spark, statement.format(table, new_name))
+
     def _spelled(self, spark: SparkSession, table: str, columns: Sequence[str]) -> list[str]:
         """The quoted names of ``columns``, in the case in which ``table`` has them."""
-        stored = {name.lower(): name for name in self._load(spark, dbtable=table).columns}
+        stored = self.columns(spark, table)
+        if lacking := [name for name in columns if name.lower() not in stored]:
+            raise ValueError(f"The table {table} has no column {', '.join(lacking)}.")
         return [self._quoted(stored[name.lower()]) for name in columns]
 
     def _quoted(self, name: str) -> str:
@@ -121,11 +161,14 @@ class Database:
 
     def _execute(self, spark: SparkSession, statement: str) -> None:
         """Run a statement that returns no rows, for which Spark has no call of its own."""
+        with self._connection(spark) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    def _connection(self, spark: SparkSession) -> closing:
         java = spark._jvm.java
         properties = java.util.Properties()
         properties.update(self.options)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().executeUpdate(statement)
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
     def _settings(self) -> dict[str, str]:
         return {**DEFAULT_OPTIONS, **self.options, "url": self.url}

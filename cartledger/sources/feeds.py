@@ -21,6 +21,7 @@ ACCEPTED = "accepted"
 MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
 BLANK = "blank"
+HIDDEN_NAME = "its name starts with an underscore or a dot"
 
 
 @dataclass(frozen=True)
@@ -72,11 +73,14 @@ class Feed:
 
         ``status`` is ``accepted``, ``malformed`` or ``bad_value``, and ``cause`` explains a
         refusal. ``records`` and ``bad_records``, a count, are null for a malformed file. Each
-        file is decided inside its own row, so no shuffle is needed.
+        file is decided inside its own row, so no shuffle is needed. A null text stands for a file
+        that Spark does not open because of its name.
         """
         readable = F.col("flaw").isNull()
         defects = F.filter(F.transform("records", self.first_defect), F.isnotnull)
-        checked = self.split_files(files, self.field_names).withColumn("defects", defects)
+        flaw = F.when(F.isnull("file_text"), HIDDEN_NAME).otherwise(F.col("flaw"))
+        split = self.split_files(files, self.field_names)
+        checked = split.withColumns({"defects": defects, "flaw": flaw})
         status = (
             F.when(~readable, MALFORMED).when(F.size("defects") > 0, BAD_VALUE).otherwise(ACCEPTED)
         )

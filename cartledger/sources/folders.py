@@ -12,6 +12,18 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def remove_folder(spark: SparkSession, location: str) -> None:
+    """Delete a scratch folder that the caller has made itself."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
+def address_of(spark: SparkSession, location: str) -> str:
+    """``location`` as an absolute URI."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def entry_names(spark: SparkSession, location: str) -> list[str]:
     """The names directly inside ``location``; none if it is missing."""
     file_system, path = _resolve(spark, location)

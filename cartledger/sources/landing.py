@@ -1,15 +1,18 @@
 """The folder in which senders drop their files."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cartledger.functions.clock import date_literal
+from cartledger.sources.folders import address_of
+from cartledger.sources.listing import list_unscanned
 
 DATED_FOLDER = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+\z"
 
@@ -28,33 +31,53 @@ class LandingFolder:
 
     def read(self) -> DataFrame:
         """``file_path``, ``file_text`` and ``load_date`` of every file."""
-        return self._whole_files(self.spark.read).unionByName(self.empty_files())
+        return self._texts(self.spark.read).unionByName(self.unscanned())
+
+    def read_lines(self) -> DataFrame:
+        """The same with a row per ``line_text``. Large files are split between tasks."""
+        lines = self._texts(self.spark.read, whole=False).unionByName(self.unscanned())
+        return lines.withColumnRenamed("file_text", "line_text")
 
     def watch(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The files that are not empty, as a stream that offers each path once."""
+        """The files that a scan returns, as a stream that offers each path once."""
         # By default Spark passes over files whose timestamps are a week older than the newest.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return self._whole_files(reader)
+        return self._texts(reader)
+
+    def subfolders(self) -> dict[str, int]:
+        """When each folder just inside, usually one per day, last changed; 0 if that is unknown."""
+        entries = list_unscanned(self.spark, self._address(), [""], recursive=False)
+        return dict(entries.where("is_folder").select("name", "written_ns").collect())
 
-    def empty_files(self) -> DataFrame:
-        """The files without a single byte.
+    def subfolders_of(self, files: DataFrame) -> set[str]:
+        """Those of the :meth:`subfolders` that hold one of the scanned ``files``."""
+        depth = urlsplit(self._address()).path.rstrip("/").count("/")
+        below_root = rf"\A\w+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/([^/]+)/"
+        folder = F.regexp_extract("file_path", below_root, 1)
+        return {unquote(name) for (name,) in files.select(folder).distinct().collect()} - {""}
 
-        Spark lists such files but gives them to no scan, so they are the difference between the
-        two. No file is opened.
+    def unscanned(self, subfolders: Collection[str] | None = None) -> DataFrame:
+        """The files that no scan returns, at the top and in all or the given ``subfolders``.
+
+        These are the empty ones and, with a null ``file_text``, those with a hidden name.
         """
-        scan = self._load(self.spark.read.format("binaryFile"))
-        names = pa.table({"file_path": pa.array(scan.inputFiles(), pa.string())})
-        # A listing spells an address without a host as "file:///", and a scan as "file:/".
-        listed = self.spark.createDataFrame(names).select(
-            F.regexp_replace("file_path", r"\A(\w+):///", "$1:/").alias("file_path")
+        root, below = self._address(), self.subfolders() if subfolders is None else subfolders
+        entries = list_unscanned(self.spark, root, [""], recursive=False)
+        entries = entries.union(list_unscanned(self.spark, root, sorted(below), recursive=True))
+        files = entries.where(~F.col("is_folder")).select(
+            F.concat(F.lit(f"{root}/"), "name").alias("file_path"),
+            F.when(~F.col("is_hidden"), "").alias("file_text"),
+            F.timestamp_micros(F.expr("written_ns div 1000")).alias("written_at"),
         )
-        empty = listed.join(scan.select("_metadata.file_path"), "file_path", "anti")
-        return self._dated(empty.withColumns({"file_text": F.lit(""), "written_at": F.now()}))
+        return self._dated(files)
+
+    def _address(self) -> str:
+        return address_of(self.spark, self.path)
 
-    def _whole_files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = self._load(reader.format("text").schema("value string").option("wholetext", True))
+    def _texts(self, reader: DataFrameReader | DataStreamReader, whole: bool = True) -> DataFrame:
+        files = self._load(reader.format("text").schema("value string").option("wholetext", whole))
         described = files.select("_metadata.file_path", "value", "_metadata.file_modification_time")
         return self._dated(described.toDF("file_path", "file_text", "written_at"))
 

@@ -27,10 +27,18 @@ def ingest_on_arrival(
     if not raw_table.tracks_loads():
         raise ValueError(f"{raw_table.name} has no load_id column, so a restart could load twice.")
 
+    listed: dict[str, int] = {}
+
     def store(files: DataFrame, load_id: str) -> None:
+        # A stream offers no empty or hidden file, so folders that changed are searched for them.
+        folders = landing.subfolders()
+        changed = {name for name, _ in folders.items() - listed.items()}
+        if not all(folders.values()):
+            changed |= landing.subfolders_of(files)
         refused = warehouse.refused_files.read("load_id")
         reported = refused.where(F.col("load_id") != refusal_id(feed, load_id))
-        empty = landing.empty_files().join(reported, "file_path", "anti")
-        store_files(warehouse, feed, files.unionByName(empty), load_id)
+        unscanned = landing.unscanned(changed).join(reported, "file_path", "anti")
+        store_files(warehouse, feed, files.unionByName(unscanned), load_id)
+        listed.update(folders)
 
     return run.start(landing.watch(max_files_per_trigger), store)

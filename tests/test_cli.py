@@ -62,6 +62,11 @@ def test_load_then_analyze_merge_and_export(spark, command, folders, tmp_path, c
     command("export", "product_master", DAY_1)
     assert_same_rows(database.read(spark, "product_master"), [listing(price=12)])
 
+    command("export", "facts", DAY_2, "--to", "sales")
+    command("database-load", DAY_1, "--tables", "in_sales", "in_goods", "sales", "goods")
+    printed = command("database-report", "--facts", "sales", "--master-table", "goods")
+    assert "|K       |17.0   |" in printed
+
 
 def test_one_step_at_a_time(spark, command, folders, tmp_path):
     assert command("ingest", "transactions", folders[0]) == "Accepted 2 files and refused 0.\n"
@@ -107,6 +112,12 @@ def test_load_one_export(command, folders):
     assert "|K       |12.0   |" in command("load-export", *files, DAY_2)
 
 
+def test_a_missing_delivery_ends_the_run(command, folders):
+    assert "|K       |12.0   |" in command("load-due", *folders, DAY_1)
+    with pytest.raises(SystemExit, match=f"No delivery has come for catalog on {DAY_2}"):
+        command("load-due", *folders, DAY_2)
+
+
 def test_a_missing_folder_ends_with_a_plain_message(command, tmp_path):
     with pytest.raises(SystemExit, match="does not exist"):
         command("ingest", "catalog", tmp_path / "nowhere")

@@ -3,13 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cartledger.plans.export import (
-    database_batch_totals,
-    export_facts,
-    export_master,
-    import_history,
-)
-from cartledger.schemas import PRODUCT, TRANSACTION
+from cartledger.plans import queries
+from cartledger.plans.export import DatabaseWarehouse, import_history
+from cartledger.schemas import PRODUCT
 from cartledger.sources.database import Database
 from cartledger.sources.feeds import TRANSACTIONS
 from tests.support import (
@@ -21,6 +17,7 @@ from tests.support import (
     listing,
     sale,
     sales_frame,
+    write_data_folder,
 )
 
 
@@ -34,7 +31,7 @@ def test_appends_match_by_name_and_change_no_value(spark, database):
     reversed_columns = catalog_frame(spark, *first).select(*reversed(PRODUCT.names))
 
     database.append(reversed_columns, "listings")
-    export_master(catalog_frame(spark, listing()), database, "listings")
+    database.append(catalog_frame(spark, listing()), "listings")
 
     stored = database.read(spark, "listings").select(*PRODUCT.names)
     assert stored.dtypes == catalog_frame(spark).dtypes
@@ -83,16 +80,70 @@ def test_a_split_read_gives_every_row_once(spark, database):
 
 
 def test_one_large_batch_is_read_in_even_parts(spark, database):
-    rows = [sale(f"T{n}", customer=["c", "C", "C "][n % 3]) for n in range(800)]
-    export_facts(sales_frame(spark, *rows), database)
+    rows = [sale(f"T{n}", ["c", "C", "C "][n % 3], price=1.02**n) for n in range(800)]
+    listings = [listing(f"P{n}", price=n**3) for n in range(800)]
+    tables = DatabaseWarehouse(spark, database)
+    tables.facts.append(sales_frame(spark, *rows))
+    tables.master.append(catalog_frame(spark, *listings))
+
+    for table, expected in ((tables.facts, rows), (tables.master, listings)):
+        parts = table.read().withColumn("part", F.spark_partition_id()).groupBy("part").count()
+        sizes = [size for _, size in parts.collect()]
+        assert len(sizes) == database.connections and max(sizes) < 150
+        assert_same_rows(table.read(), expected)
+    totals = tables.batch_totals().select("load_date", "fact_rows", "customers")
+    assert_same_rows(totals, [(DAY_1, 800, 3)])
 
-    stored = database.read(spark, "facts", split_on="shard")
-    parts = stored.withColumn("part", F.spark_partition_id()).groupBy("part").count().collect()
-    totals = database_batch_totals(spark, database).select("load_date", "fact_rows", "customers")
 
-    assert len(parts) == database.connections and max(size for _, size in parts) < 150
-    assert_same_rows(stored.select(*TRANSACTION.names), rows)
-    assert_same_rows(totals, [(DAY_1, 800, 3)])
+def test_a_new_table_is_written_once_and_appears_whole_or_not_at_all(spark, database, monkeypatch):
+    execute, statements = Database._execute, []
+
+    def noting(self, spark, statement):
+        statements.append(statement.split()[0])
+        execute(self, spark, statement)
+
+    rows = sales_frame(spark, sale("a"), sale("b"))
+    with pytest.raises(Exception, match="made to fail"):
+        database.append(failing(rows, "transaction_id", "b"), "fresh")
+    assert not database.exists(spark, "fresh")
+
+    monkeypatch.setattr(Database, "_execute", noting)
+    database.append(rows, "fresh")
+    assert statements == ["RENAME"]
+
+
+@pytest.mark.parametrize("query", [queries.export_master_to_database, queries.report_from_database])
+def test_two_runs_on_one_database_agree(spark, database, tmp_path, query):
+    folder = write_data_folder(tmp_path, raw_transactions=[sale()], raw_catalog=[listing()])
+    first, second = (query(spark, folder, database).collect() for _ in range(2))
+    assert len(first) == 1 and first == second
+
+
+def test_a_batch_joins_tables_as_their_owner_laid_them_out(spark, database):
+    ids = ", ".join(f"{name}_id VARCHAR(128)" for name in ("product", "customer", "transaction"))
+    sales = f"load_date DATE, {ids}, price FLOAT, quantity INT, timestamp TIMESTAMP"
+    names = "category VARCHAR(128), product_name VARCHAR(128), product_id VARCHAR(128)"
+    products = f"price FLOAT, {names}, load_date DATE"
+    layouts = {"in_sales": sales, "in_goods": products, "sales": sales, "goods": products}
+    for name, layout in layouts.items():
+        database._execute(spark, f"CREATE TABLE shop.{name} ({layout})")
+    tables = DatabaseWarehouse(spark, database, *(f"shop.{name}" for name in layouts))
+    old = sale("old", price=1)
+    tables.facts.append(sales_frame(spark, old))
+    new = [sale(None, name, price=19.99, day=DAY_3) for name in ("c", "C", "C ", "C ")]
+    catalog = [listing(name="é 😀", day=DAY_3), listing("p", category="", day=DAY_3)]
+
+    tables.load_batch(sales_frame(spark, old, *new), catalog_frame(spark, *catalog), DAY_3)
+
+    assert_same_rows(tables.raw_transactions.read(), new)
+    assert_same_rows(tables.facts.read(), [old, *new[:3]])
+    repriced = listing(name="é 😀", price=19.99, day=DAY_3)
+    assert_same_rows(tables.master.read(), [repriced, catalog[1]])
+    assert [dict(report.collect()) for report in tables.reports()] == [
+        {"P": 60.97, "p": 0},
+        {"C": 20.99, "c": None, "C ": None},
+        {"K": 60.97, "": 0},
+    ]
 
 
 def test_history_with_float_prices_is_imported_once(spark, warehouse, database):

@@ -1,6 +1,7 @@
 """Loading files and lines into the raw tables. The broken deliveries are made up for the tests."""
 
 import os
+import random
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
@@ -8,17 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartledger.plans import queries
-from cartledger.plans.ingest import (
-    FileLoad,
-    LineLoad,
-    ingest_catalog_export,
-    ingest_files,
-    ingest_lines,
-    ingest_transaction_export,
-)
+from cartledger.plans.ingest import FileLoad, LineLoad, ingest_files, ingest_lines
 from cartledger.quality.queries import validate_deliveries
 from cartledger.schemas import struct_of
-from cartledger.sources.feeds import CATALOG, TRANSACTIONS
+from cartledger.sources.feeds import CATALOG, HIDDEN_NAME, TRANSACTIONS, inspect_transaction_lines
 from cartledger.sources.landing import LandingFolder
 from tests import plain_feeds
 from tests.support import (
@@ -131,28 +125,43 @@ def test_a_file_outside_a_dated_folder_counts_for_its_own_day(spark, warehouse,
     assert_same_rows(warehouse.raw_catalog.read(), [listing(day=DAY_2)])
 
 
-def test_exports_may_be_json_lines_or_use_another_separator(warehouse, tmp_path):
-    catalog = "price;extra;category;product_name;product_id\ninvalid_price;x;K;a,b;P"
-    land(tmp_path, {"sales": json_text(sale(), sale(price=None), lines=True), "catalog": catalog})
-
-    ingest_transaction_export(warehouse, str(tmp_path / "sales"), DAY_1, lines=True)
-    ingest_catalog_export(warehouse, str(tmp_path / "catalog"), DAY_1, separator=";")
-
-    assert_same_rows(warehouse.raw_transactions.read(), [sale(), sale(price=None)])
-    assert_same_rows(warehouse.raw_catalog.read(), [listing(name="a,b", price=0)])
+def test_files_that_spark_would_pass_over_are_reported(spark, warehouse, tmp_path):
+    good = csv_text(listing())
+    names = [f"{DAY_1}/_x.csv", f"{DAY_1}/.y.csv", "_old/z.csv"]
+    bookkeeping = {f"{DAY_1}/_SUCCESS": "", f"{DAY_1}/.gone.csv.crc": "crc"}
+    files = dict.fromkeys(names, good) | bookkeeping | {"empty.csv": ""}
+    landing = LandingFolder(spark, land(tmp_path / "my shöp 1%", files), DAY_1)
 
+    load = ingest_files(warehouse, CATALOG, landing)
 
-@pytest.mark.parametrize(
-    ("ingest", "text", "complaint"),
-    [
-        (ingest_transaction_export, '[{"quantity": 1}, {"timestamp": "x"}]', "bad timestamp: x"),
-        (ingest_transaction_export, '[{"quantity": 1}, {"quan', "MALFORMED_RECORD"),
-        (ingest_catalog_export, csv_text(listing()) + "P,Name,K,abc", "bad price: abc"),
-        (ingest_catalog_export, "product_id,product_name,category\nP,Name,K", "`price`"),
-    ],
-)
-def test_one_bad_value_fails_a_whole_export(warehouse, tmp_path, ingest, text, complaint):
-    with pytest.raises(Exception, match=complaint):
-        ingest(warehouse, land(tmp_path, {"export": text}), DAY_1)
-
-    assert warehouse.raw_transactions.load_dates() == warehouse.raw_catalog.load_dates() == []
+    assert load == FileLoad(frozenset(), accepted_files=0, refused_files=4)
+    name = F.substring_index("file_path", "/", -1)
+    refused = warehouse.refused_files.read().select(name, "cause")
+    hidden = [(name, HIDDEN_NAME) for name in ("_x.csv", ".y.csv", "z.csv")]
+    assert_same_rows(refused, [*hidden, ("empty.csv", "no header")])
+
+
+def test_no_text_breaks_out_of_the_json_parser(spark):
+    texts = [
+        '{"transaction_id":"T","quantity":1}],"x":[1',
+        '{"quantity":"bad"}],"body":[{"transaction_id":"U"}',
+        '[{"transaction_id":"T"}]],"x":[1',
+    ]
+    rng, record = random.Random(8), '{"quantity":1,"x":[{}]}'
+    splices = [*"[]{},:\" ", "]}", "]]}", ',"x":[', ',"body":[', '{"x":[1', record, f"[{record}]"]
+    for _ in range(6000):
+        text = rng.choice([record, f"[{record}]", "[]", ""])
+        for _ in range(rng.randrange(5)):
+            at = rng.choice([0, len(text), rng.randint(0, len(text))])
+            text = text[:at] + rng.choice(splices) + text[at:]
+        texts.append(text)
+    rows = frame(spark, zip(texts, texts), struct_of(key="string", text="string"))
+
+    files = TRANSACTIONS.inspect_files(rows.toDF("key", "file_text"))
+    lines = inspect_transaction_lines(rows.toDF("key", "line_text"))
+
+    expected = {text: plain_feeds.status_of(plain_feeds.json_file(text)) for text in texts}
+    assert dict(files.select("key", "status").collect()) == expected
+    outcomes = {text: plain_feeds.json_line(text) for text in texts}
+    expected = {text: "accepted" if isinstance(o, tuple) else o for text, o in outcomes.items()}
+    assert dict(lines.select("key", "status").collect()) == expected

@@ -7,8 +7,10 @@ from pyspark.sql.types import StructType
 
 from cartledger.plans.backfill import FACTS, MASTER, backfill
 from cartledger.plans.curate import curate_batches, curated_totals, warehouse_totals
+from cartledger.plans.due import MissingDeliveryError, load_due
 from cartledger.plans.load import load_deliveries, load_exports, stored_reports
 from cartledger.schemas import TRANSACTION
+from cartledger.sources.exports import read_catalog_export, read_transaction_export
 from cartledger.sources.landing import LandingFolder
 from cartledger.sources.ledger import BatchLedger
 from cartledger.sources.warehouse import Warehouse
@@ -110,6 +112,77 @@ def test_two_snapshots_multiply_revenue_unless_one_batch_is_reported(warehouse,
     assert answers(stored_reports(warehouse, DAY_2)) == expected_answers(times=1)
 
 
+def test_exports_may_be_json_lines_or_use_another_separator(spark, tmp_path, configure):
+    sales = [sale(f"T{n}", price=n or None) for n in range(200)]
+    catalog = "price|extra|category|product_name|product_id\ninvalid_price|x|K|a,b|P"
+    land(tmp_path, {"sales": json_text(*sales, lines=True) + "\n\n", "catalog": catalog})
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+
+    lines = read_transaction_export(spark, str(tmp_path / "sales"), DAY_1, lines=True)
+    listings = read_catalog_export(spark, str(tmp_path / "catalog"), DAY_1, separator="|")
+
+    assert_same_rows(lines, sales)
+    assert lines.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert_same_rows(listings, [listing(name="a,b", price=0)])
+
+
+# All of these are broken on purpose.
+@pytest.mark.parametrize(
+    ("sales", "json_lines", "catalog", "complaint"),
+    [
+        (json_text(*SALES, lines=True), False, CATALOG_TEXT, "not a JSON array"),
+        (json_text(*SALES) * 2, False, CATALOG_TEXT, "not a JSON array"),
+        ('[{"quantity": 1}, {"quan', False, CATALOG_TEXT, "not a JSON array"),
+        ("", False, CATALOG_TEXT, "not a JSON array"),
+        ('[{"quantity": 1}, {"timestamp": "x"}]', False, CATALOG_TEXT, "bad timestamp: x"),
+        ('{"quantity": 1} {"quantity": 2}', True, CATALOG_TEXT, "not one JSON object"),
+        ('{"quantity": 1}\n{"quantity": 2} junk', True, CATALOG_TEXT, "not one JSON object"),
+        ("[{}]", False, 'price,category,product_id,product_name\n1,K,P,"a\n2,K,Q,b', "unclosed"),
+        ("[{}]", False, csv_text(listing()) + "P,Name,K,abc", "bad price: abc"),
+        ("[{}]", False, "product_id,product_name,category\nP,Name,K", "no column price"),
+    ],
+    ids=range(10),
+)
+def test_a_fault_in_either_export_stores_nothing(
+    warehouse, tmp_path, sales, json_lines, catalog, complaint
+):
+    files = {"sales": sales, "catalog": catalog}
+    paths = [f"{land(tmp_path, files)}/{name}" for name in files]
+
+    with pytest.raises(Exception, match=complaint):
+        load_exports(warehouse, *paths, DAY_1, json_lines=json_lines)
+
+    assert stored_files(warehouse.location) == {}
+
+
+def test_exports_that_died_halfway_can_be_loaded_again(warehouse, exports):
+    with crashing(warehouse.raw_catalog, "load"):
+        load_exports(warehouse, *exports, DAY_1, load_id="monday")
+
+    load_exports(warehouse, *exports, DAY_1, load_id="monday")
+
+    assert_same_rows(warehouse_totals(warehouse), [(DAY_1, 12, 5, 4, 4, 252.0)])
+
+
+def test_a_due_day_without_a_delivery_gives_no_reports(warehouse, landing, tmp_path):
+    (tmp_path / "sales" / str(DAY_1)).mkdir()
+    land(tmp_path / "catalog", {f"{DAY_1}/empty.csv": ""})
+
+    loads = load_due(warehouse, *landing, [DAY_1, DAY_2], "week")
+
+    summary = [
+        ("transactions", DAY_1, "missing", 0, 0, 0),
+        ("catalog", DAY_1, "delivered", 1, 1, 0),
+        ("transactions", DAY_2, "delivered", 1, 0, 4),
+        ("catalog", DAY_2, "delivered", 1, 0, 5),
+    ]
+    assert_same_rows(loads.summary(), summary)
+    with pytest.raises(MissingDeliveryError, match=f"for transactions on {DAY_1}.$"):
+        loads.reports()
+    assert warehouse.refused_files.load_dates() == [DAY_1]
+    assert answers(load_due(warehouse, *landing, [DAY_2], "week").reports()) == expected_answers(1)
+
+
 def test_a_run_that_died_can_be_repeated_under_its_load_id(warehouse, landing):
     with crashing(warehouse.product_master, "publish"):
         load_deliveries(warehouse, *landing, load_id="tuesday")
