@@ -5,11 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartledger.operators.curation import distinct_transactions
-from cartledger.schemas import PRODUCT, TRANSACTION, struct_of
+from cartledger.schemas import MONEY, PRODUCT, TRANSACTION, struct_of
 
 DELIVERED_FILE = struct_of(file_id="long", landed_at="timestamp_ntz", file_text="string")
 DELIVERED_LINE = struct_of(line_id="long", landed_at="timestamp_ntz", line_text="string")
 JOB_RUN = struct_of(run_id="long", job_name="string", run_time="timestamp_ntz", outcome="string")
+STOCK_LEVEL = struct_of(product_id="string", stock_date="date", on_hand="integer")
+PURCHASE_ORDER = struct_of(
+    order_id="long",
+    product_id="string",
+    quantity="integer",
+    unit_cost=MONEY,
+    ordered_on="date",
+    received_on="date",
+)
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +56,16 @@ def job_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "job_runs", JOB_RUN)
 
 
+def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reported count of a product's stock at the end of a day."""
+    return _read(spark, data_dir, "stock_levels", STOCK_LEVEL)
+
+
+def purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order from a supplier; ``received_on`` is null while it is open."""
+    return _read(spark, data_dir, "purchase_orders", PURCHASE_ORDER)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 

@@ -47,6 +47,7 @@ class KeyedTable:
         self.schema = schema
         self.key = tuple(key)
         self._key_hash = F.xxhash64(*(match_on or key))
+        self._matches_whole_key = set(match_on or key) == set(key)
         self._sorting = f"SORTED BY ({sort_by})" if sort_by else ""
         self._buckets = buckets or shuffle_partitions(spark)
         self._merges_per_copy = merges_per_copy
@@ -70,6 +71,11 @@ class KeyedTable:
         self._changes.ensure(layout)
         return self
 
+    def has_rows(self) -> bool:
+        """Whether anything was ever stored, which is known without creating the table."""
+        names = entry_names(self.spark, self._changes.location)
+        return any(name.startswith("buckets=") for name in names)
+
     def read(self, matching: DataFrame | None = None, among: Column | None = None) -> DataFrame:
         """The current row of every key, or of those that agree with ``matching`` in ``match_on``.
 
@@ -106,14 +112,20 @@ class KeyedTable:
             self._add(rows, load_id or new_load_id())
 
     def insert_missing(self, rows: DataFrame, among: Column | None = None) -> None:
-        """Insert those of ``rows``, one per key, whose keys are new. Null equals null."""
+        """Insert those of ``rows``, one per key, whose keys are new."""
+        self._add(self.missing(rows, among), INSERTS)
+
+    def missing(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+        """Those of ``rows`` whose keys are not stored. Null equals null."""
+        if not self._matches_whole_key:
+            raise ValueError("With match_on, all rows that match would be compared pair by pair.")
         stored = self._rows_of(self._live_merges(), among).select(
             F.col("key_hash").alias("stored_hash"), F.struct(*self.key).alias("stored_key")
         )
         # Written as an equality, the keys would join the hash in a shuffle of the stored rows.
         same_key = F.struct(*self.key).between(F.col("stored_key"), F.col("stored_key"))
         same_hash = self._key_hash == F.col("stored_hash")
-        self._add(conform(rows, self.schema).join(stored, same_hash & same_key, "anti"), INSERTS)
+        return conform(rows, self.schema).join(stored, same_hash & same_key, "anti")
 
     def _merges(self) -> dict[int, str]:
         """The load id of each merge by its number, oldest first."""
@@ -145,3 +157,13 @@ class KeyedTable:
         }
         rows = conform(rows, self.schema).withColumns(bookkeeping)
         self._changes.replace_partitions(rows.repartition(self._buckets, "key_hash"))
+
+
+def summed_by(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """The way to resolve a merge that adds the offered numbers to the stored ones."""
+
+    def summed(stored: DataFrame, added: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in stored.columns if name not in key]
+        return stored.unionByName(added).groupBy(*key).agg(*sums)
+
+    return summed

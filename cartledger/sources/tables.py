@@ -5,7 +5,7 @@ leaves the table as it was. A table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import Literal, Self
 from urllib.parse import unquote
@@ -29,7 +29,8 @@ def new_load_id() -> str:
 class Table:
     """A table of ``schema`` called ``name``, whose files lie under ``location``.
 
-    A partition column that is not in ``schema`` is text, and serves for bookkeeping only.
+    It may have further columns for ``bookkeeping``, given with their types, which reads leave out.
+    A partition column that is not in ``schema`` is such a column, of text.
     """
 
     def __init__(
@@ -39,12 +40,15 @@ class Table:
         location: str,
         schema: StructType,
         partition_by: Sequence[str] = ("load_date",),
+        bookkeeping: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.name = name
         self.location = location
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        hidden = [name for name in partition_by if name not in schema.names]
+        self._bookkeeping = {**(bookkeeping or {}), **dict.fromkeys(hidden, "string")}
 
     def exists(self) -> bool:
         """Whether the session's catalog knows the table."""
@@ -57,8 +61,7 @@ class Table:
         """
         if not self.exists():
             make_folder(self.spark, self.location)
-            hidden = [name for name in self.partition_by if name not in self.schema.names]
-            columns = struct_of(self.schema, **dict.fromkeys(hidden, "string"))
+            columns = struct_of(self.schema, **self._bookkeeping)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({columns.toDDL()}) USING parquet "
                 f"PARTITIONED BY ({', '.join(self.partition_by)}) {layout} LOCATION {{location}}",

@@ -8,8 +8,9 @@ from typing import Self
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from cartledger.schemas import PRODUCT, TRANSACTION, struct_of
+from cartledger.schemas import struct_of
 from cartledger.session import scratch_path
+from cartledger.sources.curated import FactTable, MasterTable
 from cartledger.sources.feeds import CATALOG, TRANSACTIONS, Feed
 from cartledger.sources.folders import make_folder
 from cartledger.sources.keyed_table import KeyedTable
@@ -51,14 +52,14 @@ class Warehouse:
         return self.raw_table_of(CATALOG)
 
     @cached_property
-    def facts(self) -> BatchTable:
+    def facts(self) -> FactTable:
         """The distinct transactions of each batch."""
-        return self.batch_table("facts", TRANSACTION)
+        return FactTable(self.spark, *self._address("facts")).ensure()
 
     @cached_property
-    def product_master(self) -> BatchTable:
+    def product_master(self) -> MasterTable:
         """One cleaned and repriced catalog snapshot per batch."""
-        return self.batch_table("product_master", PRODUCT)
+        return MasterTable(self.spark, *self._address("product_master")).ensure()
 
     @cached_property
     def refused_files(self) -> RawTable:

@@ -1,13 +1,17 @@
 """Alerts for customers who check out again and again within half an hour."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartledger.functions.clock import is_on, seconds
+from cartledger.functions.clock import is_on, sale_date
 from cartledger.operators.batches import dates_in
 from cartledger.operators.curation import is_purchase
 from cartledger.schemas import struct_of
+from cartledger.session import cached
+from cartledger.sources.keyed_table import summed_by
 from cartledger.sources.warehouse import Warehouse
 from cartledger.streaming.runner import StreamRun
 
@@ -17,21 +21,23 @@ PERIOD_SECONDS = 1800
 
 CHECKOUT = struct_of(customer_id="string", day="date", event_time="timestamp_ntz")
 ALERT = struct_of(customer_id="string", period_start="timestamp_ntz", checkouts="long")
+COUNT = struct_of(ALERT, day="date")
+PERIOD = ("customer_id", "day", "period_start")
 
 
 class PurchaseBursts:
     """One alert per customer and period with ``min_checkouts`` checkouts or more.
 
-    A checkout is filed under each day on which one of its periods starts. The periods of a
-    customer's day can so be counted again from that day's rows alone, however late one arrives.
-    Counts are overwritten, not added to, which makes a repeated arrival harmless.
+    Stored checkouts tell which arriving ones are new, however late they come. Only those are added
+    to the counts of their periods, so a busy customer costs no more than many quiet ones.
     """
 
     def __init__(self, warehouse: Warehouse, min_checkouts: int = 3):
         self._min_checkouts = min_checkouts
         self._checkouts = warehouse.keyed_table(
-            "checkouts", CHECKOUT, CHECKOUT.names, match_on=["customer_id", "day"], sort_by="day"
+            "seen_checkouts", CHECKOUT, CHECKOUT.names, sort_by="day"
         )
+        self._counts = warehouse.keyed_table("period_counts", COUNT, PERIOD, sort_by="day")
         self._alerts = warehouse.keyed_table(
             "burst_alerts", ALERT, key=["customer_id", "period_start"]
         )
@@ -39,27 +45,31 @@ class PurchaseBursts:
     def watch(self, transactions: DataFrame, run: StreamRun) -> StreamingQuery:
         """Raise and update alerts from a stream of raw transactions."""
         purchases = transactions.where(is_purchase()).select("customer_id", "event_time")
-        return run.start(purchases, self._update)
+        return run.start(purchases, self.update)
 
     def read(self) -> DataFrame:
         """The alerts, with their latest counts."""
         return self._alerts.read()
 
-    def _update(self, purchases: DataFrame, load_id: str) -> None:
-        time = F.col("event_time")
-        earliest = time - seconds(PERIOD_SECONDS - STEP_SECONDS)
-        days = F.array_distinct(F.array(earliest.cast("date"), time.cast("date")))
-        arrived = purchases.withColumn("day", F.explode(days)).distinct()
-        touched = is_on("day", dates_in(arrived, "day"))
-        self._checkouts.insert_missing(arrived, among=touched)
+    def update(self, purchases: DataFrame, load_id: str) -> None:
+        """Take in one arrival.
 
-        period = F.window(time, f"{PERIOD_SECONDS} seconds", f"{STEP_SECONDS} seconds")
-        alerts = (
-            self._checkouts.read(matching=arrived, among=touched)
-            .select("customer_id", "day", period["start"].alias("period_start"))
-            .where(F.col("period_start").cast("date") == F.col("day"))
-            .groupBy("customer_id", "period_start")
-            .agg(F.count("*").alias("checkouts"))
-            .where(F.col("checkouts") >= self._min_checkouts)
-        )
-        self._alerts.upsert(alerts, load_id)
+        The checkouts are stored last. Until then a repeated arrival finds the same ones to be new,
+        and the other two tables ignore a load that they have seen; from then on it finds none.
+        """
+        arrived = purchases.select("customer_id", sale_date().alias("day"), "event_time").distinct()
+        days = dates_in(arrived, "day")
+        touched = is_on("day", {*days, *(day - timedelta(1) for day in days if day > date.min)})
+        start = F.window("event_time", f"{PERIOD_SECONDS} seconds", f"{STEP_SECONDS} seconds").start
+        with cached(self._checkouts.missing(arrived, touched)) as new:
+            added = (
+                new.select("customer_id", start.alias("period_start"))
+                .withColumn("day", F.col("period_start").cast("date"))
+                .groupBy(*PERIOD)
+                .agg(F.count("*").alias("checkouts"))
+            )
+            self._counts.merge(added, summed_by(*PERIOD), load_id, touched)
+            # Counts only grow, so rows that were too low can be passed over like any others.
+            high = touched & (F.col("checkouts") >= self._min_checkouts)
+            self._alerts.upsert(self._counts.read(matching=added, among=high), load_id)
+            self._checkouts.insert_missing(new, touched)

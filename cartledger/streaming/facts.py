@@ -1,17 +1,18 @@
 """Keeping the fact table, and the views that follow it, current as transactions arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartledger.operators.batches import load_dates_of
 from cartledger.session import cached
+from cartledger.sources.curated import event_hour
 from cartledger.sources.warehouse import Warehouse
 from cartledger.streaming.runner import StreamRun
 
@@ -35,28 +36,38 @@ class FactView(Protocol):
 def curate_on_arrival(
     warehouse: Warehouse, transactions: DataFrame, run: StreamRun, views: Sequence[FactView] = ()
 ) -> StreamingQuery:
-    """Append the new facts of a stream of raw transactions, and update ``views`` with them.
-
-    The facts are stored last. Until then a repeated arrival finds the same facts to be new, and
-    each view ignores a load that it has seen; from then on it finds none.
+    """Append the new facts of a stream of raw transactions, and update ``views`` with them."""
+    return run.start(transactions, partial(add_facts, warehouse, views))
+
+
+def add_facts(
+    warehouse: Warehouse,
+    views: Sequence[FactView],
+    arrival: DataFrame,
+    load_id: str,
+    relisted: Collection[date] = (),
+) -> None:
+    """Take in one arrival. ``relisted`` are the batches whose master has changed along with it.
+
+    Only stored facts of the arrival's own hours are read. The new ones are stored last. Until then
+    a repeated arrival finds the same facts to be new, and each view ignores a load that it has
+    seen; from then on it finds none.
     """
-
-    def curate(arrival: DataFrame, load_id: str) -> None:
-        load_dates = load_dates_of(arrival)
-        rows = _unseen(arrival, warehouse.facts.read_batches(load_dates))
-        with cached(rows) if views else nullcontext():
-            for view in views:
-                view.update(NewFacts(rows, load_dates, load_id))
-            warehouse.facts.publish(rows, load_dates, mode="append")
-
-    return run.start(transactions, curate)
+    # At most one row per batch and hour of the calendar.
+    touched = arrival.select("load_date", event_hour()).distinct().collect()
+    load_dates, hours = {row.load_date for row in touched}, {row.event_hour for row in touched}
+    rows = _unseen(arrival, warehouse.facts.read_around(load_dates, hours))
+    with cached(rows) if views else nullcontext():
+        for view in views:
+            view.update(NewFacts(rows, sorted({*load_dates, *relisted}), load_id))
+        warehouse.facts.append_by_hour(rows)
 
 
 def _unseen(arrival: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows of ``arrival`` that ``stored`` lacks.
 
     Only stored rows that share a hash with an arriving one are compared in full. Spark broadcasts
-    the hashes of a small arrival, so the stored batches are then scanned but not shuffled.
+    the hashes of a small arrival, so the stored rows are then scanned but not shuffled.
     """
     row_hash = F.xxhash64(*stored.columns)
     arrived = arrival.select(row_hash.alias("row_hash")).distinct()

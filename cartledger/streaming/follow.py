@@ -1,29 +1,27 @@
 """Keeping both curated tables current from the warehouse's own raw tables."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartledger.schemas import TRANSACTION
 from cartledger.sources.warehouse import Warehouse
-from cartledger.streaming.facts import FactView, curate_on_arrival
-from cartledger.streaming.master import reprice_on_arrival
+from cartledger.streaming.facts import FactView, add_facts
+from cartledger.streaming.master import both_feeds, update_master
 from cartledger.streaming.runner import StreamRun
 
 
 def follow_raw_tables(warehouse: Warehouse, run: StreamRun, views: Sequence[FactView] = ()) -> None:
-    """Run one stream for the master and one for the facts, until both end or either fails.
+    """Run one stream over both raw tables, until it ends or fails.
 
-    The master catches up first, since a view may read it.
+    Each arrival changes the master first, so a view always sees the master that goes with it.
     """
-    catalog, transactions = warehouse.raw_catalog.watch(), warehouse.raw_transactions.watch()
-    master_run, facts_run = (
-        replace(run, checkpoint=f"{run.checkpoint}/{name}") for name in ("master", "facts")
-    )
-    running = [reprice_on_arrival(warehouse, catalog, transactions, master_run)]
-    try:
-        running[0].processAllAvailable()
-        running.append(curate_on_arrival(warehouse, transactions, facts_run, views))
-        while running:
-            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
-    finally:
-        for stream in running:
-            stream.stop()
+
+    def curate(arrival: DataFrame, load_id: str) -> None:
+        touched = update_master(warehouse, arrival, load_id)
+        sales = arrival.where(~F.col("is_listing")).select(*TRANSACTION.names)
+        add_facts(warehouse, views, sales, load_id, relisted=touched)
+
+    feeds = both_feeds(warehouse.raw_catalog.watch(), warehouse.raw_transactions.watch())
+    run.start(feeds, curate).awaitTermination()

@@ -1,45 +1,71 @@
 """Keeping the product master repriced while catalog rows and transactions both stream in."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartledger.functions.clock import is_on
 from cartledger.operators.batches import load_dates_of
-from cartledger.operators.curation import distinct_listings, highest_paid_prices, product_master
-from cartledger.schemas import PRODUCT, struct_of
+from cartledger.operators.curation import highest_paid_prices, valid_catalog_rows
+from cartledger.operators.joins import lookup
+from cartledger.schemas import MONEY, struct_of
+from cartledger.sources.curated import LISTING
 from cartledger.sources.warehouse import Warehouse
 from cartledger.streaming.runner import StreamRun
 
-PRICE_EVIDENCE = struct_of(PRODUCT, is_listing="boolean")
+BATCH_PRODUCT = ["load_date", "product_id"]
+PAID_PRICE = struct_of(load_date="date", product_id="string", observed_price=MONEY)
 
 
 def reprice_on_arrival(
     warehouse: Warehouse, catalog: DataFrame, transactions: DataFrame, run: StreamRun
 ) -> StreamingQuery:
-    """Republish each batch of ``warehouse.product_master`` that either stream adds to.
+    """Keep ``warehouse.product_master`` current, whichever side of a product comes first.
 
-    An arrival is reduced to its distinct listings and its highest price per product, and that
-    evidence is kept, so it does not matter which side comes first. Both streams run as one query:
-    they share a checkpoint, and the master has a single writer.
+    Both streams run as one query: they share a checkpoint, and the master has a single writer.
     """
-    evidence = warehouse.raw_table("price_evidence", PRICE_EVIDENCE)
-    is_listing = F.col("is_listing")
+    paid = transactions.select(*BATCH_PRODUCT, "price")
+    return run.start(both_feeds(catalog, paid), partial(update_master, warehouse))
+
+
+def both_feeds(catalog: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The rows of both, told apart by ``is_listing``."""
+    sales = transactions.withColumn("is_listing", F.lit(False))
+    return catalog.withColumn("is_listing", F.lit(True)).unionByName(sales, True)
 
-    def republish(arrival: DataFrame, load_id: str) -> None:
-        listings = distinct_listings(arrival.where(is_listing))
-        prices = highest_paid_prices(arrival.where(~is_listing))
-        prices = prices.withColumnRenamed("observed_price", "price")
-        evidence.load(_tagged(listings, prices), load_id)
 
-        load_dates = load_dates_of(arrival)
-        known = evidence.read_batches(load_dates)
-        master = product_master(known.where(is_listing), known.where(~is_listing))
-        warehouse.product_master.publish(master, load_dates)
+def update_master(warehouse: Warehouse, arrival: DataFrame, load_id: str) -> list[date]:
+    """Take in one arrival of :func:`both_feeds`, and return the batches that it touches.
+
+    Only the prices that it raises and the master rows that it adds or changes are written.
+    """
+    master, load_dates = warehouse.product_master.streamed.ensure(), load_dates_of(arrival)
+    prices = warehouse.keyed_table("paid_prices", PAID_PRICE, BATCH_PRODUCT, sort_by="load_date")
+    touched, is_listing = is_on("load_date", load_dates), F.col("is_listing")
+    prices.merge(highest_paid_prices(arrival.where(~is_listing)), _raised, load_id, touched)
 
-    return run.start(_tagged(catalog, transactions), republish)
+    listed = valid_catalog_rows(arrival.where(is_listing))
+    listed = listed.withColumnRenamed("price", "listed_price").select(*LISTING)
+    listings = (
+        master.read(matching=arrival, among=touched)
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy(*LISTING)
+        .agg(F.max("price").alias("stored_price"))
+    )
+    changed = (
+        lookup(listings, prices.read(matching=arrival, among=touched), BATCH_PRODUCT, "left")
+        .withColumn("price", F.coalesce("observed_price", "listed_price"))
+        .where(~F.col("price").eqNullSafe(F.col("stored_price")))
+    )
+    master.upsert(changed, load_id)
+    warehouse.product_master.hand_to_stream(load_dates)
+    return load_dates
 
 
-def _tagged(listings: DataFrame, sales: DataFrame) -> DataFrame:
-    paid = sales.select("product_id", "price", "load_date", F.lit(False).alias("is_listing"))
-    listed = listings.withColumn("is_listing", F.lit(True))
-    return listed.unionByName(paid, allowMissingColumns=True)
+def _raised(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    before = stored.withColumnRenamed("observed_price", "before")
+    joined = offered.join(before, BATCH_PRODUCT, "left")
+    return joined.where(F.col("observed_price") > F.zeroifnull("before"))

@@ -1,20 +1,22 @@
 """Stored reports that follow the stream of facts. One stream can feed any number of them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.functions.clock import is_on, sale_date
-from cartledger.functions.money import as_double, ratio, revenue
-from cartledger.operators.batches import dates_in, load_dates_of
+from cartledger.functions.money import as_double, ratio, revenue, total
+from cartledger.operators.batches import dates_in
+from cartledger.operators.joins import lookup
 from cartledger.operators.ranking import ranked_top_k
-from cartledger.reports.headline import master_revenue
 from cartledger.schemas import MONEY_TOTAL, struct_of
+from cartledger.session import cached
+from cartledger.sources.keyed_table import summed_by
 from cartledger.sources.warehouse import Warehouse
 from cartledger.streaming.facts import NewFacts
 
 CUSTOMER_ORDERS = struct_of(customer_id="string", order_count="long", revenue=MONEY_TOTAL)
+BATCH_PRODUCT = ["load_date", "product_id"]
+PRODUCT_REVENUE = struct_of(load_date="date", product_id="string", sales=MONEY_TOTAL)
 CATEGORY_REVENUE = struct_of(load_date="date", category="string", revenue=MONEY_TOTAL)
 PRODUCT_DAY = struct_of(sale_date="date", product_id="string", revenue=MONEY_TOTAL)
 BOARD_PLACE = struct_of(sale_date="date", place="integer", product_id="string", revenue="double")
@@ -31,7 +33,7 @@ class AverageOrderValue:
         added = new_facts.rows.groupBy("customer_id").agg(
             F.count("transaction_id").alias("order_count"), revenue().alias("revenue")
         )
-        self._table.merge(added, _summed_by("customer_id"), new_facts.load_id)
+        self._table.merge(added, summed_by("customer_id"), new_facts.load_id)
 
     def read(self) -> DataFrame:
         """One row per customer."""
@@ -44,23 +46,33 @@ class AverageOrderValue:
 class CategoryRevenue:
     """Each batch's revenue per category.
 
-    A batch enters the report with the first arrival after its master is stored. That master must
-    be complete, since a product listed later does not get its earlier sales.
+    Revenue is kept per batch and product, and a batch's categories are derived from that whenever
+    its facts or its master change. So a product that is listed late gets its earlier sales.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self._master, self._facts = warehouse.product_master, warehouse.facts
-        self._table = warehouse.keyed_table(
-            "category_revenue", CATEGORY_REVENUE, key=["load_date", "category"]
+        self._master = warehouse.product_master
+        self._products = warehouse.keyed_table(
+            "batch_product_revenue", PRODUCT_REVENUE, BATCH_PRODUCT, sort_by="load_date"
         )
+        self._table = warehouse.batch_table("batch_category_revenue", CATEGORY_REVENUE)
+        self._is_caught_up = False
 
     def update(self, new_facts: NewFacts) -> None:
-        """Add the new facts to their batches, and open the batches not yet reported."""
-        unreported = set(self._master.load_dates()).difference(load_dates_of(self._table.read()))
-        master = self._master.read_batches(unreported.union(new_facts.load_dates))
-        uncounted = new_facts.rows.unionByName(self._facts.read_batches(unreported))
-        added = master_revenue(master, uncounted, "category", per=["load_date"])
-        self._table.merge(added, _summed_by("load_date", "category"), new_facts.load_id)
+        """Derive the touched batches again. The first call also adds those not yet reported."""
+        added = new_facts.rows.groupBy(*BATCH_PRODUCT).agg(revenue().alias("sales"))
+        load_dates = set(new_facts.load_dates)
+        touched = is_on("load_date", load_dates)
+        self._products.merge(added, summed_by(*BATCH_PRODUCT), new_facts.load_id, touched)
+
+        if not self._is_caught_up:
+            load_dates |= set(self._master.load_dates()) - set(self._table.load_dates())
+        sales = self._products.read(among=is_on("load_date", load_dates))
+        listed = lookup(self._master.read_batches(load_dates), sales, BATCH_PRODUCT, "left")
+        categories = listed.groupBy("load_date", "category").agg(total("sales").alias("revenue"))
+        with cached(categories):
+            self._table.publish(categories, load_dates)
+        self._is_caught_up = True
 
     def read(self) -> DataFrame:
         """One row per batch and category of the master."""
@@ -90,7 +102,7 @@ class DailyTopProducts:
             .agg(revenue().alias("revenue"))
         )
         touched = is_on("sale_date", dates_in(added, "sale_date"))
-        summed = _summed_by("sale_date", "product_id")
+        summed = summed_by("sale_date", "product_id")
         self._totals.merge(added, summed, new_facts.load_id, among=touched)
         contenders = self._totals.read(among=touched)
         places = ranked_top_k(contenders, [F.desc("revenue"), "product_id"], self._k, ["sale_date"])
@@ -99,11 +111,3 @@ class DailyTopProducts:
     def read(self) -> DataFrame:
         """One row per day and place."""
         return self._board.read()
-
-
-def _summed_by(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    def summed(stored: DataFrame, added: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in stored.columns if name not in key]
-        return stored.unionByName(added).groupBy(*key).agg(*sums)
-
-    return summed

@@ -7,7 +7,7 @@ import json
 import random
 from datetime import date, datetime, time, timedelta
 
-from tests.support import listing, sale
+from tests.support import listing, money, sale
 
 LOAD_DATES = [date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 29), date(2024, 4, 7)]
 SALES_ONLY_DATE, CATALOG_ONLY_DATE = date(2024, 5, 2), date(2024, 3, 15)
@@ -62,6 +62,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "catalog_files": _delivered(rng, csv_files),
         "transaction_lines": _delivered(rng, lines),
         "job_runs": [_odd_run(rng, run_id) for run_id in range(24)],
+        "stock_levels": [_odd_count(rng) for _ in range(900)],
+        "purchase_orders": [_odd_order(rng, order_id) for order_id in rng.sample(range(999), 400)],
     }
 
 
@@ -99,6 +101,17 @@ def _odd_run(rng: random.Random, run_id: int) -> tuple:
     return run_id, job, datetime.combine(day, time(rng.randrange(3))), outcome
 
 
+def _odd_count(rng: random.Random) -> tuple:
+    day = date(2024, 1, 20) + timedelta(days=rng.randrange(50))
+    return _odd_product(rng, rare_share=0.3), day, rng.choice([None, -4, 0, 5, 5, 5, 2**31 - 1])
+
+
+def _odd_order(rng: random.Random, order_id: int) -> tuple:
+    product, quantity = _odd_product(rng, rare_share=0.2), rng.choice([*QUANTITIES, 40, 2**31 - 1])
+    received_on = rng.choice([None, *LOAD_DATES, date(2025, 1, 1)])
+    return order_id, product, quantity, money(rng.choice(PRICES)), LOAD_DATES[1], received_on
+
+
 def _json_record(rng: random.Random) -> str:
     def value(good: list[str], bad: list[str]) -> str:
         return rng.choice(bad if rng.random() < 0.06 else good)

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartledger.schemas import PRODUCT, TRANSACTION
-from cartledger.sources.dataset import DELIVERED_FILE, DELIVERED_LINE, JOB_RUN
+from cartledger.sources import dataset
 from cartledger.sources.feeds import CATALOG, TRANSACTIONS
 
 DAY_1, DAY_2, DAY_3 = date(2024, 7, 5), date(2024, 7, 6), date(2024, 7, 7)
@@ -29,10 +29,12 @@ DAY_1, DAY_2, DAY_3 = date(2024, 7, 5), date(2024, 7, 6), date(2024, 7, 7)
 TABLES = {
     "raw_transactions": TRANSACTION,
     "raw_catalog": PRODUCT,
-    "transaction_files": DELIVERED_FILE,
-    "catalog_files": DELIVERED_FILE,
-    "transaction_lines": DELIVERED_LINE,
-    "job_runs": JOB_RUN,
+    "transaction_files": dataset.DELIVERED_FILE,
+    "catalog_files": dataset.DELIVERED_FILE,
+    "transaction_lines": dataset.DELIVERED_LINE,
+    "job_runs": dataset.JOB_RUN,
+    "stock_levels": dataset.STOCK_LEVEL,
+    "purchase_orders": dataset.PURCHASE_ORDER,
 }
 
 
@@ -162,6 +164,13 @@ def final_plan(result: DataFrame) -> str:
     return plan_of(result).split("== Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the scans of a plan without shuffles decode, after skipping what they can."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def _execute(data_dir: str, sql: str):
     connection = duckdb.connect()
     for name, schema in TABLES.items():

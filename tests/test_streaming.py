@@ -1,20 +1,25 @@
 """Streams that stop, crash and restart end with the tables that one batch run would give."""
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cartledger.plans.curate import publish_master
+from cartledger.plans.curate import curate_batches, publish_master
+from cartledger.plans.load import stored_reports
 from cartledger.schemas import PRODUCT, TRANSACTION
+from cartledger.sources import landing as landing_module
+from cartledger.sources.curated import FactTable
 from cartledger.sources.feeds import CATALOG, TRANSACTIONS
 from cartledger.sources.keyed_table import KeyedTable
 from cartledger.sources.landing import LandingFolder
-from cartledger.sources.tables import BatchTable
 from cartledger.sources.warehouse import Warehouse
 from cartledger.streaming.bursts import PurchaseBursts
 from cartledger.streaming.facts import curate_on_arrival
+from cartledger.streaming.follow import follow_raw_tables
 from cartledger.streaming.ingest import ingest_on_arrival
 from cartledger.streaming.master import reprice_on_arrival
 from cartledger.streaming.runner import StreamRun, watch_parquet
@@ -30,7 +35,10 @@ from tests.support import (
     json_text,
     land,
     listing,
+    rows_scanned,
     sale,
+    sales_frame,
+    stored_files,
 )
 
 SALE_DAY = date(2024, 7, 1)
@@ -93,6 +101,32 @@ def test_a_polling_stream_picks_up_files_while_it_runs(spark, warehouse, tmp_pat
     assert_same_rows(warehouse.raw_catalog.read(), [listing()])
 
 
+@pytest.mark.parametrize("folders_have_times", [True, False])
+def test_a_running_stream_lists_only_the_folders_that_changed(
+    spark, warehouse, tmp_path, monkeypatch, folders_have_times
+):
+    landing = LandingFolder(spark, land(tmp_path / "in", {f"{DAY_1}/a": csv_text(listing())}))
+    if not folders_have_times:
+        subfolders = LandingFolder.subfolders
+        monkeypatch.setattr(LandingFolder, "subfolders", lambda _: dict.fromkeys(subfolders(_), 0))
+    run = StreamRun(str(tmp_path / "checkpoint"), poll_seconds=1)
+    (tmp_path / "in" / str(DAY_2)).mkdir()
+    stream = ingest_on_arrival(warehouse, CATALOG, landing, run)
+    try:
+        stream.processAllAvailable()
+        lister = landing_module.list_unscanned
+        with patch.object(landing_module, "list_unscanned", wraps=lister) as listings:
+            land(tmp_path, {f"in/{DAY_2}/empty": "", "b": csv_text(listing())})
+            (tmp_path / "b").rename(tmp_path / f"in/{DAY_2}/b")
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+
+    assert {name for call in listings.call_args_list for name in call.args[2]} == {"", str(DAY_2)}
+    assert_same_rows(warehouse.refused_files.read().select("load_date"), [(DAY_2,)])
+
+
 def test_a_table_that_cannot_tell_loads_apart_is_refused(spark, warehouse, tmp_path, run):
     warehouse.batch_table("raw_catalog", PRODUCT)
     with pytest.raises(ValueError, match="no load_id"):
@@ -113,7 +147,7 @@ def test_views_count_each_fact_once_across_a_crash(
     sales.receive(*early, *early)
     curate_on_arrival(warehouse, sales.stream, run, views).awaitTermination()
     sales.receive(*late, *early)
-    with crashing(BatchTable, "publish", afterwards=after_storing_facts):
+    with crashing(FactTable, "append_by_hour", afterwards=after_storing_facts):
         curate_on_arrival(warehouse, sales.stream, run, views).awaitTermination()
     curate_on_arrival(warehouse, sales.stream, run, views).awaitTermination()
 
@@ -138,7 +172,7 @@ def test_the_master_is_repriced_whichever_side_comes_first(spark, warehouse, tmp
 
     catalog.receive(listing("A", price=5), listing("B"), listing("B", day=DAY_2))
     sales.receive(sale(product="A", price=8), sale(product="B", price=19))
-    with crashing(BatchTable, "publish"):
+    with crashing(warehouse.product_master.streamed, "upsert"):
         catch_up()
     catch_up()
 
@@ -146,6 +180,39 @@ def test_the_master_is_repriced_whichever_side_comes_first(spark, warehouse, tmp
     assert_same_rows(warehouse.product_master.read(), master)
 
 
+def test_a_catalog_in_two_loads_gives_the_batch_reports_answer(spark, warehouse, run):
+    view = CategoryRevenue(warehouse)
+    sales = sale(product="A", price=10), sale(product="B", price=70)
+    warehouse.raw_transactions.load(sales_frame(spark, *sales))
+    for product in "AB":
+        curate_batches(warehouse, [DAY_1] if product == "B" else [])
+        warehouse.raw_catalog.load(catalog_frame(spark, listing(product, category=product)))
+        follow_raw_tables(warehouse, run, [view])
+
+    assert_same_rows(view.read(), [(DAY_1, "A", 10.0), (DAY_1, "B", 70.0)])
+    assert_same_rows(stored_reports(warehouse).revenue_by_category, view.read().drop("load_date"))
+
+
+def test_a_small_arrival_reads_and_rewrites_little_of_a_large_batch(spark, warehouse, run):
+    times = (datetime(2024, 1, 1) + timedelta(minutes=n) for n in range(300_000))
+    many = [sale(f"T{n}", product=f"P{n % 5000}", at=at) for n, at in enumerate(times)]
+    warehouse.raw_transactions.load(sales_frame(spark, *many, sale(at=None)))
+    warehouse.raw_catalog.load(catalog_frame(spark, *(listing(f"P{n}") for n in range(5000))))
+    follow_raw_tables(warehouse, run)
+    dearer = sale("new", product="P7", price=99, at=many[-1][-2])
+    warehouse.raw_transactions.load(sales_frame(spark, many[-1], sale(at=None), dearer))
+    before = stored_files(warehouse.location)
+
+    with patch.object(warehouse.facts, "read_around", wraps=warehouse.facts.read_around) as reads:
+        follow_raw_tables(warehouse, run)
+
+    assert rows_scanned(warehouse.facts.read_around(*reads.call_args.args)) < len(many) / 4
+    written = stored_files(warehouse.location).keys() - before.keys()
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 3
+    assert warehouse.facts.read().count() == len(many) + 2
+    assert_same_rows(warehouse.product_master.read().where("price > 10"), [listing("P7", price=99)])
+
+
 def test_late_checkouts_raise_and_update_alerts_across_midnight(warehouse, sales, run):
     bursts = PurchaseBursts(warehouse)
 
