@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.functions.clock import sale_date
@@ -16,9 +16,10 @@ from cartledger.session import materialize
 
 log = logging.getLogger(__name__)
 
-# The weekly rhythm changes slowly and is learned from a longer stretch than the level.
-RHYTHM_DAYS = 112
-LEVEL_DAYS = 28
+# Every past day counts, by half as much for each so many days of its age. The weekly rhythm changes
+# more slowly than the level.
+RHYTHM_HALF_LIFE = 56
+LEVEL_HALF_LIFE = 14
 NEGLIGIBLE_COEFFICIENT = 1e-9
 
 
@@ -33,8 +34,9 @@ class ForecastError:
 def forecast_category_demand(facts: DataFrame, raw_catalog: DataFrame, cutoff: date) -> DataFrame:
     """Forecast and actual units per category for each of the four weeks' days from ``cutoff``.
 
-    The forecast is the category's recent level times the whole shop's rhythm over the week. Both
-    are medians, so a promotion or a mistyped quantity does not carry forward.
+    The forecast is the category's level times the whole shop's rhythm over the week. Both are
+    medians of all history, weighted by recency, so a promotion or a mistyped quantity does not
+    carry forward.
     """
     product_days = (
         facts.where((F.col("quantity") > 0) & F.col("event_time").isNotNull())
@@ -49,25 +51,27 @@ def forecast_category_demand(facts: DataFrame, raw_catalog: DataFrame, cutoff: d
     days = materialize(days, "category-days")
     rhythm = F.lit(_weekly_rhythm(days))
 
-    offset, units = F.col("offset"), F.coalesce(F.col("sold")[F.col("offset")], F.lit(0))
-    # A category's series has at most one entry per calendar day.
+    # A category's series has one row per calendar day.
+    offset, first_day = F.col("offset"), F.col("first_day")
+    every_day = F.explode(F.sequence(first_day, F.lit(HOLDOUT_DAYS - 1))).alias("offset")
+    calendar = days.groupBy("category").agg(F.min(offset).alias("first_day")).where(first_day < 0)
     series = (
-        days.groupBy("category")
-        .agg(F.map_from_entries(F.collect_list(F.struct(offset, "units"))).alias("sold"))
-        .where(F.array_min(F.map_keys("sold")) < 0)
-        .withColumn("offset", F.explode(F.sequence(F.lit(-LEVEL_DAYS), F.lit(HOLDOUT_DAYS - 1))))
-        .withColumns({"units": units, "rhythm": rhythm[F.pmod(offset, F.lit(7))]})
-        .where(offset >= F.array_min(F.map_keys("sold")))
+        calendar.select("category", every_day, F.lit(True).alias("is_forecast"))
+        .unionByName(days, allowMissingColumns=True)
+        .groupBy("category", "offset")
+        .agg(total("units").alias("units"), F.bool_or("is_forecast").alias("is_forecast"))
+        .where("is_forecast")
+        .withColumn("rhythm", rhythm[F.pmod(offset, F.lit(7))])
+        .withColumn("ratio", F.when(offset < 0, F.try_divide("units", "rhythm")))
     )
-    level = F.median(F.when(offset < 0, F.try_divide("units", "rhythm")))
     return (
-        series.withColumn("level", level.over(Window.partitionBy("category")))
+        _with_recent_median(series, "ratio", LEVEL_HALF_LIFE, per=F.col("category"))
         .where(offset >= 0)
         .select(
             "category",
             F.date_add(F.lit(cutoff), offset).alias("sale_date"),
             F.col("units").alias("actual_units"),
-            F.coalesce(F.col("level") * F.col("rhythm"), F.lit(0.0)).alias("forecast_units"),
+            F.coalesce(F.col("median") * F.col("rhythm"), F.lit(0.0)).alias("forecast_units"),
         )
     )
 
@@ -103,12 +107,21 @@ def price_elasticity(facts: DataFrame, min_facts: int = 20) -> DataFrame:
 
 def _weekly_rhythm(days: DataFrame) -> list[float]:
     """The shop's typical units on each of the seven weekdays, starting with that of the cutoff."""
-    typical = (
-        days.where(F.col("offset").between(-RHYTHM_DAYS, -1))
-        .groupBy("offset")
-        .agg(F.sum("units").alias("units"))
-        .groupBy(F.pmod("offset", F.lit(7)))
-        .agg(F.median("units"))
+    past = days.where(F.col("offset") < 0).groupBy("offset").agg(F.sum("units").alias("units"))
+    weekday = F.pmod("offset", F.lit(7))
+    typical = _with_recent_median(past, "units", RHYTHM_HALF_LIFE, per=weekday)
+    by_weekday = dict(typical.select(weekday, "median").distinct().collect())
+    return [float(by_weekday.get(number, 0)) for number in range(7)]
+
+
+def _with_recent_median(days: DataFrame, value: str, half_life: int, per: Column) -> DataFrame:
+    """Add each group's ``median`` of the non-null ``value``, weighting days by their ``offset``."""
+    group = Window.partitionBy(per)
+    offset = F.when(F.isnotnull(value), F.col("offset"))
+    weight = F.pow(2, (offset - F.max(offset).over(group)) / half_life)
+    past_half = F.sum("weight").over(group.orderBy(value)) >= F.sum("weight").over(group) / 2
+    return (
+        days.withColumn("weight", weight)
+        .withColumn("past_half", past_half)
+        .withColumn("median", F.min(F.when(F.col("past_half"), F.col(value))).over(group))
     )
-    by_weekday = dict(typical.collect())
-    return [by_weekday.get(weekday, 0.0) for weekday in range(7)]

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from cartledger.functions.clock import date_literal, sale_date
 from cartledger.functions.money import revenue
+from cartledger.functions.picking import first_by, nulls_last
 from cartledger.operators.batches import load_dates_of
+from cartledger.schemas import SALE_COLUMNS
 from cartledger.session import materialize
 
 
@@ -14,7 +16,8 @@ def outstanding_sales(facts: DataFrame) -> DataFrame:
 
     A sale is due in the first batch on or after its day. Older batches show by what factor their
     sales grew with each further batch, and a newer one is taken to grow by the factors that it
-    has yet to see. The factors count facts, which one mistyped price cannot sway.
+    has yet to see. The factors count sales, which one mistyped price cannot sway. Each counts
+    once, at its first delivery: neither a redelivery nor a corrected version is a late sale.
     """
     dates = F.array(*map(date_literal, load_dates_of(facts))).cast("array<date>")
 
@@ -22,7 +25,8 @@ def outstanding_sales(facts: DataFrame) -> DataFrame:
         return F.size(F.filter(dates, lambda load_date: load_date < F.col(day)))
 
     arrivals = (
-        facts.where(sale_date() <= F.col("load_date"))
+        _first_deliveries(facts)
+        .where(sale_date() <= F.col("load_date"))
         .groupBy("load_date", sale_date().alias("day"))
         .agg(F.count("*").alias("facts"), revenue().alias("revenue"))
         .withColumn("due", batch_number("day"))
@@ -46,6 +50,14 @@ def outstanding_sales(facts: DataFrame) -> DataFrame:
     )
 
 
+def _first_deliveries(facts: DataFrame) -> DataFrame:
+    """Each sale as it first came. One without an id is known by its values."""
+    identity = F.when(F.isnull("transaction_id"), F.struct(*SALE_COLUMNS))
+    known = ("load_date", "event_time", "quantity", "price")
+    first = first_by(F.struct(*known), list(map(nulls_last, known))).alias("first")
+    return facts.groupBy("transaction_id", identity).agg(first).select("first.*")
+
+
 def _shares_to_come(arrivals: DataFrame) -> DataFrame:
     """Per ``age`` in batches: the facts that will still arrive, for each one that has."""
     every_delay = F.explode(F.sequence(F.lit(0), "age")).alias("delay")

@@ -32,10 +32,13 @@ class Behaviour(NamedTuple):
     stay: float = 10.0
 
 
-def customer_lifetime_value(facts: DataFrame, today: date, horizon_days: int = 3650) -> DataFrame:
+def customer_lifetime_value(
+    facts: DataFrame, today: date, horizon_days: float = math.inf
+) -> DataFrame:
     """Each paying customer's history before ``today``, and their expected spend from then on.
 
-    ``remaining_spend`` is ``expected_visits`` within ``horizon_days`` times ``spend_per_visit``.
+    ``remaining_spend`` is ``expected_visits`` times ``spend_per_visit``. Everyone leaves in the
+    end, so it is finite; ``horizon_days`` asks for the spend within so many days instead.
     """
     customers = (
         facts.where(is_purchase() & (F.col("price") > 0) & (sale_date() < F.lit(today)))

@@ -1,88 +1,107 @@
 """Product recommendations from rules of the form "who discovers A also discovers B"."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.operators.curation import is_purchase
-from cartledger.operators.joins import lookup
+from cartledger.operators.joins import lookup, unsized
 from cartledger.operators.ranking import ranked_top_k, with_running_total
 from cartledger.session import materialize
 
-# Products count as found together if a customer's first purchases of them are this close in order.
-CONTEXT = 5
-# A rule needs this confidence, which leaves a product fewer than a hundred of them.
-MIN_CONFIDENCE = 0.01
 # Sightings assumed on top of the real ones, so that thin evidence gives low confidence.
 PRIOR_SIGHTINGS = 50
-# A longer history is dealt into strands of about this many products, which are handled apart.
-STRAND_LENGTH = 1000
+# Long lists are worked through in chunks of this many rows. It never changes a result.
+CHUNK_ROWS = 10_000
 
 
-def recommend_products(history: DataFrame, k: int = 10) -> DataFrame:
+def recommend_products(
+    history: DataFrame, k: int = 10, context: int = 5, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """For each customer in ``history``, the ``k`` best of its products that they have not bought.
 
-    A product's ``score`` adds up the confidences of the rules that lead to it from the customer's
-    own products, plus a share for its popularity that is smaller than any rule.
+    The model has one parameter: two products count as discovered together if a customer's first
+    purchases of them are at most ``context`` places apart. A product's ``score`` is the confidence
+    of the best rule that leads to it from one of the customer's own. Without any such rule it is
+    the product's share of all purchases minus 1, so best sellers fill up the list.
     """
     owned = (
         history.where(is_purchase() & F.col("product_id").isNotNull())
         .groupBy("customer_id", "product_id")
         .agg(F.min("event_time").alias("first_bought"))
     )
-    owned = materialize(owned, "owned-products")
-    customers = (
-        owned.groupBy("customer_id")
-        .agg(F.count("*").alias("products"))
-        .withColumn("strands", F.ceil(F.col("products") / STRAND_LENGTH))
-    )
-    suggested = lookup(owned, _rules(owned, customers), "product_id").select(
-        "customer_id", F.col("companion").alias("product_id"), F.col("confidence").alias("score")
-    )
-    excluded = owned.select("customer_id", "product_id", F.lit(float("-inf")).alias("score"))
+    shuffled = F.xxhash64("customer_id", "product_id")
+    owned = _numbered(owned, ["customer_id", "first_bought", shuffled, "product_id"])
+    rules = _rules(owned, context, chunk_rows).union(_best_sellers(owned))
+    rules = _numbered(rules, ["premise", F.desc("score"), "product_id"])
+
+    suggested = lookup(unsized(_rules_to_try(owned, rules, k, chunk_rows)), rules, "place")
     scores = (
-        suggested.unionByName(_popular(owned, customers, k))
-        .unionByName(excluded)
+        suggested.select("customer_id", "product_id", "score")
+        .unionByName(owned.select("customer_id", "product_id"), allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("score").alias("score"))
-        .where(F.col("score") > 0)
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .where(~F.col("is_owned"))
     )
     best = ranked_top_k(scores, [F.desc("score"), "product_id"], k, per=["customer_id"])
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def _rules(owned: DataFrame, customers: DataFrame) -> DataFrame:
-    strand = F.pmod(F.xxhash64("product_id"), "strands")
-    in_order = Window.partitionBy("customer_id", strand).orderBy(
-        "first_bought", F.xxhash64("customer_id", "product_id")
-    )
-    steps = [step for step in range(-CONTEXT, CONTEXT + 1) if step]
+def _numbered(rows: DataFrame, order: list[Column | str]) -> DataFrame:
+    placed = with_running_total(rows, order, F.lit(1)).select(*rows.columns, "place")
+    return materialize(placed, "numbered")
+
+
+def _premise(product: Column | None) -> Column:
+    """What a rule starts from: a product, or for the best sellers nothing."""
+    return F.array(F.lit(product).cast("string")).alias("premise")
+
+
+def _rules(owned: DataFrame, context: int, chunk_rows: int) -> DataFrame:
+    """Each chunk of the numbered histories is also shown the ``context`` rows that follow it."""
+    own_chunk = F.expr(f"place div {chunk_rows}")
+    chunks = F.sequence(F.expr(f"greatest(place - {context}, 0) div {chunk_rows}"), own_chunk)
+    in_order = Window.partitionBy("customer_id", "chunk").orderBy("place")
+    following = F.array(*(F.lead("product_id", n).over(in_order) for n in range(1, context + 1)))
+    both_ways = F.array(F.array("product_id", "later"), F.array("later", "product_id"))
     sightings = (
-        lookup(owned, customers, "customer_id")
-        .withColumn("context", F.array(*(F.lead("product_id", n).over(in_order) for n in steps)))
-        .select("product_id", F.explode("context").alias("companion"))
-        .where(F.col("companion").isNotNull())
-        .groupBy("product_id", "companion")
+        owned.withColumn("chunk", F.explode(chunks))
+        .withColumn("following", following)
+        .where(F.col("chunk") == own_chunk)
+        .select("product_id", F.explode(F.array_compact("following")).alias("later"))
+        .select(F.explode(both_ways).alias("pair"))
+        .groupBy(F.col("pair")[0].alias("found"), F.col("pair")[1].alias("product_id"))
         .count()
     )
-    totals = sightings.groupBy("product_id").agg(F.sum("count").alias("total"))
-    return (
-        lookup(sightings, totals, "product_id")
-        .withColumn("confidence", F.col("count") / (F.col("total") + PRIOR_SIGHTINGS))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-    )
+    totals = sightings.groupBy("found").agg(F.sum("count").alias("total"))
+    confidence = (F.col("count") / (F.col("total") + PRIOR_SIGHTINGS)).alias("score")
+    rules = lookup(unsized(sightings), totals, "found")
+    return rules.select(_premise(F.col("found")), "product_id", confidence)
+
+
+def _best_sellers(owned: DataFrame) -> DataFrame:
+    share = F.col("count") / (owned.count() + 1)
+    return owned.groupBy("product_id").count().select(_premise(None), "product_id", share - 1)
 
 
-def _popular(owned: DataFrame, customers: DataFrame, k: int) -> DataFrame:
-    """Offer a customer with n products the n + k most popular, of which at least k must be new."""
-    buyers = owned.groupBy("product_id").count()
-    ranking = with_running_total(buyers, [F.desc("count"), "product_id"], "count")
-    places = F.sequence("strand", F.col("products") + k, "strands")
-    offers = (
-        customers.withColumn("strand", F.explode(F.sequence(F.lit(1), "strands")))
-        .repartition("customer_id", "strand")
-        .select("customer_id", F.explode(places).alias("place"))
+def _rules_to_try(owned: DataFrame, rules: DataFrame, k: int, chunk_rows: int) -> DataFrame:
+    """The ``place`` of each rule that can bear on the list of a ``customer_id``.
+
+    A customer with n products owns at most n of a premise's best n + k, so the others already
+    outrank whatever follows them. Leaving those out therefore changes no list.
+    """
+    customers = owned.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
+    premises = lookup(owned, customers, "customer_id").select(
+        "customer_id", "depth", _premise(F.col("product_id"))
     )
-    share = F.col("count") / F.col("grand_total")
-    return lookup(offers, ranking, "place").select(
-        "customer_id", "product_id", (share * MIN_CONFIDENCE).alias("score")
+    premises = premises.union(customers.select("*", _premise(None)))
+    spans = rules.groupBy("premise").agg(F.min("place").alias("first"), F.count("*").alias("rules"))
+    first, last = F.col("first"), F.col("last")
+    return (
+        lookup(premises, spans, "premise")
+        .withColumn("last", first + F.least("depth", "rules") - 1)
+        .select("customer_id", "last", F.explode(F.sequence(first, last, F.lit(chunk_rows))))
+        .toDF("customer_id", "last", "first")
+        .repartition("customer_id", "first")
+        .withColumn("place", F.explode(F.sequence(first, F.least(last, first + chunk_rows - 1))))
+        .select("customer_id", "place")
     )

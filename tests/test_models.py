@@ -9,12 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartledger.models import queries, recommendations
+from cartledger.functions.clock import sale_date
+from cartledger.functions.money import revenue
+from cartledger.models import queries
 from cartledger.models.anomalies import unusual_transaction_scores
 from cartledger.models.categories import predict_categories
 from cartledger.models.demand import forecast_category_demand, report_error
+from cartledger.models.holdout import holdout_cutoff
 from cartledger.models.late_sales import outstanding_sales
 from cartledger.models.lifetime_value import customer_lifetime_value
+from cartledger.models.recommendations import PRIOR_SIGHTINGS, recommend_products
 from cartledger.models.repeat_purchase import predict_repeat_purchases, report_quality
 from cartledger.models.segments import customer_segments
 from cartledger.sources.dataset import facts
@@ -153,17 +157,38 @@ def test_recommendations_beat_the_best_sellers(spark, sample_dir):
     assert hits["model"] > hits["best sellers"]
 
 
-def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark, monkeypatch):
-    monkeypatch.setattr(recommendations, "STRAND_LENGTH", 7)
+def test_a_customer_who_owns_nearly_everything_gets_the_rest(spark):
     rows = [sale(customer="collector", product=f"P{n:02}") for n in range(30)]
     rows += [sale(customer="other", product=product) for product in ("X", "Y")]
 
-    advice = recommendations.recommend_products(sales_frame(spark, *rows)).collect()
+    advice = recommend_products(sales_frame(spark, *rows), chunk_rows=7).collect()
 
     assert sorted(row.product_id for row in advice if row.customer_id == "collector") == ["X", "Y"]
     assert sum(row.customer_id == "other" for row in advice) == 10
 
 
+@pytest.mark.parametrize("chunk_rows", [2, 7, 10**9])
+def test_recommendations_use_every_rule_whatever_the_chunk_size(spark, chunk_rows):
+    rng, products = random.Random(9), [f"P{n:02}" for n in range(70)]
+    histories = {f"C{n}": rng.sample(products, 60 if n == 0 else n % 9 + 1) for n in range(50)}
+    seen = defaultdict(Counter)
+    for history in histories.values():
+        for at, product in enumerate(history):
+            seen[product].update(history[max(at - 5, 0) : at] + history[at + 1 : at + 6])
+    buyers, expected = Counter(p for history in histories.values() for p in history), []
+    for customer, history in histories.items():
+        scores = {product: n / (buyers.total() + 1) - 1 for product, n in buyers.items()}
+        for product, n, total in ((*s, seen[p].total()) for p in history for s in seen[p].items()):
+            scores[product] = max(scores[product], n / (total + PRIOR_SIGHTINGS))
+        best = sorted(scores.keys() - history, key=lambda product: (-scores[product], product))
+        expected += [(customer, at, p, scores[p]) for at, p in enumerate(best[:4], start=1)]
+    rows = [sale("T", c, p, at=day(n)) for c, held in histories.items() for n, p in enumerate(held)]
+
+    advice = recommend_products(sales_frame(spark, *rows), k=4, chunk_rows=chunk_rows)
+
+    assert_same_rows(advice, expected)
+
+
 def test_most_known_categories_are_predicted_right(spark, sample_dir):
     rows = queries.predict_missing_categories(spark, sample_dir).collect()
 
@@ -214,14 +239,25 @@ def test_the_forecast_learns_the_weekly_rhythm_from_the_past_alone(spark):
     assert [row.forecast_units for row in forecast] == [10, 10, 30, 10, 10, 10, 10] * 4
 
 
-def test_a_steady_pattern_of_delays_is_carried_forward(spark):
+def test_the_forecast_draws_on_history_however_old(spark):
+    # Only in the oldest weeks was the shop open on the third weekday.
+    rows = [sale(quantity=10, at=day(n)) for n in range(-399, 0) if n % 7 != 2 or n < -300]
+    forecast = forecast_category_demand(sales_frame(spark, *rows), catalog_frame(spark), DAY_1)
+    assert {row.forecast_units for row in forecast.collect()} == {10}
+
+
+@pytest.mark.parametrize("sent_again", [False, True])
+def test_a_steady_pattern_of_delays_is_carried_forward(spark, sent_again):
     # Of every 13 sales, 10 arrive on time, 2 in the next batch and 1 in the third after.
     rows = [
-        sale(f"T{n}", at=day(due), day=day(due + delay).date())
+        sale(f"T{due}-{n}" if n else None, at=day(due), day=day(due + delay).date())
         for due in range(5)
         for n, delay in enumerate([0] * 10 + [1, 1, 3])
         if due + delay < 5
     ]
+    if sent_again:
+        corrected = sale("T3-1", quantity=2, at=day(3), day=day(4).date())
+        rows += [corrected, *((*row[:-1], day(4).date()) for row in rows[:20])]
     expected = [(13, 0.0), (13, 0.0), (12, 1.0), (12, 1.0), (10, 3.0)]
 
     outstanding = outstanding_sales(sales_frame(spark, *rows))
@@ -233,11 +269,15 @@ def test_a_steady_pattern_of_delays_is_carried_forward(spark):
 
 
 def test_outstanding_sales_foretell_what_later_batches_bring(spark, sample_dir):
-    everything, then = facts(spark, sample_dir), date(2025, 5, 5)
-    known = F.col("load_date") <= then
-    came_later = everything.where(~known & (F.col("event_time").cast("date") <= then)).count()
+    then = date(2025, 5, 5)
+    values = "(customer_id, product_id, quantity, price, event_time)::TEXT"
+    statement = f"""SELECT count(*) FROM (
+        SELECT 1 FROM raw_transactions GROUP BY coalesce(transaction_id, {values})
+        HAVING min(load_date) > '{then}' AND min(event_time)::DATE <= '{then}')"""
+    [(came_later,)] = run_sql(sample_dir, statement)
 
-    expected = outstanding_sales(everything.where(known)).agg(F.sum("outstanding_facts")).first()
+    known = facts(spark, sample_dir).where(F.col("load_date") <= then)
+    expected = outstanding_sales(known).agg(F.sum("outstanding_facts")).first()
 
     assert expected[0] == pytest.approx(came_later, rel=0.25)
 
@@ -256,6 +296,21 @@ def test_lifetime_value_predicts_the_next_four_weeks(spark, sample_dir):
     assert area_under_roc(expected, [n > 0 for n in actual]) >= 0.7
 
 
+def test_lifetime_value_predicts_the_spend_of_the_next_four_weeks(spark, sample_dir):
+    # A few hundredfold typos would outweigh everything else, on either side of the cutoff.
+    sales = facts(spark, sample_dir).where("quantity * price BETWEEN 0.01 AND 2000 AND price > 0")
+    cutoff = holdout_cutoff(sales)
+    later = sales.where(F.datediff(sale_date(), F.lit(cutoff)).between(0, 27))
+    spent = Counter(dict(later.groupBy("customer_id").agg(revenue().cast("double")).collect()))
+
+    soon, ever = (customer_lifetime_value(sales, cutoff, *days).collect() for days in ([28], []))
+
+    expected, actual = zip(*((row.remaining_spend, spent[row.customer_id]) for row in soon))
+    assert sum(expected) == pytest.approx(sum(actual), rel=0.2)
+    assert np.abs(np.subtract(expected, actual)).sum() < np.abs(actual - np.mean(actual)).sum()
+    assert sum(expected) < sum(row.remaining_spend for row in ever) < math.inf
+
+
 def test_a_regular_who_fell_silent_is_worth_less_than_one_who_did_not(spark):
     rows = [sale(customer=f"loyal{c}", at=day(n)) for c in range(9) for n in range(-200, 0, 5)]
     rows += [sale(customer=f"gone{c}", at=day(n)) for c in range(9) for n in range(-200, -150, 5)]
