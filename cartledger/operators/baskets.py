@@ -1,13 +1,12 @@
-"""Exact counts of the products, pairs and larger sets that shopping baskets hold."""
+"""Shopping baskets of any size."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.operators.curation import is_purchase
-from cartledger.operators.joins import lookup, salted_join, unsized
+from cartledger.operators.joins import lookup
 from cartledger.session import materialize
 
 # Baskets of up to this many lines are held as arrays. It selects a method, never a result.
@@ -45,58 +44,7 @@ class Baskets:
 
     def small_pair_counts(self) -> DataFrame:
         """The number of small ``baskets`` that hold each ``product_a`` < ``product_b``."""
-        return _pairs_in_small(self.small).groupBy(*PAIR).agg(F.count("*").alias("baskets"))
-
-    def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """The pairs that at least ``min_baskets`` baskets of any size hold, with that number."""
-        pairs = self.small_pair_counts()
-        if self.large is not None:
-            pairs = materialize(pairs, "small-pairs")
-            more = _pairs_in_large(self.large, pairs, min_baskets).select(*PAIR, F.lit(1))
-            pairs = pairs.union(more).groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
-        return pairs.where(F.col("baskets") >= min_baskets)
-
-    def frequent_sets(self, min_baskets: int) -> DataFrame:
-        """Every set of two or more ``members`` that at least ``min_baskets`` baskets hold.
-
-        Sets grow by one product per pass. A row of the search is a frequent set, the products
-        that could still join it in some baskets, and the number of baskets that look like that.
-        """
-        pairs = materialize(self.frequent_pairs(min_baskets), "frequent-pairs")
-        found = [pairs.select(F.array(*PAIR).alias("members"), "baskets")]
-        search = _grow(self._anchored(pairs, min_baskets))
-        while True:
-            grown = _grow(search).groupBy("members", "rest").agg(F.sum("alike").alias("alike"))
-            counts = grown.groupBy("members").agg(F.sum("alike").alias("baskets"))
-            frequent = counts.where(F.col("baskets") >= min_baskets)
-            search = materialize(lookup(unsized(grown), frequent, "members"), "frequent-sets")
-            found.append(search.select("members", "baskets").distinct())
-            if search.where(F.size("rest") > 0).isEmpty():
-                return reduce(DataFrame.union, found)
-
-    def _anchored(self, pairs: DataFrame, min_baskets: int) -> DataFrame:
-        """Start the search from single products, each with its frequent partners in a basket.
-
-        A pair is filed under the member with fewer partners. No product then has more than about
-        the square root of the number of pairs filed under it, however large its baskets are.
-        """
-        partners = pairs.select(F.explode(F.array(*PAIR)).alias("product_id"))
-        counted = with_pair_values(pairs, partners.groupBy("product_id").count(), "count")
-        a_leads = F.col("count_a") <= F.col("count_b")
-        ordered = F.when(a_leads, F.array(*PAIR)).otherwise(F.array(*reversed(PAIR)))
-        filed = counted.select(*PAIR, ordered[0].alias("anchor"), ordered[1].alias("partner"))
-
-        held = _pairs_in_small(self.small.where(F.size("products") > 2))
-        if self.large is not None:
-            held = held.unionByName(_pairs_in_large(self.large, pairs, min_baskets))
-        return (
-            lookup(unsized(held), filed, PAIR)
-            .groupBy("basket", "anchor")
-            .agg(F.sort_array(F.collect_list("partner")).alias("rest"))
-            .where(F.size("rest") > 1)
-            .groupBy(F.array("anchor").alias("members"), "rest")
-            .agg(F.count("*").alias("alike"))
-        )
+        return pairs_within(self.small).groupBy(*PAIR).agg(F.count("*").alias("baskets"))
 
 
 def build_baskets(transactions: DataFrame, small_lines: int = SMALL_BASKET_LINES) -> Baskets:
@@ -126,42 +74,8 @@ def with_pair_values(pairs: DataFrame, products: DataFrame, column: str) -> Data
     return pairs
 
 
-def _pairs_in_small(small: DataFrame) -> DataFrame:
+def pairs_within(rows: DataFrame) -> DataFrame:
+    """In place of each sorted array of ``products``, a row per ``product_a`` < ``product_b``."""
     later = F.slice("products", F.col("position") + 2, F.size("products"))
-    firsts = small.select("*", F.posexplode("products").alias("position", "product_a"))
-    return firsts.select("basket", "product_a", F.explode(later).alias("product_b"))
-
-
-def _pairs_in_large(large: DataFrame, known_pairs: DataFrame, min_baskets: int) -> DataFrame:
-    """The pairs in large baskets that can be frequent, found without pairing up whole baskets.
-
-    A pair that is not among ``known_pairs`` has to reach ``min_baskets`` on large baskets alone,
-    so only products in that many of them are joined to one another. For any other known pair it
-    is enough to look into the few large baskets of its rarer member.
-    """
-    spread = large.groupBy("product_id").count()
-    regulars = lookup(large, spread.where(F.col("count") >= min_baskets), "product_id", "semi")
-    among_regulars = salted_join(
-        regulars.withColumnRenamed("product_id", "product_a"),
-        regulars.withColumnRenamed("product_id", "product_b"),
-        "basket",
-    ).where(F.col("product_a") < F.col("product_b"))
-
-    a_is_rarer = F.col("count_a") <= F.col("count_b")
-    ordered = F.when(a_is_rarer, F.array(*PAIR)).otherwise(F.array(*reversed(PAIR)))
-    looked_up = (
-        with_pair_values(known_pairs, spread, "count")
-        .where(F.least("count_a", "count_b") < min_baskets)
-        .select(*PAIR, ordered[0].alias("rarer"), ordered[1].alias("product_id"))
-        .join(large.withColumnRenamed("product_id", "rarer"), "rarer")
-        .join(large, ["basket", "product_id"], "semi")
-    )
-    return among_regulars.unionByName(looked_up.select("basket", *PAIR))
-
-
-def _grow(search: DataFrame) -> DataFrame:
-    return search.select("*", F.posexplode("rest").alias("position", "newcomer")).select(
-        F.array_append("members", F.col("newcomer")).alias("members"),
-        F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
-        "alike",
-    )
+    firsts = rows.select("*", F.posexplode("products").alias("position", "product_a"))
+    return firsts.select("*", F.explode(later).alias("product_b")).drop("products", "position")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartledger.operators.joins import lookup, salted_join
-from cartledger.session import cached, materialize, shuffle_partitions
+from cartledger.session import LatestPass, cached, materialize, shuffle_partitions
 
 # The edges of a node with more neighbours than this are spread over several tasks.
 EDGES_PER_SALT = 4096
@@ -121,9 +121,9 @@ def _solve(graph: Graph, nodes: DataFrame, damping: float, tolerance: float) ->
     """The ``solution`` for a right-hand side of 1, where the largest residual bounds the error."""
     start = {"solution": 0.0, "residual": 1.0, "direction": 0.0, "direction_image": 0.0}
     state = nodes.withColumns({name: F.lit(value) for name, value in start.items()})
-    previous_energy, step = float("inf"), 1.0
+    previous_energy, step, passes = float("inf"), 1.0, LatestPass("pagerank")
     while True:
-        state, progress = _multiply(graph, state, damping)
+        state, progress = _multiply(graph, state, damping, passes)
         if progress["worst_residual"] <= tolerance:
             return state
         energy = progress["energy"]
@@ -134,7 +134,9 @@ def _solve(graph: Graph, nodes: DataFrame, damping: float, tolerance: float) ->
         state, previous_energy = _advance(state, momentum, step), energy
 
 
-def _multiply(graph: Graph, state: DataFrame, damping: float) -> tuple[DataFrame, dict[str, float]]:
+def _multiply(
+    graph: Graph, state: DataFrame, damping: float, passes: LatestPass
+) -> tuple[DataFrame, dict[str, float]]:
     """Apply the matrix to the scaled residual, measuring the sums that set the next step."""
     residual, scaled = F.col("residual"), F.expr("residual / strength")
     arrivals = state.unionByName(
@@ -155,7 +157,7 @@ def _multiply(graph: Graph, state: DataFrame, damping: float) -> tuple[DataFrame
             F.max(F.abs(residual)).alias("worst_residual"),
         )
     )
-    return materialize(multiplied.drop("inflow"), "pagerank"), progress.get
+    return passes.store(multiplied.drop("inflow")), progress.get
 
 
 def _inflows(graph: Graph, values: DataFrame) -> DataFrame:

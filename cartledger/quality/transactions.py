@@ -98,4 +98,4 @@ def _where_varied(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     """The distinct rows of each group of ``keys`` whose fingerprints of ``columns`` differ."""
     grouped, values = rows.withColumn("group", fingerprint(keys)), fingerprint(columns)
     spread = grouped.groupBy("group").agg((F.min(values) < F.max(values)).alias("varies"))
-    return lookup(grouped.distinct(), spread.where("varies"), "group", "semi").drop("group")
+    return lookup(grouped, spread.where("varies"), "group", "semi").drop("group").distinct()

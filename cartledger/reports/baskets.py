@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.operators.baskets import PAIR, Baskets, with_pair_values
+from cartledger.operators.baskets import PAIR, Baskets
 from cartledger.operators.centrality import Graph, neighbour_counts, pagerank
 from cartledger.operators.components import connected_components
+from cartledger.operators.frequent import FrequentProducts
 from cartledger.operators.joins import lookup
 from cartledger.session import materialize
 
 
 def products_bought_together(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """Pairs that share at least ``min_baskets`` baskets, with confidence both ways and lift."""
-    products = baskets.product_counts()
-    pairs = with_pair_values(baskets.frequent_pairs(min_baskets), products, "baskets")
+    pairs = FrequentProducts(baskets, min_baskets).pairs()
     shared, with_a, with_b = F.col("baskets"), F.col("baskets_a"), F.col("baskets_b")
     return pairs.select(
         *PAIR,
@@ -26,7 +26,8 @@ def products_bought_together(baskets: Baskets, min_baskets: int = 3) -> DataFram
 
 def frequent_product_sets(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     """Candidates for bundles: all sets of two or more products in ``min_baskets`` baskets."""
-    return baskets.frequent_sets(min_baskets).select(
+    sets = FrequentProducts(baskets, min_baskets).sets()
+    return sets.select(
         F.sort_array("members").alias("product_ids"), F.size("members").alias("set_size"), "baskets"
     )
 
@@ -40,9 +41,7 @@ def product_affinity_groups(
     of each. A group goes by its least product id; a product without links is a group of one.
     """
     products = baskets.product_counts()
-    pairs = with_pair_values(baskets.frequent_pairs(min_baskets), products, "baskets")
-    commoner = F.greatest("baskets_a", "baskets_b")
-    links = pairs.where(F.col("baskets") * 100 >= commoner * min_percent)
+    links = FrequentProducts(baskets, min_baskets, min_percent).pairs()
     members = connected_components(links.select(*PAIR).toDF("one", "other"))
     members = materialize(members.withColumnRenamed("node", "product_id"), "linked-products")
     groups = members.groupBy("component").agg(

@@ -10,6 +10,7 @@ from cartledger.operators.catalog import listed_products
 from cartledger.operators.curation import is_purchase
 from cartledger.operators.joins import latest_at_or_before, lookup
 from cartledger.operators.ranking import with_running_total
+from cartledger.session import materialize
 
 # The percentage of revenue at which each stocking class ends.
 CLASS_A_PERCENT = 80
@@ -128,7 +129,7 @@ def match_returns(facts: DataFrame) -> DataFrame:
     Among purchases at the same moment the dearest wins, then the least transaction id.
     """
     buyer = ["customer_id", "product_id"]
-    returns = facts.where(F.col("quantity") < 0)
+    returns = materialize(facts.where(F.col("quantity") < 0), "returns")
     traceable = returns.dropna(subset=[*buyer, "event_time"])
     sale = F.struct(
         F.col("transaction_id").alias("sale_id"),
@@ -142,6 +143,7 @@ def match_returns(facts: DataFrame) -> DataFrame:
         .groupBy(*buyer, "event_time")
         .agg(first_by(sale, preference).alias("sale"))
     )
+    sales = materialize(sales, "returned-sales")
     matches = latest_at_or_before(traceable, sales, buyer, "event_time", "sale")
     matched = lookup(returns, matches, [*buyer, "event_time"], "left")
     return matched.select(*facts.columns, "sale.*")

@@ -25,7 +25,7 @@ def publish_customer_sketches(
     load_dates: Collection[date],
 ) -> None:
     """Store a sketch of each category's customers for the given batches."""
-    visits = transactions.select("load_date", "product_id", "customer_id").distinct()
+    visits = transactions.select("load_date", "product_id", "customer_id")
     known = visits.where(F.col("customer_id").isNotNull())
     # Ids are hashed first because a sketch passes over empty text, which is an id like any other.
     sketch = F.theta_sketch_agg(F.xxhash64("customer_id"), LOG2_ENTRIES)

@@ -20,23 +20,40 @@ from cartledger.sources.warehouse import Warehouse
 # id in ten thousand is taken for a seen one.
 WORDS = ("word_0", "word_1", "word_2", "word_3", "word_4")
 IDS_PER_BLOCK = 14
+# A new filter has room for this many times the ids so far, so history is read ever more rarely.
+HEADROOM = 2
 
-FILTER_BLOCK = struct_of(**dict.fromkeys(["block", "blocks", *WORDS], "long"), load_date="date")
+FILTER_BLOCK = struct_of(
+    **dict.fromkeys(["block", "blocks", "ids", *WORDS], "long"), load_date="date"
+)
 
 
 def store_seen_ids(warehouse: Warehouse, history: DataFrame, load_date: date) -> None:
     """Store the filter of the transaction ids in ``history``, for the batch ``load_date``.
 
-    It has one row per block that is in use.
+    It has one row per block that is in use. While the filter of an earlier batch has room, only
+    the history from that batch on is read and added to it.
     """
-    blocks = F.lit(history.count() // IDS_PER_BLOCK + 1)
+    table = _filter_table(warehouse)
+    since = [day for day in table.load_dates() if day < load_date][-1:]
+    base, has_room = table.read_batches(since), False
+    if earlier := base.first():
+        added = history.where(F.col("load_date") >= earlier.load_date)
+        ids, blocks = earlier.ids + added.count(), earlier.blocks
+        has_room = ids <= blocks * IDS_PER_BLOCK
+    if not has_room:
+        base, added, ids = base.limit(0), history, history.count()
+        blocks = HEADROOM * ids // IDS_PER_BLOCK + 1
+
+    masks = added.dropna(subset="transaction_id").select(_block(F.lit(blocks)), *_bits().values())
     summary = (
-        history.where(F.col("transaction_id").isNotNull())
-        .groupBy(_block(blocks).alias("block"))
-        .agg(*(F.bit_or(bits).alias(word) for word, bits in _bits().items()))
-        .withColumn("blocks", blocks)
+        base.select("block", *WORDS)
+        .union(masks)
+        .groupBy("block")
+        .agg(*(F.bit_or(word).alias(word) for word in WORDS))
+        .withColumns({"blocks": F.lit(blocks), "ids": F.lit(ids)})
     )
-    _filter_table(warehouse).publish(stamp_load_date(summary, load_date), [load_date])
+    table.publish(stamp_load_date(summary, load_date), [load_date])
 
 
 def screen_ids(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from cartledger.operators import centrality
 from cartledger.operators.baskets import Baskets, build_baskets
+from cartledger.operators.frequent import FrequentProducts
 from cartledger.reports import baskets as reports
 from cartledger.reports import queries
 from tests.support import assert_same_rows, run_sql, sale, sales_frame
@@ -21,7 +22,8 @@ def made_up_contents() -> list[list[str]]:
     everyday = [rng.choices(products, favour, k=rng.randint(1, 5)) for _ in range(120)]
     bulk = [rng.sample(products, 14) for _ in range(5)]
     bundles = [products[-5:], products[-6:], products[-15:]]
-    return [sorted(set(basket)) for basket in [*everyday, *bulk, *bundles, ["alone"], ["x", "y"]]]
+    everything = [*everyday, *bulk, *bundles, bundles[-1], ["alone"], ["x", "y"]]
+    return [sorted(set(basket)) for basket in everything]
 
 
 CONTENTS = made_up_contents()
@@ -75,6 +77,17 @@ def test_pairs_with_confidence_and_lift(baskets):
     assert_same_rows(reports.products_bought_together(baskets), expected)
 
 
+def test_pairs_that_make_up_a_share_of_both_members(baskets):
+    holding = Counter(product for basket in CONTENTS for product in basket)
+    expected = [
+        (*members, n)
+        for members, size, n in frequent_sets(CONTENTS, 2)
+        if size == 2 and n * 100 >= 30 * max(map(holding.get, members))
+    ]
+    pairs = FrequentProducts(baskets, min_baskets=2, min_percent=30).pairs()
+    assert_same_rows(pairs.select("product_a", "product_b", "baskets"), expected)
+
+
 def test_frequent_sets_of_every_size(baskets):
     expected = frequent_sets(CONTENTS, 3)
     assert max(size for _, size, _ in expected) >= 4

@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartledger.sketches import customers, queries, redeliveries, summaries
@@ -11,8 +12,10 @@ from cartledger.sources.dataset import facts
 from tests.support import (
     DAY_1,
     DAY_2,
+    DAY_3,
     assert_same_rows,
     catalog_frame,
+    failing,
     listing,
     run_sql,
     sale,
@@ -127,6 +130,20 @@ def test_few_new_ids_are_taken_for_redeliveries(spark, warehouse):
     assert 10_000 <= flagged <= 10_090
 
 
+@pytest.mark.parametrize(("added", "reads_all"), [(500, False), (5000, True)])
+def test_a_filter_grows_from_the_one_before_while_it_has_room(spark, warehouse, added, reads_all):
+    old = many(spark, sale(), "transaction_id", 1, 1000)
+    recent = many(spark, sale(day=DAY_2), "transaction_id", 1001, 1000 + added)
+    redeliveries.store_seen_ids(warehouse, old, DAY_2)
+
+    history = recent.union(old if reads_all else failing(old, "transaction_id", "1"))
+    redeliveries.store_seen_ids(warehouse, history, DAY_3)
+
+    batch = many(spark, sale(day=DAY_3), "transaction_id", 1, 10_000)
+    flagged = redeliveries.screen_ids(warehouse, batch).where("maybe_seen").count()
+    assert 1000 + added <= flagged <= 1010 + added
+
+
 def test_a_sample_has_200_different_facts_of_each_batch(spark, data_dir):
     population = run_sql(data_dir, "SELECT DISTINCT * FROM raw_transactions")
 

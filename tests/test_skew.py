@@ -1,5 +1,7 @@
 """What happens when one key holds a third of the rows and no table is small enough to broadcast."""
 
+import time
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from cartledger.operators.joins import lookup, salted_join
 from cartledger.operators.ranking import ranked_top_k
 from cartledger.reports.queries import products_bought_together
 from cartledger.schemas import struct_of
+from cartledger.sources.warehouse import Warehouse
+from cartledger.streaming.bursts import PurchaseBursts
 from tests.support import final_plan, frame, sale, write_data_folder
 
 ROWS = 90_000
@@ -65,6 +69,35 @@ def test_a_merge_shuffles_no_stored_row(warehouse, rows):
     assert "Exchange" not in plan.split("FileScan parquet")[0]
 
 
+def test_rows_that_share_part_of_a_key_are_never_compared_pair_by_pair(warehouse, rows):
+    table = warehouse.keyed_table("values", rows.schema, key=["key", "v"], match_on=["key"])
+    with pytest.raises(ValueError, match="pair by pair"):
+        table.insert_missing(rows)
+
+
+def test_the_checkouts_of_one_customer_cost_no_more_than_those_of_many(spark):
+    def seconds_for(customer: str) -> float:
+        bursts = PurchaseBursts(Warehouse.scratch(spark))
+        time_of_day = "TIMESTAMP_NTZ '2024-07-01' + INTERVAL 1 SECOND * id AS event_time"
+        stored, arriving = (
+            spark.range(first, 80_000, 2).selectExpr(f"{customer} AS customer_id", time_of_day)
+            for first in (0, 1)
+        )
+        bursts.update(stored, "first")
+        started = time.perf_counter()
+        bursts.update(arriving, "second")
+        return time.perf_counter() - started
+
+    many_customers, one_customer = seconds_for("string(id)"), seconds_for("'guest'")
+    assert one_customer < 3 * many_customers
+
+
+def test_equal_large_baskets_are_paired_up_once(spark, tmp_path):
+    rows = [sale(customer=f"C{n}", product=f"P{p}") for n in range(1000) for p in range(200)]
+    pairs = products_bought_together(spark, write_data_folder(tmp_path, raw_transactions=rows))
+    assert pairs.groupBy("baskets").count().collect() == [(1000, 200 * 199 // 2)]
+
+
 def test_one_enormous_basket_is_not_paired_up(spark, tmp_path):
     enormous = [sale(product=f"P{number}") for number in range(100_000)]
     everyday = [sale(customer=name, product=product) for name in "xy" for product in ("P1", "P7")]
