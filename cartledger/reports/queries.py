@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartledger.operators.baskets import Baskets, build_baskets
 from cartledger.operators.curation import distinct_listings
-from cartledger.reports import baskets, customers, headline, inventory, products, revenue
-from cartledger.sources.dataset import facts, raw_catalog, raw_transactions
+from cartledger.reports import baskets, customers, headline, inventory, products, revenue, stock
+from cartledger.sources.dataset import (
+    facts,
+    purchase_orders,
+    raw_catalog,
+    raw_transactions,
+    stock_levels,
+)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +66,18 @@ def suspected_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.suspected_stockouts(facts(spark, data_dir))
 
 
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock counts at which goods have vanished or appeared."""
+    goods = stock_levels(spark, data_dir), purchase_orders(spark, data_dir)
+    return stock.stock_reconciliation(*goods, raw_transactions(spark, data_dir))
+
+
+def fifo_gross_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's gross margin per month, with goods costed first in, first out."""
+    orders = purchase_orders(spark, data_dir)
+    return stock.fifo_gross_margin(raw_transactions(spark, data_dir), orders)
+
+
 def match_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return, traced to the purchase that it most likely undoes."""
     return products.match_returns(facts(spark, data_dir))

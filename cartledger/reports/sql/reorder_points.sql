@@ -1,8 +1,14 @@
 -- A week's expected demand per product, plus the safety stock for a service level of 95%.
 WITH facts AS (SELECT DISTINCT * FROM raw_transactions),
+medians AS (
+    SELECT product_id, list_sort(list_append(list(quantity), 1))[count(*) // 2 + 1] AS usual
+    FROM facts WHERE quantity > 0 GROUP BY product_id
+),
 demand AS (
-    SELECT product_id, event_time::DATE AS day, sum(quantity) AS units FROM facts
-    WHERE quantity > 0 AND product_id IS NOT NULL AND event_time IS NOT NULL GROUP BY ALL
+    SELECT product_id, event_time::DATE AS day,
+        sum(if(quantity > 20 * usual, usual, quantity)) AS units
+    FROM facts JOIN medians USING (product_id)
+    WHERE quantity > 0 AND event_time IS NOT NULL GROUP BY ALL
 ),
 calendar AS (
     SELECT product_id,
