@@ -61,5 +61,6 @@ def test_scores_depend_neither_on_length_nor_on_how_the_ids_are_joined(spark, mo
 
 
 def test_filtering_measures_each_text_once_and_shuffles_nothing(spark, sample_dir):
-    plan = plan_of(drop_low_quality(queries.documents(spark, sample_dir), np.zeros(quality.BUCKETS)))
+    docs = queries.documents(spark, sample_dir)
+    plan = plan_of(drop_low_quality(docs, np.zeros(quality.BUCKETS)))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

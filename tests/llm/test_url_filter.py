@@ -27,7 +27,8 @@ RULES = [
     ("invalid", "/", None),
 ]
 ODD_URLS = [
-    *[None, "", "a.test/a/", "://", "http://test", "http://b.test", "http://test?/", "x://É.invalid/é"],
+    *[None, "", "a.test/a/", "://", "http://test", "http://b.test", "http://test?/"],
+    "x://É.invalid/é",
     *["HTTP://A.TEST/A/", "http://a.test:80/a/", "http://nota.test/a/", "http://both.invalid#/"],
     *["http://x.invalid/?to=http://a.test/", "http://é.invalid/éa\nb", "http://a.test./a/"],
     f"http://{'a.' * 50_000}test/{'a/' * 50_000}",
