@@ -21,6 +21,9 @@ from cartledger.llm.repeats import cut_repeats
 from cartledger.llm.tasks import stored
 from cartledger.session import build_session
 
+# Fifty short words and their spaces. A repeat of this length is no accident.
+PASSAGE_BYTES = 250
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are too short, too repetitive or unlike the trusted ones; null ones too."""
@@ -38,11 +41,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and bring ``n_chars`` up to date.
+    """Cut out every long passage that occurs twice, and bring ``n_chars`` up to date.
 
     Every row stays, even one that is left with an empty text.
     """
-    shortened = cut_repeats(docs)
+    shortened = cut_repeats(docs, PASSAGE_BYTES)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
