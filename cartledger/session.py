@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cartledger.sources.folders import remove_folder
+from cartledger.sources.folders import hadoop_path
 
 # Left to itself, a file stream starts one task for each new file just to look up its size.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -66,7 +66,8 @@ class LatestPass:
         spark, path = rows.sparkSession, scratch_path(rows.sparkSession, self._label)
         rows.write.parquet(path)
         if self._path:
-            remove_folder(spark, self._path)
+            file_system, own_last_pass = hadoop_path(spark, self._path)
+            file_system.delete(own_last_pass, True)
         self._path = path
         return spark.read.schema(rows.schema).parquet(path)
 

@@ -7,26 +7,20 @@ from pyspark.sql import SparkSession
 
 def make_folder(spark: SparkSession, location: str) -> str:
     """Create ``location`` if it is missing, and return its absolute address."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     file_system.mkdirs(path)
     return file_system.makeQualified(path).toString()
 
 
-def remove_folder(spark: SparkSession, location: str) -> None:
-    """Delete a scratch folder that the caller has made itself."""
-    file_system, path = _resolve(spark, location)
-    file_system.delete(path, True)
-
-
 def address_of(spark: SparkSession, location: str) -> str:
     """``location`` as an absolute URI."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
 def entry_names(spark: SparkSession, location: str) -> list[str]:
     """The names directly inside ``location``; none if it is missing."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     if not file_system.exists(path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(path)]
@@ -34,12 +28,13 @@ def entry_names(spark: SparkSession, location: str) -> list[str]:
 
 def write_file(spark: SparkSession, location: str, content: bytes) -> str:
     """Write a new file at ``location``, and return its absolute address."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = hadoop_path(spark, location)
     with closing(file_system.create(path, False)) as stream:
         stream.write(content)
     return file_system.makeQualified(path).toString()
 
 
-def _resolve(spark: SparkSession, location: str):
+def hadoop_path(spark: SparkSession, location: str) -> tuple:
+    """Hadoop's objects for the file system that holds ``location``, and for the path itself."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
