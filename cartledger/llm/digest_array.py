@@ -28,9 +28,9 @@ def publish_digests(entries: DataFrame, segments: int) -> list[str]:
     """
     spark = entries.sparkSession
     segment = F.pmod("digest", F.lit(segments))
-    files = map_buckets(entries, segment, _sorted_file, "segment int, content binary")
+    files = map_buckets(entries, segment, _sorted_file, "segment int, content binary", segments)
     names = [""] * segments
-    for number, content in files.coalesce(segments).toLocalIterator():
+    for number, content in files.toLocalIterator():
         path = scratch_path(spark, "digests")
         spark.sparkContext.addFile(write_file(spark, path, content))
         names[number] = PurePosixPath(path).name

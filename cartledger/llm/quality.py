@@ -33,7 +33,7 @@ MAX_REPEAT_PERCENT = 20
 SYMBOLS = b"#*$%&|<>"
 
 # Up to this many trusted ids are broadcast. More are joined by a shuffle, with the same result.
-BROADCAST_IDS = 5_000_000
+BROADCAST_IDS = 1_000_000
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"

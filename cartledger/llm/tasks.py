@@ -47,10 +47,12 @@ def map_texts(
     return rows.mapInArrow(run, schema)
 
 
-def map_buckets(rows: DataFrame, bucket: Column, work: Work, schema: str) -> DataFrame:
+def map_buckets(
+    rows: DataFrame, bucket: Column, work: Work, schema: str, tasks: int | None = None
+) -> DataFrame:
     """Apply ``work`` to all rows of each ``bucket`` at once. The caller keeps the buckets small.
 
-    Buckets are numbered from 0 and dealt to the tasks in turn, which is more even than hashing.
+    Buckets are numbered from 0 and dealt to the ``tasks`` in turn, which is more even than hashing.
     """
     columns = _arrow_schema(schema)
 
@@ -59,7 +61,7 @@ def map_buckets(rows: DataFrame, bucket: Column, work: Work, schema: str) -> Dat
 
     expose_library(rows.sparkSession)
     numbered = rows.withColumn("bucket", bucket.cast("int"))
-    dealt = numbered.repartitionById(shuffle_partitions(rows.sparkSession), "bucket")
+    dealt = numbered.repartitionById(tasks or shuffle_partitions(rows.sparkSession), "bucket")
     return dealt.groupBy("bucket").applyInArrow(run, schema)
 
 

@@ -28,7 +28,7 @@ TREE = [
     ("a/tag.c", "// SPDX-License-Identifier: GPL-2.0\nint y;", "GPL-2.0", "a/tag.c"),
     ("a/end.md", f"{prose(1, 50_000)}. Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "a/end.md"),
     ("a/lib/COPYING", HEADERS["GPL-3.0"], "GPL-3.0", "a/lib/COPYING"),
-    ("a/lib/x/y.c", "a driver's license is needed", "GPL-3.0", "a/lib/COPYING"),
+    ("a/lib/x/y.c", "a fishing license is needed", "GPL-3.0", "a/lib/COPYING"),
     ("a/library/z.c", "int z;", "MIT", "a/LICENSE"),
     ("a/odd/Licence.txt", "Ask me first.", "NOASSERTION", "a/odd/Licence.txt"),
     ("a/odd/x.c", "int x;", "NOASSERTION", "a/odd/Licence.txt"),
