@@ -14,7 +14,10 @@ from tests.support import assert_same_rows, plan_of
 def test_without_trusted_texts_only_the_base_rules_reject(spark, odd_rows, odd_docs):
     ratios = fit_log_ratios(odd_docs, docs_frame(spark, [(None, ""), (404, "")]))
     measures = [plain.quality_measures(text) for _, text in odd_rows]
-    expected = [(row[0], *own, not own[-1], 0.0) for row, own in zip(odd_rows, measures)]
+    expected = [
+        (doc_id, *counts, 0.0, failed, not failed)
+        for (doc_id, _), (*counts, failed) in zip(odd_rows, measures)
+    ]
     kept = [row for row, own in zip(odd_rows, measures) if not own[-1]]
 
     assert_same_rows(judge_quality(odd_docs, ratios), expected)
