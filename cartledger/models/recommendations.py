@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartledger.operators.curation import is_purchase
 from cartledger.operators.joins import lookup, unsized
 from cartledger.operators.ranking import ranked_top_k, with_running_total
-from cartledger.session import materialize
+from cartledger.session import materialize, shuffle_partitions
 
 # Sightings assumed on top of the real ones, so that thin evidence gives low confidence.
 PRIOR_SIGHTINGS = 50
@@ -101,7 +101,7 @@ def _rules_to_try(owned: DataFrame, rules: DataFrame, k: int, chunk_rows: int) -
         .withColumn("last", first + F.least("depth", "rules") - 1)
         .select("customer_id", "last", F.explode(F.sequence(first, last, F.lit(chunk_rows))))
         .toDF("customer_id", "last", "first")
-        .repartition("customer_id", "first")
+        .repartition(shuffle_partitions(owned.sparkSession), "customer_id", "first")
         .withColumn("place", F.explode(F.sequence(first, F.least(last, first + chunk_rows - 1))))
         .select("customer_id", "place")
     )

@@ -1,6 +1,7 @@
 """Loading deliveries into the raw tables. Nothing is cleaned or de-duplicated here."""
 
 import logging
+import threading
 from collections import Counter
 from dataclasses import dataclass
 from datetime import date
@@ -17,6 +18,8 @@ from cartledger.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 FILE_GROUPS = 4096
+# Both feeds may load side by side, but the table of refusals takes one writer at a time.
+REPORTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -75,8 +78,9 @@ def store_files(warehouse: Warehouse, feed: Feed, files: DataFrame, load_id: str
     if tally["refused"]:
         suspects = feed.inspect_files(files.where(group.isin(tally["groups"])))
         refused = suspects.where(~is_accepted).withColumn("feed", F.lit(feed.name))
-        report = warehouse.refused_files
-        report.load(refused, refusal_id(feed, load_id))
+        with REPORTING:
+            report = warehouse.refused_files
+            report.load(refused, refusal_id(feed, load_id))
         log.warning("Refused %d %s files; see %s", tally["refused"], feed.name, report.name)
     return FileLoad(frozenset(tally["load_dates"]), tally["accepted"], tally["refused"])
 

@@ -5,6 +5,7 @@ from datetime import date
 from cartledger.plans.curate import curate_batches
 from cartledger.plans.ingest import ingest_exports, store_files
 from cartledger.reports.headline import HeadlineReports, headline_reports
+from cartledger.session import side_by_side
 from cartledger.sources.exports import read_catalog_export, read_transaction_export
 from cartledger.sources.feeds import CATALOG, TRANSACTIONS
 from cartledger.sources.landing import LandingFolder
@@ -25,10 +26,13 @@ def load_deliveries(
     ``load_id``, which leaves what one whole run would have left.
     """
     load_id = load_id or new_load_id()
-    touched: set[date] = set()
-    for feed, files in [(TRANSACTIONS, transactions.read()), (CATALOG, catalog.read())]:
-        touched |= store_files(warehouse, feed, files, load_id).load_dates
-    curate_batches(warehouse, touched)
+    files = {TRANSACTIONS.name: transactions.read(), CATALOG.name: catalog.read()}
+    sales, listings = side_by_side(
+        warehouse.spark,
+        lambda feed: store_files(warehouse, feed, files[feed.name], load_id),
+        [TRANSACTIONS, CATALOG],
+    )
+    curate_batches(warehouse, sales.load_dates | listings.load_dates)
     return stored_reports(warehouse, report_date)
 
 
