@@ -15,9 +15,10 @@ from cartledger.plans.export import DatabaseTable, DatabaseWarehouse, import_his
 from cartledger.plans.ingest import ingest_files, ingest_lines
 from cartledger.plans.load import load_deliveries, load_exports, stored_reports
 from cartledger.quality.deliveries import validate_files
+from cartledger.reports.stock import fifo_gross_margin, stock_reconciliation
 from cartledger.session import build_session
 from cartledger.sources.database import SETTINGS_PREFIX, Database
-from cartledger.sources.dataset import transaction_lines
+from cartledger.sources.dataset import purchase_orders, stock_levels, transaction_lines
 from cartledger.sources.feeds import CATALOG, TRANSACTIONS
 from cartledger.sources.landing import LandingFolder
 from cartledger.sources.warehouse import Warehouse
@@ -51,7 +52,7 @@ ARGUMENTS = {
     "merge": {"choices": MERGES, "metavar": "merge", "help": "one of: %(choices)s"},
     "table": {"choices": TABLE_FEEDS},
     "database_table": {"help": "the table in the SQL database"},
-    "data_dir": {"help": "the folder that holds transaction_lines.parquet"},
+    "data_dir": {"help": "the folder that holds the input tables as <name>.parquet"},
     "checkpoint": {"help": "the shared folder in which the stream records its progress"},
     "--load-date": {**DATE, "help": "the batch of all files; by default that of their folder"},
     "--load-id": {"help": "a name for this load; a retry under the same one stores nothing twice"},
@@ -115,6 +116,7 @@ def _parser() -> ArgumentParser:
     add("merge", _merge, "merge load_dates")
     add("report", _report, reports)
     add("analyze", _analyze, f"analysis --batches --as-of {result}")
+    add("stock", _stock, f"data_dir {result}")
     add("totals", _totals, result)
     add("export", _export, "table load_dates --to")
     add("database-load", _database_load, "load_date --tables")
@@ -229,6 +231,17 @@ def _analyze(warehouse: Warehouse, options: Namespace) -> None:
     _deliver(result, options.output, options.rows)
 
 
+def _stock(warehouse: Warehouse, options: Namespace) -> None:
+    """Hold stock counts and purchase orders against the facts: unexplained counts, and margins."""
+    facts, orders = warehouse.facts.read(), purchase_orders(warehouse.spark, options.data_dir)
+    counts = stock_levels(warehouse.spark, options.data_dir)
+    reports = {
+        "stock_reconciliation": stock_reconciliation(counts, orders, facts),
+        "fifo_gross_margin": fifo_gross_margin(facts, orders),
+    }
+    _deliver_each(reports, options)
+
+
 def _totals(warehouse: Warehouse, options: Namespace) -> None:
     """Count the rows and the revenue of each stored batch, newest first."""
     totals = warehouse_totals(warehouse).orderBy("load_date", ascending=False)

@@ -17,6 +17,7 @@ from tests.support import (
     json_text,
     land,
     listing,
+    money,
     sale,
     stored_files,
     write_data_folder,
@@ -51,6 +52,9 @@ def test_load_then_analyze_merge_and_export(spark, command, folders, tmp_path, c
     command("analyze", "average_order_value", "--batches", DAY_2, "--output", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).collect() == [("C", 5)]
 
+    goods = write_data_folder(tmp_path, purchase_orders=[(1, "P", 9, money(4), DAY_1, DAY_1)])
+    assert "|17.0   |8.0 |9.0   |" in command("stock", goods)
+
     command("merge", "merge_customer_totals", DAY_1)
     totals = spark.read.parquet(str(tmp_path / "warehouse" / "customer_totals"))
     assert totals.select("customer_id", "revenue").collect() == [("C", 12)]
