@@ -1,6 +1,7 @@
 """Ids, byte spans and decoded texts equal those of the sentencepiece library."""
 
 import hashlib
+import struct
 
 import pyarrow as pa
 import pytest
@@ -46,6 +47,24 @@ def test_every_kind_of_normaliser(rules, dummy_prefix, squeeze):
     agrees()
 
 
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "merges"])
+@pytest.mark.parametrize("longest", ["▁ab", "a▁b"], ids=["within words", "across words"])
+def test_a_model_without_byte_pieces_has_unknown_ones(model_type, longest):
+    def piece(text: str, kind: int) -> bytes:
+        spelled, score = text.encode(), struct.pack("<f", len(text) - 5)
+        message = bytes([0x0A, len(spelled), *spelled, 0x15, *score, 0x18, kind])
+        return bytes([0x0A, len(message), *message])
+
+    pieces = [piece("<unk>", 2), *(piece(text, 1) for text in ("▁", "a", "b", "ab", "▁b", longest))]
+    model = b"".join(pieces) + bytes([0x12, 2, 0x18, model_type])
+    texts = ["ab é😀a  a b xy z", "", "é"]
+
+    encoded = PieceCodec(model).encode(pa.array(texts)).values()
+
+    expected = [library_encoding(SentencePieceProcessor(model_proto=model), text) for text in texts]
+    assert list(zip(*(column.to_pylist() for column in encoded))) == expected
+
+
 def test_spans_point_into_the_text_before_it_was_normalised():
     text = "  ﬁne   Ｔｅａ "
     encoded = PieceCodec(with_normalizer("nmt_nfkc", True, True)).encode(pa.array([text]))
