@@ -1,6 +1,7 @@
 """The pipeline, stage by stage and as a whole."""
 
 from collections import Counter
+from unittest.mock import Mock, patch
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tests.llm.corpora import docs_frame, prose
 from tests.support import assert_same_rows
 
 
-def test_each_stage_catches_what_was_planted_for_it(spark, tmp_path, configure):
+def test_each_stage_catches_what_was_planted_for_it(spark, tmp_path):
     clean = [(n, prose(n, 1500)) for n in range(40)]
     passage = prose("passage", 120)
     planted = [
@@ -25,12 +26,12 @@ def test_each_stage_catches_what_was_planted_for_it(spark, tmp_path, configure):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     labels = spark.range(20).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
-    configure({"spark.checkpoint.dir": f"{tmp_path}/shared"})
+    watched = [(name, Mock(wraps=stage)) for name, stage in STAGES]
 
-    sequences = run(spark, str(tmp_path)).collect()
+    with patch("corpus_pipeline.STAGES", watched):
+        sequences = run(spark, str(tmp_path)).collect()
 
-    folders = [next(tmp_path.glob(f"shared/*/{name}-*")) for name, _ in STAGES[:-1]]
-    *filtered, shortened = (spark.read.parquet(str(folder)) for folder in folders)
+    *filtered, shortened = (stage.call_args.args[1] for _, stage in watched[1:])
     left = {doc_id for doc_id, _ in clean + planted}
     for result, gone in zip(filtered, [{100, 101}, {-1}, {102}], strict=True):
         left -= gone
