@@ -13,6 +13,8 @@ PRIOR_SIGHTINGS = 50
 # Long lists are worked through in chunks of this many rows. It never changes a result.
 CHUNK_ROWS = 10_000
 
+SUGGESTION = ("customer_id", "product_id", "score")
+
 
 def recommend_products(
     history: DataFrame, k: int = 10, context: int = 5, chunk_rows: int = CHUNK_ROWS
@@ -33,11 +35,27 @@ def recommend_products(
     owned = _numbered(owned, ["customer_id", "first_bought", shuffled, "product_id"])
     rules = _rules(owned, context, chunk_rows).union(_best_sellers(owned))
     rules = _numbered(rules, ["premise", F.desc("score"), "product_id"])
+    premises = materialize(_premises(owned, rules, k), "premises")
+
+    def suggestions(spans: DataFrame) -> DataFrame:
+        return lookup(unsized(_each_place(spans, chunk_rows)), rules, "place").select(*SUGGESTION)
+
+    # The best k rules of each premise give a first list. Only where the next rule is as good as the
+    # end of that list can further ones change it.
+    heads = premises.withColumn("last", F.least("last", F.col("first") + k - 1))
+    first_lists = materialize(_best_new(suggestions(heads), owned, k), "first-lists")
+    ends = first_lists.where(F.col("place") == k).select("customer_id", "score")
+    tails = (
+        lookup(premises, ends, "customer_id", "left")
+        .where(F.col("next_score") >= F.coalesce("score", "next_score"))
+        .withColumn("first", F.col("first") + k)
+    )
+    return _best_new(suggestions(tails).union(first_lists.select(*SUGGESTION)), owned, k)
+
 
-    suggested = lookup(unsized(_rules_to_try(owned, rules, k, chunk_rows)), rules, "place")
+def _best_new(suggestions: DataFrame, owned: DataFrame, k: int) -> DataFrame:
     scores = (
-        suggested.select("customer_id", "product_id", "score")
-        .unionByName(owned.select("customer_id", "product_id"), allowMissingColumns=True)
+        suggestions.unionByName(owned.select("customer_id", "product_id"), True)
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where(~F.col("is_owned"))
@@ -83,25 +101,31 @@ def _best_sellers(owned: DataFrame) -> DataFrame:
     return owned.groupBy("product_id").count().select(_premise(None), "product_id", share - 1)
 
 
-def _rules_to_try(owned: DataFrame, rules: DataFrame, k: int, chunk_rows: int) -> DataFrame:
-    """The ``place`` of each rule that can bear on the list of a ``customer_id``.
+def _premises(owned: DataFrame, rules: DataFrame, k: int) -> DataFrame:
+    """Per customer and premise that they meet: the ``first`` and ``last`` rule that can matter.
 
     A customer with n products owns at most n of a premise's best n + k, so the others already
-    outrank whatever follows them. Leaving those out therefore changes no list.
+    outrank whatever follows them. ``next_score`` is that of the rule after the best k, if any.
     """
     customers = owned.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
-    premises = lookup(owned, customers, "customer_id").select(
+    met = lookup(owned, customers, "customer_id").select(
         "customer_id", "depth", _premise(F.col("product_id"))
     )
-    premises = premises.union(customers.select("*", _premise(None)))
+    met = met.union(customers.select("*", _premise(None)))
     spans = rules.groupBy("premise").agg(F.min("place").alias("first"), F.count("*").alias("rules"))
+    next_rules = rules.selectExpr("premise", f"place - {k} AS first", "score AS next_score")
+    spans = spans.join(next_rules, ["premise", "first"], "left")
+    last = (F.col("first") + F.least("depth", "rules") - 1).alias("last")
+    return lookup(met, spans, "premise").select("customer_id", "first", last, "next_score")
+
+
+def _each_place(spans: DataFrame, chunk_rows: int) -> DataFrame:
+    """A row for each ``place`` from ``first`` to ``last``. A long span goes to several tasks."""
     first, last = F.col("first"), F.col("last")
     return (
-        lookup(premises, spans, "premise")
-        .withColumn("last", first + F.least("depth", "rules") - 1)
-        .select("customer_id", "last", F.explode(F.sequence(first, last, F.lit(chunk_rows))))
+        spans.select("customer_id", "last", F.explode(F.sequence(first, last, F.lit(chunk_rows))))
         .toDF("customer_id", "last", "first")
-        .repartition(shuffle_partitions(owned.sparkSession), "customer_id", "first")
+        .repartition(shuffle_partitions(spans.sparkSession), "customer_id", "first")
         .withColumn("place", F.explode(F.sequence(first, F.least(last, first + chunk_rows - 1))))
         .select("customer_id", "place")
     )
