@@ -1,24 +1,33 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartledger.functions.picking import first_by
 from cartledger.operators.joins import lookup
 from cartledger.session import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(
+    links: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, few_links: int = 0
+) -> DataFrame:
     """A ``component`` label for each ``node`` of the undirected ``links`` (``one``, ``other``).
 
     In each pass every node joins the neighbour with the least hash, which removes a constant
     share of the nodes whatever the graph's shape. Even a long chain therefore takes only a
     logarithmic number of passes. The label is an arbitrary member of the component.
+
+    Once a pass leaves at most ``few_links``, they are labelled by ``finish`` instead.
     """
     links = materialize(links.select("one", "other"), "links")
-    passes = [_leaders(links, seed=0)]
-    while not (links := materialize(_contract(links, passes[-1]), "links")).isEmpty():
+    passes, left = [], 0
+    while not passes or left > few_links:
         passes.append(_leaders(links, seed=len(passes)))
+        links = materialize(_contract(links, passes[-1]), "links")
+        left = links.count()
+    if left:
+        passes.append(finish(links))
 
     # Later passes are smaller, so labels are handed down from the last one.
     labels = passes.pop()
@@ -31,10 +40,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ends = F.array("one", "other")
-    candidates = links.withColumn("node", F.explode(ends)).withColumn("candidate", F.explode(ends))
-    leader = first_by("candidate", [F.xxhash64(F.lit(seed), "candidate"), "candidate"])
-    return candidates.groupBy("node").agg(leader.alias("leader"))
+    ends = ("one", "other")
+    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ends)
+    offers = links.select(F.least(*ranked).alias("best"), F.explode(F.array(*ends)).alias("node"))
+    return offers.groupBy("node").agg(F.min("best")["id"].alias("leader"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
