@@ -1,8 +1,9 @@
 """Which members of a group are connected by matching pairs, without listing the pairs.
 
-Each member is first compared with its group's hub. Those that match it are connected, so a group of
-near copies costs one comparison per member, whatever its size. Only the others need comparing with
-everyone. That is done in tiles of bounded size, each of which reports a spanning forest.
+Each member is first compared with its group's hub, once however many groups the two share. Those
+that match, the *core*, are connected through the hub, so a group of near copies costs one
+comparison per member, whatever its size. Only the *outliers* need comparing with everyone. That is
+done in tiles of bounded size, each of which reports a spanning forest.
 """
 
 from collections.abc import Callable
@@ -15,81 +16,98 @@ from pyspark.sql import functions as F
 
 from cartledger.llm.arrays import run_starts
 from cartledger.llm.tasks import MEGABYTE, Columns, bucket_count, map_buckets, map_texts, stored
-from cartledger.operators.joins import lookup
+from cartledger.operators.components import connected_components
+from cartledger.operators.joins import lookup, unsized
 
 # A tile compares two blocks, each of about so many members and bytes at most.
 BLOCK_MEMBERS = 256
 BLOCK_BYTES = MEGABYTE
 BUCKET_BYTES = 4 * MEGABYTE
+# Once contraction has left only so many links, one task labels them faster than more passes would.
+FEW_LINKS = 200_000
+
+MEETING = ["venue", "with_core"]
+TILE = [*MEETING, "low", "high"]
 
 # Given some items, a test that takes two arrays of their numbers and says which pairs match.
 type Matcher = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def spanning_links(
-    members: DataFrame, matcher: Matcher, block_members: int = BLOCK_MEMBERS
+def matching_components(
+    nodes: DataFrame, matcher: Matcher, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
-    """Matching pairs (``one``, ``other``) that connect all that the groups' matching pairs do.
+    """The ``component`` of each ``node`` that matches another in one of its ``groups``.
 
-    ``members`` has a long ``group`` and ``node``, the node's binary ``item``, and its
-    ``centrality``: a guess at how many others it matches, which picks the hub.
+    ``nodes`` has a row per long ``node``, with an array of long ``groups``, a binary ``item``, and
+    its ``centrality``: a guess at how many others it matches, which picks the hubs. Two matching
+    nodes that share no group, but a hub, may be joined as well.
     """
-    hub = F.max(F.struct("centrality", "node", "item")).alias("hub")
-    beside_hub = lookup(members, members.groupBy("group").agg(hub), "group")
-    schema = "group long, node long, item binary, hub long, is_core boolean"
-    sided = map_texts(beside_hub, partial(_try_hubs, matcher), schema, text="item")
-    sided = stored(sided.where("node <> hub"), "hub-matches")
-
-    to_hubs = sided.where("is_core").select("hub", "node")
-    links = _link_outliers(sided, matcher, block_members).union(to_hubs)
-    ends = ("one", "other")
-    return links.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
-
-
-def _try_hubs(matcher: Matcher, members: pa.RecordBatch) -> Columns:
-    hubs = members["hub"].field("item").dictionary_encode()
-    matches = matcher(pa.concat_arrays([members["item"], hubs.dictionary]))
-    return {
-        **{name: members[name] for name in ("group", "node", "item")},
-        "hub": members["hub"].field("node"),
-        "is_core": matches(np.arange(len(members)), len(members) + hubs.indices.to_numpy()),
-    }
-
-
-def _link_outliers(sided: DataFrame, matcher: Matcher, block_members: int) -> DataFrame:
-    """Compare each block of outliers with every block of its group. Core blocks never meet."""
-    is_core, size = F.col("is_core"), F.length("item")
+    members = nodes.select(F.explode("groups").alias("group"), "node", "centrality")
+    hubs = members.groupBy("group").agg(F.max(F.struct("centrality", "node"))["node"].alias("hub"))
+    spokes = (
+        lookup(unsized(members), hubs, "group")
+        .where("node <> hub")
+        .groupBy("hub", "node")
+        .agg(F.collect_list("group").alias("groups"))
+    )
+    items = nodes.select("node", "item")
+    spokes = lookup(unsized(spokes).join(items, "node"), items.toDF("hub", "hub_item"), "hub")
+    schema = "hub long, node long, groups array<long>, item binary, is_core boolean"
+    spokes = stored(map_texts(spokes, partial(_try_hubs, matcher), schema, text="item"), "spokes")
+
+    # A retried tile may pick another forest, so no shuffle may come before the links are stored.
+    to_hubs = spokes.where("is_core").select("hub", "node")
+    links = _link_outliers(spokes, matcher, block_members).union(to_hubs)
+    return connected_components(links, _label_few, FEW_LINKS)
+
+
+def _try_hubs(matcher: Matcher, spokes: pa.RecordBatch) -> Columns:
+    hubs = spokes["hub_item"].dictionary_encode()
+    matches = matcher(pa.concat_arrays([spokes["item"], hubs.dictionary]))
+    is_core = matches(np.arange(len(spokes)), len(spokes) + hubs.indices.to_numpy())
+    return {name: spokes[name] for name in ("hub", "node", "groups", "item")} | {"is_core": is_core}
+
+
+def _link_outliers(spokes: DataFrame, matcher: Matcher, block_members: int) -> DataFrame:
+    """Let outliers meet one another in each of their groups, and their hub's core just once."""
+    is_core, with_core, size = F.col("is_core"), F.col("with_core"), F.length("item")
+    member = ("node", "item", "is_core")
+    in_groups = spokes.where(~is_core).select(F.explode("groups"), F.lit(False), *member)
+    attendance = in_groups.union(spokes.select("hub", F.lit(True), *member)).toDF(*MEETING, *member)
+
     share = F.least(F.greatest(size / BLOCK_BYTES, F.lit(1 / block_members)), F.lit(1))
-    groups = sided.groupBy("group").agg(
+    meetings = attendance.groupBy(*MEETING).agg(
         F.ceil(F.sum(F.when(~is_core, share))).alias("outer"),
         F.ceil(F.sum(F.when(is_core, share).otherwise(0))).alias("inner"),
         F.sum(F.when(~is_core, size)).alias("outer_bytes"),
         F.sum(size).alias("all_bytes"),
         F.count("*").alias("members"),
     )
-    groups = stored(groups.where("outer > 0 AND members > 1"), "open-groups")
     outer, inner = F.col("outer"), F.col("inner")
-    total = groups.agg(F.sum(F.col("all_bytes") * outer + F.col("outer_bytes") * inner)).first()[0]
+    has_pairs = (outer > 0) & F.when(with_core, inner > 0).otherwise(F.col("members") > 1)
+    meetings = stored(meetings.where(has_pairs), "meetings")
+    (total,) = meetings.agg(F.expr("sum(all_bytes * outer + outer_bytes * inner)")).first()
 
+    # The blocks of outliers are numbered first, then those of the core.
     spread = F.xxhash64("node")
     own = F.when(is_core, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
-    partners = F.sequence(F.lit(0), F.when(is_core, outer).otherwise(outer + inner) - 1)
+    core_blocks = F.when(with_core & ~is_core, F.sequence(outer, outer + inner - 1))
+    partners = F.explode(core_blocks.otherwise(F.sequence(F.lit(0), outer - 1)))
     tiles = (
-        lookup(sided, groups, "group")
-        .select("group", "node", "item", own.alias("block"), F.explode(partners).alias("partner"))
+        lookup(unsized(attendance), meetings, MEETING)
+        .select(*MEETING, "node", "item", own.alias("block"), partners.alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    buckets = bucket_count(sided.sparkSession, total, BUCKET_BYTES)
-    bucket = F.pmod(F.xxhash64("group", "low", "high"), F.lit(buckets))
+    buckets = bucket_count(spokes.sparkSession, total, BUCKET_BYTES)
+    bucket = F.pmod(F.xxhash64(*TILE), F.lit(buckets))
     return map_buckets(tiles, bucket, partial(_link_tiles, matcher), "one long, other long")
 
 
 def _link_tiles(matcher: Matcher, tiles: pa.RecordBatch) -> Columns:
     """Walk every member through its partners, skipping those that it is already connected to."""
-    order = ("group", "low", "high", "block")
-    tiles = tiles.sort_by([(name, "ascending") for name in order])
-    group, low, high, block = (tiles[name].to_numpy() for name in order)
-    new_tile = run_starts(group) | run_starts(low) | run_starts(high)
+    tiles = tiles.sort_by([(name, "ascending") for name in (*TILE, "block")])
+    low, high, block = (tiles[name].to_numpy() for name in ("low", "high", "block"))
+    new_tile = np.any([run_starts(np.asarray(tiles[name])) for name in TILE], axis=0)
     tile_end, block_end = _run_ends(new_tile), _run_ends(new_tile | run_starts(block))
     rows = np.arange(len(tiles))
     partner = np.where(low == high, rows + 1, block_end)
@@ -111,3 +129,18 @@ def _link_tiles(matcher: Matcher, tiles: pa.RecordBatch) -> Columns:
 
 def _run_ends(is_start: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(is_start), len(is_start))[np.cumsum(is_start)]
+
+
+def _label_few(links: DataFrame) -> DataFrame:
+    return map_buckets(links, F.lit(0), _union_find, "node long, leader long")
+
+
+def _union_find(links: pa.RecordBatch) -> Columns:
+    """Hang each root under the least root that it is linked to, and flatten, until none is left."""
+    nodes, ends = np.unique([end.to_numpy() for end in links.columns[:2]], return_inverse=True)
+    root = np.arange(len(nodes))
+    while np.not_equal(*(roots := root[ends])).any():
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return {"node": nodes, "leader": nodes[root]}

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.llm.documents import DOC_KEY, boxed, doc_key, texts, whole_text
-from cartledger.llm.linking import BLOCK_MEMBERS, spanning_links
+from cartledger.llm.linking import BLOCK_MEMBERS, matching_components
 from cartledger.llm.minhash import MinHashScheme
 from cartledger.llm.tasks import Columns, map_texts, stored
-from cartledger.operators.components import connected_components
 from cartledger.operators.joins import lookup, unsized
 
 SKETCHES = f"doc_id long, doc_key {DOC_KEY}, n_shingles long, signature binary, set_digest binary"
@@ -51,7 +50,7 @@ def drop_near_copies(docs: DataFrame, scheme: MinHashScheme = DEFAULT_SCHEME) ->
 def neighbourhoods(
     nodes: DataFrame, scheme: MinHashScheme, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
-    """The ``group`` and ``centrality`` of each ``node`` whose ``signature`` is close to another."""
+    """The ``component`` and ``centrality`` of each ``node`` with a ``signature`` near another."""
     chunks = nodes.select("node", F.explode(scheme.chunk_values(F.col("signature"))).alias("chunk"))
     entries = chunks.select("node", F.explode(scheme.index_keys(F.col("chunk"))).alias("key"))
     shared = stored(entries.groupBy("key").count().where("count > 1"), "shared-keys")
@@ -59,16 +58,12 @@ def neighbourhoods(
         unsized(entries)
         .join(shared, "key")
         .groupBy("node")
-        .agg(F.collect_list("key").alias("keys"), F.sum("count").alias("centrality"))
+        .agg(F.collect_list("key").alias("groups"), F.sum("count").alias("centrality"))
     )
-    by_node = stored(by_node.join(nodes.select("node", "signature"), "node"), "indexed")
-
-    members = by_node.select(
-        F.explode("keys").alias("group"), "node", "centrality", F.col("signature").alias("item")
-    )
-    links = spanning_links(members, scheme.close_signatures, block_members)
-    groups = connected_components(links).toDF("node", "group")
-    return groups.join(by_node.select("node", "centrality"), "node")
+    signatures = nodes.select("node", F.col("signature").alias("item"))
+    by_node = stored(by_node.join(signatures, "node"), "indexed")
+    components = matching_components(by_node, scheme.close_signatures, block_members)
+    return components.join(by_node.select("node", "centrality"), "node")
 
 
 def _with_keepers(docs: DataFrame, scheme: MinHashScheme, block_members: int) -> DataFrame:
@@ -86,8 +81,11 @@ def _with_keepers(docs: DataFrame, scheme: MinHashScheme, block_members: int) ->
     near = neighbourhoods(nodes, scheme, block_members)
     near = near.join(nodes.select("node", "first.doc_key"), "node")
     items = docs.select(doc_key(), whole_text().cast("binary").alias("item"))
-    members = stored(lookup(items, near, "doc_key").drop("doc_key"), "neighbourhoods")
-    groups = connected_components(spanning_links(members, scheme.similar_texts, block_members))
+    members = lookup(items, near, "doc_key").select(
+        "node", F.array("component").alias("groups"), "item", "centrality"
+    )
+    members = stored(members.distinct(), "neighbourhoods")
+    groups = matching_components(members, scheme.similar_texts, block_members)
 
     grouped = nodes.join(groups, "node", "left").select(
         "set_digest", "first", F.coalesce("component", "node").alias("component")

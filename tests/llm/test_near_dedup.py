@@ -1,14 +1,13 @@
 """Near-duplicate groups, against the comparison of all pairs."""
 
 import random
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cartledger.llm import queries
-from cartledger.llm.linking import spanning_links
+from cartledger.llm import linking, queries
+from cartledger.llm.linking import matching_components
 from cartledger.llm.minhash import MinHashScheme
 from cartledger.llm.near_dedup import drop_near_copies, mark_near_copies, neighbourhoods
 from cartledger.schemas import struct_of
@@ -70,7 +69,7 @@ def test_every_pair_within_the_distance_is_found_however_its_errors_are_spread(s
         signatures += [original.tobytes(), changed.tobytes()]
     nodes = frame(spark, enumerate(signatures), struct_of(node="long", signature="binary"))
 
-    groups = dict(neighbourhoods(nodes, STRICT).select("node", "group").collect())
+    groups = dict(neighbourhoods(nodes, STRICT).select("node", "component").collect())
 
     pairs = {frozenset([2 * n, 2 * n + 1]) for n in range(STRICT.chunks)}
     assert plain.partition_of(groups) == pairs
@@ -100,10 +99,24 @@ def test_a_huge_group_costs_a_few_comparisons_per_member(spark):
 
         return matches
 
-    members = spark.range(20_000).selectExpr(
-        "0L AS group", "id AS node", "id AS centrality", "binary(IF(id < 3, 'x', 'y')) AS item"
+    item = "binary(IF(id < 3, 'x', 'y')) AS item"
+    nodes = spark.range(20_000).selectExpr(
+        "id AS node", "sequence(1L, 20L) AS groups", item, "id AS centrality"
     )
-    links = spanning_links(members, same_item).collect()
+    components = dict(matching_components(nodes, same_item).collect())
 
-    assert plain.components(20_000, links) == [0] * 3 + [3] * 19_997
-    assert comparisons.value <= 20_000 + 3 * 19_997 + len(list(combinations(range(3), 2)))
+    assert plain.partition_of(components) == {frozenset(range(3)), frozenset(range(3, 20_000))}
+    assert comparisons.value <= 20_000 + 3 * 19_997 + 3 * 20
+
+
+@pytest.mark.parametrize("few_links", [0, 20, 10**6])
+def test_long_chains_are_followed_wherever_the_last_links_are_labelled(
+    spark, monkeypatch, few_links
+):
+    monkeypatch.setattr(linking, "FEW_LINKS", few_links)
+    nodes = spark.range(120).selectExpr(
+        "id AS node", "array(id, id + 2) AS groups", "binary('') AS item", "0 AS centrality"
+    )
+    components = matching_components(nodes, lambda _: lambda one, _: np.ones(len(one), bool))
+    chains = {frozenset(range(first, 120, 2)) for first in (0, 1)}
+    assert plain.partition_of(dict(components.collect())) == chains
