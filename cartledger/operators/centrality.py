@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cartledger.operators.joins import lookup, salted_join
+from cartledger.operators.joins import lookup, salted_join, unsized
+from cartledger.operators.ranking import with_running_total
 from cartledger.session import LatestPass, cached, materialize, shuffle_partitions
 
 # The edges of a node with more neighbours than this are spread over several tasks.
@@ -34,34 +35,38 @@ def neighbour_counts(graph: Graph) -> DataFrame:
     """The number of distinct ``neighbours`` of each ``node``.
 
     Nodes that are in exactly the same cliques are of one kind, and are counted kind by kind. The
-    members of a kind's largest clique, its home, are counted by that clique's size alone.
+    members of a kind's largest clique, its home, are counted by that clique's size alone. Those of
+    its other cliques are never listed either: cliques are sparse bit sets, whose union is counted.
     """
     if graph.cliques is None:
         return graph.edges.groupBy("node").agg(F.count("*").alias("neighbours"))
-    kind, home = F.bit_xor(F.xxhash64("clique")), F.max(F.struct("count", "clique"))
-    members = graph.sized_cliques().groupBy("node").agg(kind.alias("kind"), home.alias("home"))
-    members = materialize(members, "clique-members")
-    attendance = lookup(graph.cliques, members, "node").select("clique", "kind", "home").distinct()
-    fellows = attendance.select("clique", F.col("kind").alias("other_kind"))
-
-    def not_at_home(pairs: DataFrame) -> DataFrame:
-        at_home = pairs.withColumn("clique", F.col("home.clique"))
-        return lookup(at_home, fellows, ["clique", "other_kind"], "anti")
-
-    visits = attendance.where(F.col("clique") != F.col("home.clique"))
-    met_elsewhere = not_at_home(salted_join(visits, fellows, "clique").drop("clique").distinct())
-    others = members.select("node", "kind").toDF("neighbour", "other_kind")
-    further = (
-        lookup(met_elsewhere, others.groupBy("other_kind").count(), "other_kind")
-        .groupBy("kind")
-        .agg(F.sum("count").alias("further"))
+    members = _seated_members(graph)
+    seated = lookup(graph.cliques, members, "node")
+    masks = seated.groupBy("clique", "word").agg(F.bit_or("bit").alias("mask"))
+    masks = materialize(masks, "clique-masks")
+    visits = seated.where(F.col("clique") != F.col("home.clique")).select("clique", "kind", "home")
+    elsewhere = (
+        salted_join(visits.distinct(), masks, "clique")
+        .groupBy("kind", "home", "word")
+        .agg(F.bit_or("mask").alias("met"))
     )
-    through_cliques = lookup(members, further, "kind", "left").select(
-        "node", (F.col("home.count") - 1 + F.zeroifnull("further")).alias("neighbours")
+
+    def with_home_mask(rows: DataFrame) -> DataFrame:
+        at_home = rows.withColumn("clique", F.col("home.clique"))
+        return lookup(at_home, masks, ["clique", "word"], "left")
+
+    met, at_home = F.zeroifnull("met"), F.zeroifnull("mask")
+    away = F.sum(F.bit_count(met.bitwiseAND(F.bitwise_not(at_home)))).alias("away")
+    by_kind = with_home_mask(elsewhere).groupBy("kind").agg(away)
+    through_cliques = lookup(members, by_kind, "kind", "left").select(
+        "node", (F.col("home.count") - 1 + F.zeroifnull("away")).alias("neighbours")
     )
 
-    edges = lookup(lookup(graph.edges, members, "node", "left"), others, "neighbour", "left")
-    through_edges_alone = lookup(not_at_home(edges), met_elsewhere, ["kind", "other_kind"], "anti")
+    seats = members.select(F.col("node").alias("neighbour"), "word", "bit")
+    edges = lookup(graph.edges, members.drop("word", "bit"), "node", "left")
+    edges = with_home_mask(lookup(edges, seats, "neighbour", "left"))
+    edges = lookup(edges, unsized(elsewhere.drop("home")), ["kind", "word"], "left")
+    through_edges_alone = edges.where(met.bitwiseOR(at_home).bitwiseAND(F.zeroifnull("bit")) == 0)
     return (
         through_cliques.union(through_edges_alone.select("node", F.lit(1)))
         .groupBy("node")
@@ -69,6 +74,19 @@ def neighbour_counts(graph: Graph) -> DataFrame:
     )
 
 
+def _seated_members(graph: Graph) -> DataFrame:
+    """Each clique member's ``kind``, ``home``, and its ``bit`` in a 64-bit ``word`` of the sets.
+
+    Nodes with one home are numbered together, so that a clique fills as few words as it can.
+    """
+    kind = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "clique")) for seed in range(2)))
+    home = F.max(F.struct("count", "clique"))
+    members = graph.sized_cliques().groupBy("node").agg(kind.alias("kind"), home.alias("home"))
+    seats = {"word": F.expr("place div 64"), "bit": F.expr("shiftleft(1L, int(place % 64))")}
+    numbered = with_running_total(members, ["home", "kind", "node"], F.lit(1)).withColumns(seats)
+    return materialize(numbered.select(*members.columns, *seats), "clique-members")
+
+
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node`` that has a neighbour.
 
