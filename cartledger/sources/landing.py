@@ -46,9 +46,9 @@ class LandingFolder:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return self._texts(reader)
 
-    def subfolders(self) -> dict[str, int]:
-        """When each folder just inside, usually one per day, last changed; 0 if that is unknown."""
-        entries = list_unscanned(self.spark, self._address(), [""], recursive=False)
+    def subfolders(self) -> dict[str, int | None]:
+        """When each folder just inside, usually one per day, last changed, if that is known."""
+        entries = list_unscanned(self.spark, self._address())
         return dict(entries.where("is_folder").select("name", "written_ns").collect())
 
     def subfolders_of(self, files: DataFrame) -> set[str]:
@@ -64,8 +64,7 @@ class LandingFolder:
         These are the empty ones and, with a null ``file_text``, those with a hidden name.
         """
         root, below = self._address(), self.subfolders() if subfolders is None else subfolders
-        entries = list_unscanned(self.spark, root, [""], recursive=False)
-        entries = entries.union(list_unscanned(self.spark, root, sorted(below), recursive=True))
+        entries = list_unscanned(self.spark, root, sorted(below))
         files = entries.where(~F.col("is_folder")).select(
             F.concat(F.lit(f"{root}/"), "name").alias("file_path"),
             F.when(~F.col("is_hidden"), "").alias("file_text"),

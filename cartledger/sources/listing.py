@@ -1,52 +1,73 @@
 """Finding the files that Spark's scans pass over: those without a byte, and hidden ones.
 
-Folders are listed by tasks, so the names of all other files never leave the executors.
+Folders are listed by tasks, so the names of all other files never leave the executors. A store
+that only Hadoop can read is walked from this process instead, one entry at a time.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cartledger.schemas import struct_of
+from cartledger.sources.folders import hadoop_path
 
 ENTRY = struct_of(name="string", is_folder="boolean", is_hidden="boolean", written_ns="long")
 # What Hadoop's tools leave beside the data, and the names that Spark takes for hidden.
 BOOKKEEPING = r"(^|/)(_SUCCESS$|_temporary/|\.[^/]*\.crc$)|\._COPYING_$"
 HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))"
-# Hadoop's name for a store, where Arrow has another.
-ARROW_SCHEMES = {"s3a": "s3"}
 
 
-def list_unscanned(
-    spark: SparkSession, root: str, folders: Sequence[str], recursive: bool
-) -> DataFrame:
-    """The subfolders, empty files and hidden files in ``folders``, named from the ``root`` on.
+def list_unscanned(spark: SparkSession, root: str, subfolders: Sequence[str] = ()) -> DataFrame:
+    """The folders, empty files and hidden files just in ``root`` and anywhere in ``subfolders``.
 
-    ``root`` is an absolute address, and is itself the folder with the empty name.
+    ``root`` is an absolute URI, and all names start from there.
     """
-    scheme, _, rest = root.partition(":")
-    address = f"{ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+    address, folders = re.sub("^s3a:", "s3:", root), ["", *subfolders]
+
+    # These two are nested so that they travel by value, and workers need not have the library.
+    def unscanned(entries: Iterable[tuple[str, int | None, int | None]]) -> pa.Table:
+        found = []
+        for name, size, written_ns in entries:
+            is_hidden = bool(re.search(HIDDEN, name))
+            if (is_hidden or not size) and not re.search(BOOKKEEPING, name):
+                found.append(dict(zip(ENTRY.names, (name, size is None, is_hidden, written_ns))))
+        return pa.Table.from_pylist(found, to_arrow_schema(ENTRY))
 
-    # Nested, so that it travels by value and workers need not have the library.
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, top = FileSystem.from_uri(address)
-        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
-            entries = [store.get_file_info(f"{top}/{folder}".rstrip("/"))]
-            if not entries[0].is_file:
-                entries = store.get_file_info(FileSelector(entries[0].path, True, recursive))
-            found = []
-            for entry in entries:
-                name = entry.path.removeprefix(top).lstrip("/") or entry.base_name
-                is_folder, is_hidden = entry.type == FileType.Directory, re.search(HIDDEN, name)
-                if (is_folder or is_hidden or entry.size == 0) and not re.search(BOOKKEEPING, name):
-                    found.append((name, is_folder, bool(is_hidden), entry.mtime_ns or 0))
-            if found:
-                yield pa.record_batch(list(map(list, zip(*found))), names=ENTRY.names)
-
-    tasks = max(1, min(len(folders), spark.sparkContext.defaultParallelism))
-    folder = F.lit(list(folders)).cast("array<string>")[F.col("id").cast("int")].alias("folder")
-    return spark.range(len(folders), numPartitions=tasks).select(folder).mapInArrow(walk, ENTRY)
+        for folder in (folders[at] for batch in batches for at in batch["id"].to_pylist()):
+            infos = [store.get_file_info(f"{top}/{folder}".rstrip("/"))]
+            if not infos[0].is_file:
+                infos = store.get_file_info(FileSelector(infos[0].path, True, bool(folder)))
+            entries = ((info.path[len(top) + 1 :], info.size, info.mtime_ns) for info in infos)
+            yield from unscanned(entries).to_batches()
+
+    if not _arrow_can_read(address):
+        entries = (entry for folder in folders for entry in _walk_here(spark, root, folder))
+        return spark.createDataFrame(unscanned(entries), ENTRY)
+    tasks = min(len(folders), spark.sparkContext.defaultParallelism)
+    return spark.range(len(folders), numPartitions=tasks).mapInArrow(walk, ENTRY)
+
+
+def _arrow_can_read(address: str) -> bool:
+    try:
+        FileSystem.from_uri(address)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
+def _walk_here(spark: SparkSession, root: str, folder: str) -> Iterator[tuple]:
+    file_system, path = hadoop_path(spark, f"{unquote(root)}/{folder}")
+    statuses = file_system.listStatusIterator(path)
+    while statuses.hasNext():
+        status = statuses.next()
+        name, is_folder = f"{folder}/{status.getPath().getName()}".lstrip("/"), status.isDirectory()
+        yield name, None if is_folder else status.getLen(), status.getModificationTime() * 10**6
+        if is_folder and folder:
+            yield from _walk_here(spark, root, name)

@@ -27,7 +27,7 @@ def ingest_on_arrival(
     if not raw_table.tracks_loads():
         raise ValueError(f"{raw_table.name} has no load_id column, so a restart could load twice.")
 
-    listed: dict[str, int] = {}
+    listed: dict[str, int | None] = {}
 
     def store(files: DataFrame, load_id: str) -> None:
         # A stream offers no empty or hidden file, so folders that changed are searched for them.

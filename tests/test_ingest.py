@@ -125,14 +125,20 @@ def test_a_file_outside_a_dated_folder_counts_for_its_own_day(spark, warehouse,
     assert_same_rows(warehouse.raw_catalog.read(), [listing(day=DAY_2)])
 
 
-def test_files_that_spark_would_pass_over_are_reported(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("only_hadoop_reads_it", [False, True])
+def test_files_that_spark_would_pass_over_are_reported(
+    spark, warehouse, tmp_path, configure, only_hadoop_reads_it
+):
     good = csv_text(listing())
     names = [f"{DAY_1}/_x.csv", f"{DAY_1}/.y.csv", "_old/z.csv"]
     bookkeeping = {f"{DAY_1}/_SUCCESS": "", f"{DAY_1}/.gone.csv.crc": "crc"}
     files = dict.fromkeys(names, good) | bookkeeping | {"empty.csv": ""}
-    landing = LandingFolder(spark, land(tmp_path / "my shöp 1%", files), DAY_1)
+    folder = land(tmp_path / "my shöp 1%", files)
+    if only_hadoop_reads_it:
+        configure({"fs.viewfs.mounttable.shop.link./in": tmp_path.as_uri()})
+        folder = "viewfs://shop/in/my shöp 1%"
 
-    load = ingest_files(warehouse, CATALOG, landing)
+    load = ingest_files(warehouse, CATALOG, LandingFolder(spark, folder, DAY_1))
 
     assert load == FileLoad(frozenset(), accepted_files=0, refused_files=4)
     name = F.substring_index("file_path", "/", -1)

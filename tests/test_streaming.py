@@ -123,7 +123,7 @@ def test_a_running_stream_lists_only_the_folders_that_changed(
     finally:
         stream.stop()
 
-    assert {name for call in listings.call_args_list for name in call.args[2]} == {"", str(DAY_2)}
+    assert [call.args[2:] for call in listings.call_args_list] == [(), ([str(DAY_2)],)]
     assert_same_rows(warehouse.refused_files.read().select("load_date"), [(DAY_2,)])
 
 
