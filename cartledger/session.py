@@ -75,7 +75,10 @@ class LatestPass:
 def measured(
     rows: DataFrame, measures: Mapping[str, Column], consume: Callable[[DataFrame], None]
 ) -> dict[str, object]:
-    """Call ``consume(rows)``, which must read all of them, and take aggregates along the way."""
+    """Call ``consume(rows)``, which must read all of them, and take aggregates along the way.
+
+    If ``consume`` shuffles the rows, those of a task that is lost and repeated may count twice.
+    """
     named, observation = [value.alias(name) for name, value in measures.items()], Observation()
     consume(rows.observe(observation, *named))
     # When a shuffle turns out empty, Spark drops that part of the plan with its measurements.

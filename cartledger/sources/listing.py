@@ -25,7 +25,7 @@ HIDDEN = r"(^|/)(\.|_[^/=]*(/|$))"
 def list_unscanned(spark: SparkSession, root: str, subfolders: Sequence[str] = ()) -> DataFrame:
     """The folders, empty files and hidden files just in ``root`` and anywhere in ``subfolders``.
 
-    ``root`` is an absolute URI, and all names start from there.
+    ``root`` is an absolute URI, and all names start from there. If it is a file, its own is empty.
     """
     address, folders = re.sub("^s3a:", "s3:", root), ["", *subfolders]
 
@@ -33,7 +33,7 @@ def list_unscanned(spark: SparkSession, root: str, subfolders: Sequence[str] = (
     def unscanned(entries: Iterable[tuple[str, int | None, int | None]]) -> pa.Table:
         found = []
         for name, size, written_ns in entries:
-            is_hidden = bool(re.search(HIDDEN, name))
+            is_hidden = bool(re.search(HIDDEN, name or root.rpartition("/")[2]))
             if (is_hidden or not size) and not re.search(BOOKKEEPING, name):
                 found.append(dict(zip(ENTRY.names, (name, size is None, is_hidden, written_ns))))
         return pa.Table.from_pylist(found, to_arrow_schema(ENTRY))

@@ -53,9 +53,8 @@ def add_facts(
     a repeated arrival finds the same facts to be new, and each view ignores a load that it has
     seen; from then on it finds none.
     """
-    # At most one row per batch and hour of the calendar.
-    touched = arrival.select("load_date", event_hour()).distinct().collect()
-    load_dates, hours = {row.load_date for row in touched}, {row.event_hour for row in touched}
+    # Both sets are bounded by the calendar.
+    load_dates, hours = arrival.agg(F.collect_set("load_date"), F.collect_set(event_hour())).first()
     rows = _unseen(arrival, warehouse.facts.read_around(load_dates, hours))
     with cached(rows) if views else nullcontext():
         for view in views:

@@ -155,6 +155,13 @@ def test_a_fault_in_either_export_stores_nothing(
     assert stored_files(warehouse.location) == {}
 
 
+@pytest.mark.parametrize("lines", [False, True])
+def test_an_export_with_a_hidden_name_is_not_taken_for_an_empty_one(spark, tmp_path, lines):
+    path = f"{land(tmp_path, {'_sales': json_text(sale(), lines=lines)})}/_sales"
+    with pytest.raises(Exception, match="starts with an underscore"):
+        read_transaction_export(spark, path, DAY_1, lines).collect()
+
+
 def test_exports_that_died_halfway_can_be_loaded_again(warehouse, exports):
     with crashing(warehouse.raw_catalog, "load"):
         load_exports(warehouse, *exports, DAY_1, load_id="monday")
