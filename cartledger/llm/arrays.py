@@ -62,17 +62,21 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 
 def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each sequence of integers from 0 up as one binary, seven bits to the byte (LEB128)."""
-    sizes = np.searchsorted(128 ** np.arange(1, 9), values, "right") + 1
-    byte_offsets = offsets_of(sizes)
-    digits = np.repeat(values, sizes) >> 7 * ranges(np.zeros_like(sizes), sizes)
-    data = digits.astype(np.uint8) | 0x80
-    data[byte_offsets[1:] - 1] &= 0x7F
+    byte_offsets = offsets_of(np.searchsorted(128 ** np.arange(1, 9), values, "right") + 1)
+    data, places = np.empty(byte_offsets[-1], np.uint8), byte_offsets[:-1]
+    while len(values):
+        goes_on = values > 0x7F
+        data[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        places, values = places[goes_on] + 1, values[goes_on] >> 7
     return binary_array(data, byte_offsets[offsets])
 
 
 def from_varints(binaries: pa.Array) -> np.ndarray:
-    """All integers that :func:`to_varints` put into ``binaries``, one after another."""
+    """All integers that :func:`to_varints` put into ``binaries``, each read from its last byte."""
     data, _ = bytes_of(binaries)
-    sizes = np.diff(np.flatnonzero(data < 0x80), prepend=-1)
-    digits = (data & 0x7F).astype(np.int64) << 7 * ranges(np.zeros_like(sizes), sizes)
-    return sums(digits, offsets_of(sizes))
+    places = np.flatnonzero(data < 0x80)
+    values, unfinished = data[places].astype(np.int64), np.arange(len(places))
+    while (goes_on := data[places - 1] >= 0x80).any():
+        places, unfinished = places[goes_on] - 1, unfinished[goes_on]
+        values[unfinished] = values[unfinished] << 7 | data[places] & 0x7F
+    return values

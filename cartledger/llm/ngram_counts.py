@@ -185,7 +185,7 @@ def _request(order: int, shards: int, block: pa.RecordBatch) -> Columns:
 def _reply(requests: pa.RecordBatch) -> Columns:
     """Add up one shard. Only deleted blocks are also told the counts of the retained part."""
     sizes, roles = pc.binary_length(requests["ngrams"]).to_numpy() // 8, requests["role"].to_numpy()
-    _, ngram = np.unique(_hashes(requests["ngrams"]), return_inverse=True)
+    ngram = _dense_ranks(_hashes(requests["ngrams"]))
     counts, role = from_varints(requests["counts"]), np.repeat(roles, sizes)
     retained = np.bincount(ngram, counts * (role == Role.RETAINED)).astype(np.int64)
     trained = np.bincount(ngram, counts * (role != Role.HELD_OUT)).astype(np.int64)
@@ -202,13 +202,20 @@ def _reply(requests: pa.RecordBatch) -> Columns:
 def _with_counts(order: int, totals: Totals, block: pa.RecordBatch) -> CountedBlock:
     replies, counts = from_varints(block["counts"].flatten()), []
     for ngrams in _ngrams(block, order):
-        distinct, places = np.unique(ngrams, return_inverse=True)
-        counts.append(replies[places])
-        replies = replies[len(distinct) :]
+        ranks = _dense_ranks(ngrams)
+        counts.append(replies[ranks])
+        replies = replies[ranks.max() + 1 :]
     offsets = offsets_of(block["lengths"].flatten().to_numpy())
     role = Role(block["role"][0].as_py())
     return CountedBlock(role, block["doc_ids"].flatten(), offsets, counts, totals)
 
 
+def _dense_ranks(values: np.ndarray) -> np.ndarray:
+    """Each value's place among the sorted distinct ones, in half the memory of ``np.unique``."""
+    order, ranks = np.argsort(values), np.empty(len(values), np.int32)
+    ranks[order] = np.cumsum(run_starts(values[order]), dtype=np.int32) - 1
+    return ranks
+
+
 def _hashes(binaries: pa.Array) -> np.ndarray:
     return bytes_of(binaries)[0].view(np.uint64)

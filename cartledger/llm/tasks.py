@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 from itertools import pairwise
 from pathlib import Path
 
@@ -16,7 +17,12 @@ from cartledger.llm.arrays import offsets_of, run_starts
 from cartledger.session import materialize, shuffle_partitions
 
 MEGABYTE = 1 << 20
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a result is stored: shuffle files go when the job ends, not at the next garbage collection,
+# and the Arrow batches that both sides hold outside their heaps stay small.
+STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 type Columns = Mapping[str, np.ndarray | pa.Array | list]
 type Work = Callable[[pa.RecordBatch], Columns]
@@ -42,6 +48,7 @@ def map_texts(
         for batch in batches:
             for part in text_slices(batch[text], batch_bytes):
                 yield pa.RecordBatch.from_pydict(work(batch[part]), columns)
+            pa.default_memory_pool().release_unused()
 
     expose_library(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -71,17 +78,13 @@ def bucket_count(spark: SparkSession, total: int | None, per_bucket: int) -> int
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, freeing the shuffles behind them.
-
-    Spark would otherwise keep those shuffle files until the next garbage collection.
-    """
+    """Write ``rows`` to the shared folder and read them back, freeing the shuffles behind them."""
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as afterwards:
+        for name, value in STORING.items():
+            afterwards.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return materialize(rows, label)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
 
 
 def expose_library(spark: SparkSession) -> None:
