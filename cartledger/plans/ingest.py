@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartledger.functions.evaluation import once
 from cartledger.session import cached, materialize, measured
 from cartledger.sources.feeds import ACCEPTED, BLANK, TRANSACTIONS, Feed, inspect_transaction_lines
 from cartledger.sources.landing import LandingFolder
@@ -70,13 +71,11 @@ def store_files(warehouse: Warehouse, feed: Feed, files: DataFrame, load_id: str
         "refused": F.count_if(~is_accepted),
         "groups": F.collect_set(F.when(~is_accepted, group)),
     }
-    tally = measured(
-        feed.inspect_files(files),
-        measures,
-        lambda inspected: warehouse.raw_table_of(feed).load(feed.accepted_rows(inspected), load_id),
-    )
+    inspected, raw = feed.inspect_files(files), warehouse.raw_table_of(feed)
+    tally = measured(inspected, measures, lambda rows: raw.load(feed.accepted_rows(rows), load_id))
     if tally["refused"]:
-        suspects = feed.inspect_files(files.where(group.isin(tally["groups"])))
+        suspects = inspected.where(group.isin(tally["groups"]))
+        suspects = suspects.withColumn("status", once(F.col("status")))
         refused = suspects.where(~is_accepted).withColumn("feed", F.lit(feed.name))
         with REPORTING:
             report = warehouse.refused_files
@@ -117,8 +116,8 @@ def ingest_exports(
     under the same ``load_id`` stores nothing twice.
     """
     catalog = materialize(catalog, "checked-catalog")
-    warehouse.raw_transactions.load(transactions, load_id)
-    warehouse.raw_catalog.load(catalog, load_id)
+    warehouse.raw_transactions.load(transactions, load_id, regroup=False)
+    warehouse.raw_catalog.load(catalog, load_id, regroup=False)
 
 
 def _quarantine(warehouse: Warehouse, inspected_lines: DataFrame) -> None:

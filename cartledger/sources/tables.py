@@ -143,9 +143,13 @@ class RawTable(DatedTable):
         """The rows of each load as it is stored, as a stream."""
         return self.spark.readStream.table(self.name).select(*self.schema.names)
 
-    def load(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Append ``rows`` by column name, regrouped into files of a sensible size."""
-        rows = rows.hint("rebalance", "load_date")
+    def load(self, rows: DataFrame, load_id: str | None = None, regroup: bool = True) -> None:
+        """Append ``rows`` by column name.
+
+        They are regrouped into files of a sensible size, which rows of one date can do without.
+        """
+        if regroup:
+            rows = rows.hint("rebalance", "load_date")
         if self.tracks_loads():
             self.replace_partitions(rows.withColumn("load_id", F.lit(load_id or new_load_id())))
         else:
