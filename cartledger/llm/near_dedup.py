@@ -18,6 +18,7 @@ from cartledger.llm.linking import BLOCK_MEMBERS, matching_components
 from cartledger.llm.minhash import MinHashScheme
 from cartledger.llm.tasks import Columns, map_texts, stored
 from cartledger.operators.joins import lookup, unsized
+from cartledger.session import shuffle_partitions
 
 SKETCHES = f"doc_id long, doc_key {DOC_KEY}, n_shingles long, signature binary, set_digest binary"
 DEFAULT_SCHEME = MinHashScheme()
@@ -51,7 +52,10 @@ def neighbourhoods(
     nodes: DataFrame, scheme: MinHashScheme, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
     """The ``component`` and ``centrality`` of each ``node`` with a ``signature`` near another."""
-    chunks = nodes.select("node", F.explode(scheme.chunk_values(F.col("signature"))).alias("chunk"))
+    # Each byte of a signature becomes a row, so the few scans that read them would be too large.
+    signatures = nodes.select("node", F.col("signature").alias("item"))
+    spread = signatures.repartition(shuffle_partitions(nodes.sparkSession), "node")
+    chunks = spread.select("node", F.explode(scheme.chunk_values(F.col("item"))).alias("chunk"))
     entries = chunks.select("node", F.explode(scheme.index_keys(F.col("chunk"))).alias("key"))
     shared = stored(entries.groupBy("key").count().where("count > 1"), "shared-keys")
     by_node = (
@@ -60,7 +64,6 @@ def neighbourhoods(
         .groupBy("node")
         .agg(F.collect_list("key").alias("groups"), F.sum("count").alias("centrality"))
     )
-    signatures = nodes.select("node", F.col("signature").alias("item"))
     by_node = stored(by_node.join(signatures, "node"), "indexed")
     components = matching_components(by_node, scheme.close_signatures, block_members)
     return components.join(by_node.select("node", "centrality"), "node")
