@@ -4,6 +4,7 @@ Each document is cut by the binary digits of its length, and pieces of equal len
 from which batches are drawn (Pouransari et al., "Dataset Decomposition", 2024).
 """
 
+import os
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import batched
@@ -91,6 +92,8 @@ def _bucketed(pieces: DataFrame) -> DataFrame:
 @lru_cache(maxsize=1)
 def _encoder(definition: bytes, word_by_word: bool) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their ids, which a worker keeps from one task to the next."""
+    # A task has one core. Left to itself, the library starts a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
