@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.functions.clock import sale_date
-from cartledger.functions.money import revenue
+from cartledger.functions.money import amount, revenue
 from cartledger.operators.curation import is_purchase
+from cartledger.operators.typos import MISTYPED_FACTOR, without_typos
 from cartledger.session import cached, materialize
 
 # A customer's spend per visit is pulled towards the shop's, as if by this many average visits.
@@ -33,22 +34,31 @@ class Behaviour(NamedTuple):
 
 
 def customer_lifetime_value(
-    facts: DataFrame, today: date, horizon_days: float = math.inf
+    facts: DataFrame,
+    today: date,
+    horizon_days: float = math.inf,
+    mistyped_factor: float = MISTYPED_FACTOR,
 ) -> DataFrame:
     """Each paying customer's history before ``today``, and their expected spend from then on.
 
     ``remaining_spend`` is ``expected_visits`` times ``spend_per_visit``. Everyone leaves in the
     end, so it is finite; ``horizon_days`` asks for the spend within so many days instead.
+
+    ``past_spend`` is as recorded. For the spend per visit, a quantity or price of over
+    ``mistyped_factor`` times the product's usual one counts as the usual one.
     """
+    purchases = facts.where(is_purchase() & (F.col("price") > 0) & (sale_date() < F.lit(today)))
+    purchases = purchases.withColumn("recorded", amount())
     customers = (
-        facts.where(is_purchase() & (F.col("price") > 0) & (sale_date() < F.lit(today)))
+        without_typos(purchases, ["quantity", "price"], mistyped_factor)
         .withColumn("age", F.datediff(F.lit(today), sale_date()))
         .groupBy("customer_id")
         .agg(
             (F.count_distinct("age") - 1).alias("repeats"),
             (F.max("age") - F.min("age")).alias("active_days"),
             (F.max("age") - 1).alias("observed_days"),
-            revenue().cast("double").alias("past_spend"),
+            F.sum("recorded").cast("double").alias("past_spend"),
+            revenue().cast("double").alias("likely_spend"),
         )
     )
     customers = materialize(customers, "customer-histories")
@@ -58,8 +68,8 @@ def customer_lifetime_value(
     leaving = F.col("leave") / (F.col("leave") + F.col("stay") + visits)
     exposure = F.col("rate_days") + F.col("observed_days")
     stays = (exposure / (exposure + leaving * horizon_days)) ** (F.col("rate_shape") + visits - 1)
-    shop_average = customers.agg(F.sum("past_spend") / F.sum(visits)).scalar()
-    per_visit = (F.col("past_spend") + PRIOR_VISITS * shop_average) / (visits + PRIOR_VISITS)
+    shop_average = customers.agg(F.sum("likely_spend") / F.sum(visits)).scalar()
+    per_visit = (F.col("likely_spend") + PRIOR_VISITS * shop_average) / (visits + PRIOR_VISITS)
     return (
         customers.withColumns(fitted)
         .select(

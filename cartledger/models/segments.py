@@ -14,6 +14,7 @@ from cartledger.reports.customers import customer_measures
 from cartledger.session import materialize, side_by_side
 
 MEASURES = ("recency_days", "frequency", "spend")
+CUSTOMERS_PER_TASK = 500_000
 
 Point = list[float]
 
@@ -21,7 +22,8 @@ Point = list[float]
 def customer_segments(facts: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
     """Each paying customer's measures and ``segment``, numbered from 0.
 
-    K-means can settle on a poor solution, so the best of several ``starts`` is kept.
+    K-means can settle on a poor solution, so the best of several ``starts`` is kept. The result
+    does not depend on how the facts are ordered or partitioned.
     """
     purchases = facts.where(is_purchase() & (F.col("price") > 0))
     customers = customer_measures(purchases, latest_load_date(facts)).withColumns(
@@ -37,7 +39,7 @@ def _centres(customers: DataFrame, segments: int, starts: int) -> list[Point]:
     some_points = [row.point for row in customers.select("point").distinct().head(segments + 1)]
     if len(some_points) <= segments:
         return some_points
-    examples = customers.select(array_to_vector("point").alias("features"))
+    examples = _in_fixed_order(customers).select(array_to_vector("point").alias("features"))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=100, tol=0.005).fit(examples)
@@ -48,11 +50,17 @@ def _centres(customers: DataFrame, segments: int, starts: int) -> list[Point]:
     centres = [centre.tolist() for centre in in_use]
     # With few distinct points a segment can stay empty; it then goes to the worst-served customer.
     while len(centres) < segments:
-        farthest = F.max_by("point", F.array_min(_squared_distances(centres)))
+        farthest = F.max_by("point", F.struct(F.array_min(_squared_distances(centres)), "point"))
         centres.append(customers.agg(farthest).first()[0])
     return centres
 
 
+def _in_fixed_order(customers: DataFrame) -> DataFrame:
+    """K-means draws its first centres by position, so the data alone must decide on positions."""
+    tasks = customers.count() // CUSTOMERS_PER_TASK + 1
+    return customers.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+
+
 def _squared_distances(centres: list[Point]) -> Column:
     def to(centre: Point) -> Column:
         return sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre))

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.functions.money import ratio
-from cartledger.operators.joins import lookup
-from cartledger.operators.quantiles import quantile_rank, values_at_ranks
+from cartledger.operators.typos import MISTYPED_FACTOR, without_typos
 from cartledger.reports.products import daily_demand, product_demand_profile
-from cartledger.session import materialize
 
 
 def reorder_points(
-    facts: DataFrame, lead_days: int = 7, service_level: float = 0.95, mistyped_factor: int = 20
+    facts: DataFrame,
+    lead_days: int = 7,
+    service_level: float = 0.95,
+    mistyped_factor: float = MISTYPED_FACTOR,
 ) -> DataFrame:
     """The stock at which to reorder each product, if a delivery takes ``lead_days``.
 
@@ -24,7 +25,7 @@ def reorder_points(
     """
     spreads = NormalDist().inv_cdf(service_level) * math.sqrt(lead_days)
     expected, safety = F.col("mean_units") * lead_days, F.col("stddev_units") * spreads
-    return product_demand_profile(_without_typos(facts, mistyped_factor)).select(
+    return product_demand_profile(without_typos(facts, ["quantity"], mistyped_factor)).select(
         "product_id",
         expected.alias("lead_time_demand"),
         safety.alias("safety_stock"),
@@ -60,17 +61,3 @@ def suspected_stockouts(facts: DataFrame, max_chance: float = 0.001) -> DataFram
         chance.alias("chance"),
         ratio(F.col("units") * idle_days, period_days - idle_days).alias("missed_units"),
     )
-
-
-def _without_typos(facts: DataFrame, factor: int) -> DataFrame:
-    """``facts`` with implausible quantities replaced by the product's lower median.
-
-    One more sale of a single unit is assumed, so that a lone typo cannot be its own median.
-    """
-    quantity, usual = F.col("quantity"), F.col("usual")
-    sold = facts.where(quantity > 0).groupBy("product_id", "quantity").count()
-    sold = materialize(sold.toDF("product_id", "value", "weight"), "quantities")
-    assumed = sold.select("product_id", F.lit(1), F.lit(1)).distinct()
-    medians = values_at_ranks(sold.union(assumed), ["product_id"], {"usual": quantile_rank(1, 2)})
-    corrected = F.when(quantity / factor > usual, usual).otherwise(quantity)
-    return lookup(facts, medians, "product_id").withColumn("quantity", corrected)

@@ -103,6 +103,12 @@ def test_as_many_segments_are_used_as_the_points_allow(spark, prices):
     assert len({(row.spend, row.segment) for row in segmented}) == len(prices)
 
 
+def test_segments_do_not_depend_on_the_partitioning(spark, sample_dir, configure):
+    expected = queries.customer_segments(spark, sample_dir).collect()
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
+    assert_same_rows(queries.customer_segments(spark, sample_dir), expected)
+
+
 def test_repeat_purchases_are_calibrated_and_ranked_as_well_as_by_recency(spark, sample_dir):
     statement = f"""SELECT customer_id, bool_or(day BETWEEN 0 AND 27), max(day) FILTER (day < 0)
         FROM {PURCHASES} GROUP BY 1 HAVING min(day) < 0 ORDER BY 1"""
@@ -311,6 +317,21 @@ def test_lifetime_value_predicts_the_spend_of_the_next_four_weeks(spark, sample_
     assert sum(expected) < sum(row.remaining_spend for row in ever) < math.inf
 
 
+def test_a_mistyped_quantity_or_price_does_not_raise_a_lifetime_value(spark):
+    last_sales = {"careful": (2, 10), "price typo": (2, 1000), "quantity typo": (200, 10)}
+    rows = [
+        sale("T", customer, "P", *(last if n == -1 else (2, 10)), at=day(n))
+        for customer, last in last_sales.items()
+        for n in range(-5, 0)
+    ]
+    rows.append(sale("T", "without product", None, 2, 10, at=day(-1)))
+
+    values = sorted(customer_lifetime_value(sales_frame(spark, *rows), DAY_1).collect())
+
+    assert [row.past_spend for row in values] == [100, 2080, 2080, 20]
+    assert [row.spend_per_visit for row in values] == [20] * 4
+
+
 def test_a_regular_who_fell_silent_is_worth_less_than_one_who_did_not(spark):
     rows = [sale(customer=f"loyal{c}", at=day(n)) for c in range(9) for n in range(-200, 0, 5)]
     rows += [sale(customer=f"gone{c}", at=day(n)) for c in range(9) for n in range(-200, -150, 5)]
