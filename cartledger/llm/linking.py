@@ -3,7 +3,8 @@
 Each member is first compared with its group's hub, once however many groups the two share. Those
 that match, the *core*, are connected through the hub, so a group of near copies costs one
 comparison per member, whatever its size. Only the *outliers* need comparing with everyone. That is
-done in tiles of bounded size, each of which reports a spanning forest.
+done in tiles of bounded size, each of which reports a spanning forest. The number of tiles is
+quadratic, so the members of a hub with very many outliers, a *crowd*, can be left to the caller.
 """
 
 from collections.abc import Callable
@@ -11,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.llm.arrays import run_starts
@@ -23,6 +24,8 @@ from cartledger.operators.joins import lookup, unsized
 BLOCK_MEMBERS = 256
 BLOCK_BYTES = MEGABYTE
 BUCKET_BYTES = 4 * MEGABYTE
+# A hub has a crowd if its outliers fill more than so many blocks of the above size.
+CROWD_BLOCKS = 4
 # Once contraction has left only so many links, one task labels them faster than more passes would.
 FEW_LINKS = 200_000
 
@@ -31,16 +34,22 @@ TILE = [*MEETING, "low", "high"]
 
 # Given some items, a test that takes two arrays of their numbers and says which pairs match.
 type Matcher = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Given the ``hub`` and ``node`` of all members of crowds, pairs of nodes to connect.
+type CrowdLinker = Callable[[DataFrame], DataFrame]
 
 
 def matching_components(
-    nodes: DataFrame, matcher: Matcher, block_members: int = BLOCK_MEMBERS
+    nodes: DataFrame,
+    matcher: Matcher,
+    block_members: int = BLOCK_MEMBERS,
+    link_crowds: CrowdLinker | None = None,
 ) -> DataFrame:
     """The ``component`` of each ``node`` that matches another in one of its ``groups``.
 
     ``nodes`` has a row per long ``node``, with an array of long ``groups``, a binary ``item``, and
     its ``centrality``: a guess at how many others it matches, which picks the hubs. Two matching
-    nodes that share no group, but a hub, may be joined as well.
+    nodes that share no group, but a hub, may be joined as well. Crowds go through tiles too, unless
+    ``link_crowds`` is given.
     """
     members = nodes.select(F.explode("groups").alias("group"), "node", "centrality")
     hubs = members.groupBy("group").agg(F.max(F.struct("centrality", "node"))["node"].alias("hub"))
@@ -55,10 +64,28 @@ def matching_components(
     schema = "hub long, node long, groups array<long>, item binary, is_core boolean"
     spokes = stored(map_texts(spokes, partial(_try_hubs, matcher), schema, text="item"), "spokes")
 
+    links = spokes.where("is_core").select("hub", "node")
+    if link_crowds and not (crowded := _crowded_hubs(spokes)).isEmpty():
+        links = links.union(link_crowds(lookup(spokes, crowded, "hub").select("hub", "node")))
+        spokes = lookup(spokes, crowded, "hub", "anti")
     # A retried tile may pick another forest, so no shuffle may come before the links are stored.
-    to_hubs = spokes.where("is_core").select("hub", "node")
-    links = _link_outliers(spokes, matcher, block_members).union(to_hubs)
-    return connected_components(links, _label_few, FEW_LINKS)
+    return components_of(links.union(_link_outliers(spokes, matcher, block_members)))
+
+
+def components_of(links: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node`` in the two long columns of ``links``."""
+    return connected_components(links.toDF("one", "other"), _label_few, FEW_LINKS)
+
+
+def _crowded_hubs(spokes: DataFrame) -> DataFrame:
+    blocks = F.sum(_block_share(BLOCK_MEMBERS)).alias("blocks")
+    outliers = spokes.where("NOT is_core").groupBy("hub").agg(blocks)
+    return stored(outliers.where(F.col("blocks") > CROWD_BLOCKS).select("hub"), "crowded-hubs")
+
+
+def _block_share(block_members: int) -> Column:
+    """How much of a block a member fills, by its count or by the bytes of its ``item``."""
+    return F.least(F.greatest(F.length("item") / BLOCK_BYTES, F.lit(1 / block_members)), F.lit(1))
 
 
 def _try_hubs(matcher: Matcher, spokes: pa.RecordBatch) -> Columns:
@@ -75,7 +102,7 @@ def _link_outliers(spokes: DataFrame, matcher: Matcher, block_members: int) -> D
     in_groups = spokes.where(~is_core).select(F.explode("groups"), F.lit(False), *member)
     attendance = in_groups.union(spokes.select("hub", F.lit(True), *member)).toDF(*MEETING, *member)
 
-    share = F.least(F.greatest(size / BLOCK_BYTES, F.lit(1 / block_members)), F.lit(1))
+    share = _block_share(block_members)
     meetings = attendance.groupBy(*MEETING).agg(
         F.ceil(F.sum(F.when(~is_core, share))).alias("outer"),
         F.ceil(F.sum(F.when(is_core, share).otherwise(0))).alias("inner"),

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartledger.llm.arrays import bytes_of, run_starts, scramble
+from cartledger.llm.arrays import binary_array, bytes_of, run_starts, scramble
 from cartledger.llm.tasks import Columns
 from cartledger.llm.words import Words
 
@@ -48,6 +48,11 @@ class MinHashScheme:
         if not (0.5 <= self.similarity <= 1 and self.shingle_words >= 1 and self.miss_chance > 0):
             raise ValueError(f"Need a similarity from 0.5 to 1, and positive other values: {self}")
 
+    @property
+    def similarity_ratio(self) -> tuple[int, int]:
+        """The similarity as a numerator and a denominator, for comparisons without rounding."""
+        return Fraction(str(self.similarity)).limit_denominator(10**6).as_integer_ratio()
+
     @cached_property
     def chunk_bytes(self) -> int:
         """The longest chunk in which a pair at the similarity can expect about one error."""
@@ -79,17 +84,17 @@ class MinHashScheme:
 
     def sketch(self, texts: pa.Array) -> Columns:
         """Each text's ``n_shingles``, ``signature``, and a ``set_digest`` of all its shingles."""
-        words, starts, offsets = self._shingles(texts)
-        word_hashes, hashes = words.vocabulary_hashes()[words.codes], np.uint64(0)
-        for step in range(self.shingle_words):
-            hashes = scramble(hashes + word_hashes[starts + step])
-        sets = _as_sets(hashes, offsets)
+        sets = self._hashed_sets(texts)
         return {
             "n_shingles": [len(shingles) for shingles in sets],
             "signature": [self._signature(shingles) for shingles in sets],
             "set_digest": [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
         }
 
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The distinct shingles of each of the UTF-8 ``texts``, as signed 64-bit hashes."""
+        return [hashes.view(np.int64) for hashes in self._hashed_sets(_decoded(texts))]
+
     def chunk_values(self, signature: Column) -> Column:
         """An array of the chunks of ``signature``, each as a long with its own number on top."""
 
@@ -116,9 +121,9 @@ class MinHashScheme:
 
     def similar_texts(self, texts: pa.Array) -> PairTest:
         """A test of which pairs of UTF-8 ``texts`` are near copies, on the words themselves."""
-        words, starts, offsets = self._shingles(texts.cast(pa.large_binary()).view(pa.large_utf8()))
+        words, starts, offsets = self._shingles(_decoded(texts))
         sets = _as_sets(words.window_ids(starts, self.shingle_words), offsets)
-        numerator, denominator = Fraction(str(self.similarity)).as_integer_ratio()
+        numerator, denominator = self.similarity_ratio
         is_marked = np.zeros(len(starts), bool)
 
         def is_similar(one: int, other: int) -> bool:
@@ -129,6 +134,13 @@ class MinHashScheme:
 
         return lambda one, other: np.fromiter(map(is_similar, one, other), bool, len(one))
 
+    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        words, starts, offsets = self._shingles(texts)
+        word_hashes, hashes = words.vocabulary_hashes()[words.codes], np.uint64(0)
+        for step in range(self.shingle_words):
+            hashes = scramble(hashes + word_hashes[starts + step])
+        return _as_sets(hashes, offsets)
+
     def _shingles(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """The words and their windows. A text of too few words is padded to a single shingle."""
         words = Words.of(pc.ascii_lower(texts))
@@ -152,6 +164,11 @@ class MinHashScheme:
         return scramble(least.astype(np.uint64)).astype(np.uint8).tobytes()
 
 
+def _decoded(texts: pa.Array) -> pa.Array:
+    """Binaries as strings. A cast would leave a slice's offsets in a form that Arrow misreads."""
+    return binary_array(*bytes_of(texts)).view(pa.large_utf8())
+
+
 def _as_sets(values: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     ordered = (np.sort(values[start:end]) for start, end in pairwise(offsets))
     return [values[run_starts(values)] for values in ordered]

@@ -6,7 +6,9 @@
 3. Inside each neighbourhood, links are confirmed on the full sets of shingles. The connected parts
    of those links are the groups.
 
-Neither step lists all pairs, and neither drops one: see :mod:`cartledger.llm.linking`.
+Neither step lists all pairs, and neither drops one: see :mod:`cartledger.llm.linking`. Where very
+many nodes share keys without being close, as the pages of one template do, step 2 puts them all in
+one neighbourhood, and step 3 splits that exactly with :mod:`cartledger.llm.rare_shingles`.
 """
 
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from cartledger.llm.documents import DOC_KEY, boxed, doc_key, texts, whole_text
 from cartledger.llm.linking import BLOCK_MEMBERS, matching_components
 from cartledger.llm.minhash import MinHashScheme
+from cartledger.llm.rare_shingles import split_by_rare_shingles
 from cartledger.llm.tasks import Columns, map_texts, stored
 from cartledger.operators.joins import lookup, unsized
 from cartledger.session import shuffle_partitions
@@ -51,7 +54,10 @@ def drop_near_copies(docs: DataFrame, scheme: MinHashScheme = DEFAULT_SCHEME) ->
 def neighbourhoods(
     nodes: DataFrame, scheme: MinHashScheme, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
-    """The ``component`` and ``centrality`` of each ``node`` with a ``signature`` near another."""
+    """The ``component`` and ``centrality`` of each ``node`` with a ``signature`` near another.
+
+    A crowd becomes one component without being compared, which can part no close pair.
+    """
     # Each byte of a signature becomes a row, so the few scans that read them would be too large.
     signatures = nodes.select("node", F.col("signature").alias("item"))
     spread = signatures.repartition(shuffle_partitions(nodes.sparkSession), "node")
@@ -65,10 +71,24 @@ def neighbourhoods(
         .agg(F.collect_list("key").alias("groups"), F.sum("count").alias("centrality"))
     )
     by_node = stored(by_node.join(signatures, "node"), "indexed")
-    components = matching_components(by_node, scheme.close_signatures, block_members)
+    components = matching_components(
+        by_node, scheme.close_signatures, block_members, link_crowds=lambda spokes: spokes
+    )
     return components.join(by_node.select("node", "centrality"), "node")
 
 
+def _confirmed_groups(members: DataFrame, scheme: MinHashScheme, block_members: int) -> DataFrame:
+    """The ``component`` of each ``node`` that has a near copy in its neighbourhood."""
+
+    def link_crowds(spokes: DataFrame) -> DataFrame:
+        crowds = stored(members.join(spokes, "node", "semi"), "crowds")
+        parts = crowds.join(split_by_rare_shingles(crowds, scheme), "node")
+        parts = stored(parts.withColumn("groups", F.array("component")), "crowd-parts")
+        return matching_components(parts, scheme.similar_texts, block_members)
+
+    return matching_components(members, scheme.similar_texts, block_members, link_crowds)
+
+
 def _with_keepers(docs: DataFrame, scheme: MinHashScheme, block_members: int) -> DataFrame:
     """Each row's sketch, with the ``doc_id`` and ``doc_key`` of its group's ``keeper``."""
 
@@ -87,8 +107,7 @@ def _with_keepers(docs: DataFrame, scheme: MinHashScheme, block_members: int) ->
     members = lookup(items, near, "doc_key").select(
         "node", F.array("component").alias("groups"), "item", "centrality"
     )
-    members = stored(members.distinct(), "neighbourhoods")
-    groups = matching_components(members, scheme.similar_texts, block_members)
+    groups = _confirmed_groups(stored(members.distinct(), "neighbourhoods"), scheme, block_members)
 
     grouped = nodes.join(groups, "node", "left").select(
         "set_digest", "first", F.coalesce("component", "node").alias("component")

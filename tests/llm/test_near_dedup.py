@@ -10,6 +10,7 @@ from cartledger.llm import linking, queries
 from cartledger.llm.linking import matching_components
 from cartledger.llm.minhash import MinHashScheme
 from cartledger.llm.near_dedup import drop_near_copies, mark_near_copies, neighbourhoods
+from cartledger.llm.rare_shingles import split_by_rare_shingles
 from cartledger.schemas import struct_of
 from tests.llm import plain
 from tests.llm.corpora import docs_frame, prose, sample_rows, with_clashing_values
@@ -39,7 +40,9 @@ def test_one_row_of_each_group_stays(odd_rows, odd_docs):
     assert_same_rows(drop_near_copies(odd_docs), with_clashing_values(kept))
 
 
-def test_chains_crowds_and_pairs_at_the_threshold(spark):
+@pytest.mark.parametrize("crowd_blocks", [linking.CROWD_BLOCKS, 0], ids=["tiled", "split"])
+def test_chains_crowds_and_pairs_at_the_threshold(spark, monkeypatch, crowd_blocks):
+    monkeypatch.setattr(linking, "CROWD_BLOCKS", crowd_blocks)
     at_threshold = [numbered("a", 0, 100), numbered("a", 0, 85).upper()]
     just_below = [numbered("b", 0, 100), numbered("b", 0, 84)]
     chain = [numbered("c", 7 * step, 100) for step in range(30)]
@@ -53,6 +56,55 @@ def test_chains_crowds_and_pairs_at_the_threshold(spark):
     assert_same_rows(marked, plain.near_copy_rows(rows, 85))
 
 
+def test_pages_of_one_template_are_each_compared_with_about_one_text(spark):
+    comparisons = spark.sparkContext.accumulator(0)
+
+    class Counting(MinHashScheme):
+        def similar_texts(self, texts):
+            matches = super().similar_texts(texts)
+            return lambda one, other: comparisons.add(len(one)) or matches(one, other)
+
+    template = prose("template", 150)
+    pages = [f"{template} {numbered(f'page{n}-', 0, 36)}" for n in range(1500)]
+    rows = list(enumerate(pages + [f"{page} and more" for page in pages[:200]]))
+
+    marked = mark_near_copies(docs_frame(spark, rows), Counting(similarity=0.85))
+
+    assert_same_rows(marked.select("doc_id", "component_id"), [(n, n % 1500) for n, _ in rows])
+    assert comparisons.value < 2 * len(rows)
+
+
+def test_a_crowd_that_shares_a_chunk_is_one_neighbourhood(spark):
+    table = np.random.default_rng(0).integers(0, 256, (1100, STRICT.signature_bytes), np.uint8)
+    table[:, : STRICT.chunk_bytes] = 0
+    nodes = frame(spark, enumerate(map(bytes, table)), struct_of(node="long", signature="binary"))
+
+    groups = dict(neighbourhoods(nodes, STRICT).select("node", "component").collect())
+
+    assert plain.partition_of(groups) == {frozenset(range(1100))}
+
+
+@pytest.mark.parametrize("percent", [50, 85])
+def test_splitting_by_rare_shingles_parts_no_near_copies(spark, percent):
+    rng = random.Random(percent)
+    texts = [numbered(f"w{n // 3}-", rng.randint(0, 3), rng.randint(1, 40)) for n in range(900)]
+    texts += [numbered("a", 0, 100), numbered("a", 0, percent), "", "few words", "Few words"]
+    texts += [numbered("b", first, 100 + percent) for first in (0, 100 - percent)]
+    items = [(node, text.encode()) for node, text in enumerate(texts)]
+    nodes = frame(spark, items, struct_of(node="long", item="binary"))
+
+    parts = dict(split_by_rare_shingles(nodes, MinHashScheme(percent / 100)).collect())
+
+    expected = plain.near_copy_rows(list(enumerate(texts)), percent)
+    links = [(node, first) for node, _, first, is_first in expected if not is_first]
+    assert len(links) > 20 and all(parts[node] == parts[first] for node, first in links)
+
+
+def test_a_slice_of_a_batch_has_the_shingles_of_its_own_texts():
+    texts = pa.array([prose(n, 30).upper().encode() for n in range(5)])
+    np.testing.assert_equal(STRICT.shingle_sets(texts[2:]), STRICT.shingle_sets(texts)[2:])
+
+
 def test_groups_of_the_sample(spark, sample_dir):
     expected = plain.near_copy_rows(sample_rows(sample_dir), 85)
     assert_same_rows(queries.near_copies(spark, sample_dir), expected)
