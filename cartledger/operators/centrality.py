@@ -1,18 +1,20 @@
 """Centrality in a weighted, undirected graph."""
 
 from dataclasses import dataclass
+from math import ceil, sqrt
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartledger.operators.joins import lookup, salted_join, unsized
 from cartledger.operators.ranking import with_running_total
-from cartledger.session import LatestPass, cached, materialize, shuffle_partitions
+from cartledger.session import LatestPass, cached, materialize
 
-# The edges of a node with more neighbours than this are spread over several tasks.
+# A graph gets at most one salt for so many edges.
 EDGES_PER_SALT = 4096
-# Fewer rows than this are not worth a task of their own in every pass.
-MIN_ROWS_PER_TASK = 30_000
+# There is one tile of edges per core, unless they would then be larger than this.
+EDGES_PER_TILE = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,39 @@ class Graph:
         return lookup(self.cliques, self.cliques.groupBy("clique").count(), "clique")
 
 
+@dataclass(frozen=True)
+class Tiling:
+    """Edges cut into tiles, one per task: into ``bands`` by node and ``salts`` by neighbour.
+
+    In a pass a node sends its value to ``salts`` tiles and gets a sum back from at most ``bands``,
+    however many edges it has. The edges of a hub are spread over its whole band.
+    """
+
+    bands: int
+    salts: int
+
+    @classmethod
+    def of(cls, edge_count: int, cores: int) -> Self:
+        """A nearly square tiling, as that shuffles the least."""
+        tiles = max(cores, ceil(edge_count / EDGES_PER_TILE))
+        salts = min(ceil(sqrt(tiles)), edge_count // EDGES_PER_SALT + 1)
+        return cls(min(ceil(tiles / salts), salts), salts)
+
+    def place_edges(self, edges: DataFrame) -> DataFrame:
+        """Each edge in the task of its ``tile``."""
+        salt = F.pmod(F.xxhash64("neighbour"), F.lit(self.salts))
+        return self._dealt(edges.withColumn("salt", salt)).sortWithinPartitions("tile", "node")
+
+    def place_values(self, values: DataFrame) -> DataFrame:
+        """The row of each ``node`` in the task of every ``tile`` of its band."""
+        return self._dealt(values.withColumn("salt", F.explode(F.lit(list(range(self.salts))))))
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        tile = F.pmod(F.xxhash64("node"), F.lit(self.bands)) * self.salts + F.col("salt")
+        tiled = rows.withColumn("tile", tile.cast("int")).drop("salt")
+        return tiled.repartitionById(self.bands * self.salts, "tile")
+
+
 def neighbour_counts(graph: Graph) -> DataFrame:
     """The number of distinct ``neighbours`` of each ``node``.
 
@@ -102,15 +137,12 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-9) -> Da
         return nodes.select("node", F.col("strength").alias("score"))
 
     # The edges are shuffled once and stay in place; each pass brings the nodes' values to them.
-    useful_tasks = (node_count + edge_count) // MIN_ROWS_PER_TASK + 1
-    edges = (
-        lookup(graph.edges, nodes, "node")
-        .select(*graph.edges.columns, F.pmod(F.xxhash64("neighbour"), _salts()).alias("salt"))
-        .repartition(min(useful_tasks, shuffle_partitions(nodes.sparkSession)), "node", "salt")
-        .sortWithinPartitions("node", "salt")
-    )
-    with cached(edges):
-        solved = _solve(Graph(edges, graph.cliques), nodes, damping, tolerance)
+    tiling = Tiling.of(edge_count, nodes.sparkSession.sparkContext.defaultParallelism)
+    with cached(tiling.place_edges(graph.edges)) as edges:
+        # Spark relies on the layout of a cache only once that is filled.
+        edges.count()
+        tiled = Graph(edges, graph.cliques)
+        solved = _solve(tiled, tiling, nodes.drop("edges"), damping, tolerance)
     score = F.col("strength") * F.col("solution") * (1 - damping) / node_count
     return solved.select("node", score.alias("score"))
 
@@ -131,17 +163,15 @@ def _nodes(graph: Graph) -> DataFrame:
     )
 
 
-def _salts() -> Column:
-    return F.expr(f"edges div {EDGES_PER_SALT} + 1")
-
-
-def _solve(graph: Graph, nodes: DataFrame, damping: float, tolerance: float) -> DataFrame:
+def _solve(
+    graph: Graph, tiling: Tiling, nodes: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
     """The ``solution`` for a right-hand side of 1, where the largest residual bounds the error."""
     start = {"solution": 0.0, "residual": 1.0, "direction": 0.0, "direction_image": 0.0}
     state = nodes.withColumns({name: F.lit(value) for name, value in start.items()})
     previous_energy, step, passes = float("inf"), 1.0, LatestPass("pagerank")
     while True:
-        state, progress = _multiply(graph, state, damping, passes)
+        state, progress = _multiply(graph, tiling, state, damping, passes)
         if progress["worst_residual"] <= tolerance:
             return state
         energy = progress["energy"]
@@ -153,12 +183,12 @@ def _solve(graph: Graph, nodes: DataFrame, damping: float, tolerance: float) ->
 
 
 def _multiply(
-    graph: Graph, state: DataFrame, damping: float, passes: LatestPass
+    graph: Graph, tiling: Tiling, state: DataFrame, damping: float, passes: LatestPass
 ) -> tuple[DataFrame, dict[str, float]]:
     """Apply the matrix to the scaled residual, measuring the sums that set the next step."""
     residual, scaled = F.col("residual"), F.expr("residual / strength")
     arrivals = state.unionByName(
-        _inflows(graph, state.withColumn("value", scaled)), allowMissingColumns=True
+        _inflows(graph, tiling, state.withColumn("value", scaled)), allowMissingColumns=True
     )
     # A clique hands each member its whole pool, so the member's own share is taken back out.
     from_others = F.col("inflow") - F.col("cliques") * scaled
@@ -178,10 +208,10 @@ def _multiply(
     return passes.store(multiplied.drop("inflow")), progress.get
 
 
-def _inflows(graph: Graph, values: DataFrame) -> DataFrame:
+def _inflows(graph: Graph, tiling: Tiling, values: DataFrame) -> DataFrame:
     """Rows whose ``inflow`` adds up, per ``node``, to the weighted ``value`` that reaches it."""
-    salted = values.withColumn("salt", F.explode(F.sequence(F.lit(0), _salts() - 1)))
-    flows = graph.edges.join(salted, ["node", "salt"]).selectExpr(
+    placed = tiling.place_values(values.select("node", "value"))
+    flows = graph.edges.join(unsized(placed), ["tile", "node"]).selectExpr(
         "neighbour AS node", "weight * value AS inflow"
     )
     if graph.cliques is None:

@@ -4,7 +4,7 @@ import csv
 import io
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -171,6 +171,38 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
+def with_rows_shuffled(build: Callable[[], DataFrame]) -> tuple[list[tuple], int]:
+    """The result of ``build``, and how many rows it and all that it stores on the way shuffle."""
+    write, counts = DataFrameWriter.parquet, []
+
+    def run(result: DataFrame) -> list[tuple]:
+        rows = result.collect()
+        counts.append(_rows_shuffled(result._jdf.queryExecution().executedPlan()))
+        return rows
+
+    def run_and_write(writer: DataFrameWriter, path: str) -> None:
+        run(writer._df)
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", run_and_write):
+        return run(build()), sum(counts)
+
+
+def _rows_shuffled(step) -> int:
+    kind = step.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _rows_shuffled(step.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _rows_shuffled(step.plan())
+    if kind == "InMemoryTableScanExec":
+        return _rows_shuffled(step.relation().cachedPlan())
+    children = step.children()
+    below = sum(_rows_shuffled(children.apply(n)) for n in range(children.size()))
+    if kind == "ShuffleExchangeExec":
+        return below + step.metrics().apply("shuffleRecordsWritten").value()
+    return below
+
+
 def _execute(data_dir: str, sql: str):
     connection = duckdb.connect()
     for name, schema in TABLES.items():

@@ -12,7 +12,7 @@ from cartledger.operators.baskets import Baskets, build_baskets
 from cartledger.operators.frequent import FrequentProducts
 from cartledger.reports import baskets as reports
 from cartledger.reports import queries
-from tests.support import assert_same_rows, run_sql, sale, sales_frame
+from tests.support import assert_same_rows, run_sql, sale, sales_frame, with_rows_shuffled
 
 
 def made_up_contents() -> list[list[str]]:
@@ -107,3 +107,16 @@ def test_frequent_sets_of_a_data_folder(spark, data_dir):
 def test_centrality_of_a_data_folder(spark, data_dir):
     expected = solved_pagerank(contents_of(data_dir))
     assert_same_rows(queries.product_centrality(spark, data_dir), expected)
+
+
+def test_pagerank_shuffles_each_edge_once_and_then_a_few_rows_per_node(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pairs = spark.range(90_000, numPartitions=2)
+    edges = pairs.selectExpr("id div 300 AS node", "id % 300 AS neighbour", "1 AS weight")
+    graph = centrality.Graph(edges.where("node != neighbour"))
+
+    # This tolerance ends the solver after its first pass.
+    scores, shuffled = with_rows_shuffled(lambda: centrality.pagerank(graph, tolerance=1))
+
+    assert len(scores) == 300
+    assert shuffled < 300 * 299 + 300 * 50
