@@ -8,7 +8,7 @@ from cartledger.functions.money import as_double, ratio, revenue, total
 from cartledger.functions.picking import first_by, nulls_last
 from cartledger.operators.catalog import listed_products
 from cartledger.operators.curation import is_purchase
-from cartledger.operators.joins import latest_at_or_before, lookup
+from cartledger.operators.joins import latest_at_or_before, lookup, sieved
 from cartledger.operators.ranking import with_running_total
 from cartledger.session import materialize
 
@@ -138,8 +138,9 @@ def match_returns(facts: DataFrame) -> DataFrame:
     )
     preference = [F.isnull("price"), -F.col("price"), nulls_last("transaction_id")]
     returners = traceable.select(*buyer).distinct()
+    purchases = sieved(facts.where(is_purchase()), traceable, buyer)
     sales = (
-        lookup(facts.where(is_purchase()), returners, buyer, "semi")
+        lookup(purchases, returners, buyer, "semi")
         .groupBy(*buyer, "event_time")
         .agg(first_by(sale, preference).alias("sale"))
     )

@@ -11,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cartledger.operators import joins
 from cartledger.operators.components import connected_components
-from cartledger.operators.joins import latest_at_or_before, lookup, salted_join
+from cartledger.operators.joins import latest_at_or_before, lookup, salted_join, sieved
 from cartledger.operators.quantiles import quantile_rank, values_at_ranks
 from cartledger.operators.ranking import with_previous, with_running_total
 from cartledger.operators.similarity import similar_texts
@@ -149,3 +150,14 @@ def test_duplicate_listings_match_a_comparison_of_all_pairs(spark, data_dir):
         if len(set(names[a]) - set(names[b])) <= 2
     ]
     assert_same_rows(duplicate_listings(spark, data_dir), [p for p in pairs if p[-1] <= 2])
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 10_000), (1024, 250)])
+def test_a_sieve_loses_no_wanted_row_however_full(spark, monkeypatch, words, most):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows = spark.range(10_000).selectExpr("id", "nullif(id, 0) AS key")
+
+    passed = [row.id for row in sieved(rows, rows.where("id % 50 = 0"), ["key"]).collect()]
+
+    assert sorted(n for n in passed if n % 50 == 0) == list(range(0, 10_000, 50))
+    assert len(passed) <= most
