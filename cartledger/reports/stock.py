@@ -1,14 +1,14 @@
 """The goods behind the sales: where stock went, and what the goods sold had cost."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.functions.clock import sale_date, sale_month
-from cartledger.functions.money import as_double, revenue, total
+from cartledger.functions.money import as_double, revenue
 from cartledger.operators.joins import lookup
 from cartledger.operators.ranking import with_running_total
 from cartledger.schemas import SALE_COLUMNS
-from cartledger.session import materialize
+from cartledger.session import materialize, tasks_for
 
 
 def stock_reconciliation(
@@ -17,19 +17,33 @@ def stock_reconciliation(
     """The stock counts that differ from the count before, plus receipts and minus sales since.
 
     Of several counts of a day the lowest holds. Returns do not go back into stock. All three
-    inputs are first reduced to one row per product and day.
+    inputs are first reduced to one row per product and day. More rows make more tasks, not larger
+    ones.
     """
-    counts = stock_levels.select("product_id", "stock_date", "on_hand").dropna()
-    received = _receipts(purchase_orders).select("product_id", "received_on", "quantity")
-    sold = _sales(transactions).select("product_id", sale_date(), "quantity")
-    days = (
-        counts.unionByName(received.toDF("product_id", "stock_date", "received"), True)
-        .unionByName(sold.toDF("product_id", "stock_date", "sold"), True)
-        .groupBy("product_id", "stock_date")
-        .agg(F.min("on_hand").alias("on_hand"), *(total(n).alias(n) for n in ("received", "sold")))
+    product_day = ["product_id", "stock_date"]
+    row_count = sum(rows.count() for rows in (stock_levels, purchase_orders, transactions))
+    tasks = tasks_for(stock_levels.sparkSession, row_count)
+    # Few counts share a day, so grouping before the shuffle would hold a whole scan in memory.
+    counts = (
+        stock_levels.select(*product_day, "on_hand")
+        .dropna()
+        .repartition(tasks, *product_day)
+        .groupBy(*product_day)
+        .agg(F.min("on_hand").alias("on_hand"))
     )
+
+    def daily_units(rows: DataFrame, day: Column, name: str) -> DataFrame:
+        by_day = rows.groupBy("product_id", day.alias("stock_date"))
+        return by_day.agg(F.sum("quantity").alias(name))
+
+    received = daily_units(_receipts(purchase_orders), F.col("received_on"), "received")
+    sold = daily_units(_sales(transactions), sale_date(), "sold")
+    days = counts.unionByName(received, True).unionByName(sold, True)
     by_date = Window.partitionBy("product_id").orderBy("stock_date")
-    so_far = days.withColumns({name: F.sum(name).over(by_date) for name in ("received", "sold")})
+    to_end_of_day = by_date.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = days.repartition(tasks, "product_id").withColumns(
+        {name: F.zeroifnull(F.sum(name).over(to_end_of_day)) for name in ("received", "sold")}
+    )
     came, went = (F.col(name) - F.lag(name).over(by_date) for name in ("received", "sold"))
     expected = F.lag("on_hand").over(by_date) + came - went
     compared = so_far.where(F.isnotnull("on_hand")).select(

@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartledger import session
 from cartledger.operators.centrality import Graph, neighbour_counts
 from cartledger.operators.joins import lookup, salted_join
 from cartledger.operators.ranking import ranked_top_k
 from cartledger.reports.queries import products_bought_together
+from cartledger.reports.stock import stock_reconciliation
 from cartledger.schemas import struct_of
+from cartledger.sources.dataset import PURCHASE_ORDER
 from cartledger.sources.warehouse import Warehouse
 from cartledger.streaming.bursts import PurchaseBursts
-from tests.support import final_plan, frame, sale, write_data_folder
+from tests.support import final_plan, frame, sale, sales_frame, write_data_folder
 
 ROWS = 90_000
 
@@ -118,3 +121,18 @@ def test_neighbours_in_two_enormous_cliques_are_not_listed(spark):
 
     expected = {199_999: 99_999, 200_000: 1, 349_999: 100_000, 249_999: 149_999, 250_000: 1}
     assert dict(counts.groupBy("neighbours").count().collect()) == expected
+
+
+def test_more_stock_counts_make_more_tasks_not_larger_ones(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000, raising=False)
+    counts = spark.range(20_000).selectExpr(
+        "string(id div 10) AS product_id",
+        "DATE '2024-07-01' + int(id % 10) AS stock_date",
+        "int(id % 10) AS on_hand",
+    )
+
+    gaps = stock_reconciliation(counts, frame(spark, [], PURCHASE_ORDER), sales_frame(spark))
+
+    assert gaps.groupBy("difference").count().collect() == [(1, 18_000)]
+    assert busiest_share(gaps) < 0.1
