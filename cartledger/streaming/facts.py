@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartledger.operators.joins import sieved
 from cartledger.session import cached
 from cartledger.sources.curated import event_hour
 from cartledger.sources.warehouse import Warehouse
@@ -54,7 +55,8 @@ def add_facts(
     seen; from then on it finds none.
     """
     # Both sets are bounded by the calendar.
-    load_dates, hours = arrival.agg(F.collect_set("load_date"), F.collect_set(event_hour())).first()
+    periods = arrival.select("load_date", event_hour()).distinct()
+    load_dates, hours = periods.agg(*map(F.collect_set, periods.columns)).first()
     rows = _unseen(arrival, warehouse.facts.read_around(load_dates, hours))
     with cached(rows) if views else nullcontext():
         for view in views:
@@ -65,12 +67,10 @@ def add_facts(
 def _unseen(arrival: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows of ``arrival`` that ``stored`` lacks.
 
-    Only stored rows that share a hash with an arriving one are compared in full. Spark broadcasts
-    the hashes of a small arrival, so the stored rows are then scanned but not shuffled.
+    Only stored rows that pass a sieve of the arriving ones are compared in full. The others are
+    scanned but not shuffled, even when the arrival is too large to broadcast.
     """
-    row_hash = F.xxhash64(*stored.columns)
-    arrived = arrival.select(row_hash.alias("row_hash")).distinct()
-    rivals = stored.join(arrived, row_hash == F.col("row_hash"), "semi")
+    rivals = sieved(stored, arrival, stored.columns)
     return (
         arrival.select(*stored.columns, F.lit(False).alias("is_stored"))
         .union(rivals.withColumn("is_stored", F.lit(True)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartledger.functions.clock import is_on, sale_date
-from cartledger.functions.money import as_double, ratio, revenue, total
+from cartledger.functions.money import amount, as_double, ratio, revenue, total
 from cartledger.operators.batches import dates_in
 from cartledger.operators.joins import lookup
 from cartledger.operators.ranking import ranked_top_k
@@ -96,16 +96,17 @@ class DailyTopProducts:
 
     def update(self, new_facts: NewFacts) -> None:
         """Revise the days on which the new facts were sold."""
-        added = (
-            new_facts.rows.dropna(subset=["product_id", "event_time"])
-            .groupBy(sale_date().alias("sale_date"), "product_id")
-            .agg(revenue().alias("revenue"))
+        # The merge sums the sales, so summing them here too would only add a shuffle.
+        added = new_facts.rows.dropna(subset=["product_id", "event_time"]).select(
+            sale_date().alias("sale_date"), "product_id", F.zeroifnull(amount()).alias("revenue")
         )
         touched = is_on("sale_date", dates_in(added, "sale_date"))
         summed = summed_by("sale_date", "product_id")
         self._totals.merge(added, summed, new_facts.load_id, among=touched)
         contenders = self._totals.read(among=touched)
-        places = ranked_top_k(contenders, [F.desc("revenue"), "product_id"], self._k, ["sale_date"])
+        # Doubles compare much faster than wide decimals, which are left to break their ties.
+        order = [F.col("revenue").cast("double").desc(), F.desc("revenue"), "product_id"]
+        places = ranked_top_k(contenders, order, self._k, ["sale_date"])
         self._board.upsert(places, new_facts.load_id)
 
     def read(self) -> DataFrame:

@@ -18,7 +18,7 @@ from cartledger.sources.keyed_table import KeyedTable
 from cartledger.sources.landing import LandingFolder
 from cartledger.sources.warehouse import Warehouse
 from cartledger.streaming.bursts import PurchaseBursts
-from cartledger.streaming.facts import curate_on_arrival
+from cartledger.streaming.facts import add_facts, curate_on_arrival
 from cartledger.streaming.follow import follow_raw_tables
 from cartledger.streaming.ingest import ingest_on_arrival
 from cartledger.streaming.master import reprice_on_arrival
@@ -39,6 +39,7 @@ from tests.support import (
     sale,
     sales_frame,
     stored_files,
+    with_rows_shuffled,
 )
 
 SALE_DAY = date(2024, 7, 1)
@@ -231,3 +232,25 @@ def test_late_checkouts_raise_and_update_alerts_across_midnight(warehouse, sales
     bursts.watch(sales.stream, run).awaitTermination()
 
     assert_same_rows(bursts.read(), alerts(at_2330=3, at_2340=4, at_2350=3))
+
+
+def test_an_arrival_too_large_to_broadcast_shuffles_few_stored_facts(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored = [sale(None, None, None, None, None, None), *(sale(f"T{n}") for n in range(20_000))]
+    add_facts(warehouse, [], sales_frame(spark, *stored), "first")
+
+    with patch.object(warehouse.facts, "append_by_hour") as appended:
+        add_facts(warehouse, [], sales_frame(spark, *stored[:10], sale("new")), "second")
+    added, shuffled = with_rows_shuffled(lambda: appended.call_args.args[0])
+
+    assert_same_rows(added, [sale("new")])
+    assert shuffled < len(stored) / 100
+
+
+def test_the_board_tells_apart_revenues_that_are_equal_as_doubles(spark, warehouse):
+    board, dear = DailyTopProducts(warehouse, k=1), 10**15
+    rows = [sale(product="A", price=dear), sale(product="B", price=f"{dear}.01")]
+
+    add_facts(warehouse, [board], sales_frame(spark, *rows), "first")
+
+    assert_same_rows(board.read(), [(SALE_DAY, 1, "B", float(dear))])
