@@ -4,17 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartledger.operators.curation import is_purchase
-from cartledger.operators.joins import lookup, unsized
-from cartledger.operators.ranking import ranked_top_k, with_running_total
-from cartledger.session import materialize, shuffle_partitions
+from cartledger.operators.joins import lookup, sieved, unsized
+from cartledger.operators.ranking import numbered, ranked_top_k
+from cartledger.session import materialize, shuffle_partitions, tasks_for
 
 # Sightings assumed on top of the real ones, so that thin evidence gives low confidence.
 PRIOR_SIGHTINGS = 50
 # Long lists are worked through in chunks of this many rows. It never changes a result.
 CHUNK_ROWS = 10_000
 
-SUGGESTION = ("customer_id", "product_id", "score")
-
 
 def recommend_products(
     history: DataFrame, k: int = 10, context: int = 5, chunk_rows: int = CHUNK_ROWS
@@ -26,37 +24,86 @@ def recommend_products(
     of the best rule that leads to it from one of the customer's own. Without any such rule it is
     the product's share of all purchases minus 1, so best sellers fill up the list.
     """
+    spark = history.sparkSession
+    owned = _first_purchases(history)
+    purchases = owned.count()
+    tasks = tasks_for(spark, purchases * max(k + 1, 2 * context))
+    # Within a premise, the order of the counts is that of the scores.
+    rules = _sightings(owned, context, chunk_rows, tasks).union(_best_sellers(owned))
+    rules = numbered(rules, ["premise", F.desc("count"), "product_id"], tasks)
+    premises = _premises(rules, k, chunk_rows)
+
+    # A customer with n products owns at most n of a premise's best n + k, so the others already
+    # outrank whatever follows them.
+    customers = owned.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
+    customers = materialize(customers, "customers")
+    crowded = customers.select("customer_id", F.ceil(F.col("depth") / chunk_rows).alias("salts"))
+    crowded = materialize(crowded.where(F.col("salts") > 1), "crowded-customers")
+
+    # The best k rules of each premise give a first list. Only where the stand-in for the further
+    # rules is among the first k of that list can those change it.
+    met = owned.select("customer_id", F.col("product_id").alias("premise"))
+    heads = _heads(met, premises)
+    ranked = materialize(_best_new(heads, owned, crowded, k + 1, tasks), "first-lists")
+    first_lists = ranked.where(F.isnotnull("product_id"))
+    unsettled = ranked.where(F.isnull("product_id") & (F.col("place") <= k))
+
+    def to_revise(rows: DataFrame) -> DataFrame:
+        return sieved(rows, unsettled, ["customer_id"])
+
+    ends = first_lists.where(F.col("place") == k + 1).select("customer_id", "score")
+    asking = customers.join(unsettled, "customer_id", "semi").join(ends, "customer_id", "left")
+    tails = materialize(_tails(to_revise(met), asking, premises, k), "tails")
+    score = F.coalesce(_confidence(), F.col("count") / (purchases + 1) - 1)
+    further = _as_offers(_rules_in(tails, rules, chunk_rows), score)
+    suggestions = further.union(_as_offers(to_revise(first_lists), F.col("score")))
+    revised = _best_new(suggestions, to_revise(owned), crowded, k, tasks)
+    settled = sieved(first_lists, unsettled, ["customer_id"], "anti").where(F.col("place") <= k)
+    return revised.unionByName(settled)
+
+
+def _confidence() -> Column:
+    return F.col("count") / (F.col("total") + PRIOR_SIGHTINGS)
+
+
+def _offer(score: Column) -> Column:
+    return F.struct("product_id", score.cast("double").alias("score"))
+
+
+def _as_offers(rows: DataFrame, score: Column) -> DataFrame:
+    return rows.select("customer_id", F.array(_offer(score)).alias("offers"))
+
+
+def _first_purchases(history: DataFrame) -> DataFrame:
+    """Each customer's products, whose ``place`` follows the order in which they were found."""
     owned = (
         history.where(is_purchase() & F.col("product_id").isNotNull())
         .groupBy("customer_id", "product_id")
         .agg(F.min("event_time").alias("first_bought"))
     )
-    shuffled = F.xxhash64("customer_id", "product_id")
-    owned = _numbered(owned, ["customer_id", "first_bought", shuffled, "product_id"])
-    rules = _rules(owned, context, chunk_rows).union(_best_sellers(owned))
-    rules = _numbered(rules, ["premise", F.desc("score"), "product_id"])
-    premises = materialize(_premises(owned, rules, k), "premises")
-
-    def suggestions(spans: DataFrame) -> DataFrame:
-        return lookup(unsized(_each_place(spans, chunk_rows)), rules, "place").select(*SUGGESTION)
-
-    # The best k rules of each premise give a first list. Only where the next rule is as good as the
-    # end of that list can further ones change it.
-    heads = premises.withColumn("last", F.least("last", F.col("first") + k - 1))
-    first_lists = materialize(_best_new(suggestions(heads), owned, k), "first-lists")
-    ends = first_lists.where(F.col("place") == k).select("customer_id", "score")
-    tails = (
-        lookup(premises, ends, "customer_id", "left")
-        .where(F.col("next_score") >= F.coalesce("score", "next_score"))
-        .withColumn("first", F.col("first") + k)
-    )
-    return _best_new(suggestions(tails).union(first_lists.select(*SUGGESTION)), owned, k)
+    order = ["customer_id", "first_bought", F.xxhash64("customer_id", "product_id"), "product_id"]
+    return numbered(owned, order, tasks_for(history.sparkSession, history.count()))
+
 
+def _best_new(
+    suggestions: DataFrame, owned: DataFrame, crowded: DataFrame, k: int, tasks: int
+) -> DataFrame:
+    """Each customer's best ``k`` ``offers`` among the products that they do not own.
 
-def _best_new(suggestions: DataFrame, owned: DataFrame, k: int) -> DataFrame:
+    A customer's rows meet in one task, so only ``k`` of them are shuffled again. Those of a
+    ``crowded`` customer are split by product into ``salts`` parts.
+    """
+    rows = suggestions.union(_as_offers(owned, F.lit(None)))
+    one_by_one = F.explode_outer(F.when(F.isnotnull("salts"), F.col("offers")))
+    offers = F.when(F.isnull("salts"), F.col("offers")).otherwise(F.array("offer"))
+    salt = F.zeroifnull(F.pmod(F.xxhash64("offer.product_id"), "salts"))
     scores = (
-        suggestions.unionByName(owned.select("customer_id", "product_id"), True)
-        .groupBy("customer_id", "product_id")
+        lookup(rows, crowded, "customer_id", "left")
+        .withColumn("offer", one_by_one)
+        .select("customer_id", salt.alias("salt"), offers.alias("offers"))
+        .repartition(tasks, "customer_id", "salt")
+        .select("customer_id", "salt", F.inline("offers"))
+        .groupBy("customer_id", "salt", "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
         .where(~F.col("is_owned"))
     )
@@ -64,68 +111,99 @@ def _best_new(suggestions: DataFrame, owned: DataFrame, k: int) -> DataFrame:
     return best.select("customer_id", "place", "product_id", "score")
 
 
-def _numbered(rows: DataFrame, order: list[Column | str]) -> DataFrame:
-    placed = with_running_total(rows, order, F.lit(1)).select(*rows.columns, "place")
-    return materialize(placed, "numbered")
-
-
-def _premise(product: Column | None) -> Column:
-    """What a rule starts from: a product, or for the best sellers nothing."""
-    return F.array(F.lit(product).cast("string")).alias("premise")
-
+def _sightings(owned: DataFrame, context: int, chunk_rows: int, tasks: int) -> DataFrame:
+    """The ``count`` of the customers who discovered a ``product_id`` together with a ``premise``.
 
-def _rules(owned: DataFrame, context: int, chunk_rows: int) -> DataFrame:
-    """Each chunk of the numbered histories is also shown the ``context`` rows that follow it."""
+    Each chunk of the numbered histories is also shown the ``context`` rows that follow it.
+    """
     own_chunk = F.expr(f"place div {chunk_rows}")
     chunks = F.sequence(F.expr(f"greatest(place - {context}, 0) div {chunk_rows}"), own_chunk)
     in_order = Window.partitionBy("customer_id", "chunk").orderBy("place")
     following = F.array(*(F.lead("product_id", n).over(in_order) for n in range(1, context + 1)))
-    both_ways = F.array(F.array("product_id", "later"), F.array("later", "product_id"))
-    sightings = (
+    pair = ["product_id", "later"]
+    pairs = (
         owned.withColumn("chunk", F.explode(chunks))
+        .repartition(tasks, "customer_id", "chunk")
         .withColumn("following", following)
         .where(F.col("chunk") == own_chunk)
         .select("product_id", F.explode(F.array_compact("following")).alias("later"))
-        .select(F.explode(both_ways).alias("pair"))
-        .groupBy(F.col("pair")[0].alias("found"), F.col("pair")[1].alias("product_id"))
+        .groupBy(F.least(*pair).alias("one"), F.greatest(*pair).alias("other"))
         .count()
     )
-    totals = sightings.groupBy("found").agg(F.sum("count").alias("total"))
-    confidence = (F.col("count") / (F.col("total") + PRIOR_SIGHTINGS)).alias("score")
-    rules = lookup(unsized(sightings), totals, "found")
-    return rules.select(_premise(F.col("found")), "product_id", confidence)
+    both_ways = [
+        F.struct(F.col(premise).alias("premise"), F.col(product).alias("product_id"))
+        for premise, product in (("one", "other"), ("other", "one"))
+    ]
+    return pairs.select(F.inline(F.array(*both_ways)), "count")
 
 
 def _best_sellers(owned: DataFrame) -> DataFrame:
-    share = F.col("count") / (owned.count() + 1)
-    return owned.groupBy("product_id").count().select(_premise(None), "product_id", share - 1)
+    """The rules that hold for everyone, and so have no ``premise``."""
+    buyers = owned.groupBy("product_id").count()
+    return buyers.select(F.lit(None).cast("string").alias("premise"), "*")
 
 
-def _premises(owned: DataFrame, rules: DataFrame, k: int) -> DataFrame:
-    """Per customer and premise that they meet: the ``first`` and ``last`` rule that can matter.
+def _premises(rules: DataFrame, k: int, chunk_rows: int) -> DataFrame:
+    """Per ``premise``: its ``first`` and ``last`` rule, and its best ``k`` as ``offers``.
 
-    A customer with n products owns at most n of a premise's best n + k, so the others already
-    outrank whatever follows them. ``next_score`` is that of the rule after the best k, if any.
+    ``total`` is the sum of its counts, null for the best sellers. ``next_score`` is that of the
+    rule after the offers, if any.
     """
-    customers = owned.groupBy("customer_id").agg((F.count("*") + k).alias("depth"))
-    met = lookup(owned, customers, "customer_id").select(
-        "customer_id", "depth", _premise(F.col("product_id"))
+    spans = rules.groupBy("premise").agg(
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
+        F.when(F.isnotnull("premise"), F.sum("count")).alias("total"),
+    )
+    spans = materialize(spans, "rule-spans")
+    after_head = F.col("first") + k
+    leading = spans.withColumns({"last": F.least("last", after_head), "next": after_head})
+    in_head = F.col("place") < F.col("next")
+    heads = (
+        _rules_in(leading, rules, chunk_rows)
+        .groupBy("premise")
+        .agg(
+            F.collect_list(F.when(in_head, _offer(_confidence()))).alias("offers"),
+            F.max(F.when(~in_head, _confidence())).alias("next_score"),
+        )
+    )
+    return materialize(spans.join(heads, "premise", "left"), "premises")
+
+
+def _heads(met: DataFrame, premises: DataFrame) -> DataFrame:
+    """The ``offers`` for each owned product, even one that is the premise of no rule.
+
+    One more offer, without a product, stands in for all further rules and the best sellers.
+    """
+    nothing = F.lit(None).cast("string").alias("product_id")
+    stand_in = F.array(F.struct(nothing, F.zeroifnull("next_score").alias("score")))
+    offers = F.coalesce(F.concat("offers", stand_in), stand_in).alias("offers")
+    return lookup(unsized(met), premises, "premise", "left").select("customer_id", offers)
+
+
+def _tails(met: DataFrame, customers: DataFrame, premises: DataFrame, k: int) -> DataFrame:
+    """The spans of rules that can still change a list which ends at the customer's ``score``.
+
+    That is null if the list is not full, and only then do the best sellers matter.
+    """
+    span = ["customer_id", "depth", "total", "first", "last"]
+    of_products = lookup(lookup(met, customers, "customer_id"), premises, "premise").where(
+        F.col("next_score") >= F.coalesce("score", "next_score")
     )
-    met = met.union(customers.select("*", _premise(None)))
-    spans = rules.groupBy("premise").agg(F.min("place").alias("first"), F.count("*").alias("rules"))
-    next_rules = rules.selectExpr("premise", f"place - {k} AS first", "score AS next_score")
-    spans = spans.join(next_rules, ["premise", "first"], "left")
-    last = (F.col("first") + F.least("depth", "rules") - 1).alias("last")
-    return lookup(met, spans, "premise").select("customer_id", "first", last, "next_score")
+    best_sellers = F.broadcast(premises.where(F.isnull("premise")))
+    of_best_sellers = customers.where(F.isnull("score")).crossJoin(best_sellers)
+    first = F.col("first") + F.when(F.isnull("total"), 0).otherwise(k)
+    last = F.least("last", F.col("first") + F.col("depth") - 1)
+    spans = of_products.select(*span).union(of_best_sellers.select(*span))
+    return spans.withColumns({"first": first, "last": last}).drop("depth")
 
 
-def _each_place(spans: DataFrame, chunk_rows: int) -> DataFrame:
-    """A row for each ``place`` from ``first`` to ``last``. A long span goes to several tasks."""
+def _rules_in(spans: DataFrame, rules: DataFrame, chunk_rows: int) -> DataFrame:
+    """A row for each rule from ``first`` to ``last``. A long span goes to several tasks."""
     first, last = F.col("first"), F.col("last")
-    return (
-        spans.select("customer_id", "last", F.explode(F.sequence(first, last, F.lit(chunk_rows))))
-        .toDF("customer_id", "last", "first")
-        .repartition(shuffle_partitions(spans.sparkSession), "customer_id", "first")
+    places = (
+        spans.withColumn("first", F.explode(F.sequence(first, last, F.lit(chunk_rows))))
+        .repartition(shuffle_partitions(spans.sparkSession), *spans.columns)
         .withColumn("place", F.explode(F.sequence(first, F.least(last, first + chunk_rows - 1))))
-        .select("customer_id", "place")
+        .drop("first", "last")
     )
+    return lookup(unsized(places), sieved(rules.drop("premise"), places, ["place"]), "place")

@@ -56,6 +56,21 @@ def with_previous(
     return in_crowds.unionByName(in_others)
 
 
+def numbered(rows: DataFrame, order: Sequence[Column | str], tasks: int) -> DataFrame:
+    """A stored copy of ``rows`` with each one's ``place`` in ``order``, which must leave no ties.
+
+    It takes one shuffle and one write: each of ``tasks`` ranges is numbered as it is sorted.
+    """
+    ranged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    # The lower 33 bits of this id count the rows of a partition.
+    in_range = F.monotonically_increasing_id() % (1 << 33) + 1
+    marks = {"range_id": F.spark_partition_id(), "in_range": in_range}
+    ranged = materialize(ranged.withColumns(marks), "numbered")
+    rows_before = _sums_before(dict(ranged.groupBy("range_id").count().collect()))
+    place = rows_before[F.col("range_id")] + F.col("in_range")
+    return ranged.select(*rows.columns, place.alias("place"))
+
+
 def with_running_total(
     rows: DataFrame, order: Sequence[Column | str], value: Column | str
 ) -> DataFrame:

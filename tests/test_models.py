@@ -30,6 +30,7 @@ from tests.support import (
     run_sql,
     sale,
     sales_frame,
+    with_rows_shuffled,
 )
 
 PURCHASES = """(SELECT DISTINCT *,
@@ -195,6 +196,26 @@ def test_recommendations_use_every_rule_whatever_the_chunk_size(spark, chunk_row
     assert_same_rows(advice, expected)
 
 
+def test_a_customer_whose_product_leads_nowhere_gets_the_best_sellers(spark):
+    rows = [sale(customer="lone", product="A"), sale(product="B"), sale(product="C")]
+
+    advice = recommend_products(sales_frame(spark, *rows))
+
+    expected = [("lone", 1, "B", -0.75), ("lone", 2, "C", -0.75), ("C", 1, "A", -0.75)]
+    assert_same_rows(advice, expected)
+
+
+def test_recommendations_shuffle_few_rows_per_purchase(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = random.Random(3)
+    rows = [sale("T", f"C{n}", f"P{p}") for n in range(300) for p in rng.sample(range(200), 12)]
+
+    advice, shuffled = with_rows_shuffled(lambda: recommend_products(sales_frame(spark, *rows)))
+
+    assert len(advice) == 3000
+    assert shuffled < 40 * len(rows)
+
+
 def test_most_known_categories_are_predicted_right(spark, sample_dir):
     rows = queries.predict_missing_categories(spark, sample_dir).collect()
 
